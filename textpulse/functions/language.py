@@ -1,0 +1,29 @@
+"""Language detection by stopwords."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from textpulse.functions import arrays
+from textpulse.functions.sentiment import Lookup
+
+UNDETERMINED = "und"
+
+
+def language_votes(words: Column, languages: Lookup) -> Column:
+    """One language code for every word and language that has it as a stopword."""
+    return F.flatten(F.filter(F.transform(words, lambda word: languages(word)), lambda codes: codes.isNotNull()))
+
+
+def winning_language(votes: Column) -> Column:
+    """``(lang, hits)`` of the language with most votes, ties to the smallest code; ``und`` without votes."""
+
+    def best(codes: Column) -> Column:
+        def standing(code: Column) -> Column:
+            hits = F.size(F.filter(codes, lambda vote: vote == code))
+            return arrays.struct(order=-hits, result=arrays.struct(lang=code, hits=hits))
+
+        return F.array_min(F.transform(F.array_distinct(codes), standing))["result"]
+
+    return F.coalesce(arrays.let(votes, best), arrays.struct(lang=F.lit(UNDETERMINED), hits=F.lit(0)))

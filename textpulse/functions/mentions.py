@@ -1,0 +1,79 @@
+"""Finding known entities in sentences, and summing up what a post says about each."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from textpulse.functions import arrays, sentiment, text
+from textpulse.functions.sentiment import Lookup
+
+MAX_PHRASE_TOKENS = 3
+
+
+def sentence_mentions(words: Column, phrase_sizes: Lookup, entity: Lookup) -> Column:
+    """A sentence's mentions in text order, as ``(token_no, size, phrase, entity)``.
+
+    ``phrase_sizes`` gives the lengths of the aliases that start with a word, longest first, so most words
+    cost one lookup. ``entity`` gives what a phrase stands for. A match inside a longer one is dropped;
+    matches that only overlap both count.
+    """
+
+    def longest_match(word: Column, i: Column) -> Column:
+        def candidate(size: Column) -> Column:
+            phrase = text.phrase_at(words, i, size)
+            found = arrays.struct(token_no=i + 1, size=size, phrase=phrase, entity=entity(phrase))
+            return F.when(i + size <= F.size(words), found)
+
+        return F.get(F.filter(F.transform(phrase_sizes(word), candidate), lambda c: c["entity"].isNotNull()), 0)
+
+    def outermost(matches: Column) -> Column:
+        def reaches_further(match: Column, i: Column) -> Column:
+            earlier = [_end(F.get(matches, i - back)) for back in range(1, MAX_PHRASE_TOKENS)]
+            return _end(match) > F.greatest(F.lit(0), *earlier)
+
+        return F.filter(matches, reaches_further)
+
+    return arrays.let(F.filter(F.transform(words, longest_match), lambda match: match.isNotNull()), outermost)
+
+
+def entity_tallies(readings: Column) -> Column:
+    """One ``(entity, mentions, net, gross)`` per entity of a post, by name.
+
+    ``readings`` holds each sentence's ``value`` and ``mentions``. A mention carries its sentence's value.
+    """
+
+    def valued(reading: Column) -> Column:
+        return F.transform(
+            reading["mentions"]["entity"],
+            lambda entity: arrays.struct(name=entity["name"], value=reading["value"], entity=entity),
+        )
+
+    def tally(same: Column) -> Column:
+        return arrays.struct(entity=same[0]["entity"], mentions=F.size(same), **sentiment.sums(same["value"]))
+
+    return F.transform(arrays.runs(F.sort_array(F.flatten(F.transform(readings, valued))), "name"), tally)
+
+
+def nest_entities(tallies: Column) -> Column:
+    """The ``entity`` list of a result row, most salient first and then by name."""
+
+    def ranked(all_mentions: Column) -> Column:
+        def element(tally: Column) -> Column:
+            nested = arrays.struct(
+                name=tally["entity"]["name"],
+                salience=tally["mentions"] / all_mentions,
+                magnitude=sentiment.magnitude(tally["gross"]),
+                score=sentiment.score(tally["net"], tally["mentions"]),
+                wikipedia=tally["entity"]["wikipedia"],
+                mid=tally["entity"]["mid"],
+            )
+            return arrays.struct(order=-tally["mentions"], nested=nested)
+
+        return F.sort_array(F.transform(tallies, element))["nested"]
+
+    return arrays.let(arrays.total(tallies["mentions"]), ranked)
+
+
+def _end(match: Column) -> Column:
+    return match["token_no"] + match["size"]

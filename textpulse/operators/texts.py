@@ -1,0 +1,29 @@
+"""The analysed text of the latest version of each post or comment in an archive of crawls."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from textpulse.operators.analyzer import Analyzer, documents
+from textpulse.operators.latest import latest_crawl
+from textpulse.operators.staging import spread
+
+
+def post_documents(posts: DataFrame, *columns: str) -> DataFrame:
+    """``id``, ``columns`` and ``body`` of each post, ready for analysis."""
+    return spread(documents(latest_crawl(posts), "id", *columns))
+
+
+def post_sentences(posts: DataFrame, analyzer: Analyzer, *aspects: str) -> DataFrame:
+    """One row per sentence: ``id``, ``sentence_no`` from 1, and the aspects of ``Analyzer.read``."""
+    listed = analyzer.read(post_documents(posts), *aspects).select("id", F.posexplode("readings").alias("index", "reading"))
+    return listed.select("id", (F.col("index") + 1).alias("sentence_no"), "reading.*")
+
+
+def latest_tallies(crawls: DataFrame, analyzer: Analyzer, *columns: str) -> DataFrame:
+    """``id``, ``columns`` and the tally of each id's latest ``body``.
+
+    Every crawl is analysed where it is read, so that the shuffle moves three integers and not the text.
+    """
+    return latest_crawl(analyzer.tally(spread(crawls.select("id", "retrieved_on", *columns, "body"))))

@@ -1,0 +1,84 @@
+"""Curated word lists as lookups that row-level expressions can call.
+
+Lists of a checked size travel inside the query plan, so text is analysed where it is read: no token is
+shuffled and the analysis runs unchanged on a stream. Larger lists are joined to the rows instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from textpulse.functions.sentiment import Lookup
+from textpulse.operators.joins import salted_join
+from textpulse.operators.staging import stage
+
+MAX_EMBEDDED_ENTRIES = 100_000
+MAX_EMBEDDED_ENTRY_LENGTH = 1_000
+
+_ROW_ENTRIES = "word_list_entries"
+
+
+class WordLists:
+    """Named lists, each a DataFrame of a unique string ``key`` and a ``value``."""
+
+    def __init__(self, lists: Mapping[str, DataFrame], max_embedded: int = MAX_EMBEDDED_ENTRIES):
+        self._lists = dict(lists)
+        self._max_embedded = max_embedded
+
+    def attach(self, rows: DataFrame, keys: Callable[[], Column]) -> tuple[DataFrame, Mapping[str, Lookup]]:
+        """The rows, and for each list a function from a key to its value that is valid on those rows.
+
+        ``keys()`` must give the array of all keys that may be looked up for a row.
+        """
+        if self._embedded is not None:
+            return rows, self._embedded
+        if rows.isStreaming:
+            raise ValueError("These word lists are too large to embed. Analyse each micro-batch instead.")
+        return self._join(rows, keys()), {name: _joined_lookup(name) for name in self._lists}
+
+    @cached_property
+    def _embedded(self) -> dict[str, Lookup] | None:
+        """The lookups as constants, or None if the lists are beyond the bounds."""
+
+        def as_json(name: str) -> DataFrame:
+            entry = F.to_json(F.create_map("key", "value"))
+            short = F.when(F.length(entry) <= MAX_EMBEDDED_ENTRY_LENGTH, entry)
+            return self._lists[name].select(F.lit(name).alias("list"), F.hash("key").alias("hash"), short.alias("entry"))
+
+        found = reduce(DataFrame.union, map(as_json, self._lists)).coalesce(1).limit(self._max_embedded + 1).toArrow()
+        if found.num_rows > self._max_embedded or found["entry"].null_count:
+            return None
+        entries = {name: [] for name in self._lists}
+        for name, code, entry in zip(*found.to_pydict().values()):
+            entries[name].append((code, entry))
+        return {name: _constant_lookup(entries[name], df.schema["value"].dataType) for name, df in self._lists.items()}
+
+    def _join(self, rows: DataFrame, keys: Column) -> DataFrame:
+        """Give each row a map of just the entries that it needs."""
+        columns = [entries.withColumnRenamed("value", name) for name, entries in self._lists.items()]
+        merged = reduce(lambda left, right: left.join(right, "key", "full"), columns)
+        rows = stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        wanted = rows.select("row_no", F.explode(F.array_distinct(keys)).alias("key"))
+        as_map = F.map_from_entries(F.collect_list(F.struct("key", F.struct(*self._lists))))
+        per_row = salted_join(wanted, merged, "key", "row_no").groupBy("row_no").agg(as_map.alias(_ROW_ENTRIES))
+        return rows.join(per_row, "row_no", "left")
+
+
+def _constant_lookup(entries: list[tuple[int, str]], value_type: T.DataType) -> Lookup:
+    """Spark searches a map entry by entry, so the list is cut by key hash into maps of about one entry."""
+    size = 1 << max(len(entries) - 1, 0).bit_length()
+    buckets = [[] for _ in range(size)]
+    for code, entry in entries:
+        buckets[code % size].append(entry[1:-1])
+    content = ",".join("{" + ",".join(bucket) + "}" if bucket else "null" for bucket in buckets)
+    maps = F.from_json(F.lit(f"[{content}]"), T.ArrayType(T.MapType(T.StringType(), value_type)))
+    return lambda key: F.get(maps, F.hash(key).bitwiseAND(size - 1))[key]
+
+
+def _joined_lookup(name: str) -> Lookup:
+    return lambda key: F.col(_ROW_ENTRIES)[key][name]
