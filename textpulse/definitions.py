@@ -16,5 +16,10 @@ def definition(job: str) -> str:
     found = next(_PACKAGE.rglob(f"{job}.sql"), None)
     if found is None:
         raise KeyError(f"{job} has no definition in SQL.")
+    return with_common_tables(found.read_text(encoding="utf-8"))
+
+
+def with_common_tables(statement: str) -> str:
+    """A statement with the common table expressions put in front of it."""
     common = (_PACKAGE / "definitions.sql").read_text(encoding="utf-8")
-    return f"{common}SELECT * FROM (\n{found.read_text(encoding='utf-8')})"
+    return f"{common}SELECT * FROM (\n{statement})"

@@ -11,7 +11,7 @@ from textpulse.functions.sentiment import Lookup
 MAX_PHRASE_TOKENS = 3
 
 
-def sentence_mentions(words: Column, phrase_sizes: Lookup, entity: Lookup) -> Column:
+def sentence_mentions(words: Column, phrase_sizes: Lookup, entity: Lookup, longest: int = MAX_PHRASE_TOKENS) -> Column:
     """A sentence's mentions in text order, as ``(token_no, size, phrase, entity)``.
 
     ``phrase_sizes`` gives the lengths of the aliases that start with a word, longest first, so most words
@@ -29,7 +29,7 @@ def sentence_mentions(words: Column, phrase_sizes: Lookup, entity: Lookup) -> Co
 
     def outermost(matches: Column) -> Column:
         def reaches_further(match: Column, i: Column) -> Column:
-            earlier = [_end(F.get(matches, i - back)) for back in range(1, MAX_PHRASE_TOKENS)]
+            earlier = [_end(F.get(matches, i - back)) for back in range(1, longest)]
             return _end(match) > F.greatest(F.lit(0), *earlier)
 
         return F.filter(matches, reaches_further)
@@ -37,6 +37,15 @@ def sentence_mentions(words: Column, phrase_sizes: Lookup, entity: Lookup) -> Co
     return arrays.let(F.filter(F.transform(words, longest_match), lambda match: match.isNotNull()), outermost)
 
 
+def possible_phrases(words: Column, longest: int = MAX_PHRASE_TOKENS) -> Column:
+    """Every run of tokens that ``sentence_mentions`` might look up."""
+
+    def phrases(bound: Column) -> Column:
+        return F.transform(bound, lambda _, i: F.array(*[text.phrase_at(bound, i, n + 1) for n in range(longest)]))
+
+    return F.flatten(arrays.let(words, phrases))
+
+
 def entity_tallies(readings: Column) -> Column:
     """One ``(entity, mentions, net, gross)`` per entity of a post, by name.
 

@@ -76,8 +76,8 @@ def is_finite(value: Column) -> Column:
 
 
 def leaning(value: Column) -> Column:
-    """1 for a clearly positive score, -1 for a clearly negative one, otherwise 0."""
-    return F.when(value >= CLEAR_SCORE, 1).when(value <= -CLEAR_SCORE, -1).otherwise(0)
+    """1 for a clearly positive score, -1 for a clearly negative one, and 0 for any other value."""
+    return F.when(value.between(CLEAR_SCORE, 1), 1).when(value.between(-1, -CLEAR_SCORE), -1).otherwise(0)
 
 
 def leaning_counts(value: Column) -> list[Column]:

@@ -18,12 +18,12 @@ def body(title: Column | str = "title", selftext: Column | str = "selftext") ->
 
 def tokens(text: Column | str) -> Column:
     """The lower-case words and numbers of a text, links left out."""
-    return _words(_plain(text))
+    return _words(plain(text))
 
 
 def sentences(text: Column | str, keep_case: bool = False) -> Column:
     """The tokens of each sentence, as an array of non-empty arrays."""
-    pieces = F.split(_plain(text, keep_case), SENTENCE_END)
+    pieces = F.split(plain(text, keep_case), SENTENCE_END)
     return F.filter(F.transform(pieces, _words), lambda words: F.size(words) > 0)
 
 
@@ -32,7 +32,8 @@ def phrase_at(words: Column, index: Column, size: Column | int) -> Column:
     return F.array_join(F.slice(words, index + 1, size), " ")
 
 
-def _plain(text: Column | str, keep_case: bool = False) -> Column:
+def plain(text: Column | str, keep_case: bool = False) -> Column:
+    """The text without links, in lower case unless asked otherwise. Null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     return F.regexp_replace(text, f"(?i){LINK}", "") if keep_case else F.regexp_replace(F.lower(text), LINK, "")
 

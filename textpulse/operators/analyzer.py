@@ -61,7 +61,7 @@ class Analyzer:
         """
         if missing := set(aspects) - self._aspects:
             raise ValueError(f"This analyzer has no word list for: {', '.join(sorted(missing))}.")
-        rows, lists = self._lists.attach(docs, _possible_phrases)
+        rows, lists = self._lists.attach(docs, lambda: mentions.possible_phrases(text.tokens("body")))
         readings = F.transform(
             text.sentences("body"),
             lambda words: arrays.struct(**{aspect: _ASPECTS[aspect](words, lists) for aspect in aspects}),
@@ -111,16 +111,6 @@ def _without(rows: DataFrame, column: str) -> list[str]:
     return [name for name in rows.columns if name != column]
 
 
-def _possible_phrases() -> Column:
-    """Every run of tokens in the body that could be an entry of a list."""
-    sizes = range(1, mentions.MAX_PHRASE_TOKENS + 1)
-
-    def phrases(words: Column) -> Column:
-        return F.flatten(F.transform(words, lambda _, i: F.array(*[text.phrase_at(words, i, n) for n in sizes])))
-
-    return arrays.let(text.tokens("body"), phrases)
-
-
 def lexicon_lists(lexicon: DataFrame) -> dict[str, DataFrame]:
     """A lexicon as the word lists ``valence`` and ``negator``."""
     return {
@@ -129,22 +119,26 @@ def lexicon_lists(lexicon: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _entity_lists(aliases: DataFrame, catalog: DataFrame | None) -> dict[str, DataFrame]:
+def phrase_lists(phrases: DataFrame, entity: Column, longest: int = mentions.MAX_PHRASE_TOKENS) -> dict[str, DataFrame]:
+    """Rows with a unique ``phrase`` as the word lists ``phrase_sizes`` and ``entity``."""
     words = F.split("phrase", " ")
-    usable = aliases.where(F.size(words) <= mentions.MAX_PHRASE_TOKENS)
-    if catalog is None:
-        described = usable.withColumns(
-            {"kind": F.lit(None).cast("string"), "metadata": F.lit(None).cast(schemas.STRING_MAP)}
-        )
-    else:
-        described = usable.join(catalog, "entity_name", "left")
-    entity = arrays.struct(name=F.col("entity_name"), kind=F.col("kind"), **entities.entity_links(F.col("metadata")))
+    usable = phrases.where(F.size(words) <= longest)
     sizes = F.sort_array(F.collect_set(F.size(words)), asc=False)
     return {
         "phrase_sizes": usable.groupBy(words[0].alias("key")).agg(sizes.alias("value")),
-        "entity": described.select(F.col("phrase").alias("key"), entity.alias("value")),
+        "entity": usable.select(F.col("phrase").alias("key"), entity.alias("value")),
     }
 
 
+def _entity_lists(aliases: DataFrame, catalog: DataFrame | None) -> dict[str, DataFrame]:
+    if catalog is None:
+        unknown = {"kind": F.lit(None).cast("string"), "metadata": F.lit(None).cast(schemas.STRING_MAP)}
+        described = aliases.withColumns(unknown)
+    else:
+        described = aliases.join(catalog, "entity_name", "left")
+    links = entities.entity_links(F.col("metadata"))
+    return phrase_lists(described, arrays.struct(name=F.col("entity_name"), kind=F.col("kind"), **links))
+
+
 def _language_lists(stopwords: DataFrame) -> dict[str, DataFrame]:
     return {"languages": stopwords.groupBy(F.col("stopword").alias("key")).agg(F.collect_set("lang").alias("value"))}

@@ -46,7 +46,7 @@ class WordLists:
         """The lookups as constants, or None if the lists are beyond the bounds."""
 
         def as_json(name: str) -> DataFrame:
-            entry = F.to_json(F.create_map("key", "value"))
+            entry = F.to_json(F.create_map(F.coalesce("key", F.lit("")), "value"))
             short = F.when(F.length(entry) <= MAX_EMBEDDED_ENTRY_LENGTH, entry)
             return self._lists[name].select(F.lit(name).alias("list"), F.hash("key").alias("hash"), short.alias("entry"))
 
