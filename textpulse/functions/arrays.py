@@ -29,37 +29,15 @@ def unpack(value: Column) -> Column:
     return F.inline(F.array(value))
 
 
-def total(values: Column) -> Column:
-    """The sum of an integer array, with null elements as 0."""
-    return F.aggregate(values, F.lit(0), lambda so_far, value: F.coalesce(value + so_far, so_far))
-
-
 def length(values: Column | str) -> Column:
     """The size of an array, 0 if it is null."""
     return F.coalesce(F.array_size(values), F.lit(0))
 
 
-def runs(ordered: Column, field: str) -> Column:
-    """An array of structs cut into its stretches of equal ``field``."""
-
-    def cut(items: Column) -> Column:
-        marks = F.transform(items, lambda item, i: F.when(_ends_run(items, item, i, field), i + 1))
-        return let(F.filter(marks, lambda end: end.isNotNull()), lambda ends: slices(items, ends))
-
-    def slices(items: Column, ends: Column) -> Column:
-        def stretch(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.slice(items, start + 1, end - start)
-
-        return F.transform(ends, stretch)
-
-    return let(ordered, cut)
-
-
 def last_of_runs(ordered: Column, field: str) -> Column:
-    """The last struct of each stretch of equal, non-null ``field``."""
-    return let(ordered, lambda items: F.filter(items, lambda item, i: _ends_run(items, item, i, field)))
+    """Of an array of structs, the last of each stretch of equal, non-null ``field``."""
 
+    def ends(items: Column) -> Column:
+        return F.filter(items, lambda item, i: item[field].isNotNull() & ~item[field].eqNullSafe(F.get(items, i + 1)[field]))
 
-def _ends_run(items: Column, item: Column, index: Column, field: str) -> Column:
-    return item[field].isNotNull() & ~item[field].eqNullSafe(F.get(items, index + 1)[field])
+    return let(ordered, ends)

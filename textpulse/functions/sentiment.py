@@ -8,15 +8,9 @@ shuffle and store; score and magnitude are divided out of them last.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textpulse.functions import arrays
-
-Lookup = Callable[[Column], Column]
-
 MAX_VALENCE = 4
 CLEAR_SCORE = 0.25
 MIXED_MAGNITUDE = 1.0
@@ -24,25 +18,14 @@ MIXED_MAGNITUDE = 1.0
 FAILURE_MARK = 9999.0
 
 
-def sentence_value(words: Column, valence: Lookup, negator: Lookup) -> Column:
-    """The clamped sum of valences, each reversed directly after a negator."""
-    signed = F.transform(words, lambda word, i: valence(word) * F.when(_negated(words, i, negator), -1).otherwise(1))
-    return clamp(arrays.total(signed), -MAX_VALENCE, MAX_VALENCE)
-
-
-def opinions(words: Column, valence: Lookup, negator: Lookup) -> Column:
-    """The words of a sentence that carry a valence, as ``(term, negated)``."""
+def signed(valence: str) -> Column:
+    """A token's valence, reversed if the token is ``negated``."""
+    return F.when(F.col("negated"), -F.col(valence)).otherwise(F.col(valence))
 
-    def opinion(word: Column, i: Column) -> Column:
-        negated = F.coalesce(_negated(words, i, negator), F.lit(False))
-        return F.when(valence(word).isNotNull(), arrays.struct(term=word, negated=negated))
 
-    return F.filter(F.transform(words, opinion), lambda found: found.isNotNull())
-
-
-def sums(values: Column) -> dict[str, Column]:
-    """``net`` and ``gross`` of an array of sentence values."""
-    return {"net": arrays.total(values), "gross": F.aggregate(values, F.lit(0), lambda so_far, q: so_far + F.abs(q))}
+def sentence_value(total: Column) -> Column:
+    """A sentence's value from the sum of its signed valences, which is null if it has none."""
+    return clamp(F.coalesce(total, F.lit(0)), -MAX_VALENCE, MAX_VALENCE)
 
 
 def score(net: Column | str = "net", count: Column | str = "sentences") -> Column:
@@ -93,7 +76,3 @@ def tone(net: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` kept within the bounds."""
     return F.greatest(F.lit(low), F.least(F.lit(high), value))
-
-
-def _negated(words: Column, index: Column, negator: Lookup) -> Column:
-    return negator(F.get(words, index - 1))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 TITLE_SEPARATOR = "\n\n"
 LINK = r"https?://[^ \t\r\n]+"
-SENTENCE_END = r"[.!?\n]+"
+# A sentence runs from its first token to the next full stop, exclamation mark, question mark or line end.
+SENTENCE = r"[\p{L}\p{N}][^.!?\n]*"
 TOKEN = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
 
 
@@ -16,27 +17,16 @@ def body(title: Column | str = "title", selftext: Column | str = "selftext") ->
     return F.concat(F.coalesce(title, F.lit("")), F.lit(TITLE_SEPARATOR), F.coalesce(selftext, F.lit("")))
 
 
-def tokens(text: Column | str) -> Column:
-    """The lower-case words and numbers of a text, links left out."""
-    return _words(plain(text))
-
-
-def sentences(text: Column | str, keep_case: bool = False) -> Column:
-    """The tokens of each sentence, as an array of non-empty arrays."""
-    pieces = F.split(plain(text, keep_case), SENTENCE_END)
-    return F.filter(F.transform(pieces, _words), lambda words: F.size(words) > 0)
+def plain(text: Column | str) -> Column:
+    """The text in lower case and without links."""
+    return F.regexp_replace(F.lower(text), LINK, "")
 
 
-def phrase_at(words: Column, index: Column, size: Column | int) -> Column:
-    """``size`` tokens from the zero-based ``index`` on, joined by single spaces."""
-    return F.array_join(F.slice(words, index + 1, size), " ")
+def sentences(text: Column | str) -> Column:
+    """The pieces of a text between sentence ends that hold a token."""
+    return F.regexp_extract_all(text, F.lit(SENTENCE), 0)
 
 
-def plain(text: Column | str, keep_case: bool = False) -> Column:
-    """The text without links, in lower case unless asked otherwise. Null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    return F.regexp_replace(text, f"(?i){LINK}", "") if keep_case else F.regexp_replace(F.lower(text), LINK, "")
-
-
-def _words(text: Column) -> Column:
+def tokens(text: Column | str) -> Column:
+    """The words and numbers of a text."""
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)

@@ -8,16 +8,15 @@ factorisation then works on the counts alone, and keeps both of its sides distri
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions import arrays
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.joins import salted_join
 from textpulse.operators.neighbors import nearest_vectors
 from textpulse.operators.ordering import numbered
 from textpulse.operators.staging import stage_measuring
-from textpulse.operators.texts import post_sentences
+from textpulse.operators.tokens import MAX_PHRASE_TOKENS, post_documents, word_at
 from textpulse.sources.dataset import Dataset
 
 DIMENSIONS = 32
@@ -28,15 +27,10 @@ NEIGHBORS = 10
 
 def context_counts(posts: DataFrame, analyzer: Analyzer, reach: int = CONTEXT_TOKENS) -> DataFrame:
     """``(entity_name, word, count)`` of the words up to ``reach`` tokens from a mention, in its sentence."""
-
-    def context(mention: Column) -> Column:
-        first = F.greatest(mention["token_no"] - reach, F.lit(1))
-        before = F.slice("words", first, mention["token_no"] - first)
-        after = F.slice("words", mention["token_no"] + mention["size"], reach)
-        return arrays.struct(entity_name=mention["entity"]["name"], near=F.concat(before, after))
-
-    contexts = post_sentences(posts, analyzer, "words", "mentions").select(F.inline(F.transform("mentions", context)))
-    return contexts.select("entity_name", F.explode("near").alias("word")).groupBy("entity_name", "word").count()
+    offsets = range(-reach, MAX_PHRASE_TOKENS + reach)
+    mentions = analyzer.mentions(post_documents(posts), around=F.array(*map(word_at, offsets)))
+    near = F.concat(F.slice("around", 1, reach), F.slice("around", F.col("size") + reach + 1, reach))
+    return mentions.select("entity_name", F.explode(near).alias("word")).dropna().groupBy("entity_name", "word").count()
 
 
 def train_embeddings(counts: DataFrame, path: str, dimensions: int = DIMENSIONS, seed: int = 1) -> DataFrame:

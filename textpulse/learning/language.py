@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions import text
-from textpulse.functions.language import UNDETERMINED
 from textpulse.learning import features
-from textpulse.operators.analyzer import documents
+from textpulse.operators.analyzer import UNDETERMINED
 from textpulse.operators.latest import latest, latest_crawl
 from textpulse.operators.model_calls import succeeded
 from textpulse.operators.staging import cached, spread
+from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 
 # The last three letters of a word, which is all of most stopwords, or any letter outside ASCII.

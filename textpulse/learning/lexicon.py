@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions import arrays, sentiment, text
+from textpulse.functions import sentiment
 from textpulse.learning import features
 from textpulse.learning.regression import TermRegression
 from textpulse.learning.sentiment import sentence_terms
-from textpulse.operators.analyzer import documents
-from textpulse.operators.joins import repeated_join
+from textpulse.operators.joins import Dictionary, repeated_join
 from textpulse.operators.results import analysed_posts
 from textpulse.operators.staging import spread, stage
-from textpulse.operators.texts import post_documents
-from textpulse.operators.wordlists import WordLists
+from textpulse.operators.tokens import documents, post_documents
 from textpulse.sources.dataset import Dataset
 
 SPREADING_STEPS = 10
@@ -29,7 +27,7 @@ def learned_valences(docs: DataFrame, min_posts: int = 5) -> DataFrame:
     """
     model = TermRegression.fit(sentence_terms(docs), score=F.col("score"))
     common = (
-        docs.select(F.explode(F.array_distinct(text.tokens("body"))).alias("term"))
+        docs.select(F.explode(features.distinct_words("body")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("posts"))
         .where(F.col("posts") >= min_posts)
@@ -65,20 +63,18 @@ def spread_valences(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame, s
 def _term_sets(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per distinct post: its ``unlisted`` terms, the sum of the listed ones, its ``size`` and its ``copies``."""
     ignored = lexicon.where("negator").select("term").union(stopwords.select("stopword")).distinct()
-    lists = {"valence": lexicon.select("term", "valence"), "ignored": ignored.withColumn("value", F.lit(True))}
-    rows, lookup = WordLists({name: pairs.toDF("key", "value") for name, pairs in lists.items()}).attach(
-        docs, lambda: text.tokens("body")
-    )
-
-    def summary(words: Column) -> Column:
-        return arrays.struct(
-            unlisted=F.filter(words, lambda word: lookup["valence"](word).isNull()),
-            listed_sum=arrays.total(F.transform(words, lambda word: lookup["valence"](word))),
-            size=F.size(words),
+    words = docs.select("id", F.explode(features.distinct_words("body")).alias("term"))
+    terms = Dictionary(lexicon, "term").join(Dictionary(ignored, "term").join(words, "left_anti"))
+    sets = (
+        terms.groupBy("id")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("valence").isNull(), F.col("term")))).alias("unlisted"),
+            F.coalesce(F.sum("valence"), F.lit(0)).alias("listed_sum"),
+            F.count("*").alias("size"),
         )
-
-    counted = F.filter(F.array_distinct(text.tokens("body")), lambda word: lookup["ignored"](word).isNull())
-    sets = rows.select(arrays.unpack(arrays.let(counted, summary))).where(F.size("unlisted") > 0)
+        .where(F.size("unlisted") > 0)
+        .drop("id")
+    )
     return sets.groupBy(*sets.columns).agg(F.count("*").alias("copies"))
 
 

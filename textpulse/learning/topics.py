@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.functions import text
-from textpulse.operators.analyzer import documents
+from textpulse.learning.features import distinct_words
 from textpulse.operators.results import analysed_posts
 from textpulse.operators.staging import cached, spread, stage_measuring
+from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 
 TOPICS = 20
@@ -57,7 +57,7 @@ def assign_topics(docs: DataFrame, path: str) -> DataFrame:
 
 def _prepared(docs: DataFrame) -> DataFrame:
     """The tiny ``floor`` feature gives a direction to posts that have no word of the vocabulary."""
-    return docs.withColumns({"words": F.array_distinct(text.tokens("body")), "floor": F.lit(1e-6)})
+    return docs.withColumns({"words": distinct_words("body"), "floor": F.lit(1e-6)})
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:

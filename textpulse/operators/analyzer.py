@@ -1,33 +1,25 @@
-"""Text analysis with curated word lists: sentiment, entities and language in one pass over the text."""
+"""Text analysis with curated word lists: sentiment, entities and language."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse import schemas
-from textpulse.functions import arrays, entities, language, mentions, sentiment, text
-from textpulse.functions.sentiment import Lookup
-from textpulse.operators.wordlists import MAX_EMBEDDED_ENTRIES, WordLists
+from textpulse.functions import arrays, entities, sentiment
+from textpulse.operators.joins import Dictionary
+from textpulse.operators.tokens import Lexicon, Phrases, in_sentence, is_outermost, keys_of, token_rows
 
-_ASPECTS: dict[str, Callable[[Column, Mapping[str, Lookup]], Column]] = {
-    "words": lambda words, _: words,
-    "tokens": lambda words, _: F.size(words),
-    "value": lambda words, lists: sentiment.sentence_value(words, lists["valence"], lists["negator"]),
-    "opinions": lambda words, lists: sentiment.opinions(words, lists["valence"], lists["negator"]),
-    "mentions": lambda words, lists: mentions.sentence_mentions(words, lists["phrase_sizes"], lists["entity"]),
-    "votes": lambda words, lists: language.language_votes(words, lists["languages"]),
-}
+UNDETERMINED = "und"
+TALLY = ("sentences", "net", "gross")
 
 
 class Analyzer:
-    """Replaces the ``body`` column of each row by what the word lists find in it. Other columns stay.
+    """Analyses documents: rows of a ``body`` and of key columns that tell them apart. The keys are kept.
 
-    Each method maps one row to one row without a shuffle, on batches and streams. Give only the lists
-    that are needed: ``lexicon`` for sentiment, ``aliases`` for entities, ``catalog`` for their kinds and
-    links, ``stopwords`` for language. They are read once, on first use.
+    Each method reads the text once. Give only the lists that are needed: ``lexicon`` for sentiment,
+    ``aliases`` for entities, ``catalog`` for their kinds and links, and ``stopwords`` for language.
     """
 
     def __init__(
@@ -36,109 +28,158 @@ class Analyzer:
         aliases: DataFrame | None = None,
         catalog: DataFrame | None = None,
         stopwords: DataFrame | None = None,
-        max_embedded: int = MAX_EMBEDDED_ENTRIES,
     ):
-        lists: dict[str, DataFrame] = {}
-        self._aspects = {"words", "tokens"}
-        if lexicon is not None:
-            lists |= lexicon_lists(lexicon)
-            self._aspects |= {"value", "opinions"}
-        if aliases is not None:
-            lists |= _entity_lists(aliases, catalog)
-            self._aspects |= {"mentions"}
-        if stopwords is not None:
-            lists |= _language_lists(stopwords)
-            self._aspects |= {"votes"}
-        if not lists:
-            raise ValueError("An analyzer needs a lexicon, aliases or stopwords.")
-        self._lists = WordLists(lists, max_embedded)
-
-    def read(self, docs: DataFrame, *aspects: str) -> DataFrame:
-        """Add ``readings``: one struct per sentence with the chosen aspects.
-
-        They are ``words``, their number ``tokens``, the sentence's ``value``, its ``opinions``, its
-        ``mentions`` and its language ``votes``.
-        """
-        if missing := set(aspects) - self._aspects:
-            raise ValueError(f"This analyzer has no word list for: {', '.join(sorted(missing))}.")
-        rows, lists = self._lists.attach(docs, lambda: mentions.possible_phrases(text.tokens("body")))
-        readings = F.transform(
-            text.sentences("body"),
-            lambda words: arrays.struct(**{aspect: _ASPECTS[aspect](words, lists) for aspect in aspects}),
-        )
-        return rows.select(*_without(docs, "body"), arrays.unpack(arrays.struct(readings=readings)))
+        self._lexicon = None if lexicon is None else Lexicon(lexicon.select("term", "valence", "negator"))
+        self._aliases = None if aliases is None else Phrases(aliases.select("phrase", "entity_name"))
+        self._catalog = None if catalog is None else _catalog_dictionary(catalog)
+        self._stopwords = None if stopwords is None else _stopword_dictionary(stopwords)
+
+    def enrich(self, docs: DataFrame) -> DataFrame:
+        """Per document: ``score``, ``magnitude`` and the ``entity`` list, which is empty without aliases."""
+        keys = keys_of(docs)
+        if self._aliases is None:
+            return self.tally(docs).select(*keys, *sentiment.measures(), entities.no_entities().alias("entity"))
+        described = self._describe(self._by_entity(docs))
+        tally = F.struct(-F.col("mentions"), "entity_name", "mentions", "entity_net", "entity_gross", *entities.LINK_KEYS)
+        ranked = F.sort_array(F.collect_list(F.when(F.col("mentions") > 0, tally))).alias("ranked")
+        posts = described.groupBy(*keys).agg(*_summed(*TALLY, "mentions"), ranked)
+        return posts.select(*keys, *sentiment.measures(), F.transform("ranked", _entity_element).alias("entity"))
 
     def tally(self, docs: DataFrame) -> DataFrame:
-        """Add ``sentences``, ``net`` and ``gross``; with aliases also ``entities``, the same for each one."""
-        readings = F.col("readings")
-        if "mentions" not in self._aspects:
-            return _summarise(self.read(docs, "value"), **_tally(readings))
-        read = self.read(docs, "value", "mentions")
-        return _summarise(read, **_tally(readings), entities=mentions.entity_tallies(readings))
+        """Per document: its number of ``sentences`` and their ``net`` and ``gross`` value."""
+        return self._by_sentence(docs).groupBy(*keys_of(docs)).agg(*_tally(F.col("sentence_no").isNotNull()))
 
-    def enrich(self, docs: DataFrame) -> DataFrame:
-        """Add the result columns ``score``, ``magnitude`` and ``entity``, which is empty without aliases."""
-        entity = mentions.nest_entities(F.col("entities")) if "mentions" in self._aspects else entities.no_entities()
-        return self.tally(docs).select(*_without(docs, "body"), *sentiment.measures(), entity.alias("entity"))
+    def sentences(self, docs: DataFrame) -> DataFrame:
+        """Per sentence: ``sentence_no``, its number of ``tokens`` and its ``value``."""
+        return self._by_sentence(docs).where(F.col("tokens") > 0)
+
+    def opinions(self, docs: DataFrame) -> DataFrame:
+        """Per token with a valence: ``sentence_no``, the ``term`` and whether it is ``negated``."""
+        found = self._valued(token_rows(docs)).where(F.col("valence") != 0)
+        return found.select(*keys_of(docs), "sentence_no", F.col("word").alias("term"), "negated")
+
+    def mentions(self, docs: DataFrame, **extra: Column) -> DataFrame:
+        """Per mention: ``sentence_no``, ``token_no``, ``size``, ``phrase``, ``entity_name`` and ``kind``.
+
+        ``extra`` columns are computed from the columns of ``token_rows`` at the mention's first token.
+        """
+        keys = keys_of(docs)
+        matches = _given(self._aliases, "aliases").annotate(token_rows(docs).withColumns(extra), "inner")
+        found = self._describe(matches.withColumn("counts", is_outermost(F.lit(True), keys)).where("counts"))
+        return found.select(*keys, "sentence_no", "token_no", "size", "phrase", "entity_name", "kind", *extra)
+
+    def entity_tallies(self, docs: DataFrame) -> DataFrame:
+        """Per document and ``entity_name``: its ``mentions`` and the ``net`` and ``gross`` value they carry.
+
+        Documents may also have a row with a null name and no mentions. Each has at least one row.
+        """
+        own = [F.col(f"entity_{name}").alias(name) for name in ("net", "gross")]
+        return self._by_entity(docs).select(*keys_of(docs), "entity_name", "mentions", *own)
+
+    def evidence(self, docs: DataFrame) -> DataFrame:
+        """The tokens that carry a ``valence``, start the mention of an ``entity_name`` or open a sentence.
+
+        Every row has its sentence's ``value``, and ``opens`` marks one row per sentence.
+        """
+        keys, matched, once = keys_of(docs), F.col("entity_name").isNotNull(), F.col("match_no") == 0
+        tokens = _given(self._aliases, "aliases").annotate(self._valued(token_rows(docs)))
+        whole_sentence = in_sentence(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return tokens.where(matched | (once & _counts_for_sentiment())).withColumns(
+            {
+                "entity_name": F.when(is_outermost(matched, keys), F.col("entity_name")),
+                "value": sentiment.sentence_value(F.sum(F.when(once, sentiment.signed("valence"))).over(whole_sentence)),
+                "opens": once & (F.col("token_no") == 1),
+            }
+        )
 
     def detect_language(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang``, its stopword ``hits`` and the number of ``tokens``; with a lexicon also the tally."""
-        readings = F.col("readings")
-        scoring = "value" in self._aspects
-        summary = _summarise(
-            self.read(docs, "tokens", "votes", *(["value"] if scoring else [])),
-            language=language.winning_language(F.flatten(readings["votes"])),
-            tokens=arrays.total(readings["tokens"]),
-            **(_tally(readings) if scoring else {}),
+        """Per document: ``lang``, its stopword ``hits`` and the ``tokens``; with a lexicon also the tally.
+
+        The language with most hits wins, ties go to the smallest code, and without a hit it is ``und``.
+        """
+        keys, rows = keys_of(docs), token_rows(docs).withColumn("length", F.size("words"))
+        opens = (F.col("token_no") == 1) & (F.coalesce("vote_no", F.lit(0)) == 0)
+        sums, needed = [F.sum(F.when(opens, F.col("length")).otherwise(0)).alias("tokens")], _opens_sentence()
+        if self._lexicon is not None:
+            rows, sums, needed = self._valued(rows), sums + _tally(opens), _counts_for_sentiment()
+        rows = _given(self._stopwords, "stopwords").join(rows).where(needed | F.col("languages").isNotNull())
+        if self._lexicon is not None:
+            total = F.sum(sentiment.signed("valence")).over(Window.partitionBy(*keys, "sentence_no"))
+            rows = rows.withColumn("value", sentiment.sentence_value(total))
+        votes = rows.select("*", F.posexplode_outer("languages").alias("vote_no", "lang"))
+        by_language = votes.groupBy(*keys, "lang").agg(F.count("lang").alias("hits"), *sums)
+        return by_language.groupBy(*keys).agg(
+            F.coalesce(F.min_by("lang", F.struct(-F.col("hits"), "lang")), F.lit(UNDETERMINED)).alias("lang"),
+            F.max("hits").alias("hits"),
+            *_summed(*by_language.columns[-len(sums) :]),
         )
-        return summary.select("*", "language.*").drop("language")
+
+    def _valued(self, tokens: DataFrame) -> DataFrame:
+        return _given(self._lexicon, "lexicon").annotate(tokens)
+
+    def _by_sentence(self, docs: DataFrame) -> DataFrame:
+        tokens = self._valued(token_rows(docs).withColumn("length", F.size("words"))).where(_counts_for_sentiment())
+        value = sentiment.sentence_value(F.sum(sentiment.signed("valence")))
+        return tokens.groupBy(*keys_of(docs), "sentence_no").agg(F.max("length").alias("tokens"), value.alias("value"))
+
+    def _by_entity(self, docs: DataFrame) -> DataFrame:
+        """Each entity's tally. The document's own tally rides along, spread over the same rows."""
+        return (
+            self.evidence(docs)
+            .groupBy(*keys_of(docs), "entity_name")
+            .agg(
+                F.count("entity_name").alias("mentions"),
+                F.sum("value").alias("entity_net"),
+                F.sum(F.abs("value")).alias("entity_gross"),
+                *_tally(F.col("opens")),
+            )
+        )
+
+    def _describe(self, named: DataFrame) -> DataFrame:
+        if self._catalog is None:
+            return named.withColumns(dict.fromkeys(["kind", *entities.LINK_KEYS], F.lit(None).cast("string")))
+        return self._catalog.join(named)
 
 
-def documents(posts: DataFrame, *columns: Column | str) -> DataFrame:
-    """The chosen columns of posts, and their ``body``."""
-    return posts.select(*columns, text.body().alias("body"))
+def _given(word_list, name: str):
+    if word_list is None:
+        raise ValueError(f"This analysis needs an analyzer with {name}.")
+    return word_list
 
 
-def _tally(readings: Column) -> dict[str, Column]:
-    return {"sentences": F.size(readings), **sentiment.sums(readings["value"])}
+def _opens_sentence() -> Column:
+    return F.coalesce("token_no", F.lit(1)) == 1
 
 
-def _summarise(read: DataFrame, **summary: Column) -> DataFrame:
-    return read.select(*_without(read, "readings"), arrays.unpack(arrays.struct(**summary)))
+def _counts_for_sentiment() -> Column:
+    return (F.col("valence") != 0) | _opens_sentence()
 
 
-def _without(rows: DataFrame, column: str) -> list[str]:
-    return [name for name in rows.columns if name != column]
+def _tally(once_per_sentence: Column) -> list[Column]:
+    value = F.when(once_per_sentence, F.col("value")).otherwise(0)
+    parts = (F.count_if(once_per_sentence), F.sum(value), F.sum(F.abs(value)))
+    return [part.alias(name) for name, part in zip(TALLY, parts)]
 
 
-def lexicon_lists(lexicon: DataFrame) -> dict[str, DataFrame]:
-    """A lexicon as the word lists ``valence`` and ``negator``."""
-    return {
-        "valence": lexicon.where(F.col("valence") != 0).select("term", "valence").toDF("key", "value"),
-        "negator": lexicon.where("negator").select("term", "negator").toDF("key", "value"),
-    }
+def _summed(*columns: str) -> Sequence[Column]:
+    return [F.sum(name).alias(name) for name in columns]
 
 
-def phrase_lists(phrases: DataFrame, entity: Column, longest: int = mentions.MAX_PHRASE_TOKENS) -> dict[str, DataFrame]:
-    """Rows with a unique ``phrase`` as the word lists ``phrase_sizes`` and ``entity``."""
-    words = F.split("phrase", " ")
-    usable = phrases.where(F.size(words) <= longest)
-    sizes = F.sort_array(F.collect_set(F.size(words)), asc=False)
-    return {
-        "phrase_sizes": usable.groupBy(words[0].alias("key")).agg(sizes.alias("value")),
-        "entity": usable.select(F.col("phrase").alias("key"), entity.alias("value")),
-    }
+def _entity_element(tally: Column) -> Column:
+    return arrays.struct(
+        name=tally["entity_name"],
+        salience=tally["mentions"] / F.col("mentions"),
+        magnitude=sentiment.magnitude(tally["entity_gross"]),
+        score=sentiment.score(tally["entity_net"], tally["mentions"]),
+        **{link: tally[link] for link in entities.LINK_KEYS},
+    )
 
 
-def _entity_lists(aliases: DataFrame, catalog: DataFrame | None) -> dict[str, DataFrame]:
-    if catalog is None:
-        unknown = {"kind": F.lit(None).cast("string"), "metadata": F.lit(None).cast(schemas.STRING_MAP)}
-        described = aliases.withColumns(unknown)
-    else:
-        described = aliases.join(catalog, "entity_name", "left")
-    links = entities.entity_links(F.col("metadata"))
-    return phrase_lists(described, arrays.struct(name=F.col("entity_name"), kind=F.col("kind"), **links))
+def _catalog_dictionary(catalog: DataFrame) -> Dictionary:
+    links = [link.alias(name) for name, link in entities.entity_links(F.col("metadata")).items()]
+    return Dictionary(catalog.select("entity_name", "kind", *links), "entity_name")
 
 
-def _language_lists(stopwords: DataFrame) -> dict[str, DataFrame]:
-    return {"languages": stopwords.groupBy(F.col("stopword").alias("key")).agg(F.collect_set("lang").alias("value"))}
+def _stopword_dictionary(stopwords: DataFrame) -> Dictionary:
+    languages = F.collect_set("lang").alias("languages")
+    return Dictionary(stopwords.groupBy(F.col("stopword").alias("word")).agg(languages), "word")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,32 @@ from textpulse.operators.staging import cached, input_bytes, stage_measuring
 ROWS_PER_SALT = 200_000
 # Facts that come from less input than this cannot overload a task, so their keys are not counted.
 SALT_FROM_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 128 << 20
+# Files this small need not be measured: they fit even if they unpack to thirty times their size.
+SURELY_SMALL_BYTES = 4 << 20
+
+
+class Dictionary:
+    """Entries with a unique ``key`` to look rows up in: broadcast if their size allows, else a salted join."""
+
+    def __init__(self, entries: DataFrame, key: str):
+        self._entries = entries
+        self._key = key
+
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join on the key. The first column of ``facts`` should vary widely, as an id does, and stays first."""
+        if self._is_small:
+            joined = facts.join(F.broadcast(self._entries), self._key, how)
+        else:
+            joined = salted_join(facts, self._entries, self._key, facts.columns[0], how)
+        return joined.select(*facts.columns, *[name for name in joined.columns if name not in facts.columns])
+
+    @cached_property
+    def _is_small(self) -> bool:
+        if input_bytes(self._entries) <= SURELY_SMALL_BYTES:
+            return True
+        (size,) = self._entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

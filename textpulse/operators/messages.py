@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import arrays
 from textpulse.functions.messages import ACCEPTED, decode_payload
+from textpulse.operators.tokens import documents
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") == ACCEPTED).select("message_id", "publish_time", "id", "title", "selftext")
 
 
+def message_documents(decoded: DataFrame) -> DataFrame:
+    """``message_id``, ``publish_time``, ``id`` and ``body`` of the accepted messages."""
+    return documents(accepted(decoded), "message_id", "publish_time", "id")
+
+
 def refused(decoded: DataFrame) -> DataFrame:
     """The other messages, with their original bytes and the reason."""
     reason = F.col("outcome")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.operators.analyzer import Analyzer, documents
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.backlog import check_cap, next_batch, pending
 from textpulse.operators.latest import latest_crawl, latest_result
 from textpulse.operators.ordering import numbered
-from textpulse.operators.staging import spread
+from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_month
 from textpulse.sources.results import ResultTable
@@ -32,7 +32,7 @@ def score_month(
     table = ResultTable(posts.sparkSession, target)
     batch = next_batch(read_month(posts, month), table.read(), cap)
     added = table.newer_than_now()
-    written = table.append(analyzer.enrich(spread(documents(batch, "id"))))
+    written = table.append(analyzer.enrich(documents(batch, "id")))
     log.info("Scored %d posts of %s", written, month)
     return table.read().where(added)
 
@@ -55,14 +55,13 @@ def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int =
         runs = backlog.groupBy(F.floor((F.col("position") - 1) / cap)).agg(F.min("id"), F.max("id"))
         for _, first, last in sorted(runs.collect()):
             in_range = F.col("id").between(first, last)
-            cores = posts.sparkSession.sparkContext.defaultParallelism
-            _run(table, analyzer, backlog.where(in_range).repartition(cores, "id"), table.read().where(in_range))
+            _run(table, analyzer, backlog.where(in_range).drop("position").repartition("id"), table.read().where(in_range))
     return table.read().where(F.col("run_no").isNotNull())
 
 
 def _run(table: ResultTable, analyzer: Analyzer, docs: DataFrame, finished: DataFrame) -> None:
     run_no = table.version().batches.get(_DRAIN, 0) + 1
-    results = analyzer.enrich(spread(pending(docs, finished))).withColumn("run_no", F.lit(run_no))
+    results = analyzer.enrich(pending(docs, finished)).withColumn("run_no", F.lit(run_no))
     if written := table.append(results, Batch(_DRAIN, run_no)):
         log.info("Run %d scored %d posts", run_no, written)
 
@@ -85,7 +84,7 @@ def replace_month(posts: DataFrame, analyzer: Analyzer, month: str, target: str)
     """
     belongs = latest_crawl(posts).where(F.col("shard") == month).select("id")
     docs = documents(latest_crawl(read_month(posts, month)).join(belongs, "id"), "id", "shard")
-    monthly_results(posts.sparkSession, target).replace(analyzer.enrich(spread(docs)), [month])
+    monthly_results(posts.sparkSession, target).replace(analyzer.enrich(docs), [month])
 
 
 def score_month_incremental(

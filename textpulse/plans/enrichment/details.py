@@ -7,36 +7,20 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import sentiment
 from textpulse.operators.analyzer import Analyzer
-from textpulse.operators.texts import post_sentences
+from textpulse.operators.tokens import post_documents
 from textpulse.sources.dataset import Dataset
 
 
-def scored_sentences(posts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The number of tokens, the score and the magnitude of each sentence of each post."""
-    return post_sentences(posts, analyzer, "tokens", "value").select(
-        "id",
-        "sentence_no",
-        "tokens",
-        sentiment.score("value", F.lit(1)).alias("score"),
-        sentiment.magnitude(F.abs("value")).alias("magnitude"),
-    )
-
-
-def located_mentions(posts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each mention's sentence, first token and phrase, with the entity's name and kind."""
-    mentions = post_sentences(posts, analyzer, "mentions").select("id", "sentence_no", F.inline("mentions"))
-    return mentions.select(
-        "id", "sentence_no", "token_no", "phrase", F.col("entity.name").alias("entity_name"), "entity.kind"
-    )
-
-
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sentence, to show where a post's sentiment comes from."""
     data = Dataset(spark, data_dir)
-    return scored_sentences(data["posts"], Analyzer(data["lexicon"]))
+    sentences = Analyzer(data["lexicon"]).sentences(post_documents(data["posts"]))
+    score, magnitude = sentiment.score("value", F.lit(1)), sentiment.magnitude(F.abs("value"))
+    return sentences.select("id", "sentence_no", "tokens", score.alias("score"), magnitude.alias("magnitude"))
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every place where a post names a known entity."""
     data = Dataset(spark, data_dir)
-    return located_mentions(data["posts"], Analyzer(aliases=data["entity_aliases"], catalog=data["entity_catalog"]))
+    analyzer = Analyzer(aliases=data["entity_aliases"], catalog=data["entity_catalog"])
+    return analyzer.mentions(post_documents(data["posts"])).drop("size")

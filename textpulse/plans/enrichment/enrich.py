@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from textpulse import schemas
 from textpulse.functions import text
 from textpulse.functions.messages import MISSING_ID
-from textpulse.operators.analyzer import Analyzer, documents
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.results import by_place
-from textpulse.operators.staging import spread
+from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_query
 from textpulse.sources.results import ResultTable
@@ -64,9 +64,10 @@ def enrich(
 
 
 def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str) -> None:
-    """Append one result per row of ``posts``. Rows without an id are kept as rejects."""
+    """Append one result for each distinct id and text of ``posts``. Rows without an id are kept as rejects."""
     spark, has_id = posts.sparkSession, F.col("id").isNotNull()
-    written = ResultTable(spark, target).append(analyzer.enrich(documents(posts.where(has_id), "id")))
+    versions = documents(posts.where(has_id), "id").withColumn("digest", F.xxhash64("body"))
+    written = ResultTable(spark, target).append(analyzer.enrich(versions.dropDuplicates(["id", "digest"])))
     nameless = posts.where(~has_id).select(text.body().alias("payload"), F.lit(MISSING_ID).alias("reason"))
     rejected = Table(spark, rejects, schemas.REJECTED_POST).append(nameless)
     log.info("Enriched %d posts into %s and rejected %d", written, target, rejected)
@@ -96,7 +97,7 @@ def enrich_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_comment_table(comments: DataFrame, analyzer: Analyzer, target: str) -> DataFrame:
     """Append a result, with its ``post_id``, for the latest version of each comment. Returns the table."""
     table = ResultTable(comments.sparkSession, target, post_id=schemas.STRING)
-    table.append(analyzer.enrich(spread(latest_crawl(comments).select("id", "post_id", "body"))))
+    table.append(analyzer.enrich(latest_crawl(comments).select("id", "post_id", "body")))
     return table.read()
 
 

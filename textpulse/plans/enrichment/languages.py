@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from textpulse import schemas
 from textpulse.functions import entities, sentiment
-from textpulse.operators.analyzer import Analyzer, documents
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.annotate import SCORED, SKIPPED
-from textpulse.operators.latest import latest_crawl
-from textpulse.operators.staging import cached, spread
+from textpulse.operators.staging import cached
+from textpulse.operators.tokens import post_documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
@@ -22,10 +22,8 @@ SKIPPED_POST = schemas.record(id=schemas.STRING, lang=schemas.STRING)
 
 def with_language(posts: DataFrame, analyzer: Analyzer, forced: str | None = None) -> DataFrame:
     """Each post's ``lang``, detected or ``forced``, and its tally if the analyzer has a lexicon."""
-    crawls = spread(documents(posts, "id", "retrieved_on"))
-    if forced:
-        return latest_crawl(analyzer.tally(crawls)).withColumn("lang", F.lit(forced))
-    return latest_crawl(analyzer.detect_language(crawls))
+    docs = post_documents(posts)
+    return analyzer.tally(docs).withColumn("lang", F.lit(forced)) if forced else analyzer.detect_language(docs)
 
 
 def score_languages(
@@ -51,7 +49,8 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each post's language by its stopwords, with the hits and tokens that the choice rests on."""
     data = Dataset(spark, data_dir)
     analyzer = Analyzer(stopwords=data["language_stopwords"])
-    return with_language(data["posts"], analyzer).select("id", "lang", "hits", "tokens")
+    detected = with_language(data["posts"], analyzer)
+    return detected.select("id", "lang", F.col("hits").cast("int"), F.col("tokens").cast("int"))
 
 
 def score_supported_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,50 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions import arrays, entities
-from textpulse.operators.wordlists import MAX_EMBEDDED_ENTRIES, WordLists
+from textpulse.functions import arrays
+from textpulse.functions.entities import LINK_KEYS, entity_links
+from textpulse.operators.joins import Dictionary
+from textpulse.operators.staging import stage
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
 
 
-def relink(aliases: DataFrame, catalog: DataFrame, target: str, max_embedded: int = MAX_EMBEDDED_ENTRIES) -> DataFrame:
-    """Rewrite ``target`` with missing links taken from the catalog. Returns the elements that gained one.
+def gained_links(results: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(insert_id, place, entity_name, wikipedia, mid)`` of the elements that the catalog can add a link to.
 
     An element is looked up by its lower-cased name. If a link that it has contradicts the catalog, it
-    means something else of that name and is left alone. Lists are mended in place, without a shuffle.
+    means something else of that name and gains nothing.
     """
-    links = arrays.struct(**entities.entity_links(F.col("metadata")))
-    known = aliases.join(catalog, "entity_name").select(F.col("phrase").alias("key"), links.alias("value"))
-    lists = WordLists({"links": known}, max_embedded)
-
-    def with_mended(rows: DataFrame) -> DataFrame:
-        attached, lookups = lists.attach(rows, lambda: F.transform("entity.name", F.lower))
-
-        def mend(element: Column) -> Column:
-            return arrays.let(lookups["links"](F.lower(element["name"])), lambda listed: _filled(element, listed))
-
-        return attached.select(*rows.columns, F.transform("entity", mend).alias("mended"))
-
-    table = ResultTable(aliases.sparkSession, target)
-    before = table.read()
-    table.rewrite(lambda rows: with_mended(rows).withColumn("entity", F.col("mended")))
-    elements = with_mended(before).select("insert_id", F.posexplode(F.arrays_zip("entity", "mended")).alias("index", "both"))
-    old, new = F.col("both.entity"), F.col("both.mended")
-    gained = F.greatest(*[old[link].isNull() & new[link].isNotNull() for link in entities.LINK_KEYS])
-    return elements.where(gained).select(
-        "insert_id",
-        (F.col("index") + 1).alias("place"),
-        new["name"].alias("entity_name"),
-        *[new[link].alias(link) for link in entities.LINK_KEYS],
+    links = arrays.struct(**entity_links(F.col("metadata"))).alias("listed")
+    known = Dictionary(aliases.join(catalog, "entity_name").select("phrase", links), "phrase")
+    own, listed = F.col("element"), F.col("listed")
+    elements = results.select("insert_id", F.posexplode("entity").alias("index", "element"))
+    gains = F.greatest(*[own[link].isNull() & listed[link].isNotNull() for link in LINK_KEYS])
+    contradicts = F.greatest(F.lit(False), *[own[link] != listed[link] for link in LINK_KEYS])
+    return (
+        known.join(elements.withColumn("phrase", F.lower(own["name"])), "inner")
+        .where(gains & ~contradicts)
+        .select(
+            "insert_id",
+            (F.col("index") + 1).alias("place"),
+            own["name"].alias("entity_name"),
+            *[F.coalesce(own[link], listed[link]).alias(link) for link in LINK_KEYS],
+        )
     )
 
 
-def _filled(element: Column, listed: Column) -> Column:
-    contradicts = F.greatest(*[element[link] != listed[link] for link in entities.LINK_KEYS])
-    filled = element
-    for link in entities.LINK_KEYS:
-        filled = filled.withField(link, F.coalesce(element[link], listed[link]))
-    return F.when(listed.isNull() | contradicts, element).otherwise(filled)
+def relink(aliases: DataFrame, catalog: DataFrame, target: str) -> DataFrame:
+    """Rewrite ``target`` with the ``gained_links`` filled in and all else as it was. Returns the gains."""
+    table = ResultTable(aliases.sparkSession, target)
+    gains = stage(gained_links(table.read(), aliases, catalog))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", F.struct(*LINK_KEYS))))
+    patches = gains.groupBy("insert_id").agg(by_place.alias("patch"))
+
+    def mended(element: Column, index: Column) -> Column:
+        for link in LINK_KEYS:
+            element = element.withField(link, F.coalesce(element[link], F.col("patch")[index + 1][link]))
+        return element
+
+    entity = F.when(F.col("patch").isNull(), F.col("entity")).otherwise(F.transform("entity", mended))
+    table.rewrite(lambda rows: rows.join(patches, "insert_id", "left").withColumn("entity", entity))
+    return gains
 
 
 def relink_entities(spark: SparkSession, data_dir: str) -> DataFrame:

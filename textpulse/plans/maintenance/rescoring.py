@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.functions import arrays, sentiment, text
-from textpulse.operators.analyzer import Analyzer, documents, lexicon_lists
+from textpulse.functions import arrays, sentiment
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.joins import salted_join
 from textpulse.operators.latest import latest_crawl, latest_result
-from textpulse.operators.staging import spread, stage, stage_measuring
-from textpulse.operators.wordlists import WordLists
+from textpulse.operators.staging import stage, stage_measuring
+from textpulse.operators.tokens import Lexicon, documents, post_documents, token_rows
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
@@ -59,23 +59,24 @@ def revise_lexicon(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def changed_by_revision(posts: DataFrame, lexicon: DataFrame, revised: DataFrame) -> DataFrame:
-    """Old and new sentiment of the posts that two lexicons with the same negators judge differently.
+    """Old and new sentiment of the posts that a lexicon and its revision judge differently.
 
     Each text is split into tokens once and scored with both.
     """
-    lists = WordLists(lexicon_lists(lexicon) | {"revised": lexicon_lists(revised)["valence"]})
-    crawls, lookups = lists.attach(spread(documents(posts, "id", "retrieved_on")), lambda: text.tokens("body"))
+    both = Lexicon(revised.join(lexicon.select("term", F.col("valence").alias("old_valence")), "term", "left"))
+    tokens = both.annotate(token_rows(post_documents(posts))).where(F.col("valence").isNotNull() | (F.col("token_no") == 1))
 
-    def tallies(sentences: Column) -> Column:
-        def sums(valence: str) -> Column:
-            values = F.transform(sentences, lambda words: sentiment.sentence_value(words, lookups[valence], lookups["negator"]))
-            return arrays.let(values, lambda found: arrays.struct(**sentiment.sums(found)))
+    def value(valence: str) -> Column:
+        return sentiment.sentence_value(F.sum(sentiment.signed(valence)))
 
-        return arrays.struct(sentences=F.size(sentences), old=sums("valence"), new=sums("revised"))
+    def sums(name: str) -> Column:
+        return arrays.struct(net=F.sum(name), gross=F.sum(F.abs(name))).alias(name)
 
-    both = crawls.select("id", "retrieved_on", arrays.unpack(arrays.let(text.sentences("body"), tallies)))
     return (
-        latest_crawl(both)
+        tokens.groupBy("id", "sentence_no")
+        .agg(value("old_valence").alias("old"), value("valence").alias("new"))
+        .groupBy("id")
+        .agg(F.count("*").alias("sentences"), sums("old"), sums("new"))
         .where(F.col("old") != F.col("new"))
         .select(
             "id",

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.operators.analyzer import documents
 from textpulse.operators.annotate import SCORED, Model, RetryPolicy, annotate
 from textpulse.operators.backlog import pending
 from textpulse.operators.results import fill_failures
 from textpulse.operators.staging import stage
+from textpulse.operators.tokens import documents
 from textpulse.sources.hosted import HostedModel
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions import arrays, sentiment
-from textpulse.operators.analyzer import Analyzer, documents
+from textpulse.functions import sentiment
+from textpulse.operators.analyzer import Analyzer
+from textpulse.operators.joins import Dictionary
 from textpulse.operators.ordering import top_per_group
 from textpulse.operators.results import analysed_posts, usable_results
-from textpulse.operators.staging import spread, stage
-from textpulse.operators.texts import post_documents, post_sentences
+from textpulse.operators.staging import stage
+from textpulse.operators.tokens import documents, post_documents
 from textpulse.sources.dataset import Dataset
 
 
 def term_impact(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per term with a valence: its hits, the negated ones, its posts, and what it adds to all scores."""
-    read = Analyzer(lexicon).read(post_documents(posts), "opinions")
-    uses = read.select(F.explode(arrays.runs(F.sort_array(F.flatten("readings.opinions")), "term")).alias("same"))
-    counts = uses.groupBy(F.col("same")[0]["term"].alias("term")).agg(
-        F.sum(F.size("same")).alias("hits"),
-        F.sum(F.size(F.array_remove("same.negated", False))).alias("negated"),
-        F.count("*").alias("posts"),
+    counts = (
+        Analyzer(lexicon)
+        .opinions(post_documents(posts))
+        .groupBy("term")
+        .agg(F.count("*").alias("hits"), F.count_if("negated").alias("negated"), F.count_distinct("id").alias("posts"))
     )
     contribution = F.col("valence") * (F.col("hits") - 2 * F.col("negated"))
     listed = lexicon.where(F.col("valence") != 0).join(counts, "term", "left").fillna(0)
@@ -30,9 +30,11 @@ def term_impact(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def opinion_terms(posts: DataFrame, analyzer: Analyzer, count: int = 5) -> DataFrame:
     """Per entity: the ``count`` terms, plain or negated, that share the most sentences with it."""
+    opinion = F.when(F.col("valence") != 0, F.struct(F.col("word").alias("term"), "negated"))
     together = (
-        post_sentences(posts, analyzer, "mentions", "opinions")
-        .select(F.array_distinct("opinions").alias("opinions"), F.array_distinct("mentions.entity.name").alias("names"))
+        analyzer.evidence(post_documents(posts))
+        .groupBy("id", "sentence_no")
+        .agg(F.collect_set(opinion).alias("opinions"), F.collect_set("entity_name").alias("names"))
         .select("opinions", F.explode("names").alias("entity_name"))
         .select("entity_name", F.inline("opinions"))
         .groupBy("entity_name", "term", "negated")
@@ -47,7 +49,7 @@ def score_agreement(posts: DataFrame, results: DataFrame, analyzer: Analyzer) ->
     placed = analysed_posts(results, posts).where(F.col("community").isNotNull())
     stored, ours = F.col("score"), sentiment.score()
     return (
-        analyzer.tally(spread(documents(placed, "community", "score")))
+        analyzer.tally(documents(placed, "id", "community", "score"))
         .groupBy("community")
         .agg(
             F.count("*").alias("posts"),
@@ -61,15 +63,13 @@ def score_agreement(posts: DataFrame, results: DataFrame, analyzer: Analyzer) ->
 def detection_agreement(posts: DataFrame, results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per entity: the posts in which alias matching, the outside model or both found it."""
     paired = analysed_posts(results.withColumn("named", F.col("entity.name")), posts).where(F.col("named").isNotNull())
-    read = Analyzer(aliases=aliases).read(spread(documents(paired, "id", "named")), "mentions")
-    sightings = F.concat(
-        F.transform(F.flatten("readings.mentions"), lambda m: arrays.struct(phrase=m["phrase"], matched=F.lit(True))),
-        F.transform("named", lambda name: arrays.struct(phrase=F.lower(name), matched=F.lit(False))),
-    )
+    matched = Analyzer(aliases=aliases).mentions(documents(paired, "id")).select("id", "entity_name")
+    phrases = paired.select("id", F.explode("named").alias("name")).withColumn("phrase", F.lower("name"))
+    named = Dictionary(aliases, "phrase").join(phrases, "inner").select("id", "entity_name")
     by_matching, by_model = F.col("by_matching"), F.col("by_model")
     return (
-        read.select("id", F.inline(sightings))
-        .join(aliases, "phrase")
+        matched.withColumn("matched", F.lit(True))
+        .union(named.withColumn("matched", F.lit(False)))
         .groupBy("entity_name", "id")
         .agg(F.bool_or("matched").alias("by_matching"), F.bool_or(~F.col("matched")).alias("by_model"))
         .groupBy("entity_name")
@@ -86,7 +86,7 @@ def unlisted_names(results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per lower-cased name that the aliases lack: its posts, usual spelling and usual knowledge-base id."""
     slim = results.withColumn("entity", F.arrays_zip(F.col("entity.name").alias("name"), F.col("entity.mid").alias("mid")))
     elements = usable_results(slim).select("id", F.inline("entity")).where(F.col("name").isNotNull())
-    unlisted = stage(elements.withColumn("phrase", F.lower("name")).join(aliases, "phrase", "left_anti"))
+    unlisted = stage(Dictionary(aliases, "phrase").join(elements.withColumn("phrase", F.lower("name")), "left_anti"))
 
     def commonest(column: str, name: str, variants: str) -> DataFrame:
         counts = unlisted.where(F.col(column).isNotNull()).groupBy("phrase", column).count()

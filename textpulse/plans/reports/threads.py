@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import sentiment
-from textpulse.operators.analyzer import Analyzer, documents
-from textpulse.operators.joins import salted_join
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.staging import stage
-from textpulse.operators.texts import latest_tallies
+from textpulse.operators.tokens import documents
 from textpulse.operators.trees import roll_up
 from textpulse.sources.dataset import Dataset
 
@@ -18,7 +17,7 @@ from textpulse.sources.dataset import Dataset
 def reception(posts: DataFrame, comments: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per post with comments: its own score, that of all its comments' sentences, and how they lean."""
     threads = (
-        latest_tallies(comments, analyzer, "post_id")
+        _tallies(comments, analyzer, "post_id")
         .groupBy(F.col("post_id").alias("id"))
         .agg(
             sentiment.score(F.sum("net"), F.sum("sentences")).alias("comment_score"),
@@ -33,7 +32,7 @@ def reception(posts: DataFrame, comments: DataFrame, analyzer: Analyzer) -> Data
 
 def tone_transitions(posts: DataFrame, comments: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per community: how many replies of each tone follow a comment of each tone, and their share."""
-    tallies = latest_tallies(comments, analyzer, "post_id", "parent_id")
+    tallies = _tallies(comments, analyzer, "post_id", "parent_id")
     toned = stage(tallies.select("id", "post_id", "parent_id", sentiment.tone(F.col("net")).alias("reply_tone")))
     parents = toned.select(F.col("id").alias("parent_id"), F.col("reply_tone").alias("parent_tone"))
     communities = latest_crawl(posts).select(F.col("id").alias("post_id"), "community").dropna()
@@ -56,7 +55,7 @@ def tone_transitions(posts: DataFrame, comments: DataFrame, analyzer: Analyzer)
 
 def branch_sentiment(comments: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each comment's root and depth, and the sentiment of the comment and everything below it."""
-    nodes = latest_tallies(comments, analyzer, "parent_id").drop("retrieved_on").withColumn("comments", F.lit(1))
+    nodes = _tallies(comments, analyzer, "parent_id").withColumn("comments", F.lit(1))
     return roll_up(nodes, ["comments", "sentences", "net", "gross"]).select(
         "id",
         "root_id",
@@ -67,6 +66,10 @@ def branch_sentiment(comments: DataFrame, analyzer: Analyzer) -> DataFrame:
     )
 
 
+def _tallies(comments: DataFrame, analyzer: Analyzer, *columns: str) -> DataFrame:
+    return analyzer.tally(latest_crawl(comments).select("id", *columns, "body"))
+
+
 def thread_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each post's own sentiment with that of the comments it drew."""
     data = Dataset(spark, data_dir)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from textpulse import schemas
 from textpulse.session import run_folder

@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse import schemas
-from textpulse.functions import arrays, sentiment, utc
+from textpulse.functions import sentiment, utc
 from textpulse.operators import messages
-from textpulse.operators.analyzer import Analyzer, documents
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.latest import latest_message
 from textpulse.operators.ordering import merge_spans, top_per_group, with_previous
 from textpulse.operators.staging import cached
-from textpulse.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP
+from textpulse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Batch, Table
 from textpulse.streaming.replay import replay_topic
-from textpulse.streaming.runner import follow, message_documents
+from textpulse.streaming.runner import follow, new_documents
 from textpulse.streaming.views import DailyTable, LatestTable
 
 WINDOW = schemas.record(window_start=TIMESTAMP, entity_name=STRING, messages=LONG, mentions=LONG, net=LONG)
-SHARE = schemas.record(entity_name=STRING, mentions=INT, net=INT, gross=INT)
+SHARE = schemas.record(entity_name=STRING, mentions=LONG, net=LONG, gross=LONG)
 POST_SHARES = schemas.record(id=STRING, message_id=LONG, publish_time=TIMESTAMP, shares=T.ArrayType(SHARE))
 TOTAL = schemas.record(entity_name=STRING, posts=LONG, mentions=LONG, net=LONG, gross=LONG)
 BURST = schemas.record(entity_name=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=LONG, mentions=LONG, net=LONG)
@@ -49,7 +49,7 @@ def start_entity_windows(
         shares = _mentioned(docs, analyzer).select(start, "entity_name", F.lit(1).alias("messages"), "mentions", "net")
         table.add_up(shares, ["window_start", "entity_name"], batch)
 
-    return follow(message_documents(stream), checkpoint, add, interval)
+    return follow(new_documents(stream), checkpoint, add, interval)
 
 
 def start_entity_totals(
@@ -68,8 +68,7 @@ def start_entity_totals(
             totals.rewrite(lambda stored: _apply_changes(stored, arrived, ledger.current(arrived)), batch=batch)
             ledger.merge(arrived, batch)
 
-    posts = messages.accepted(messages.decode(stream))
-    return follow(documents(posts, "id", "message_id", "publish_time"), checkpoint, update, interval)
+    return follow(messages.message_documents(messages.decode(stream)), checkpoint, update, interval)
 
 
 def _apply_changes(totals: DataFrame, arrived: DataFrame, counted: DataFrame) -> DataFrame:
@@ -117,7 +116,7 @@ def start_entity_bursts(
 
         table.rewrite(joined, table.days_from(_first_day(docs, gap_seconds)), batch)
 
-    return follow(message_documents(stream), checkpoint, merge, interval)
+    return follow(new_documents(stream), checkpoint, merge, interval)
 
 
 def start_negative_alerts(
@@ -144,7 +143,7 @@ def start_negative_alerts(
         found = _streak_alerts(verdicts.read(verdicts.days_from(first_day)).union(lead_in), streak)
         alerts.replace(found.where(F.col("day") >= first_day), alerts.days_from(first_day), batch)
 
-    return follow(message_documents(stream), checkpoint, correct, interval)
+    return follow(new_documents(stream), checkpoint, correct, interval)
 
 
 def _streak_alerts(verdicts: DataFrame, streak: int) -> DataFrame:
@@ -156,15 +155,13 @@ def _streak_alerts(verdicts: DataFrame, streak: int) -> DataFrame:
 
 
 def _with_shares(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
-    def share(tally: Column) -> Column:
-        return arrays.struct(entity_name=tally["entity"]["name"], **{name: tally[name] for name in SHARE.names[1:]})
-
-    return analyzer.tally(docs).select("id", "message_id", "publish_time", F.transform("entities", share).alias("shares"))
+    shares = F.collect_list(F.when(F.col("mentions") > 0, F.struct(*SHARE.names))).alias("shares")
+    return analyzer.entity_tallies(docs).groupBy("id", "message_id", "publish_time").agg(shares)
 
 
 def _mentioned(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per message and entity that it mentions."""
-    return _with_shares(docs, analyzer).select("id", "message_id", "publish_time", F.inline("shares"))
+    return analyzer.entity_tallies(docs).where(F.col("mentions") > 0)
 
 
 def _first_day(docs: DataFrame, seconds_before: int = 0) -> str:

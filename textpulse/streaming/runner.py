@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.operators import messages
-from textpulse.operators.analyzer import documents
 from textpulse.operators.staging import cached
 from textpulse.session import settings_applied
 from textpulse.sources import files
@@ -58,9 +57,9 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return stream.drop("attributes").dropDuplicates(["message_id", "publish_time"])
 
 
-def message_documents(stream: DataFrame) -> DataFrame:
-    """``message_id``, ``publish_time``, ``id`` and ``body`` of each accepted message, once."""
-    return documents(messages.accepted(messages.decode(first_deliveries(stream))), "message_id", "publish_time", "id")
+def new_documents(stream: DataFrame) -> DataFrame:
+    """Each accepted message of a topic stream once, as a document."""
+    return messages.message_documents(messages.decode(first_deliveries(stream)))
 
 
 def _writer_name(spark: SparkSession, checkpoint: str) -> str:

@@ -13,7 +13,7 @@ from textpulse.operators.analyzer import Analyzer
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Batch, Table
 from textpulse.streaming.replay import replay_topic
-from textpulse.streaming.runner import first_deliveries, follow, message_documents
+from textpulse.streaming.runner import first_deliveries, follow, new_documents
 from textpulse.streaming.views import DailyTable
 
 HOURLY_MOOD = schemas.record(
@@ -45,7 +45,7 @@ def start_hourly_mood(
         )
         table.add_up(shares, ["hour_start"], batch)
 
-    return follow(message_documents(stream), checkpoint, add, interval)
+    return follow(new_documents(stream), checkpoint, add, interval)
 
 
 def read_hourly_mood(spark: SparkSession, target: str) -> DataFrame:
