@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from textpulse.definitions import with_common_tables
 from textpulse.sources.dataset import TABLES
 
 
@@ -23,6 +24,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the common table expressions."""
+    return list(_rows(run_sql(with_common_tables(sql), data_dir)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the statement gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

@@ -6,12 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_rows, write_tables
-from textpulse import schemas
 from textpulse.operators import joins
 from textpulse.operators.analyzer import Analyzer
 from textpulse.session import build_session
+from textpulse.sources import files
+from textpulse.sources.dataset import Dataset
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +56,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> Dataset:
+    return Dataset(spark, odd_dir)
+
+
 @pytest.fixture
 def path(tmp_path):
     """Gives paths in a folder of the test's own."""
@@ -67,8 +74,34 @@ def eager_salting(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
 
 
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Runs a job that crashes right after each of its commits, and restarts it until it gets through."""
+    create_text = files.create_text
+
+    def commit_and_crash(spark, file, content):
+        create_text(spark, file, content)
+        if "/_versions/" in file:
+            raise SystemError("injected crash")
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "create_text", commit_and_crash)
+            for restarts in range(50):
+                try:
+                    result = job()
+                except (SystemError, StreamingQueryException) as error:
+                    assert "injected crash" in str(error)
+                else:
+                    assert restarts > 0
+                    return result
+        raise AssertionError("The job makes no progress.")
+
+    return run
+
+
 @pytest.fixture(scope="session")
-def word_lists(spark) -> dict:
+def word_lists(spark, tmp_path_factory) -> dict:
     """Lists small enough to check results by hand."""
     valences = {"love": 3, "great": 3, "happy": 3, "good": 2, "bad": -2, "awful": -3, "not": 0, "never": 0}
     aliases = {"paris": "Paris", "london": "London", "new york": "New York", "nyc": "New York", "york": "York"}
@@ -80,12 +113,14 @@ def word_lists(spark) -> dict:
         ("hotel", None, None),
     ]
     stopwords = [("en", "the"), ("en", "is"), ("nl", "is"), ("de", "ist"), ("de", "ist")]
-    return {
-        "lexicon": spark.createDataFrame([(t, v, v == 0) for t, v in valences.items()], schemas.LEXICON),
-        "aliases": spark.createDataFrame(list(aliases.items()), schemas.ENTITY_ALIAS),
-        "catalog": spark.createDataFrame(catalog, schemas.CATALOG_ENTRY),
-        "stopwords": spark.createDataFrame(stopwords, schemas.STOPWORD),
+    tables = {
+        "lexicon": [(term, valence, valence == 0) for term, valence in valences.items()],
+        "entity_aliases": list(aliases.items()),
+        "entity_catalog": catalog,
+        "language_stopwords": stopwords,
     }
+    data = Dataset(spark, write_tables(tmp_path_factory.mktemp("lists"), tables))
+    return {name: data[table] for name, table in zip(["lexicon", "aliases", "catalog", "stopwords"], tables)}
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,7 @@ MALFORMED = "malformed"
 MISSING_ID = "missing_id"
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+_ENVELOPE = schemas.record(items=T.ArrayType(schemas.POST), broken=schemas.STRING)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -36,23 +37,23 @@ def decode_payload(payload: Column) -> Column:
         outcome = F.when(accepted, ACCEPTED).when(post.isNull(), MALFORMED).otherwise(MISSING_ID)
         return arrays.struct(outcome=outcome, **{name: F.when(accepted, post[name]) for name in schemas.POST.names})
 
-    return arrays.let(parse_object(payload, schemas.POST), judge)
+    return arrays.let(_parse_post(payload), judge)
 
 
-def parse_object(content: Column, schema: T.StructType) -> Column:
-    """Bytes or text as a struct; null unless they are exactly one JSON object that fits the schema.
+def _parse_post(payload: Column) -> Column:
+    """A payload's fields; null unless it is exactly one JSON object. Invalid UTF-8 becomes U+FFFD.
 
-    Invalid UTF-8 becomes U+FFFD. ``from_json`` stops at the end of the first value and would let trailing
-    rubbish pass. So the content is parsed inside an envelope that ends with the content's own hash, which
-    the parser reaches only if everything before it is sound.
+    ``from_json`` stops at the end of the first value and would let trailing rubbish pass. So the payload
+    is parsed as the middle of a list of three, between two seals that hold its own hash. No payload can
+    forge those, and the parser finds both only if all that lies between them is sound.
     """
-    envelope = schemas.record(items=T.ArrayType(schema), seal=schemas.LONG, broken=schemas.STRING)
-    seal = F.xxhash64(content)
-    decoded = F.make_valid_utf8(content.cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), decoded, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    seal = F.xxhash64(payload).cast("string")
+    content = F.make_valid_utf8(payload.cast("string"))
+    wrapped = F.concat(F.lit('{"items":[{"id":'), seal, F.lit("},"), content, F.lit(',{"id":'), seal, F.lit("}]}"))
 
-    def only_item(parsed: Column) -> Column:
-        sound = parsed["broken"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
-        return F.when(sound, parsed["items"][0])
+    def middle(parsed: Column) -> Column:
+        ids = parsed["items"]["id"]
+        sealed = (F.size(ids) == 3) & (F.get(ids, 0) == seal) & (F.get(ids, 0) == F.get(ids, 2))
+        return F.when(parsed["broken"].isNull() & sealed, parsed["items"][1])
 
-    return arrays.let(F.from_json(wrapped, envelope, _STRICT), only_item)
+    return arrays.let(F.from_json(wrapped, _ENVELOPE, _STRICT), middle)

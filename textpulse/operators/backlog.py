@@ -9,9 +9,10 @@ from textpulse.operators.latest import latest_crawl
 from textpulse.operators.ordering import numbered
 
 
-def finished_ids(results: DataFrame) -> DataFrame:
-    """Each id that has a result of any kind, once."""
-    return results.select("id").where(F.col("id").isNotNull()).distinct()
+def mark_finished(posts: DataFrame, results: DataFrame) -> DataFrame:
+    """Add ``finished``: whether the post's id has a result of any kind."""
+    ids = results.select("id").distinct().withColumn("finished", F.lit(True))
+    return posts.join(ids, "id", "left").withColumn("finished", F.col("finished").isNotNull())
 
 
 def pending(posts: DataFrame, results: DataFrame, null_aware: bool = False) -> DataFrame:
@@ -20,7 +21,8 @@ def pending(posts: DataFrame, results: DataFrame, null_aware: bool = False) -> D
     A null id among the results blocks nothing. ``null_aware`` asks for the rule of SQL's ``NOT IN``
     instead, under which it blocks everything, and does so without broadcasting the results.
     """
-    unfinished = posts.join(finished_ids(results), "id", "left_anti")
+    # Spark would move an anti join ahead of the step that drops repeated crawls, and shuffle every copy.
+    unfinished = mark_finished(posts, results).where(~F.col("finished")).drop("finished")
     if not null_aware:
         return unfinished
     any_null = results.agg(F.bool_or(F.col("id").isNull())).scalar()

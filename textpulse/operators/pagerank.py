@@ -6,10 +6,10 @@ import math
 from collections.abc import Callable, Iterator
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.operators.joins import repeated_join
+from textpulse.operators.joins import repeated_join, salted_join
 from textpulse.operators.staging import stage, stage_measuring
 
 STEPS_PER_STAGE = 6
@@ -27,42 +27,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     edges = stage(edges)
     sizes = edges.groupBy("src").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("strength"))
     nodes, graph = stage_measuring(sizes, nodes=F.count("*"))
-    # A weightless loop hands each node its own state, so that a step is one join and one aggregation.
-    loops = nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"))
-    state = nodes.withColumns({"value": F.lit(1.0), "earlier": F.lit(1.0)})
+    shares = salted_join(edges, nodes, "src", "dst").select("src", "dst", (F.col("weight") / F.col("strength")).alias("share"))
+    # A loop without a share hands each node its own state, so that a step is one join and one aggregation.
+    loops = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
+    state = nodes.select("src", F.lit(1.0).alias("value"), F.lit(1.0).alias("earlier"))
+    unsettled = F.count_if(F.col("residual") > tolerance * F.col("value"))
     factors = _chebyshev_factors(damping)
-    with repeated_join(edges.unionByName(loops), "src", "dst") as along_edges:
+    with repeated_join(shares.union(loops), "src", "dst") as along_edges:
         for _ in range(_stage_limit(damping, tolerance, graph["nodes"])):
-            for factor in islice(factors, STEPS_PER_STAGE):
-                state = _step(along_edges, state, damping, factor)
-            state, progress = stage_measuring(state, unsettled=F.count_if(F.col("residual") > tolerance * F.col("value")))
+            stepped = _steps(along_edges, state, damping, islice(factors, STEPS_PER_STAGE))
+            state, progress = stage_measuring(stepped, unsettled=unsettled)
             if not progress["unsettled"]:
-                rank = F.col("value") / max(graph["nodes"], 1)
-                return state.select(F.col("src").alias("node"), "neighbors", "strength", rank.alias("rank"))
+                rank = (F.col("value") / max(graph["nodes"], 1)).alias("rank")
+                return nodes.join(state, "src").select(F.col("src").alias("node"), "neighbors", "strength", rank)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 
-def _step(along_edges: Callable[[DataFrame], DataFrame], state: DataFrame, damping: float, factor: float) -> DataFrame:
-    """Values are ranks times the number of nodes."""
-
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("weight") == 0, F.col(column))).alias(column)
-
-    inflow = F.sum(F.col("value") * F.col("weight") / F.col("strength"))
-    plain, value, earlier = F.col("plain"), F.col("value"), F.col("earlier")
-    return (
-        along_edges(state)
-        .groupBy(F.col("dst").alias("src"))
-        .agg((1 - damping + damping * inflow).alias("plain"), *map(own, ("neighbors", "strength", "value", "earlier")))
-        .select(
-            "src",
-            "neighbors",
-            "strength",
-            (earlier + factor * (plain - earlier)).alias("value"),
-            value.alias("earlier"),
-            F.abs(plain - value).alias("residual"),
-        )
-    )
+def _steps(
+    along_edges: Callable[[DataFrame], DataFrame], state: DataFrame, damping: float, factors: Iterator[float]
+) -> DataFrame:
+    """One step per factor. A ``value`` is a rank times the number of nodes, ``earlier`` that of the step before."""
+    plain, value, earlier, share = map(F.col, ("plain", "value", "earlier", "share"))
+    gathered = [
+        (1 - damping + damping * F.sum(value * share)).alias("plain"),
+        *[F.sum(F.when(share == 0, F.col(own))).alias(own) for own in ("value", "earlier")],
+    ]
+    carried = [F.col("dst").alias("src"), value.alias("earlier"), F.abs(plain - value).alias("residual")]
+    for factor in factors:
+        accelerated = (earlier + factor * (plain - earlier)).alias("value")
+        state = along_edges(state).groupBy("dst").agg(*gathered).select(*carried, accelerated)
+    return state
 
 
 def _chebyshev_factors(damping: float) -> Iterator[float]:

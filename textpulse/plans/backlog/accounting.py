@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import sentiment, text, utc
 from textpulse.operators import messages
-from textpulse.operators.backlog import finished_ids
+from textpulse.operators.backlog import mark_finished
 from textpulse.operators.latest import latest_crawl, latest_result
 from textpulse.operators.model_calls import calls_by_post
 from textpulse.operators.ordering import exact_quantiles, running
@@ -20,11 +20,11 @@ def backlog_by_shard(posts: DataFrame, results: DataFrame, cap: int = RUN_CAP) -
     """Per shard: its posts, the pending ones, their characters and oldest time, and the runs they need."""
 
     def if_pending(column: str) -> Column:
-        return F.when(F.col("finished").isNull(), F.col(column))
+        return F.when(~F.col("finished"), F.col(column))
 
     sized = latest_crawl(posts.withColumn("characters", F.length(text.body())))
     return (
-        sized.join(finished_ids(results).withColumn("finished", F.lit(True)), "id", "left")
+        mark_finished(sized, results)
         .groupBy("shard")
         .agg(
             F.count("*").alias("posts"),

@@ -17,7 +17,7 @@ from textpulse.plans.enrichment.enrich import enrich, full_analyzer
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_months
 from textpulse.sources.results import ResultTable
-from textpulse.sources.topics import Topic
+from textpulse.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
@@ -46,15 +46,15 @@ def backfill_newest(
 ) -> DataFrame:
     """Like ``backfill``, but the most recently written posts go first. Returns them with ``send_order``.
 
-    Tasks write side by side, so order of arrival is kept by publishing one wave after the other. Within a
-    wave the message ids follow the order.
+    Tasks write side by side, so order of arrival is kept by publishing one wave after the other. Each wave
+    is sorted as well.
     """
     newest = take_newest(pending(latest_crawl(read_months(posts, prefix)), results), cap)
     order = F.col("send_order")
     columns = newest.select("id", "send_order", "created_utc", "title", "selftext")
     chosen, found = stage_measuring(columns.sortWithinPartitions(order), posts=F.count("*"))
     for first in range(1, found["posts"] + 1, wave_size):
-        topic.publish(chosen.where(order.between(first, first + wave_size - 1)), sequence=order)
+        topic.publish(chosen.where(order.between(first, first + wave_size - 1)).orderBy(order))
     return chosen
 
 
@@ -72,8 +72,7 @@ def backfill_until_done(
     fruitless = 0
     while not published or published[-1]:
         before = table.last_insert_id()
-        if topic.exists():
-            enrich(spark, analyzer, topic=topic, target=target)
+        enrich(spark, analyzer, topic=topic, target=target)
         fruitless = fruitless + 1 if published and table.last_insert_id() == before else 0
         if fruitless == MAX_FRUITLESS_PASSES:
             raise RuntimeError(f"Messages published to {topic.path} are not reaching {target}.")
@@ -95,12 +94,16 @@ def lost_messages(archive: DataFrame, results: DataFrame) -> DataFrame:
     return messages.decode(payloads).select("id", "message_id", "publish_time", "title", "selftext", "times_sent")
 
 
+def _new_topic(data: Dataset) -> Topic:
+    return FolderTopic(data.spark, data.output("topic")).create()
+
+
 def backfill_topic(
     spark: SparkSession, data_dir: str, prefix: str = DEFAULT_YEAR, cap: int = BACKFILL_CAP
 ) -> DataFrame:
     """Replay a year's pending posts into a new topic, and show the messages as a subscriber reads them."""
     data = Dataset(spark, data_dir)
-    topic = Topic(spark, data.output("topic"))
+    topic = _new_topic(data)
     backfill(data["posts"], data["scored_posts"], topic, prefix, cap)
     return messages.decode(topic.read()).select("id", "title", "selftext", F.col("payload").cast("string"))
 
@@ -110,7 +113,7 @@ def backfill_newest_first(
 ) -> DataFrame:
     """Replay a year's pending posts, newest first, and show the order in which they were sent."""
     data = Dataset(spark, data_dir)
-    return backfill_newest(data["posts"], data["scored_posts"], Topic(spark, data.output("topic")), prefix, cap)
+    return backfill_newest(data["posts"], data["scored_posts"], _new_topic(data), prefix, cap)
 
 
 def backfill_and_enrich_loop(
@@ -120,7 +123,7 @@ def backfill_and_enrich_loop(
     data = Dataset(spark, data_dir)
     table = ResultTable(spark, data.copy_of_results())
     added = table.newer_than_now()
-    backfill_until_done(data["posts"], full_analyzer(data), Topic(spark, data.output("topic")), table.path, prefix, cap)
+    backfill_until_done(data["posts"], full_analyzer(data), _new_topic(data), table.path, prefix, cap)
     top_entity = F.get("entity.name", 0).alias("top_entity")
     return table.read().where(added).select("id", "score", "magnitude", F.size("entity.name").alias("entities"), top_entity)
 
@@ -128,7 +131,7 @@ def backfill_and_enrich_loop(
 def publish_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every post with attributes that mirror its payload, and list the attributes read back."""
     data = Dataset(spark, data_dir)
-    topic = Topic(spark, data.output("topic"))
+    topic = _new_topic(data)
     topic.publish(latest_crawl(data["posts"]), attributes=True)
     received = topic.read().select(decode_payload(F.col("payload"))["id"].alias("id"), "attributes")
     return received.select("id", F.explode("attributes").alias("attribute_key", "attribute_value"))
@@ -138,5 +141,5 @@ def republish_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish again the posts whose last message never led to a result, and list them."""
     data = Dataset(spark, data_dir)
     lost = stage(lost_messages(data["topic_messages"], data["scored_posts"]))
-    Topic(spark, data.output("topic")).publish(lost)
+    _new_topic(data).publish(lost)
     return lost

@@ -45,9 +45,10 @@ def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int =
     """
     check_cap(cap)
     table = ResultTable(posts.sparkSession, target, shard=schemas.STRING, run_no=schemas.INT)
-    for shard, crawls in sorted(posts.groupBy("shard").count().collect()):
+    first_shards = posts.groupBy("id").agg(F.min("shard").alias("shard"))
+    for shard, waiting in sorted(pending(first_shards, table.read()).groupBy("shard").count().collect()):
         month = documents(latest_crawl(read_month(posts, shard)), "id", "shard")
-        if crawls <= cap:
+        if waiting <= cap:
             _run(table, analyzer, month, table.read())
             continue
         # The backlog is sorted once, so that each run reads only its own range of ids on both sides.

@@ -19,7 +19,7 @@ from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_query
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
-from textpulse.sources.topics import Topic
+from textpulse.sources.topics import Topic, open_topic
 from textpulse.streaming.enrichment import start_enrichment
 from textpulse.streaming.replay import replay_topic
 
@@ -59,7 +59,7 @@ def enrich(
     if query:
         enrich_posts(read_query(spark, query, tables), analyzer, target, rejects)
     else:
-        source = topic if isinstance(topic, Topic) else Topic(spark, topic)
+        source = topic if isinstance(topic, Topic) else open_topic(spark, topic)
         start_enrichment(source, analyzer, target, rejects, checkpoint, interval).awaitTermination()
 
 

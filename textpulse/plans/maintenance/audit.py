@@ -68,6 +68,5 @@ def _fails(check: Column) -> Column:
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored results, listing each row once for every rule that it breaks."""
     data = Dataset(spark, data_dir)
-    as_stored = spark.read.option("mergeSchema", "true").parquet(data.path("scored_posts"))
-    offending = audit_results(as_stored, data["posts"], data.output("quarantine"))
+    offending = audit_results(data.as_stored("scored_posts"), data["posts"], data.output("quarantine"))
     return offending.select("insert_id", "id", F.explode("problems").alias("problem"))

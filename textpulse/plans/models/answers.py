@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.functions import arrays, entities, text
-from textpulse.operators.latest import latest_crawl, latest_result
+from textpulse.functions import arrays, entities
+from textpulse.operators.latest import latest_result
 from textpulse.operators.model_calls import DOCUMENT, MAX_ATTEMPTS, calls_by_post
 from textpulse.operators.results import by_place, fill_failures
+from textpulse.operators.staging import stage
+from textpulse.operators.tokens import post_documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
@@ -43,10 +45,8 @@ def load_answers(calls: DataFrame, target: str, unanswered: str) -> None:
 
 def write_failures(calls: DataFrame, posts: DataFrame, rejects: str) -> DataFrame:
     """Make ``rejects`` the list of unanswered posts, each with the text to send again. Returns it."""
-    failures = unanswered_posts(calls)
-    crawls = posts.join(failures, "id", "left_semi")
     table = Table(calls.sparkSession, rejects, FAILED_POST)
-    table.replace(failures.join(latest_crawl(crawls).select("id", text.body().alias("payload")), "id", "left"))
+    table.replace(unanswered_posts(calls).join(post_documents(posts).withColumnRenamed("body", "payload"), "id", "left"))
     return table.read()
 
 
@@ -63,13 +63,18 @@ def load_sentiment_marking_failures(calls: DataFrame, target: str) -> DataFrame:
 
 
 def merge_answers(calls: DataFrame, target: str) -> DataFrame:
-    """Merge the answered posts into ``target`` by id. Returns the new table with each row's ``outcome``."""
+    """Merge the answered posts into ``target`` by id. Returns the new table with each row's ``outcome``.
+
+    An answer that equals the stored result keeps that one's stamp, so a repeated merge changes no value.
+    """
     table = ResultTable(calls.sparkSession, target)
-    known = table.read().select("id").distinct().withColumn("known", F.lit(True))
-    merged = table.newer_than_now()
-    table.upsert(answered_results(calls))
-    outcome = F.when(~merged, "kept").when(F.col("known"), "updated").otherwise("inserted")
-    return table.read().join(known, "id", "left").withColumn("outcome", outcome).drop("known")
+    values = F.struct("score", "magnitude", "entity")
+    stored = latest_result(table.read()).select("id", values.alias("stored"), "insert_id", "loaded_at")
+    stamps = {name: F.when(F.col("stored") == values, F.col(name)) for name in ("insert_id", "loaded_at")}
+    outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    fresh = stage(answered_results(calls).join(stored, "id", "left").withColumns({**stamps, "outcome": outcome}).drop("stored"))
+    table.upsert(fresh)
+    return table.read().join(fresh.select("id", "outcome"), "id", "left").fillna({"outcome": "kept"})
 
 
 def results_from_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from textpulse.functions import sentiment, utc
 from textpulse.operators.joins import salted_join
 from textpulse.operators.ordering import top_per_group
 from textpulse.operators.results import ALL, DELETED_AUTHOR, analysed_posts
+from textpulse.operators.staging import stage
 from textpulse.sources.dataset import Dataset
 
 NO_COMMUNITY = "(none)"
@@ -50,11 +51,13 @@ def class_counts(analysed: DataFrame) -> DataFrame:
 def author_profiles(analysed: DataFrame) -> DataFrame:
     """Per author: their scores, and the score to expect from the communities that they post in."""
     placed = analysed.where(F.col("community").isNotNull())
-    activity = placed.groupBy("author", "community").agg(
-        F.count("*").alias("posts"),
-        F.sum("score").alias("total"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
+    activity = stage(
+        placed.groupBy("author", "community").agg(
+            F.count("*").alias("posts"),
+            F.sum("score").alias("total"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+        )
     )
     baselines = activity.groupBy("community").agg((F.sum("total") / F.sum("posts")).alias("baseline"))
     return (

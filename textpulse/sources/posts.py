@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,12 +36,12 @@ def read_months(posts: DataFrame, prefix: str) -> DataFrame:
     return posts.where(F.col("shard").startswith(prefix))
 
 
-def probe_posts(spark: SparkSession, count: int, seed: str, streaming: bool = False) -> DataFrame:
+def probe_posts(spark: SparkSession, count: int, seed: str | None = None, streaming: bool = False) -> DataFrame:
     """Posts known to be positive, for checking a deployment from end to end.
 
     Gives ``count`` posts and at least one; with ``streaming``, that many in every micro-batch.
     """
-    count = max(1, count)
+    count, seed = max(1, count), seed or uuid.uuid4().hex
     if streaming:
         numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", count).load()
     else:

@@ -200,6 +200,11 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a ``Table`` has been written at the path."""
+    return files.is_folder(spark, path) and files.exists(spark, f"{path}/_versions")
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``: cast by name, null where missing, others left out."""
     present = {name.lower() for name in rows.columns}

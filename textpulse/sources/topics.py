@@ -1,68 +1,130 @@
-"""A topic as a folder of message files that publishers add to and stream jobs follow."""
+"""Topics: where publishers add messages and stream jobs follow them."""
 
 from __future__ import annotations
 
 import logging
 import secrets
+from abc import ABC, abstractmethod
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
+from textpulse.functions import arrays
 from textpulse.functions.messages import encode_payload, message_attributes
 from textpulse.sources import files
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BYTES_PER_BATCH = 16 << 30
+BYTES_PER_BATCH = 16 << 30
+MESSAGES_PER_BATCH = 50_000_000
 
 
-class Topic:
-    """Messages of ``message_id, publish_time, payload, attributes``, one Parquet folder per publish.
+class Topic(ABC):
+    """Messages of ``message_id, publish_time, payload, attributes`` at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def publish(self, posts: DataFrame, attributes: bool = False) -> int:
+        """Append one message per post and return how many. A failed write raises."""
+        mirrored = (message_attributes() if attributes else F.create_map()).cast(schemas.STRING_MAP)
+        messages = posts.select("id", encode_payload().alias("payload"), mirrored.alias("attributes"))
+        observation = Observation()
+        self._send(messages.observe(observation, F.count("*").alias("sent")))
+        sent = observation.get["sent"]
+        log.info("Published %d messages to %s", sent, self.path)
+        return sent
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All messages published so far."""
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """All messages, past and future, as a stream of bounded micro-batches."""
+
+    @abstractmethod
+    def _send(self, messages: DataFrame) -> None:
+        """Deliver rows of the post's ``id``, ``payload`` and ``attributes``."""
+
+
+class FolderTopic(Topic):
+    """A topic without a broker: one Parquet folder per publish.
 
     ``files_per_batch`` caps a stream's micro-batches by files instead of by bytes.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.files_per_batch = files_per_batch
+        super().__init__(spark, path)
+        self._limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
+    def create(self) -> FolderTopic:
+        """Make the topic readable before anything is published to it."""
+        files.make_folder(self.spark, self.path)
+        return self
 
-    def publish(self, posts: DataFrame, attributes: bool = False, sequence: Column | None = None) -> int:
-        """Append one message per post and return how many. A failed write raises and publishes nothing.
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
+
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(schemas.MESSAGE).options(**self._limit)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
-        Message ids count up from a random start, so publishers need not know of each other. They follow
-        ``sequence``, a unique non-negative number per post, if it is given.
-        """
+    def _send(self, messages: DataFrame) -> None:
+        # Ids count up in row order from a random start, so publishers need not know of each other.
         first_id = secrets.randbits(62)
-        position = F.monotonically_increasing_id() if sequence is None else sequence
-        messages = posts.select(
-            (F.lit(first_id).cast("long") + position).alias("message_id"),
+        messages.select(
+            (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("publish_time"),
-            encode_payload().alias("payload"),
-            (message_attributes() if attributes else F.create_map()).cast(schemas.STRING_MAP).alias("attributes"),
-        )
-        observation = Observation()
-        messages.observe(observation, F.count("*").alias("sent")).write.parquet(f"{self.path}/{first_id:016x}")
-        sent = observation.get["sent"]
-        log.info("Published %d messages to %s", sent, self.path)
-        return sent
+            "payload",
+            "attributes",
+        ).write.parquet(f"{self.path}/{first_id:016x}")
+
 
-    def exists(self) -> bool:
-        """Whether the topic's folder is there yet."""
-        return files.exists(self.spark, self.path)
+class KafkaTopic(Topic):
+    """The topic ``kafka://HOST:PORT/NAME``. It needs Spark's Kafka connector, which takes the ``options``."""
+
+    def __init__(self, spark: SparkSession, path: str, **options: str):
+        super().__init__(spark, path)
+        address = urlsplit(self.path)
+        self._name = address.path.lstrip("/")
+        self._options = {"kafka.bootstrap.servers": address.netloc, "includeHeaders": "true", **options}
 
     def read(self) -> DataFrame:
-        """All messages published so far."""
-        return self._open(self.spark.read)
+        return from_kafka(self.spark.read.load(format="kafka", subscribe=self._name, **self._options))
 
     def stream(self) -> DataFrame:
-        """All messages, past and future, as a stream."""
-        if self.files_per_batch:
-            return self._open(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch))
-        return self._open(self.spark.readStream.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH))
-
-    def _open(self, reader) -> DataFrame:
-        if not self.exists():
-            files.make_folder(self.spark, self.path)
-        return reader.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
+        reader = self.spark.readStream.options(startingOffsets="earliest", maxOffsetsPerTrigger=MESSAGES_PER_BATCH)
+        return from_kafka(reader.load(format="kafka", subscribe=self._name, **self._options))
+
+    def _send(self, messages: DataFrame) -> None:
+        to_kafka(messages).write.save(format="kafka", topic=self._name, **self._options)
+
+
+def open_topic(spark: SparkSession, path: str) -> Topic:
+    """The topic at a ``kafka://`` address, or else in a folder."""
+    return KafkaTopic(spark, path) if path.startswith("kafka://") else FolderTopic(spark, path)
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka records, keyed by post so that its versions stay in order."""
+    headers = F.map_entries(F.col("attributes").cast("map<string,binary>"))
+    return messages.select(F.col("id").alias("key"), F.col("payload").alias("value"), headers.alias("headers"))
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records as messages. Partition and offset make the id, and the last of a repeated header wins."""
+
+    def numbered(header: Column, position: Column) -> Column:
+        return arrays.struct(key=header["key"], position=position, entry=header)
+
+    headers = arrays.last_of_runs(F.sort_array(F.transform("headers", numbered)), "key")["entry"]
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").alias("payload"),
+        F.map_from_entries(headers).cast(schemas.STRING_MAP).alias("attributes"),
+    )

@@ -65,7 +65,7 @@ def start_entity_totals(
 
     def update(docs: DataFrame, batch: Batch) -> None:
         with cached(_with_shares(latest_message(docs), analyzer)) as arrived:
-            totals.rewrite(lambda stored: _apply_changes(stored, arrived, ledger.current(arrived)), batch=batch)
+            totals.rewrite(lambda stored: _apply_changes(stored, arrived, ledger.look_up(arrived)), batch=batch)
             ledger.merge(arrived, batch)
 
     return follow(messages.message_documents(messages.decode(stream)), checkpoint, update, interval)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +64,12 @@ class LatestTable(Table):
         else:
             self.rewrite(lambda stored: latest_message(rows.unionByName(stored)), batch=batch)
 
-    def current(self, ids: DataFrame | None = None) -> DataFrame:
-        """The row of every id, or of the given ones."""
-        rows = self.read() if ids is None else self.read().join(ids.select("id"), "id", "left_semi")
-        return latest_message(rows)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        return latest_message(super().read(partitions))
+
+    def look_up(self, ids: DataFrame) -> DataFrame:
+        """The rows of the given ids."""
+        return latest_message(super().read().join(ids.select("id"), "id", "left_semi"))
 
     def _counters(self, base: Version, replaces_all: bool) -> dict[str, Column]:
         if replaces_all:
