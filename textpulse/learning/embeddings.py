@@ -16,7 +16,7 @@ from textpulse.operators.joins import salted_join
 from textpulse.operators.neighbors import nearest_vectors
 from textpulse.operators.ordering import numbered
 from textpulse.operators.staging import stage_measuring
-from textpulse.operators.tokens import MAX_PHRASE_TOKENS, post_documents, word_at
+from textpulse.operators.tokens import post_documents
 from textpulse.sources.dataset import Dataset
 
 DIMENSIONS = 32
@@ -27,10 +27,8 @@ NEIGHBORS = 10
 
 def context_counts(posts: DataFrame, analyzer: Analyzer, reach: int = CONTEXT_TOKENS) -> DataFrame:
     """``(entity_name, word, count)`` of the words up to ``reach`` tokens from a mention, in its sentence."""
-    offsets = range(-reach, MAX_PHRASE_TOKENS + reach)
-    mentions = analyzer.mentions(post_documents(posts), around=F.array(*map(word_at, offsets)))
-    near = F.concat(F.slice("around", 1, reach), F.slice("around", F.col("size") + reach + 1, reach))
-    return mentions.select("entity_name", F.explode(near).alias("word")).dropna().groupBy("entity_name", "word").count()
+    mentions = analyzer.mentions(post_documents(posts), context=reach)
+    return mentions.select("entity_name", F.explode("near").alias("word")).groupBy("entity_name", "word").count()
 
 
 def train_embeddings(counts: DataFrame, path: str, dimensions: int = DIMENSIONS, seed: int = 1) -> DataFrame:

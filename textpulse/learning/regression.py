@@ -8,10 +8,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.operators.staging import cached
+from textpulse.operators.staging import cached, stage
 
 # Bounds the model's size. Rarer terms count as 0.
 MAX_TERMS = 1 << 20
+MIN_ROWS_PER_TERM = 2
 MAX_ITERATIONS = 20
 _BIAS = "<bias>"
 
@@ -28,27 +29,25 @@ class TermRegression:
     @classmethod
     def fit(cls, rows: DataFrame, penalty: float = 2.0, **labels: Column) -> TermRegression:
         """Learn one set of weights per label. A term's weight is halved if it is seen ``penalty`` times."""
-        examples = _with_bias(rows).select("bag", "units", *[value.alias(name) for name, value in labels.items()])
-        # Two neutral examples keep the problem well posed, even without any other.
-        neutral = [F.array(F.lit(_BIAS)), F.lit(1), *[F.lit(0.0)] * len(labels)]
-        with cached(examples.union(rows.sparkSession.range(2, numPartitions=1).select(*neutral))) as examples:
-            counter = CountVectorizer(inputCol="bag", outputCol="counts", vocabSize=MAX_TERMS, minDF=2).fit(examples)
-            weighted = counter.transform(examples).withColumn("weight", 1 / F.col("units"))
-            total_weight = weighted.agg(F.sum("weight")).first()[0]
-            regressions = [
-                LinearRegression(
-                    featuresCol="counts",
-                    weightCol="weight",
-                    predictionCol=f"predicted_{name}",
-                    regParam=penalty / total_weight,
-                    maxIter=MAX_ITERATIONS,
-                    solver="l-bfgs",
-                    fitIntercept=False,
-                    standardization=False,
-                ).fit(weighted.withColumn("label", F.col(name) * F.col("units")))
-                for name in labels
-            ]
-        return cls(PipelineModel([counter, *regressions]))
+
+        def zeros(terms: DataFrame, weight: float) -> DataFrame:
+            return terms.select(F.array("term"), F.lit(weight), *[F.lit(0.0)] * len(labels))
+
+        totals = [(label * F.col("units")).alias(name) for name, label in labels.items()]
+        with cached(_with_bias(rows).select("bag", (1 / F.col("units")).alias("weight"), *totals)) as examples:
+            bias = zeros(rows.sparkSession.range(MIN_ROWS_PER_TERM, numPartitions=1).withColumn("term", F.lit(_BIAS)), 1.0)
+            examples = examples.union(bias)
+            counter = CountVectorizer(inputCol="bag", outputCol="counts", vocabSize=MAX_TERMS, minDF=MIN_ROWS_PER_TERM).fit(examples)
+            vocabulary = examples.select(F.explode("bag").alias("term")).distinct()
+            # The penalty enters as one example of label 0 per term. Unlike ``regParam``, that is taken into
+            # account when the solver scales the features, so it needs far fewer passes.
+            counted = counter.transform(examples.union(zeros(vocabulary, penalty))).drop("bag")
+            learner = LinearRegression(
+                featuresCol="counts", weightCol="weight", maxIter=MAX_ITERATIONS, solver="l-bfgs", fitIntercept=False
+            )
+            training = stage(counted.hint("rebalance"))
+        fitted = [learner.fit(training, {learner.labelCol: name}).setPredictionCol(f"predicted_{name}") for name in labels]
+        return cls(PipelineModel([counter, *fitted]))
 
     @classmethod
     def load(cls, path: str) -> TermRegression:

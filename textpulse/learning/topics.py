@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from textpulse import schemas
 from textpulse.learning.features import distinct_words
@@ -47,7 +49,7 @@ def train_topics(docs: DataFrame, path: str, topics: int = TOPICS, seed: int = 1
         for place, index in enumerate(np.argsort(-centre[:-1], kind="stable")[:TELLING_WORDS], start=1)
         if centre[index] > 0
     ]
-    docs.sparkSession.createDataFrame(telling, TOPIC_WORD).coalesce(1).write.parquet(f"{path}/words")
+    docs.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(TOPIC_WORD.names, row)) for row in telling], to_arrow_schema(TOPIC_WORD))).coalesce(1).write.parquet(f"{path}/words")
 
 
 def assign_topics(docs: DataFrame, path: str) -> DataFrame:

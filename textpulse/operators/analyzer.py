@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import arrays, entities, sentiment
 from textpulse.operators.joins import Dictionary
-from textpulse.operators.tokens import Lexicon, Phrases, in_sentence, is_outermost, keys_of, token_rows
+from textpulse.operators.tokens import (
+    MAX_PHRASE_TOKENS,
+    Lexicon,
+    Phrases,
+    in_sentence,
+    is_outermost,
+    keys_of,
+    token_rows,
+    word_at,
+)
 
 UNDETERMINED = "und"
 TALLY = ("sentences", "net", "gross")
@@ -58,15 +67,19 @@ class Analyzer:
         found = self._valued(token_rows(docs)).where(F.col("valence") != 0)
         return found.select(*keys_of(docs), "sentence_no", F.col("word").alias("term"), "negated")
 
-    def mentions(self, docs: DataFrame, **extra: Column) -> DataFrame:
-        """Per mention: ``sentence_no``, ``token_no``, ``size``, ``phrase``, ``entity_name`` and ``kind``.
+    def mentions(self, docs: DataFrame, context: int = 0) -> DataFrame:
+        """Per mention: ``sentence_no``, the first ``token_no``, ``phrase``, ``entity_name`` and ``kind``.
 
-        ``extra`` columns are computed from the columns of ``token_rows`` at the mention's first token.
+        With ``context``, ``near`` adds up to that many words of the sentence on either side.
         """
-        keys = keys_of(docs)
-        matches = _given(self._aliases, "aliases").annotate(token_rows(docs).withColumns(extra), "inner")
-        found = self._describe(matches.withColumn("counts", is_outermost(F.lit(True), keys)).where("counts"))
-        return found.select(*keys, "sentence_no", "token_no", "size", "phrase", "entity_name", "kind", *extra)
+        keys, reach = keys_of(docs), MAX_PHRASE_TOKENS - 1 + context
+        matches = _given(self._aliases, "aliases").annotate(token_rows(docs, reach), "inner")
+        columns = [*keys, "sentence_no", "token_no", "phrase", "entity_name", "kind"]
+        if context:
+            before, onward = (F.array(*map(word_at, offsets)) for offsets in (range(-context, 0), range(reach + 1)))
+            columns.append(F.array_compact(F.concat(before, F.slice(onward, F.col("size") + 1, context))).alias("near"))
+        outermost = matches.withColumn("outermost", is_outermost(F.lit(True), keys)).where("outermost")
+        return self._describe(outermost).select(*columns)
 
     def entity_tallies(self, docs: DataFrame) -> DataFrame:
         """Per document and ``entity_name``: its ``mentions`` and the ``net`` and ``gross`` value they carry.
@@ -97,7 +110,7 @@ class Analyzer:
 
         The language with most hits wins, ties go to the smallest code, and without a hit it is ``und``.
         """
-        keys, rows = keys_of(docs), token_rows(docs).withColumn("length", F.size("words"))
+        keys, rows = keys_of(docs), token_rows(docs)
         opens = (F.col("token_no") == 1) & (F.coalesce("vote_no", F.lit(0)) == 0)
         sums, needed = [F.sum(F.when(opens, F.col("length")).otherwise(0)).alias("tokens")], _opens_sentence()
         if self._lexicon is not None:
@@ -118,7 +131,7 @@ class Analyzer:
         return _given(self._lexicon, "lexicon").annotate(tokens)
 
     def _by_sentence(self, docs: DataFrame) -> DataFrame:
-        tokens = self._valued(token_rows(docs).withColumn("length", F.size("words"))).where(_counts_for_sentiment())
+        tokens = self._valued(token_rows(docs)).where(_counts_for_sentiment())
         value = sentiment.sentence_value(F.sum(sentiment.signed("valence")))
         return tokens.groupBy(*keys_of(docs), "sentence_no").agg(F.max("length").alias("tokens"), value.alias("value"))
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.staging import cached, input_bytes, stage_measuring
@@ -31,12 +31,10 @@ class Dictionary:
         self._key = key
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join on the key. The first column of ``facts`` should vary widely, as an id does, and stays first."""
+        """Join the facts with the entries on the key."""
         if self._is_small:
-            joined = facts.join(F.broadcast(self._entries), self._key, how)
-        else:
-            joined = salted_join(facts, self._entries, self._key, facts.columns[0], how)
-        return joined.select(*facts.columns, *[name for name in joined.columns if name not in facts.columns])
+            return facts.join(F.broadcast(self._entries), self._key, how)
+        return salted_join(facts, self._entries, self._key, F.struct(*facts.columns), how)
 
     @cached_property
     def _is_small(self) -> bool:
@@ -46,7 +44,9 @@ class Dictionary:
         return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join that divides the facts of hot and null keys by ``spread_by``."""
     hot = _hot_keys(facts, key)
     if hot is None:
@@ -82,7 +82,7 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     return hot if found["keys"] else None
 
 
-def _scatter(facts: DataFrame, hot: DataFrame, key: str, spread_by: str) -> DataFrame:
+def _scatter(facts: DataFrame, hot: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     code = F.xxhash64(spread_by)
     salt = F.when(F.col(key).isNull(), code).otherwise(F.pmod(code, F.coalesce("salts", F.lit(1))))
     return facts.join(hot, key, "left").select(*facts.columns, salt.alias("salt"))

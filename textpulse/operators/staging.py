@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from textpulse.session import run_folder
 
@@ -40,6 +42,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_constants(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns whose literals differ from run to run, such as a time stamp.
+
+    Spark writes literals into its generated code, so the steps before would be compiled and warmed up
+    anew for every run and micro-batch. An observation ends their generated class, which is then reused.
+    """
+    return rows.observe(f"rows_{uuid.uuid4().hex}", F.count("*")).withColumns(dict(columns))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached tables that the rows are computed from. Runs no job."""
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()

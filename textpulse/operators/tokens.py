@@ -34,24 +34,39 @@ def keys_of(docs: DataFrame) -> list[str]:
     return [name for name in docs.columns if name != "body"]
 
 
-def token_rows(docs: DataFrame) -> DataFrame:
-    """The keys, ``sentence_no``, the sentence's ``words``, ``token_no`` and ``word``. Numbers count from 1.
+def token_rows(docs: DataFrame, reach: int = MAX_PHRASE_TOKENS - 1) -> DataFrame:
+    """The keys, ``sentence_no`` and the columns of ``explode_words`` for the plain text of each document.
 
     A document without tokens keeps one row of nulls.
     """
     keys = keys_of(docs)
-    pieces = text.sentences(text.plain("body"))
-    return (
-        docs.select(*keys, F.posexplode_outer(pieces).alias("index", "sentence"))
-        .select(*keys, (F.col("index") + 1).alias("sentence_no"), text.tokens("sentence").alias("words"))
-        .select("*", F.posexplode_outer("words").alias("index", "word"))
-        .select(*keys, "sentence_no", "words", (F.col("index") + 1).alias("token_no"), "word")
+    pieces = docs.select(*keys, F.posexplode_outer(text.sentences(text.plain("body"))).alias("index", "sentence"))
+    sentences = pieces.select(*keys, (F.col("index") + 1).alias("sentence_no"), text.tokens("sentence").alias("words"))
+    return explode_words(sentences, reach)
+
+
+def explode_words(sentences: DataFrame, reach: int) -> DataFrame:
+    """Replace ``words`` by ``token_no`` from 1, the ``word``, the sentence's ``length`` and the nearby words.
+
+    A row holds only the words within ``reach``, for ``word_at``, so its size does not grow with the sentence.
+    """
+    offsets = [offset for offset in range(-reach, reach + 1) if offset]
+    return sentences.select("*", F.posexplode_outer("words").alias("index", "word")).selectExpr(
+        *[f"`{name}`" for name in sentences.columns if name != "words"],
+        "index + 1 AS token_no",
+        "word",
+        "array_size(words) AS length",
+        *[f"get(words, index + {offset}) AS {_word_column(offset)}" for offset in offsets],
     )
 
 
-def word_at(offset: Column | int) -> Column:
+def word_at(offset: int) -> Column:
     """The token that many places after the current one in its sentence, or null."""
-    return F.get("words", F.col("token_no") + (offset - 1))
+    return F.col(_word_column(offset))
+
+
+def _word_column(offset: int) -> str:
+    return f"word_{'after' if offset > 0 else 'before'}_{abs(offset)}" if offset else "word"
 
 
 def in_sentence(keys: Sequence[str]) -> WindowSpec:
@@ -60,15 +75,16 @@ def in_sentence(keys: Sequence[str]) -> WindowSpec:
 
 
 class Lexicon:
-    """Looks tokens up in rows of ``term``, ``negator`` and one or more valence columns."""
+    """Looks tokens up in rows of ``term``, ``negator``, ``valence`` and any further valences."""
 
     def __init__(self, terms: DataFrame):
         self._valences = Dictionary(terms.drop("negator").withColumnRenamed("term", "word"), "word")
-        self._negators = Dictionary(terms.where("negator").select(F.col("term").alias("previous"), "negator"), "previous")
+        negators = terms.where("negator").select(F.col("term").alias("previous"), "negator")
+        self._negators = Dictionary(negators, "previous")
 
     def annotate(self, tokens: DataFrame) -> DataFrame:
-        """Add the valences, null for an unlisted word, and whether the word is ``negated`` by the one before."""
-        valued = self._valences.join(tokens.withColumn("previous", word_at(-1)))
+        """Add the valences, null for an unlisted word, and whether a listed one is ``negated``."""
+        valued = self._valences.join(tokens).withColumn("previous", F.when(F.col("valence").isNotNull(), word_at(-1)))
         return self._negators.join(valued).withColumn("negated", F.col("negator").isNotNull())
 
 
@@ -89,18 +105,13 @@ class Phrases:
         Only the sizes of listed phrases that start with the word are tried. Each gives a row, numbered
         from 0 by ``match_no``. With ``how="inner"`` only matches remain.
         """
-        following = {f"word_{offset}": word_at(offset) for offset in range(1, self._longest)}
-        parts = [F.when(F.col("size") > offset, F.col(name)) for offset, name in enumerate(following, start=1)]
-        room = F.size("words") - F.col("token_no") + 1
+        size = F.col("size")
+        spelled = F.concat_ws(" ", "word", *[F.when(size > ahead, word_at(ahead)) for ahead in range(1, self._longest)])
+        fits = F.col("token_no") + size - 1 <= F.col("length")
         tried = (
-            self._starts.join(tokens.withColumns({**following, "room": room}), how)
-            .select("*", F.posexplode_outer("sizes").alias("match_no", "size"))
-            .select(
-                *tokens.columns,
-                F.coalesce("match_no", F.lit(0)).alias("match_no"),
-                "size",
-                F.when(F.col("size") <= F.col("room"), F.concat_ws(" ", "word", *parts)).alias("phrase"),
-            )
+            self._starts.join(tokens, how)
+            .select(*tokens.columns, F.posexplode_outer("sizes").alias("match_no", "size"))
+            .withColumns({"match_no": F.coalesce("match_no", F.lit(0)), "phrase": F.when(fits, spelled)})
         )
         return self._phrases.join(tried, how)
 

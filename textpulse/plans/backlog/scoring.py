@@ -12,6 +12,7 @@ from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.backlog import check_cap, next_batch, pending
 from textpulse.operators.latest import latest_crawl, latest_result
 from textpulse.operators.ordering import numbered
+from textpulse.operators.staging import with_constants
 from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_month
@@ -62,7 +63,7 @@ def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int =
 
 def _run(table: ResultTable, analyzer: Analyzer, docs: DataFrame, finished: DataFrame) -> None:
     run_no = table.version().batches.get(_DRAIN, 0) + 1
-    results = analyzer.enrich(pending(docs, finished)).withColumn("run_no", F.lit(run_no))
+    results = with_constants(analyzer.enrich(pending(docs, finished)), {"run_no": F.lit(run_no)})
     if written := table.append(results, Batch(_DRAIN, run_no)):
         log.info("Run %d scored %d posts", run_no, written)
 

@@ -23,4 +23,4 @@ def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every place where a post names a known entity."""
     data = Dataset(spark, data_dir)
     analyzer = Analyzer(aliases=data["entity_aliases"], catalog=data["entity_catalog"])
-    return analyzer.mentions(post_documents(data["posts"])).drop("size")
+    return analyzer.mentions(post_documents(data["posts"]))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from textpulse import schemas
 from textpulse.operators.joins import salted_join
+from textpulse.operators.staging import with_constants
 from textpulse.sources.tables import Table, Version, conform
 
 
@@ -39,12 +40,9 @@ class ResultTable(Table):
         return F.col("insert_id") > self.last_insert_id()
 
     def _complete(self, rows: DataFrame, base: Version) -> DataFrame:
-        return rows.withColumns(
-            {
-                "insert_id": F.coalesce("insert_id", _last_insert_id(base) + 1 + F.monotonically_increasing_id()),
-                "loaded_at": F.coalesce("loaded_at", F.current_timestamp()),
-            }
-        )
+        next_id = _last_insert_id(base) + 1 + F.monotonically_increasing_id()
+        stamps = {"insert_id": next_id, "loaded_at": F.current_timestamp()}
+        return with_constants(rows, {name: F.coalesce(name, stamp) for name, stamp in stamps.items()})
 
     def _counters(self, base: Version, replaces_all: bool) -> dict[str, Column]:
         return {"last_insert_id": F.greatest(F.max("insert_id"), _last_insert_id(base))}

@@ -207,13 +207,14 @@ def is_table(spark: SparkSession, path: str) -> bool:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``: cast by name, null where missing, others left out."""
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *[
-            (F.col(column.name) if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in schema
-        ]
-    )
+    types = {name.lower(): kind for name, kind in rows.dtypes}
+
+    def conformed(column: T.StructField) -> Column:
+        if types.get(column.name) == column.dataType.simpleString():
+            return rows[column.name]
+        return (rows[column.name] if column.name in types else F.lit(None)).cast(column.dataType)
+
+    return rows.select(*map(conformed, schema)).toDF(*schema.names)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
