@@ -112,15 +112,13 @@ def word_lists(spark, tmp_path_factory) -> dict:
         ("York", "LOCATION", {"mid": "/x/york"}),
         ("hotel", None, None),
     ]
-    stopwords = [("en", "the"), ("en", "is"), ("nl", "is"), ("de", "ist"), ("de", "ist")]
     tables = {
         "lexicon": [(term, valence, valence == 0) for term, valence in valences.items()],
         "entity_aliases": list(aliases.items()),
         "entity_catalog": catalog,
-        "language_stopwords": stopwords,
     }
     data = Dataset(spark, write_tables(tmp_path_factory.mktemp("lists"), tables))
-    return {name: data[table] for name, table in zip(["lexicon", "aliases", "catalog", "stopwords"], tables)}
+    return {name: data[table] for name, table in zip(["lexicon", "aliases", "catalog"], tables)}
 
 
 @pytest.fixture(scope="session")

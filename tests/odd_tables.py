@@ -29,8 +29,10 @@ NAMES = ["Ab", "ab", "AB CD", "Éf", "Gh", "cd", "Zed", "zed", "😀", "￮", ""
 SCORES = [-1.0, -0.5, -0.25, -0.1, 0.0, 0.0, 0.1, 0.25, 0.5, 1.0]
 MIDS = ["/x/1", "/x/2", "/x/3", "/x/4", "/x/5", "shared", None]
 COMMUNITIES = ["town", "town", "town", "Town", "quiet", "(none)", "(all)", "été", None]
-BROKEN_PAYLOADS = [None, b"", b"null", b"7", b"plain", b'[{"id":"p1"}]', b'{"id":', b'{"id":"p1"} x', b"{}", b'{"id":null}']
-BROKEN_PAYLOADS += [b'{"id":7,"title":true}', b'{"ID":"p1"}', b'{"id":"p2","title":"Caf\xe9 bad \xe3\x81"}', b'{"id":""}']
+BROKEN_PAYLOADS = [None, b"", b"null", b"7", b"plain", b'[{"id":"p1"}]', b'{"id":', b'{"id":"p1"} x', b"{}"]
+BROKEN_PAYLOADS += [b'{"id":null}', b'{"id":7,"title":true}', b'{"ID":"p1"}', b'{"id":""}']
+BROKEN_PAYLOADS += [b'{"id":"p2","title":"Caf\xe9 bad \xe3\x81"}']
+PROBES = [f"0123abcd-0000-4000-8000-00000000000{n}" for n in range(3)]
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -62,7 +64,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "lexicon": LEXICON,
         "lexicon_edits": [("good", 2), ("bad", 0), ("zonk", 3), ("not", 1)],
         "entity_aliases": list(ALIASES.items()),
-        "entity_catalog": list(zip(["Ab", "Ab Cd", "Gh", "cd", "Éf"], ["PERSON", None, "EVENT", "OTHER", "OTHER"], links)),
+        "entity_catalog": list(zip(["Ab", "Ab Cd", "Gh", "cd", "Éf"], ["PERSON", None] + ["OTHER"] * 3, links)),
     }
 
 
@@ -85,7 +87,8 @@ def _posts(rng: random.Random, ids: list[str]) -> list[tuple]:
         community, author = rng.choice(COMMUNITIES), rng.choice(["ann", "Ann", "bo", "", "[deleted]", None])
         for retrieved in {int(_time(rng).timestamp()) for _ in range(rng.choice([1, 1, 2, 3]))}:
             shard = rng.choice(["2016_12", "2017_03", "2017_04", "2017_04"])
-            votes, replies = rng.choice([None, -1, 0, 1, 5, 80, 900]), rng.choice([3] if community == "town" else [0, 9])
+            votes = rng.choice([None, -1, 0, 1, 5, 80, 900])
+            replies = 3 if community == "town" else rng.choice([0, 9])
             rows.append((post, _text(rng), _text(rng), shard, created, retrieved, community, author, votes, replies))
     return rows
 
@@ -102,27 +105,29 @@ def _comments(rng: random.Random, ids: list[str]) -> list[tuple]:
 
 
 def _messages(rng: random.Random, ids: list[str]) -> list[tuple]:
-    posts = [{"id": rng.choice(ids[90:] + ["probe"]), "title": _text(rng), "selftext": _text(rng)} for _ in range(250)]
+    posts = [{"id": rng.choice(ids[90:] + PROBES), "title": _text(rng), "selftext": _text(rng)} for _ in range(250)]
     payloads = [json.dumps(post, ensure_ascii=rng.random() < 0.5).encode() for post in posts]
     payloads += payloads[:20] + BROKEN_PAYLOADS
-    return [(n, _time(rng), payload, rng.choice([None, {}, {"id": "other"}])) for n, payload in enumerate(payloads)]
+    attributes = [None, {}, {"id": "p99", "title": ""}]
+    return [(n, _time(rng), payload, rng.choice(attributes)) for n, payload in enumerate(payloads)]
 
 
 def _results(rng: random.Random, ids: list[str]) -> list[tuple]:
     def element() -> dict | None:
         mid = rng.choice(MIDS)
+        articles = [None, f"u{MIDS.index(mid) // 2}", f"u{rng.randrange(300)}", None if mid else "shared"]
         return None if rng.random() < 0.03 else {
             "name": rng.choice(NAMES),
             "salience": rng.choice([0.0, 0.2, 0.5, 1.0] * 4 + [None, NAN, 1.5]),
             "magnitude": rng.choice([0.0, 2.0] * 8 + [None, INF, -1.0]),
             "score": rng.choice(SCORES * 2 + [None, NAN, 7.0]),
-            "wikipedia": rng.choice([None, f"u{MIDS.index(mid) // 2}", f"u{rng.randrange(300)}", None if mid else "shared"]),
+            "wikipedia": rng.choice(articles),
             "mid": mid,
         }
 
     return [
         (
-            rng.choice(ids[:125] + ["stranger", None, None, None]),
+            rng.choice(ids[:125] + [PROBES[0], None, None, None]),
             rng.choice(SCORES * 3 + [9999.0, 9999.0, NAN, -40.0]),
             rng.choice([0.0, 0.5, 1.0, 2.5] * 8 + [INF, -1.0]),
             None if rng.random() < 0.1 else [element() for _ in range(rng.randrange(7))],
@@ -135,17 +140,18 @@ def _results(rng: random.Random, ids: list[str]) -> list[tuple]:
 
 def _calls(rng: random.Random, ids: list[str]) -> list[tuple]:
     def sentiment() -> dict | None:
-        return rng.choice([None, {"score": None, "magnitude": 0.1}] + [{"score": rng.choice(SCORES), "magnitude": 0.7}] * 4)
+        return None if rng.random() < 0.15 else {"score": rng.choice([None, *SCORES]), "magnitude": 0.7}
 
     def entity() -> dict | None:
         metadata = rng.choice([None, {}, {"mid": "/x/1"}, {"wikipedia_url": "u1", "mid": "/x/2"}])
-        found = {"name": rng.choice(NAMES), "kind": None, "salience": 0.3, "sentiment": sentiment(), "metadata": metadata}
+        found = {"name": rng.choice(NAMES), "salience": 0.3, "sentiment": sentiment(), "metadata": metadata}
         return rng.choice([found] * 9 + [None])
 
     rows = []
     for call_id in range(320):
         status = rng.choice(["OK"] * 4 + ["INTERNAL", "UNAVAILABLE"] * 2 + ["INVALID_ARGUMENT"])
-        error = None if status == "OK" else rng.choice([None, "Is Not Supported", "it is not supported"] + ["broke"] * 6)
+        errors = [None, "Is Not Supported", "it is not supported"] + ["broke"] * 6
+        error = None if status == "OK" else rng.choice(errors)
         called_at = START + timedelta(minutes=105, seconds=20 * rng.randrange(100), microseconds=rng.choice([0, 0, 1]))
         post, analysis = rng.choice(ids[110:] + ["stranger"] + ["p140"] * 30), rng.choice(["document", "entity"])
         attempt, latency = rng.choice([1] * 8 + [2, 40]), rng.choice([None, 5, 5, rng.randrange(90_000)])

@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, physical_plan
 from textpulse import schemas
 from textpulse.operators import joins
 from textpulse.operators.analyzer import Analyzer
+from textpulse.operators.language import detect_languages
 from textpulse.operators.tokens import documents, post_documents
 from textpulse.session import settings_applied
 from textpulse.sources.posts import probe_posts
@@ -58,7 +59,10 @@ def test_document_sentiment(enriched):
 
 def test_entities_are_ordered_measured_and_linked(enriched):
     assert {post: row.entity for post, row in enriched.items() if row.entity != []} == {
-        "opposite": [("London", 0.5, 0.5, -0.5, "https://wiki.example/London", None), ("Paris", 0.5, 0.75, 0.75, *PARIS)],
+        "opposite": [
+            ("London", 0.5, 0.5, -0.5, "https://wiki.example/London", None),
+            ("Paris", 0.5, 0.75, 0.75, *PARIS),
+        ],
         "mixed": [("Paris", 1.0, 1.5, 0.0, *PARIS)],
         "aliases": [
             ("New York", 0.5, 0.75, 0.375, None, None),
@@ -82,8 +86,10 @@ def test_overlapping_mentions_count_and_contained_ones_do_not(spark, analyzer):
     )
 
 
-def test_language_ties_go_to_the_smallest_code(spark, analyzer):
-    found = analyzer.detect_language(docs_of(spark, ["IS is", "ist the ist", "the ist", "nothing known", None]))
+def test_language_ties_go_to_the_smallest_code(spark):
+    listed = [("en", "the"), ("en", "is"), ("nl", "is"), ("de", "ist"), ("de", "ist")]
+    docs = docs_of(spark, ["IS is", "ist the ist", "the ist", "nothing known", None])
+    found = detect_languages(docs, spark.createDataFrame(listed, schemas.STOPWORD))
     expected = [(0, "en", 2, 2), (1, "de", 2, 3), (2, "de", 1, 2), (3, "und", 0, 2), (4, "und", 0, 0)]
     assert_same_rows(found.select("id", "lang", "hits", "tokens").collect(), expected)
 
@@ -92,7 +98,8 @@ def test_a_very_long_sentence_is_read_to_its_end(spark, analyzer):
     # Made up for the test: one line of links, symbols, markup and replacement characters.
     noise = "NEW ★★ �� “york” &amp; 😀 https://example.com/bad " * 20_000
     (row,) = analyzer.enrich(docs_of(spark, [noise + "paris is not awful"])).collect()
-    assert (row.score, [(e.name, e.salience) for e in row.entity]) == (0.75, [("New York", 20_000 / 20_001), ("Paris", 1 / 20_001)])
+    assert row.score == 0.75
+    assert [(e.name, e.salience) for e in row.entity] == [("New York", 20_000 / 20_001), ("Paris", 1 / 20_001)]
 
 
 PIECES = ["good", "BAD", "not", "never", "new", "York", "city", "nyc", "http://a.b/good", "'", "’", "é", "7"]
@@ -110,7 +117,8 @@ def test_enrichment_follows_the_rules_on_any_text(spark, analyzer, word_lists, t
         for words in filter(None, (regex.findall(r"[\p{L}\p{N}]+(?:'\p{L}+)?", piece) for piece in pieces)):
             total = sum(valences.get(w, 0) * (-1 if v in ("not", "never") else 1) for v, w in zip(["", *words], words))
             values.append(max(-4, min(4, total)))
-            spans = [(a, b) for b in range(len(words) + 1) for a in range(max(b - 3, 0), b) if " ".join(words[a:b]) in aliases]
+            short = [(a, b) for b in range(len(words) + 1) for a in range(max(b - 3, 0), b)]
+            spans = [(a, b) for a, b in short if " ".join(words[a:b]) in aliases]
             outer = [(a, b) for a, b in spans if sum(c <= a and b <= d for c, d in spans) == 1]
             mentions.update(aliases[" ".join(words[a:b])] for a, b in outer)
         assert row.score == (sum(values) / (4 * len(values)) if values else 0)
@@ -146,4 +154,5 @@ def test_probes_are_positive_and_repeatable(spark):
     for post in probes.collect():
         assert re.fullmatch(r"\w{8}(-\w{4}){3}-\w{12}", post.id)
         assert (post.title, post.selftext) == (f"title_{post.id}", f"selftext happy {post.id}")
-    assert [row.score for row in Analyzer(starter_lexicon(spark)).enrich(documents(probes, "id")).collect()] == [0.375] * 3
+    scored = Analyzer(starter_lexicon(spark)).enrich(documents(probes, "id"))
+    assert [row.score for row in scored.collect()] == [0.375] * 3

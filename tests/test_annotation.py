@@ -71,6 +71,19 @@ def test_marked_failures_are_not_paid_for_again(spark, path, tmp_path):
     assert len(list((tmp_path / "log").iterdir())) == 2
 
 
+def test_a_restart_pays_for_no_stored_run_again(spark, path, tmp_path, despite_crashes):
+    posts, model = posts_named(spark, "abcde"), scripted_model(tmp_path / "log")
+    despite_crashes(lambda: annotate_posts(posts, model, path("results"), path("rejects"), posts_per_run=2))
+    assert_same_rows(ResultTable(spark, path("results")).read().select("id").collect(), "abcde")
+    assert len(list((tmp_path / "log").iterdir())) <= 5 + 2
+
+
+def test_the_outcomes_of_all_runs_are_returned(spark, path, tmp_path):
+    posts, model = posts_named(spark, "abcde"), scripted_model(tmp_path / "log")
+    outcomes = annotate_posts(posts, model, path("results"), path("rejects"), posts_per_run=2)
+    assert_same_rows(outcomes.select("id").collect(), "abcde")
+
+
 def test_pauses_grow_up_to_their_limit():
     assert list(RetryPolicy(attempts=5, pause=100, backoff=2).pauses()) == [0, 100, 200, 300, 300]
     assert list(RetryPolicy().pauses()) == [0] + [5] * 39
@@ -100,7 +113,8 @@ def test_concurrent_calls_stay_within_the_cap(spark):
         return {"score": start, "magnitude": time.time()}
 
     docs = spark.createDataFrame([(str(n), "") for n in range(60)], "id string, body string")
-    calls = annotate(docs, lambda: slow, max_concurrent_calls=5, calls_per_task=2).select("score", "magnitude").collect()
+    answers = annotate(docs, lambda: slow, max_concurrent_calls=5, calls_per_task=2)
+    calls = answers.select("score", "magnitude").collect()
     assert 2 <= max(sum(start <= moment < end for start, end in calls) for moment, _ in calls) <= 5
 
 

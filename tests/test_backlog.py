@@ -52,7 +52,8 @@ def test_a_small_cap_takes_the_first_posts(spark, odd_dir, job):
 
 
 def test_capped_runs_add_up_to_one_full_run_on_a_missing_target(odd, scorer, path):
-    whole = scoring.score_month(odd["posts"], scorer, "2017_03", path("whole"), cap=None).select("id", "score", "entity")
+    whole = scoring.score_month(odd["posts"], scorer, "2017_03", path("whole"), cap=None)
+    whole = whole.select("id", "score", "entity")
     sizes = [scoring.score_month(odd["posts"], scorer, "2017_03", path("parts"), cap=40).count() for _ in range(3)]
     assert sizes == [40, whole.count() - 40, 0]
     assert_same_rows(ResultTable(odd.spark, path("parts")).read().select(*whole.columns).collect(), whole.collect())
@@ -83,7 +84,8 @@ def test_replacing_a_month_is_safe_to_repeat_and_to_fail(odd, scorer, path):
     scoring.replace_month(odd["posts"], scorer, "2017_04", table.path)
     first, untouched = content(), table.read(["2017_03"]).inputFiles()
     with pytest.raises(Exception, match="made to fail"):
-        scoring.replace_month(odd["posts"].withColumn("title", F.raise_error("made to fail").cast("string")), scorer, "2017_04", table.path)
+        unreadable = odd["posts"].withColumn("title", F.raise_error("made to fail").cast("string"))
+        scoring.replace_month(unreadable, scorer, "2017_04", table.path)
     assert_same_rows(content(), first)
     scoring.replace_month(odd["posts"], scorer, "2017_04", table.path)
     assert_same_rows(content(), first)

@@ -12,7 +12,7 @@ from textpulse.definitions import definition
 from textpulse.learning import lexicon
 from textpulse.plans.backlog import accounting, publishing, scoring
 from textpulse.plans.enrichment import details, enrich, languages
-from textpulse.plans.exchange import exports, loading
+from textpulse.plans.exchange import exports, loading, topic_checks
 from textpulse.plans.maintenance import audit, cleanup, linking, rescoring
 from textpulse.plans.models import answers, health
 from textpulse.plans.networks import cooccurrence, entity_graph
@@ -44,6 +44,8 @@ JOBS = [
     exports.export_entity_reports,
     exports.flatten_entities,
     loading.decode_messages,
+    topic_checks.audit_message_attributes,
+    topic_checks.probe_health,
     audit.validate_results,
     cleanup.compact_results,
     cleanup.purge_deleted_posts,

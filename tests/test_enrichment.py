@@ -18,14 +18,15 @@ def scores(spark, target):
     return ResultTable(spark, target).read().select("id", "score").collect()
 
 
-@pytest.mark.parametrize("arguments", [{"query": "SELECT 1"}, {"target": "t"}, {"target": "t", "query": " ", "topic": ""}])
+@pytest.mark.parametrize("arguments", [{"query": "SELECT 1"}, {"target": "t"}, {"target": "t", "query": " "}])
 def test_a_target_and_a_source_are_needed_before_any_work(arguments):
     with pytest.raises(ValueError):
         enrich(None, None, **arguments)
 
 
 def test_a_query_wins_and_its_columns_are_read_as_text(spark, analyzer, path):
-    query = "SELECT * FROM VALUES (7, 'good', 1), (7, 'good', 2), (7, 'bad', 3), (NULL, 'lost', 4) AS t(ID, title, other)"
+    rows = "(7, 'good', 1), (7, 'good', 2), (7, 'bad', 3), (NULL, 'lost', 4)"
+    query = f"SELECT * FROM VALUES {rows} AS t(ID, title, other)"
     enrich(spark, analyzer, query=query, topic=path("no such topic"), target=path("results"))
     assert_same_rows(scores(spark, path("results")), [("7", 0.5), ("7", -0.5)])
     rejects = Table(spark, path("results_rejects"), schemas.REJECTED_POST).read()
@@ -35,7 +36,8 @@ def test_a_query_wins_and_its_columns_are_read_as_text(spark, analyzer, path):
 def test_a_second_run_appends(spark, analyzer, path):
     for post in "ab":
         enrich(spark, analyzer, query=f"SELECT '{post}' AS id", target=path("results"))
-    assert_same_rows(ResultTable(spark, path("results")).read().select("id", "entity").collect(), [("a", []), ("b", [])])
+    stored = ResultTable(spark, path("results")).read()
+    assert_same_rows(stored.select("id", "entity").collect(), [("a", []), ("b", [])])
 
 
 @pytest.mark.parametrize(
@@ -46,10 +48,10 @@ def test_a_second_run_appends(spark, analyzer, path):
         ({"forced": "fr"}, [], [("a", "fr"), ("b", "fr"), ("c", "fr")]),
     ],
 )
-def test_languages_can_be_chosen_or_forced(spark, analyzer, path, options, scored, skipped):
-    rows = [("a", "the good", None, 1), ("b", "ist good", None, 1), ("c", "good", None, 1)]
+def test_languages_can_be_chosen_or_forced(spark, odd, analyzer, path, options, scored, skipped):
+    rows = [("a", "the good", None, 1), ("b", "der good", None, 1), ("c", "good", None, 1)]
     posts = spark.createDataFrame(rows, schemas.record(schemas.POST, retrieved_on=schemas.LONG))
-    score_languages(posts, analyzer, path("results"), path("skipped"), **options)
+    score_languages(posts, analyzer, path("results"), path("skipped"), odd["language_stopwords"], **options)
     assert_same_rows(scores(spark, path("results")), [(post, 0.5) for post in scored])
     assert_same_rows(Table(spark, path("skipped"), SKIPPED_POST).read().collect(), skipped)
 

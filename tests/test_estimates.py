@@ -47,7 +47,8 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, request, dataset):
     """
     measured = {row[:2]: row[2] for row in sql_rows(exact, data_dir)}
     rows = sketches.approx_sentiment_quantiles(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], [(*key, p, len(v)) for key, v in measured.items() for p in (10, 50, 90, 99)])
+    keys = [(*key, percent, len(values)) for key, values in measured.items() for percent in (10, 50, 90, 99)]
+    assert_same_rows([row[:4] for row in rows], keys)
     for row in rows:
         values = measured[row[:2]]
         assert row.estimate in values

@@ -20,7 +20,10 @@ from textpulse.operators.similarity import nearest_by_cosine
 from textpulse.operators.trees import roll_up
 from textpulse.plans.networks.entity_graph import entity_influence_rank, entity_themes
 
-EDGES = "SELECT a.entity_name, b.entity_name, count(*) FROM entries a JOIN entries b USING (id) WHERE a.entity_name <> b.entity_name"
+EDGES = """
+    SELECT a.entity_name, b.entity_name, count(*) FROM entries a JOIN entries b USING (id)
+    WHERE a.entity_name <> b.entity_name
+"""
 
 
 def both_ways(edges):
@@ -32,7 +35,8 @@ def solved_pagerank(edges):
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in edges:
         weights[nodes.index(b), nodes.index(a)] = weight
-    ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(0)
+    ranks = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
     return list(zip(nodes, (weights > 0).sum(0).tolist(), weights.sum(0).astype(int).tolist(), ranks.tolist()))
 
 
@@ -108,18 +112,24 @@ def test_tiles_give_every_pair_once(spark):
 @pytest.mark.parametrize("max_direct_holders", [1, 10, 1000])
 def test_pruning_loses_no_neighbor(spark, max_direct_holders):
     rng = random.Random(4)
-    vectors = {f"k{n}": Counter(int(rng.paretovariate(0.6)) for _ in range(rng.choice([1, 2, 3, 12]))) for n in range(250)}
+    sizes = rng.choices([1, 2, 3, 12], k=250)
+    vectors = {f"k{n}": Counter(int(rng.paretovariate(0.6)) for _ in range(size)) for n, size in enumerate(sizes)}
+
+    def cosine(a, b):
+        return sum(a[feature] * b[feature] for feature in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+
     expected = []
     for key, own in vectors.items():
         others = [
-            (other, sum(own[f] * theirs[f] for f in own) / math.hypot(*own.values()) / math.hypot(*theirs.values()), len(own & theirs))
+            (other, cosine(own, theirs), len(own & theirs))
             for other, theirs in vectors.items()
             if other != key and own & theirs
         ]
         others.sort(key=lambda found: (-round(found[1], 9), found[0]))
         expected += [(key, place, *found) for place, found in enumerate(others[:5], start=1)]
     cells = [(key, *cell) for key, vector in vectors.items() for cell in vector.items()]
-    found = nearest_by_cosine(spark.createDataFrame(cells, "key string, feature long, value long"), 5, max_direct_holders)
+    table = spark.createDataFrame(cells, "key string, feature long, value long")
+    found = nearest_by_cosine(table, 5, max_direct_holders)
     assert_same_rows(found.collect(), expected)
 
 
@@ -129,7 +139,8 @@ def test_hashing_finds_nearly_all_nearest_vectors(spark, bucket_size, recall):
     points = rng.standard_normal((30, 16)).repeat(20, axis=0) + 0.4 * rng.standard_normal((600, 16))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
-    vectors = spark.createDataFrame([(str(n), p.tolist()) for n, p in enumerate(points)], "key string, vector array<double>")
+    rows = [(str(n), point.tolist()) for n, point in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "key string, vector array<double>")
     found = defaultdict(set)
     for row in nearest_vectors(vectors, 5, bucket_size).collect():
         found[int(row.key)].add(int(row.neighbor))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import run_sql
 from textpulse.definitions import with_common_tables
 from textpulse.learning import embeddings, language, lexicon, linking, recognizer, salience, sentiment, topics
+from textpulse.learning.vocabulary import common_terms
 
 JOBS = {
     sentiment.learn_document_sentiment: ["id"],
@@ -43,7 +44,8 @@ def beside(labels: pd.DataFrame, job, spark, data_dir: str) -> pd.DataFrame:
 @pytest.mark.parametrize("dataset, limit", [("sample_dir", 0.9), ("large_dir", 0.7)])
 def test_document_sentiment_beats_the_mean(spark, request, record_property, dataset, limit):
     data_dir = request.getfixturevalue(dataset)
-    labels = truth("SELECT id, score, magnitude, insert_id FROM latest_posts LEFT JOIN usable_results USING (id)", data_dir)
+    stored = "SELECT id, score, magnitude, insert_id FROM latest_posts LEFT JOIN usable_results USING (id)"
+    labels = truth(stored, data_dir)
     rows = beside(labels, sentiment.learn_document_sentiment, spark, data_dir)
     expected = np.select([rows.insert_id.isna(), rows.insert_id % 5 == 0], ["unlabelled", "test"], "train")
     assert (rows.subset == expected).all()
@@ -163,9 +165,21 @@ def test_topics_are_told_by_their_words(spark, path):
     assert sorted(row[1] for row in words.collect()) == [["cat", "dog"], ["milk", "tea"]]
 
 
+def test_a_vocabulary_keeps_the_commonest_terms_within_its_limit(spark):
+    rows = spark.createDataFrame([(list(terms),) for terms in ["abcd", "abce", "abeee", "a"]], "bag array<string>")
+    chosen = common_terms(rows, "bag", limit=2, min_rows=2, max_rows=3)
+    assert sorted(row.term for row in chosen.collect()) == ["b", "c"]
+
+
 def test_entities_of_like_context_get_like_vectors(spark, path):
     contexts = {"pet": ["barks", "purrs", "sleeps", "eats"], "drink": ["brews", "pours", "steams", "cools"]}
-    counts = [(f"{kind} {n}", word, 3) for kind, words in contexts.items() for n in range(4) for word in words[:n] + words[n + 1 :]]
+    counts = [
+        (f"{kind} without {missing}", word, 3)
+        for kind, words in contexts.items()
+        for missing in words
+        for word in words
+        if word != missing
+    ]
     table = spark.createDataFrame(counts, "entity_name string, word string, count long")
     vectors = embeddings.train_embeddings(table, path("vectors"), dimensions=2).toDF("key", "vector")
     nearest = embeddings.nearest_vectors(vectors, 3).collect()

@@ -59,7 +59,8 @@ def test_edited_posts_get_one_fresh_row_and_are_then_current(odd, results, score
 def test_the_revised_lexicon_keeps_negators(odd, path):
     rescoring.apply_lexicon_edits(odd["posts"], odd["lexicon"], odd["lexicon_edits"], path("lexicon"), path("changes"))
     revised = Table(odd.spark, path("lexicon"), schemas.LEXICON).read()
-    assert_same_rows(revised.exceptAll(odd["lexicon"]).collect(), [("bad", 0, False), ("zonk", 3, False), ("not", 1, True)])
+    changed = revised.exceptAll(odd["lexicon"]).collect()
+    assert_same_rows(changed, [("bad", 0, False), ("zonk", 3, False), ("not", 1, True)])
     assert revised.count() == odd["lexicon"].count() + 1
 
 
@@ -68,7 +69,8 @@ def test_relinking_changes_nothing_but_the_reported_links(odd, results):
     expected = {row.insert_id: row.asDict(recursive=True) for row in odd["scored_posts"].collect()}
     for gain in gains:
         expected[gain.insert_id]["entity"][gain.place - 1].update(wikipedia=gain.wikipedia, mid=gain.mid)
-    assert gains and sorted(repr(row.asDict(recursive=True)) for row in results.read().collect()) == sorted(map(repr, expected.values()))
+    stored = [row.asDict(recursive=True) for row in results.read().collect()]
+    assert gains and sorted(map(repr, stored)) == sorted(map(repr, expected.values()))
     assert linking.relink(odd["entity_aliases"], odd["entity_catalog"], results.path).isEmpty()
 
 
@@ -100,15 +102,16 @@ def test_marked_failures_are_no_longer_pending(odd, path):
 
 def test_refused_messages_keep_their_bytes(odd, path):
     loading.decode_archive(odd["topic_messages"], path("posts"), path("rejects"))
-    rejects = Table(odd.spark, path("rejects"), schemas.REJECTED_MESSAGE).read().select("message_id", "payload", "reason")
-    assert_same_rows(rejects.collect(), sql_rows("SELECT message_id, payload, outcome FROM decoded WHERE id IS NULL", odd.folder))
+    rejects = Table(odd.spark, path("rejects"), schemas.REJECTED_MESSAGE).read().drop("publish_time")
+    refused = sql_rows("SELECT message_id, payload, outcome FROM decoded WHERE id IS NULL", odd.folder)
+    assert_same_rows(rejects.collect(), refused)
 
 
 def test_reports_key_entities_by_name_and_the_last_one_wins(spark, path):
     entity = [("a", 0.1, 1.0, 0.5, "u", "m"), ("b", 0.2, None, 0.0, None, None), None, ("a", 0.3, 2.0, -0.5, None, "n")]
-    stored = spark.createDataFrame([("p", 0.5, 2.0, entity, 1, None), ("q", 0.0, 0.0, None, 2, None)], schemas.STORED_RESULT)
-    exports.write_reports(stored, path("reports"))
-    lines = [json.loads(line) for file in Path(path("reports")).glob("*.json") for line in file.read_text().splitlines()]
+    rows = [("p", 0.5, 2.0, entity, 1, None), ("q", 0.0, 0.0, None, 2, None)]
+    exports.write_reports(spark.createDataFrame(rows, schemas.STORED_RESULT), path("reports"))
+    lines = [json.loads(row.value) for row in spark.read.text(path("reports")).collect()]
     assert {line["id"]: line["report"] for line in lines} == {
         "p": {
             "score": 0.5,

@@ -70,13 +70,13 @@ def test_publishing_appends_and_a_failure_adds_nothing(spark, path):
     topic.publish(posts)
     topic.publish(posts)
     with pytest.raises(Exception, match="made to fail"):
-        topic.publish(posts.withColumn("title", F.when(F.col("id") == "b", F.raise_error("made to fail")).otherwise("t")))
+        topic.publish(posts.withColumn("title", F.expr("if(id = 'b', raise_error('made to fail'), title)")))
     assert topic.read().select("message_id").distinct().count() == topic.read().count() == 4
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
     assert isinstance(open_topic(spark, "kafka://broker.example:9092/posts"), KafkaTopic)
-    sent = spark.createDataFrame([("a", b"{}", {"id": "a"})], "id string, payload binary, attributes map<string,string>")
+    sent = spark.createDataFrame([("a", b"{}", {"id": "a"})], ["id", "payload", "attributes"])
     records = to_kafka(sent).withColumns({"partition": F.lit(1), "offset": F.lit(5), "timestamp": F.now()})
     (message,) = from_kafka(records.withColumn("headers", F.concat("headers", "headers"))).collect()
     assert (message.message_id, message.payload, message.attributes) == (2**48 + 5, b"{}", {"id": "a"})

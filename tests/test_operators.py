@@ -21,7 +21,8 @@ NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptiv
 @pytest.fixture(scope="module")
 def facts(spark):
     rng = random.Random(1)
-    rows = [(n, rng.choice(["hot"] * 8 + [None, None, "warm", f"rare{n}"]), rng.randrange(-9, 9) ** 7) for n in range(400)]
+    keys = ["hot"] * 8 + [None, None, "warm"]
+    rows = [(n, rng.choice([*keys, f"rare{n}"]), rng.randrange(-9, 9) ** 7) for n in range(400)]
     return spark.createDataFrame(rows, "n int, key string, value long")
 
 
@@ -37,7 +38,8 @@ def test_salting_changes_no_join(facts, lookup, eager_salting, how):
 
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, facts, lookup, eager_salting):
     with settings_applied(spark, NO_SHORTCUTS):
-        sizes = [size for _, size in salted_join(facts, lookup, "key", "n").groupBy(F.spark_partition_id()).count().collect()]
+        tasks = salted_join(facts, lookup, "key", "n").groupBy(F.spark_partition_id())
+        sizes = [size for _, size in tasks.count().collect()]
     assert max(sizes) < 0.45 * sum(sizes)
 
 
@@ -61,7 +63,8 @@ def test_running_totals_cross_blocks(facts):
 
 
 def test_exact_quantiles(facts):
-    plain = facts.groupBy("key").agg(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY value)::long") for p in (0.5, 0.95)])
+    quantiles = [F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY value)::long") for share in (0.5, 0.95)]
+    plain = facts.groupBy("key").agg(*quantiles)
     assert_same_rows(ordering.exact_quantiles(facts, ["key"], "value", median=50, high=95).collect(), plain.collect())
 
 
@@ -86,6 +89,7 @@ def test_copies_of_a_post_are_dropped_before_any_shuffle(odd):
     [([], {"a", "b", None}, {"a", "b", None}), (["a"], {"b", None}, {"b"}), (["a", "a", None], {"b", None}, set())],
 )
 def test_null_ids_block_nothing_unless_asked(spark, finished, by_default, as_not_in):
-    posts, results = (spark.createDataFrame([(id_,) for id_ in ids], "id string") for ids in (["a", "b", None], finished))
+    posts = spark.createDataFrame([("a",), ("b",), (None,)], "id string")
+    results = spark.createDataFrame([(post,) for post in finished], "id string")
     assert {row.id for row in pending(posts, results).collect()} == by_default
     assert {row.id for row in pending(posts, results, null_aware=True).collect()} == as_not_in

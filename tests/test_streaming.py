@@ -59,7 +59,7 @@ def deliver(spark, analyzer, path):
     """Publishes ``(message_id, minutes after midnight, id, title)``, lets a view catch up and reads it."""
     topic = FolderTopic(spark, path("topic")).create()
 
-    def run(start, *sent, prepare=lambda stream: stream):
+    def run(start, *sent, lateness=None):
         rows = [
             {
                 "message_id": message_id,
@@ -68,19 +68,21 @@ def deliver(spark, analyzer, path):
             }
             for message_id, minutes, post, title in sent
         ]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schemas.MESSAGE)), f"{topic.path}/{uuid.uuid4()}.parquet")
-        start(prepare(topic.stream()), analyzer, path("view"), path("checkpoint")).awaitTermination()
+        published = pa.Table.from_pylist(rows, to_arrow_schema(schemas.MESSAGE))
+        pq.write_table(published, f"{topic.path}/{uuid.uuid4()}.parquet")
+        stream = topic.stream().withWatermark("publish_time", lateness) if lateness else topic.stream()
+        start(stream, analyzer, path("view"), path("checkpoint")).awaitTermination()
         return Table(spark, path("view"), schemas.record()).read()
 
     return run
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, odd_in_files, path, monkeypatch, despite_crashes, job):
+def test_crashes_lose_and_double_nothing(spark, odd_in_files, path, monkeypatch, despite_crashes, job):
     monkeypatch.setattr(Dataset, "output", lambda _, name: path(name))
     assert_matches_sql(despite_crashes(lambda: job(spark, odd_in_files)), definition(job.__name__), odd_in_files)
     if job in REJECTS:
-        rejects = Table(spark, path(REJECTS[job]), schemas.REJECTED_MESSAGE).read().select("message_id", "payload", "reason")
+        rejects = Table(spark, path(REJECTS[job]), schemas.REJECTED_MESSAGE).read().drop("publish_time")
         refused = sql_rows("SELECT message_id, payload, outcome FROM decoded WHERE id IS NULL", odd_in_files)
         assert_same_rows(rejects.collect(), refused)
 
@@ -88,7 +90,8 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, odd_in_files,
 def test_a_late_message_joins_two_bursts_across_midnight(deliver):
     start = entities.start_entity_bursts
     assert deliver(start, (1, -20, "a", "paris"), (2, 40, "b", "paris")).count() == 2
-    assert deliver(start, (3, 10, "c", "paris good"), (1, -20, "a", "paris")).select("messages", "net").collect() == [(3, 2)]
+    bursts = deliver(start, (3, 10, "c", "paris good"), (1, -20, "a", "paris"))
+    assert bursts.select("messages", "net").collect() == [(3, 2)]
 
 
 def test_late_messages_raise_move_and_cancel_an_alert(deliver):
@@ -124,7 +127,7 @@ def test_small_batches_are_merged_without_rewriting_the_table(spark, deliver, pa
 
 def test_a_watermark_trades_very_late_messages_for_bounded_state(deliver):
     def hours(*sent):
-        view = deliver(traffic.start_hourly_mood, *sent, prepare=lambda stream: stream.withWatermark("publish_time", "2 hours"))
+        view = deliver(traffic.start_hourly_mood, *sent, lateness="2 hours")
         return [row.messages for row in view.orderBy("hour_start").collect()]
 
     assert hours((1, 600, "a", "good")) == [1]

@@ -92,7 +92,8 @@ def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(table, rows):
 
 def test_months_are_pruned_by_partition(table, rows):
     table.append(rows("a:2016_12", "b:2017_01", "c:2017_04"))
-    for chosen, expected in [(read_month(table.read(), "2017_04"), ["c"]), (read_months(table.read(), "2017"), ["b", "c"])]:
+    april, year = read_month(table.read(), "2017_04"), read_months(table.read(), "2017")
+    for chosen, expected in [(april, ["c"]), (year, ["b", "c"])]:
         assert "PartitionFilters: [isnotnull(shard" in physical_plan(chosen)
         assert ids(chosen) == expected
 

@@ -47,7 +47,8 @@ def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     """Add sentiment and entities to the posts of a SQL query or a topic."""
     tables = {name: data[name] for name in TABLES if f"{{{name}}}" in (args.query or "")}
     analyzer = Analyzer(_lexicon(data), data.get("entity_aliases"), data.get("entity_catalog"))
-    enrich(data.spark, analyzer, query=args.query, topic=args.topic, target=args.target, tables=tables, interval=args.interval)
+    source = {"query": args.query, "tables": tables, "topic": args.topic}
+    enrich(data.spark, analyzer, **source, target=args.target, interval=args.interval)
 
 
 def _score_month(data: Dataset, args: argparse.Namespace) -> None:

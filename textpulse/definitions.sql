@@ -80,7 +80,8 @@ sentences AS NOT MATERIALIZED (
         SELECT kind, id, version, generate_subscripts(pieces, 1) AS piece_no,
             regexp_extract_all(unnest(pieces), '[\p{L}\p{N}]+(?:''\p{L}+)?') AS words
         FROM (
-            SELECT *, regexp_split_to_array(regexp_replace(lower(body), 'https?://[^ \t\r\n]+', '', 'g'), '[.!?\n]+') AS pieces
+            SELECT *, regexp_replace(lower(body), 'https?://[^ \t\r\n]+', '', 'g') AS plain,
+                regexp_split_to_array(plain, '[.!?\n]+') AS pieces
             FROM texts
         )
     )
@@ -129,7 +130,8 @@ current_texts AS (SELECT 'post' AS kind, id, retrieved_on AS version FROM latest
 crawl_scores AS (SELECT id, version AS retrieved_on, score, magnitude FROM tallies WHERE kind = 'post'),
 comment_tallies AS (SELECT * FROM latest_comments JOIN tallies USING (id) WHERE kind = 'comment'),
 message_tallies AS (
-    SELECT a.*, n, net, gross, score, magnitude FROM accepted a JOIN tallies ON kind = 'message' AND version = message_id
+    SELECT a.*, n, net, gross, score, magnitude
+    FROM accepted a JOIN tallies ON kind = 'message' AND version = message_id
 ),
 text_entities AS NOT MATERIALIZED (
     SELECT kind, id, version, entity_name, count(*) AS mentions, sum(q) AS net, sum(abs(q)) AS gross,

@@ -37,7 +37,7 @@ def length(values: Column | str) -> Column:
 def last_of_runs(ordered: Column, field: str) -> Column:
     """Of an array of structs, the last of each stretch of equal, non-null ``field``."""
 
-    def ends(items: Column) -> Column:
-        return F.filter(items, lambda item, i: item[field].isNotNull() & ~item[field].eqNullSafe(F.get(items, i + 1)[field]))
+    def ends_run(item: Column, following: Column) -> Column:
+        return item[field].isNotNull() & ~item[field].eqNullSafe(following[field])
 
-    return let(ordered, ends)
+    return let(ordered, lambda items: F.filter(items, lambda item, i: ends_run(item, F.get(items, i + 1))))

@@ -45,7 +45,8 @@ def train_embeddings(counts: DataFrame, path: str, dimensions: int = DIMENSIONS,
         )
         blocks = spark.sparkContext.defaultParallelism
         learner = ALS(rank=dimensions, maxIter=ITERATIONS, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
-        vectors = entities.join(learner.fit(cells).userFactors, "id").select("entity_name", F.col("features").alias("vector"))
+        factors = learner.fit(cells).userFactors.withColumnRenamed("features", "vector")
+        vectors = entities.join(factors, "id").select("entity_name", "vector")
     vectors.write.parquet(path)
     return spark.read.schema(vectors.schema).parquet(path)
 

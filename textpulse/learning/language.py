@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import text
 from textpulse.learning import features
-from textpulse.operators.analyzer import UNDETERMINED
+from textpulse.operators.language import UNDETERMINED
 from textpulse.operators.latest import latest, latest_crawl
 from textpulse.operators.model_calls import succeeded
 from textpulse.operators.staging import cached, spread

@@ -37,7 +37,9 @@ def learned_valences(docs: DataFrame, min_posts: int = 5) -> DataFrame:
     return weighed.select("term", "posts", valence.alias("valence"))
 
 
-def spread_valences(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame, steps: int = SPREADING_STEPS) -> DataFrame:
+def spread_valences(
+    docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame, steps: int = SPREADING_STEPS
+) -> DataFrame:
     """``(term, posts, polarity)`` for the words of ``body`` that the lexicon lacks, stopwords aside.
 
     In each step a post takes the mean value of its terms, and then an unlisted term takes the mean value of
@@ -48,7 +50,8 @@ def spread_valences(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame, s
     def term_means(valued: DataFrame) -> DataFrame:
         value = (F.col("listed_sum") + F.col("unlisted_sum")) / F.col("size")
         shares = valued.select(F.explode("unlisted").alias("term"), "copies", (value * F.col("copies")).alias("share"))
-        return shares.groupBy("term").agg(F.sum("copies").alias("posts"), (F.sum("share") / F.sum("copies")).alias("polarity"))
+        holders = F.sum("copies")
+        return shares.groupBy("term").agg(holders.alias("posts"), (F.sum("share") / holders).alias("polarity"))
 
     terms = term_means(posts.withColumn("unlisted_sum", F.lit(0.0)))
     uses = posts.select("post", F.explode("unlisted").alias("term"))

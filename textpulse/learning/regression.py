@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textpulse.learning.vocabulary import common_terms, term_counter
 from textpulse.operators.staging import cached, stage
 
-# Bounds the model's size. Rarer terms count as 0.
+# These bound the model's size. Other terms have a weight of 0.
 MAX_TERMS = 1 << 20
 MIN_ROWS_PER_TERM = 2
 MAX_ITERATIONS = 20
@@ -29,25 +29,16 @@ class TermRegression:
     @classmethod
     def fit(cls, rows: DataFrame, penalty: float = 2.0, **labels: Column) -> TermRegression:
         """Learn one set of weights per label. A term's weight is halved if it is seen ``penalty`` times."""
-
-        def zeros(terms: DataFrame, weight: float) -> DataFrame:
-            return terms.select(F.array("term"), F.lit(weight), *[F.lit(0.0)] * len(labels))
-
         totals = [(label * F.col("units")).alias(name) for name, label in labels.items()]
         with cached(_with_bias(rows).select("bag", (1 / F.col("units")).alias("weight"), *totals)) as examples:
-            bias = zeros(rows.sparkSession.range(MIN_ROWS_PER_TERM, numPartitions=1).withColumn("term", F.lit(_BIAS)), 1.0)
-            examples = examples.union(bias)
-            counter = CountVectorizer(inputCol="bag", outputCol="counts", vocabSize=MAX_TERMS, minDF=MIN_ROWS_PER_TERM).fit(examples)
-            vocabulary = examples.select(F.explode("bag").alias("term")).distinct()
+            bias = rows.sparkSession.range(1, numPartitions=1).select(F.lit(_BIAS))
+            terms = common_terms(examples, "bag", MAX_TERMS, MIN_ROWS_PER_TERM).union(bias)
+            counter = term_counter(terms, "bag", MAX_TERMS + 1)
             # The penalty enters as one example of label 0 per term. Unlike ``regParam``, that is taken into
             # account when the solver scales the features, so it needs far fewer passes.
-            counted = counter.transform(examples.union(zeros(vocabulary, penalty))).drop("bag")
-            learner = LinearRegression(
-                featuresCol="counts", weightCol="weight", maxIter=MAX_ITERATIONS, solver="l-bfgs", fitIntercept=False
-            )
-            training = stage(counted.hint("rebalance"))
-        fitted = [learner.fit(training, {learner.labelCol: name}).setPredictionCol(f"predicted_{name}") for name in labels]
-        return cls(PipelineModel([counter, *fitted]))
+            priors = terms.select(F.array("term"), F.lit(penalty), *[F.lit(0.0)] * len(labels))
+            training = stage(counter.transform(examples.union(priors)).drop("bag").hint("rebalance"))
+        return cls(PipelineModel([counter, *[_least_squares(name).fit(training) for name in labels]]))
 
     @classmethod
     def load(cls, path: str) -> TermRegression:
@@ -69,5 +60,17 @@ class TermRegression:
         return self._model.transform(rows.withColumn("bag", F.array(term))).drop("bag", "counts")
 
 
+def _least_squares(label: str) -> LinearRegression:
+    return LinearRegression(
+        featuresCol="counts",
+        labelCol=label,
+        weightCol="weight",
+        predictionCol=f"predicted_{label}",
+        maxIter=MAX_ITERATIONS,
+        solver="l-bfgs",
+        fitIntercept=False,
+    )
+
+
 def _with_bias(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bag", F.concat("terms", F.array_repeat(F.lit(_BIAS), F.col("units"))))

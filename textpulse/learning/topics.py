@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from textpulse import schemas
 from textpulse.learning.features import distinct_words
+from textpulse.learning.vocabulary import common_terms, term_counter
 from textpulse.operators.results import analysed_posts
 from textpulse.operators.staging import cached, spread, stage_measuring
 from textpulse.operators.tokens import documents
@@ -20,6 +23,7 @@ from textpulse.sources.dataset import Dataset
 
 TOPICS = 20
 TELLING_WORDS = 10
+ITERATIONS = 15
 MAX_WORDS = 1 << 17
 MIN_POSTS_PER_WORD = 3
 TOPIC_WORD = schemas.record(topic=schemas.INT, place=schemas.INT, word=schemas.STRING, weight=schemas.DOUBLE)
@@ -31,25 +35,29 @@ def train_topics(docs: DataFrame, path: str, topics: int = TOPICS, seed: int = 1
     Equal texts count once, so that a bot cannot claim topics. A word in more posts than an average topic
     holds cannot tell one from another and is left out.
     """
+    # Spark fits nothing without at least one word and one text, so the empty string stands in for both.
+    blank = docs.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("body"))
     with cached(_prepared(docs).select("words", "floor").distinct()) as texts:
         size = texts.count()
-        ceiling = max(size // topics, MIN_POSTS_PER_WORD)
+        words = common_terms(texts, "words", MAX_WORDS, MIN_POSTS_PER_WORD, max(size // topics, MIN_POSTS_PER_WORD))
         stages = [
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_WORDS, minDF=MIN_POSTS_PER_WORD, maxDF=ceiling),
+            term_counter(words.union(blank), "words", MAX_WORDS + 1),
             IDF(inputCol="counts", outputCol="weights"),
             VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-            KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic"),
+            KMeans(k=topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic"),
         ]
-        model = Pipeline(stages=stages).fit(texts if size else _prepared(docs.sparkSession.sql("SELECT '' AS body")))
+        model = Pipeline(stages=stages).fit(texts if size else _prepared(blank))
     model.save(f"{path}/model")
+    telling = pa.Table.from_pylist(list(_telling_words(model)), to_arrow_schema(TOPIC_WORD))
+    docs.sparkSession.createDataFrame(telling).coalesce(1).write.parquet(f"{path}/words")
+
+
+def _telling_words(model: PipelineModel) -> Iterator[dict]:
     vocabulary = model.stages[0].vocabulary
-    telling = [
-        (topic, place, vocabulary[index], float(centre[index]))
-        for topic, centre in enumerate(model.stages[-1].clusterCenters())
-        for place, index in enumerate(np.argsort(-centre[:-1], kind="stable")[:TELLING_WORDS], start=1)
-        if centre[index] > 0
-    ]
-    docs.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(TOPIC_WORD.names, row)) for row in telling], to_arrow_schema(TOPIC_WORD))).coalesce(1).write.parquet(f"{path}/words")
+    for topic, centre in enumerate(model.stages[-1].clusterCenters()):
+        heaviest = np.argsort(-centre[: len(vocabulary)], kind="stable")[:TELLING_WORDS]
+        for place, index in enumerate(heaviest[centre[heaviest] > 0], start=1):
+            yield {"topic": topic, "place": place, "word": vocabulary[index], "weight": centre[index]}
 
 
 def assign_topics(docs: DataFrame, path: str) -> DataFrame:

@@ -1,0 +1,29 @@
+"""Choosing the terms that a model has weights for."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from textpulse.operators.ordering import numbered
+from textpulse.operators.staging import stage_measuring
+
+
+def common_terms(rows: DataFrame, column: str, limit: int, min_rows: int, max_rows: int | None = None) -> DataFrame:
+    """The ``limit`` commonest ``term``s of an array column among those held by ``min_rows`` to ``max_rows`` rows."""
+    counts = rows.select(F.explode(F.array_distinct(column)).alias("term")).groupBy("term").count()
+    eligible = F.col("count") >= min_rows if max_rows is None else F.col("count").between(min_rows, max_rows)
+    terms, found = stage_measuring(counts.where(eligible), terms=F.count("*"))
+    if found["terms"] > limit:
+        terms = numbered(terms, [F.desc("count"), "term"], "place").where(F.col("place") <= limit)
+    return terms.select("term")
+
+
+def term_counter(terms: DataFrame, column: str, limit: int) -> CountVectorizerModel:
+    """A model that turns ``column`` into a vector of ``counts`` of the given terms.
+
+    Fitted to the texts themselves, it would gather every partition's whole vocabulary in one process.
+    """
+    bags = terms.coalesce(1).sortWithinPartitions("term").select(F.array("term").alias(column))
+    return CountVectorizer(inputCol=column, outputCol="counts", vocabSize=limit).fit(bags)

@@ -1,4 +1,4 @@
-"""Text analysis with curated word lists: sentiment, entities and language."""
+"""Text analysis with curated word lists: the sentiment of posts and of the entities they name."""
 
 from __future__ import annotations
 
@@ -20,7 +20,6 @@ from textpulse.operators.tokens import (
     word_at,
 )
 
-UNDETERMINED = "und"
 TALLY = ("sentences", "net", "gross")
 
 
@@ -28,20 +27,15 @@ class Analyzer:
     """Analyses documents: rows of a ``body`` and of key columns that tell them apart. The keys are kept.
 
     Each method reads the text once. Give only the lists that are needed: ``lexicon`` for sentiment,
-    ``aliases`` for entities, ``catalog`` for their kinds and links, and ``stopwords`` for language.
+    ``aliases`` for entities, and ``catalog`` for their kinds and links.
     """
 
     def __init__(
-        self,
-        lexicon: DataFrame | None = None,
-        aliases: DataFrame | None = None,
-        catalog: DataFrame | None = None,
-        stopwords: DataFrame | None = None,
+        self, lexicon: DataFrame | None = None, aliases: DataFrame | None = None, catalog: DataFrame | None = None
     ):
         self._lexicon = None if lexicon is None else Lexicon(lexicon.select("term", "valence", "negator"))
         self._aliases = None if aliases is None else Phrases(aliases.select("phrase", "entity_name"))
         self._catalog = None if catalog is None else _catalog_dictionary(catalog)
-        self._stopwords = None if stopwords is None else _stopword_dictionary(stopwords)
 
     def enrich(self, docs: DataFrame) -> DataFrame:
         """Per document: ``score``, ``magnitude`` and the ``entity`` list, which is empty without aliases."""
@@ -49,7 +43,8 @@ class Analyzer:
         if self._aliases is None:
             return self.tally(docs).select(*keys, *sentiment.measures(), entities.no_entities().alias("entity"))
         described = self._describe(self._by_entity(docs))
-        tally = F.struct(-F.col("mentions"), "entity_name", "mentions", "entity_net", "entity_gross", *entities.LINK_KEYS)
+        most_mentioned_first = [-F.col("mentions"), "entity_name"]
+        tally = F.struct(*most_mentioned_first, "mentions", "entity_net", "entity_gross", *entities.LINK_KEYS)
         ranked = F.sort_array(F.collect_list(F.when(F.col("mentions") > 0, tally))).alias("ranked")
         posts = described.groupBy(*keys).agg(*_summed(*TALLY, "mentions"), ranked)
         return posts.select(*keys, *sentiment.measures(), F.transform("ranked", _entity_element).alias("entity"))
@@ -97,36 +92,15 @@ class Analyzer:
         keys, matched, once = keys_of(docs), F.col("entity_name").isNotNull(), F.col("match_no") == 0
         tokens = _given(self._aliases, "aliases").annotate(self._valued(token_rows(docs)))
         whole_sentence = in_sentence(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        total = F.sum(F.when(once, sentiment.signed("valence"))).over(whole_sentence)
         return tokens.where(matched | (once & _counts_for_sentiment())).withColumns(
             {
                 "entity_name": F.when(is_outermost(matched, keys), F.col("entity_name")),
-                "value": sentiment.sentence_value(F.sum(F.when(once, sentiment.signed("valence"))).over(whole_sentence)),
+                "value": sentiment.sentence_value(total),
                 "opens": once & (F.col("token_no") == 1),
             }
         )
 
-    def detect_language(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``lang``, its stopword ``hits`` and the ``tokens``; with a lexicon also the tally.
-
-        The language with most hits wins, ties go to the smallest code, and without a hit it is ``und``.
-        """
-        keys, rows = keys_of(docs), token_rows(docs)
-        opens = (F.col("token_no") == 1) & (F.coalesce("vote_no", F.lit(0)) == 0)
-        sums, needed = [F.sum(F.when(opens, F.col("length")).otherwise(0)).alias("tokens")], _opens_sentence()
-        if self._lexicon is not None:
-            rows, sums, needed = self._valued(rows), sums + _tally(opens), _counts_for_sentiment()
-        rows = _given(self._stopwords, "stopwords").join(rows).where(needed | F.col("languages").isNotNull())
-        if self._lexicon is not None:
-            total = F.sum(sentiment.signed("valence")).over(Window.partitionBy(*keys, "sentence_no"))
-            rows = rows.withColumn("value", sentiment.sentence_value(total))
-        votes = rows.select("*", F.posexplode_outer("languages").alias("vote_no", "lang"))
-        by_language = votes.groupBy(*keys, "lang").agg(F.count("lang").alias("hits"), *sums)
-        return by_language.groupBy(*keys).agg(
-            F.coalesce(F.min_by("lang", F.struct(-F.col("hits"), "lang")), F.lit(UNDETERMINED)).alias("lang"),
-            F.max("hits").alias("hits"),
-            *_summed(*by_language.columns[-len(sums) :]),
-        )
-
     def _valued(self, tokens: DataFrame) -> DataFrame:
         return _given(self._lexicon, "lexicon").annotate(tokens)
 
@@ -160,12 +134,9 @@ def _given(word_list, name: str):
     return word_list
 
 
-def _opens_sentence() -> Column:
-    return F.coalesce("token_no", F.lit(1)) == 1
-
-
 def _counts_for_sentiment() -> Column:
-    return (F.col("valence") != 0) | _opens_sentence()
+    """A token with a valence, or the one row that stands for its sentence or for an empty document."""
+    return (F.col("valence") != 0) | (F.coalesce("token_no", F.lit(1)) == 1)
 
 
 def _tally(once_per_sentence: Column) -> list[Column]:
@@ -191,8 +162,3 @@ def _entity_element(tally: Column) -> Column:
 def _catalog_dictionary(catalog: DataFrame) -> Dictionary:
     links = [link.alias(name) for name, link in entities.entity_links(F.col("metadata")).items()]
     return Dictionary(catalog.select("entity_name", "kind", *links), "entity_name")
-
-
-def _stopword_dictionary(stopwords: DataFrame) -> Dictionary:
-    languages = F.collect_set("lang").alias("languages")
-    return Dictionary(stopwords.groupBy(F.col("stopword").alias("word")).agg(languages), "word")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.latest import latest_crawl
@@ -52,6 +55,20 @@ def next_batch(crawls: DataFrame, results: DataFrame, cap: int | None) -> DataFr
     return waiting if cap is None or check_cap(cap) >= crawls.count() else take_batch(waiting, cap)
 
 
+def in_runs(posts: DataFrame, cap: int) -> Iterator[tuple[DataFrame, Column]]:
+    """All posts, given one row per id, ``cap`` at a time in order of id, each time with its range of ids.
+
+    The posts are sorted and stored once, and a run opens only the files that hold its rows.
+    """
+    check_cap(cap)
+    ordered = numbered(posts, ["id"], "position").withColumn("file", F.input_file_name())
+    runs = ordered.groupBy(F.floor((F.col("position") - 1) / cap)).agg(F.min("id"), F.max("id"), F.collect_set("file"))
+    for _, first, last, files in sorted(runs.collect()):
+        in_range = F.col("id").between(first, last)
+        stored = posts.sparkSession.read.schema(posts.schema).parquet(*map(unquote, files))
+        yield stored.where(in_range).repartition("id"), in_range
+
+
 def check_cap(cap: int) -> int:
     """Refuse a cap under which no run could make progress."""
     if cap < 1:

@@ -21,6 +21,7 @@ SALT_FROM_BYTES = 32 << 20
 MAX_BROADCAST_BYTES = 128 << 20
 # Files this small need not be measured: they fit even if they unpack to thirty times their size.
 SURELY_SMALL_BYTES = 4 << 20
+MAX_NARROWING_BYTES = 32 << 20
 
 
 class Dictionary:
@@ -54,6 +55,17 @@ def salted_join(
     return _scatter(facts, hot, key, spread_by).join(_repeat(lookup, hot, key), [key, "salt"], how).drop("salt")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows``, less those whose key is not ``wanted`` if that can be told without a shuffle.
+
+    It saves work ahead of a join and does not replace it. ``wanted`` should be staged or cached, so that
+    its size is known.
+    """
+    if input_bytes(wanted) > MAX_NARROWING_BYTES:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 @contextmanager
 def repeated_join(facts: DataFrame, key: str, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For iterations: gives a function that joins the same facts with one lookup after another.

@@ -58,12 +58,14 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total: int, level_no: int, sweep:
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     merit = F.col("weight") - F.col("strength") * (others / total)
     best = F.max_by("option", F.struct(merit, is_own, "option"))
+    # A decimal adds up to the same total in any order, so the decision to stop is repeatable too.
+    gain = (F.max(merit) - F.max(F.when(is_own, merit))).cast("decimal(28,3)")
     its_turn = F.pmod(F.xxhash64("node", F.lit(level_no), F.lit((sweep + 1) // 2)), F.lit(2)) == sweep % 2
     return (
         salted_join(ties, volumes, "option", "node")
         .join(nodes.select("node", "strength", "group"), "node")
         .groupBy("node", "strength", "group")
-        .agg(best.alias("best"), F.round(F.max(merit) - F.max(F.when(is_own, merit)), 3).cast("decimal(28,3)").alias("gain"))
+        .agg(best.alias("best"), gain.alias("gain"))
         .select("node", "strength", F.when(its_turn, F.col("best")).otherwise(F.col("group")).alias("group"), "gain")
     )
 

@@ -43,8 +43,8 @@ def nearest_vectors(
         cosines = (points @ points.T).round(12)
         np.fill_diagonal(cosines, -np.inf)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(count, len(keys) - 1)]
-        found = np.take_along_axis(cosines, best, axis=1)
-        return pd.DataFrame({"key": keys.repeat(best.shape[1]), "neighbor": keys[best.ravel()], "cosine": found.ravel()})
+        rows, columns = np.arange(len(keys)).repeat(best.shape[1]), best.ravel()
+        return pd.DataFrame({"key": keys[rows], "neighbor": keys[columns], "cosine": cosines[rows, columns]})
 
     hashed = stage(vectors.select("key", "vector", F.explode(buckets("vector")).alias("bucket")))
     sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * bucket_size)).alias("parts"))
@@ -55,4 +55,5 @@ def nearest_vectors(
         .groupBy("key", "neighbor")
         .agg(F.max("cosine").alias("cosine"))
     )
-    return top_per_group(pairs, ["key"], [F.desc("cosine"), "neighbor"], count).select("key", "place", "neighbor", "cosine")
+    nearest = top_per_group(pairs, ["key"], [F.desc("cosine"), "neighbor"], count)
+    return nearest.select("key", "place", "neighbor", "cosine")

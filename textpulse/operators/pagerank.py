@@ -27,7 +27,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     edges = stage(edges)
     sizes = edges.groupBy("src").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("strength"))
     nodes, graph = stage_measuring(sizes, nodes=F.count("*"))
-    shares = salted_join(edges, nodes, "src", "dst").select("src", "dst", (F.col("weight") / F.col("strength")).alias("share"))
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    shares = salted_join(edges, nodes, "src", "dst").select("src", "dst", share)
     # A loop without a share hands each node its own state, so that a step is one join and one aggregation.
     loops = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
     state = nodes.select("src", F.lit(1.0).alias("value"), F.lit(1.0).alias("earlier"))

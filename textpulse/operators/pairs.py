@@ -36,7 +36,8 @@ def pairs_within(lists: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         .repartition(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     )
     partners = F.coalesce("right", F.slice("left", F.col("index") + 2, tile_size))
-    return tiles.select("*", F.posexplode("left").alias("index", "a")).select("a", F.explode(partners).alias("b"), "copies")
+    firsts = tiles.select("*", F.posexplode("left").alias("index", "a"))
+    return firsts.select("a", F.explode(partners).alias("b"), "copies")
 
 
 def without_rare_names(lists: DataFrame, min_holders: int) -> DataFrame:
@@ -48,7 +49,8 @@ def without_rare_names(lists: DataFrame, min_holders: int) -> DataFrame:
     members = lists.select("id", F.inline("items"))
     common = members.groupBy("name").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
     item = F.struct("name", "holders", *[field for field in members.columns if field not in ("id", "name")])
-    return salted_join(members, common, "name", "id").groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    kept = salted_join(members, common, "name", "id")
+    return kept.groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
 def cooccurrence_graph(lists: DataFrame) -> DataFrame:

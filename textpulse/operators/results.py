@@ -36,7 +36,7 @@ def explode_entries(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def by_place(results: DataFrame, *columns: str) -> DataFrame:
     """Nested results as one row per entity with its ``place`` from 1, or one row of place 0 without any."""
     element = F.col("element")
-    listed = results.select(*columns, "id", "score", "magnitude", F.posexplode_outer("entity").alias("index", "element"))
+    listed = results.select("*", F.posexplode_outer("entity").alias("index", "element"))
     return listed.select(
         *columns,
         "id",

@@ -90,12 +90,10 @@ def _complete(rare_parts: DataFrame, popular: DataFrame, count: int) -> DataFram
     candidates = stage(
         hopeful.union(unseen).groupBy(*_PAIR).agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))
     )
-    theirs = popular.select(F.col("key").alias("neighbor"), "feature", F.struct("value").alias("other"))
-    popular_parts = (
-        salted_join(candidates.select(*_PAIR), popular.select("key", "feature", "value"), "key", "neighbor")
-        .join(theirs, ["neighbor", "feature"])
-        .select(*_PAIR, _product("value").alias("dot"), F.lit(1).alias("shared"))
-    )
+    own = salted_join(candidates.select(*_PAIR), popular.select("key", "feature", "value"), "key", "neighbor")
+    wanted = own.withColumn("cell", F.struct(F.col("neighbor").alias("key"), "feature"))
+    theirs = popular.select(F.struct("key", "feature").alias("cell"), F.struct("value").alias("other"))
+    popular_parts = salted_join(wanted, theirs, "cell", "key").select(*_PAIR, _product("value"), F.lit(1))
     return candidates.union(popular_parts)
 
 

@@ -67,12 +67,14 @@ def message_lags(archive: DataFrame, results: DataFrame) -> DataFrame:
     minute = F.floor(F.col("age") / (utc.MINUTE * utc.MICROS))
     answered = running(timeline, ["id"], minute, ["age"], F.col("loaded_at"), F.min)
     wait = F.unix_micros(F.least("in_block", "before_block")) - F.unix_micros("publish_time")
-    return answered.where(F.col("message_id").isNotNull()).select("id", "publish_time", F.floor(wait / 1000).alias("lag_ms"))
+    lag = F.floor(wait / 1000).alias("lag_ms")
+    return answered.where(F.col("message_id").isNotNull()).select("id", "publish_time", lag)
 
 
 def lag_by_hour(archive: DataFrame, results: DataFrame) -> DataFrame:
     """Per hour of publishing: the messages, those still unanswered, and the exact median and longest wait."""
-    lags = stage(message_lags(archive, results).select(utc.floor_to("publish_time", utc.HOUR).alias("hour_start"), "lag_ms"))
+    hour = utc.floor_to("publish_time", utc.HOUR).alias("hour_start")
+    lags = stage(message_lags(archive, results).select(hour, "lag_ms"))
     hours = lags.groupBy("hour_start").agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("lag_ms").isNull()).alias("unanswered"),

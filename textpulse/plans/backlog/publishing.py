@@ -11,6 +11,7 @@ from textpulse.functions.messages import decode_payload
 from textpulse.operators import messages
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.backlog import next_batch, pending, take_newest
+from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.staging import stage, stage_measuring
 from textpulse.plans.enrichment.enrich import enrich, full_analyzer
@@ -83,14 +84,15 @@ def backfill_until_done(
 def lost_messages(archive: DataFrame, results: DataFrame) -> DataFrame:
     """Each post's last accepted message, if no result was written at or after it, with ``times_sent``."""
     sent = messages.accepted(messages.decode(archive)).select("id", "publish_time", "message_id").distinct()
-    last = sent.groupBy("id").agg(F.max(F.struct("publish_time", "message_id")).alias("last"), F.count("*").alias("times_sent"))
+    newest = F.max(F.struct("publish_time", "message_id"))
+    last = sent.groupBy("id").agg(newest.alias("last"), F.count("*").alias("times_sent"))
     answered = results.groupBy("id").agg(F.max("loaded_at").alias("loaded_at"))
-    lost = (
+    lost = stage(
         last.join(answered, "id", "left")
         .where(F.col("loaded_at").isNull() | (F.col("loaded_at") < F.col("last.publish_time")))
         .select("last.message_id", "times_sent")
     )
-    payloads = archive.join(lost, "message_id").drop("attributes").dropDuplicates(["message_id"])
+    payloads = narrowed(archive, lost, "message_id").dropDuplicates(["message_id"]).join(lost, "message_id")
     return messages.decode(payloads).select("id", "message_id", "publish_time", "title", "selftext", "times_sent")
 
 
@@ -124,8 +126,8 @@ def backfill_and_enrich_loop(
     table = ResultTable(spark, data.copy_of_results())
     added = table.newer_than_now()
     backfill_until_done(data["posts"], full_analyzer(data), _new_topic(data), table.path, prefix, cap)
-    top_entity = F.get("entity.name", 0).alias("top_entity")
-    return table.read().where(added).select("id", "score", "magnitude", F.size("entity.name").alias("entities"), top_entity)
+    summary = [F.size("entity.name").alias("entities"), F.get("entity.name", 0).alias("top_entity")]
+    return table.read().where(added).select("id", "score", "magnitude", *summary)
 
 
 def publish_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from textpulse import schemas
 from textpulse.operators.analyzer import Analyzer
-from textpulse.operators.backlog import check_cap, next_batch, pending
+from textpulse.operators.backlog import check_cap, in_runs, next_batch, pending
 from textpulse.operators.latest import latest_crawl, latest_result
-from textpulse.operators.ordering import numbered
 from textpulse.operators.staging import with_constants
 from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
@@ -49,21 +48,15 @@ def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int =
     first_shards = posts.groupBy("id").agg(F.min("shard").alias("shard"))
     for shard, waiting in sorted(pending(first_shards, table.read()).groupBy("shard").count().collect()):
         month = documents(latest_crawl(read_month(posts, shard)), "id", "shard")
-        if waiting <= cap:
-            _run(table, analyzer, month, table.read())
-            continue
-        # The backlog is sorted once, so that each run reads only its own range of ids on both sides.
-        backlog = numbered(pending(month, table.read()), ["id"], "position")
-        runs = backlog.groupBy(F.floor((F.col("position") - 1) / cap)).agg(F.min("id"), F.max("id"))
-        for _, first, last in sorted(runs.collect()):
-            in_range = F.col("id").between(first, last)
-            _run(table, analyzer, backlog.where(in_range).drop("position").repartition("id"), table.read().where(in_range))
+        runs = [(month, F.lit(True))] if waiting <= cap else in_runs(pending(month, table.read()), cap)
+        for docs, in_range in runs:
+            _run(table, analyzer, pending(docs, table.read().where(in_range)))
     return table.read().where(F.col("run_no").isNotNull())
 
 
-def _run(table: ResultTable, analyzer: Analyzer, docs: DataFrame, finished: DataFrame) -> None:
+def _run(table: ResultTable, analyzer: Analyzer, docs: DataFrame) -> None:
     run_no = table.version().batches.get(_DRAIN, 0) + 1
-    results = with_constants(analyzer.enrich(pending(docs, finished)), {"run_no": F.lit(run_no)})
+    results = with_constants(analyzer.enrich(docs), {"run_no": F.lit(run_no)})
     if written := table.append(results, Batch(_DRAIN, run_no)):
         log.info("Run %d scored %d posts", run_no, written)
 

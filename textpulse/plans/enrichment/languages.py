@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.functions import entities, sentiment
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.annotate import SCORED, SKIPPED
+from textpulse.operators.language import detect_languages, with_language
 from textpulse.operators.staging import cached
 from textpulse.operators.tokens import post_documents
 from textpulse.sources.dataset import Dataset
@@ -20,46 +20,38 @@ from textpulse.sources.tables import Table
 SKIPPED_POST = schemas.record(id=schemas.STRING, lang=schemas.STRING)
 
 
-def with_language(posts: DataFrame, analyzer: Analyzer, forced: str | None = None) -> DataFrame:
-    """Each post's ``lang``, detected or ``forced``, and its tally if the analyzer has a lexicon."""
-    docs = post_documents(posts)
-    return analyzer.tally(docs).withColumn("lang", F.lit(forced)) if forced else analyzer.detect_language(docs)
-
-
 def score_languages(
     posts: DataFrame,
     analyzer: Analyzer,
     target: str,
     skipped: str,
+    stopwords: DataFrame | None = None,
     supported: Sequence[str] = ("en",),
     forced: str | None = None,
 ) -> None:
     """Append the posts in a ``supported`` language to ``target``, and the others to the ``skipped`` table.
 
-    With ``forced``, every post is taken to be in that language and none is detected.
+    With ``forced``, every post is taken to be in that language and no stopwords are needed.
     """
     spark, is_supported = posts.sparkSession, F.col("lang").isin(list(supported))
-    with cached(with_language(posts, analyzer, forced).select("id", "lang", *sentiment.measures())) as analysed:
-        scored = analysed.where(is_supported).withColumn("entity", entities.no_entities())
-        ResultTable(spark, target, lang=schemas.STRING).append(scored)
+    docs = with_language(post_documents(posts), stopwords, forced)
+    # Skipped posts pass through the analysis without their text, so that one pass serves both tables.
+    with cached(analyzer.enrich(docs.withColumn("body", F.when(is_supported, F.col("body"))))) as analysed:
+        ResultTable(spark, target, lang=schemas.STRING).append(analysed.where(is_supported))
         Table(spark, skipped, SKIPPED_POST).append(analysed.where(~is_supported))
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each post's language by its stopwords, with the hits and tokens that the choice rests on."""
     data = Dataset(spark, data_dir)
-    analyzer = Analyzer(stopwords=data["language_stopwords"])
-    detected = with_language(data["posts"], analyzer)
-    return detected.select("id", "lang", F.col("hits").cast("int"), F.col("tokens").cast("int"))
+    return detect_languages(post_documents(data["posts"]), data["language_stopwords"])
 
 
 def score_supported_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the English posts, set the others aside, and show what became of each."""
     data = Dataset(spark, data_dir)
     target, skipped = data.output("results"), data.output("skipped")
-    score_languages(data["posts"], Analyzer(data["lexicon"], stopwords=data["language_stopwords"]), target, skipped)
-    scored = ResultTable(spark, target, lang=schemas.STRING).read()
+    score_languages(data["posts"], Analyzer(data["lexicon"]), target, skipped, data["language_stopwords"])
+    scored = ResultTable(spark, target).read().withColumn("outcome", F.lit(SCORED))
     others = Table(spark, skipped, SKIPPED_POST).read().withColumn("outcome", F.lit(SKIPPED))
-    return scored.select("id", "lang", F.lit(SCORED).alias("outcome"), "score", "magnitude").unionByName(
-        others, allowMissingColumns=True
-    )
+    return scored.unionByName(others, allowMissingColumns=True).select("id", "lang", "outcome", "score", "magnitude")

@@ -19,7 +19,9 @@ REGISTER_BITS = 13
 QUANTILE_ACCURACY = 1_000
 PERCENTS = (10, 50, 90, 99)
 
-REACH_SUMMARY = schemas.record(entity_name=schemas.STRING, shard=schemas.STRING, posts=schemas.LONG, sketch=schemas.BINARY)
+REACH_SUMMARY = schemas.record(
+    entity_name=schemas.STRING, shard=schemas.STRING, posts=schemas.LONG, sketch=schemas.BINARY
+)
 
 
 def write_reach_summaries(results: DataFrame, posts: DataFrame, target: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
@@ -48,14 +48,19 @@ def load_dumps(spark: SparkSession, dumps: str, target: str, quarantine: str) ->
 
     late = utc.month_label(utc.date_of_epoch(F.col("created_utc"))) != F.col("shard")
     characters = F.length(F.concat_ws("", "title", "selftext"))
+    # Every sound line counts as superseded, and each kept one takes that back.
     return _sum_by_shard(
-        lines.select("shard", F.lit(1).alias("rows_read"), defect.isNull().cast("int").alias("superseded")),
-        kept.select("shard", F.lit(-1).alias("superseded")),
-        rejects.read().select("shard", F.lit(1).alias("rejected")),
-        posts.read().select("shard", F.lit(1).alias("loaded"), late.cast("int").alias("late"), characters.alias("characters")),
+        _ledger(lines, rows_read=F.lit(1), superseded=defect.isNull()),
+        _ledger(kept, superseded=F.lit(-1)),
+        _ledger(rejects.read(), rejected=F.lit(1)),
+        _ledger(posts.read(), loaded=F.lit(1), late=late, characters=characters),
     )
 
 
+def _ledger(rows: DataFrame, **amounts: Column) -> DataFrame:
+    return rows.select("shard", *[amount.cast("int").alias(name) for name, amount in amounts.items()])
+
+
 def _sum_by_shard(*ledgers: DataFrame) -> DataFrame:
     entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), ledgers)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in entries.columns if name != "shard"]

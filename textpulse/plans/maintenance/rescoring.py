@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textpulse import schemas
 from textpulse.functions import arrays, sentiment
 from textpulse.operators.analyzer import Analyzer
-from textpulse.operators.joins import salted_join
+from textpulse.operators.joins import narrowed, salted_join
 from textpulse.operators.latest import latest_crawl, latest_result
 from textpulse.operators.staging import stage, stage_measuring
 from textpulse.operators.tokens import Lexicon, documents, post_documents, token_rows
@@ -42,7 +42,8 @@ def stale_results(posts: DataFrame, results: DataFrame) -> DataFrame:
 def refresh_edited(posts: DataFrame, analyzer: Analyzer, target: str) -> DataFrame:
     """Replace all rows of each edited post in ``target`` by one fresh row. Returns those, with ``old_score``."""
     table = ResultTable(posts.sparkSession, target)
-    stale = latest_crawl(posts.join(stage(stale_results(posts, table.read())), "id"))
+    edited = stage(stale_results(posts, table.read()))
+    stale = latest_crawl(narrowed(posts, edited, "id")).join(edited, "id")
     # A result must not look older than the crawl that it was made from, even if the clocks disagree.
     loaded_at = F.greatest(F.current_timestamp(), F.timestamp_seconds("retrieved_on")).alias("loaded_at")
     fresh, found = stage_measuring(analyzer.enrich(documents(stale, "id", "old_score", loaded_at)), posts=F.count("*"))
@@ -64,7 +65,7 @@ def changed_by_revision(posts: DataFrame, lexicon: DataFrame, revised: DataFrame
     Each text is split into tokens once and scored with both.
     """
     both = Lexicon(revised.join(lexicon.select("term", F.col("valence").alias("old_valence")), "term", "left"))
-    tokens = both.annotate(token_rows(post_documents(posts))).where(F.col("valence").isNotNull() | (F.col("token_no") == 1))
+    tokens = both.annotate(token_rows(post_documents(posts)))
 
     def value(valence: str) -> Column:
         return sentiment.sentence_value(F.sum(sentiment.signed(valence)))
@@ -73,7 +74,8 @@ def changed_by_revision(posts: DataFrame, lexicon: DataFrame, revised: DataFrame
         return arrays.struct(net=F.sum(name), gross=F.sum(F.abs(name))).alias(name)
 
     return (
-        tokens.groupBy("id", "sentence_no")
+        tokens.where(F.col("valence").isNotNull() | (F.col("token_no") == 1))
+        .groupBy("id", "sentence_no")
         .agg(value("old_valence").alias("old"), value("valence").alias("new"))
         .groupBy("id")
         .agg(F.count("*").alias("sentences"), sums("old"), sums("new"))

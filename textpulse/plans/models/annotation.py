@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.operators.annotate import SCORED, Model, RetryPolicy, annotate
-from textpulse.operators.backlog import pending
+from textpulse.operators.annotate import ANNOTATION, SCORED, Model, RetryPolicy, annotate
+from textpulse.operators.backlog import in_runs, pending
 from textpulse.operators.results import fill_failures
 from textpulse.operators.staging import stage
 from textpulse.operators.tokens import documents
@@ -20,6 +21,8 @@ from textpulse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+POSTS_PER_RUN = 1_000_000
+
 
 def annotate_posts(
     posts: DataFrame,
@@ -33,23 +36,31 @@ def annotate_posts(
     max_concurrent_calls: int | None = None,
     calls_per_task: int = 1,
     mark_failures: bool = False,
+    posts_per_run: int = POSTS_PER_RUN,
 ) -> DataFrame:
     """Apply a model to those of ``posts``, one row per id, that the target lacks. Returns every outcome.
 
-    The answers are stored once and both tables are filled from there, so no post is paid for twice. With
-    ``mark_failures`` a rejected post also gets the failure mark in the target, and later runs skip it.
+    Each run's answers are stored once, both tables are filled from there, and only then does the next run
+    start. So a restart pays again for one run at most. With ``mark_failures`` a rejected post also gets the
+    failure mark in the target, and is not tried again later.
     """
-    spark = posts.sparkSession
     retry = RetryPolicy(attempts, pause, backoff)
-    results = ResultTable(spark, target)
-    docs = documents(pending(posts, results.read()), "id")
-    outcomes = stage(annotate(docs, make_model, retry, max_concurrent_calls, calls_per_task))
+    results = ResultTable(posts.sparkSession, target)
+    rejected = Table(posts.sparkSession, rejects, schemas.REJECTED_POST)
     failed = F.col("outcome") != SCORED
-    written = results.append(fill_failures(outcomes, failed) if mark_failures else outcomes.where(~failed))
-    failures = outcomes.where(failed).withColumnRenamed("outcome", "reason")
-    rejected = Table(spark, rejects, schemas.REJECTED_POST).append(failures)
-    log.info("Wrote %d results to %s and %d rejects to %s", written, target, rejected, rejects)
-    return outcomes
+
+    def run(docs: DataFrame) -> DataFrame:
+        outcomes = stage(annotate(docs, make_model, retry, max_concurrent_calls, calls_per_task))
+        failures = rejected.append(outcomes.where(failed).withColumnRenamed("outcome", "reason"))
+        written = results.append(fill_failures(outcomes, failed) if mark_failures else outcomes.where(~failed))
+        log.info("Wrote %d results to %s and %d rejects to %s", written, target, failures, rejects)
+        return outcomes
+
+    waiting = documents(pending(posts, results.read()), "id")
+    if waiting.count() <= posts_per_run:
+        return run(waiting)
+    stored = [file for docs, _ in in_runs(waiting, posts_per_run) for file in run(docs).inputFiles()]
+    return posts.sparkSession.read.schema(ANNOTATION).parquet(*map(unquote, stored))
 
 
 def enrich_with_service(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse import schemas
 from textpulse.functions import arrays, entities
+from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_result
 from textpulse.operators.model_calls import DOCUMENT, MAX_ATTEMPTS, calls_by_post
 from textpulse.operators.results import by_place, fill_failures
@@ -46,7 +47,9 @@ def load_answers(calls: DataFrame, target: str, unanswered: str) -> None:
 def write_failures(calls: DataFrame, posts: DataFrame, rejects: str) -> DataFrame:
     """Make ``rejects`` the list of unanswered posts, each with the text to send again. Returns it."""
     table = Table(calls.sparkSession, rejects, FAILED_POST)
-    table.replace(unanswered_posts(calls).join(post_documents(posts).withColumnRenamed("body", "payload"), "id", "left"))
+    failures = stage(unanswered_posts(calls))
+    texts = post_documents(narrowed(posts, failures, "id")).withColumnRenamed("body", "payload")
+    table.replace(failures.join(texts, "id", "left"))
     return table.read()
 
 
@@ -72,7 +75,8 @@ def merge_answers(calls: DataFrame, target: str) -> DataFrame:
     stored = latest_result(table.read()).select("id", values.alias("stored"), "insert_id", "loaded_at")
     stamps = {name: F.when(F.col("stored") == values, F.col(name)) for name in ("insert_id", "loaded_at")}
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    fresh = stage(answered_results(calls).join(stored, "id", "left").withColumns({**stamps, "outcome": outcome}).drop("stored"))
+    compared = answered_results(calls).join(stored, "id", "left")
+    fresh = stage(compared.withColumns({**stamps, "outcome": outcome}).drop("stored"))
     table.upsert(fresh)
     return table.read().join(fresh.select("id", "outcome"), "id", "left").fillna({"outcome": "kept"})
 

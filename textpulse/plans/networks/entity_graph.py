@@ -36,7 +36,8 @@ def identity_groups(results: DataFrame) -> DataFrame:
         return F.when(F.col(kind).isNotNull(), arrays.struct(link=F.col(kind), link_kind=F.lit(kind)))
 
     links = F.arrays_zip(*[F.col("entity")[kind].alias(kind) for kind in entities.LINK_KEYS])
-    uses = stage(results.select(F.inline(links)).distinct().select(node("mid").alias("src"), node("wikipedia").alias("dst")))
+    pairs = results.select(F.inline(links)).distinct()
+    uses = stage(pairs.select(node("mid").alias("src"), node("wikipedia").alias("dst")))
     nodes = uses.select(F.explode(F.array("src", "dst")).alias("node")).where(F.col("node").isNotNull()).distinct()
     joined = connected_components(uses)
     sized = salted_join(joined, joined.groupBy("component").count(), "component", "node")

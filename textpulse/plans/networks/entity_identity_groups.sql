@@ -1,5 +1,6 @@
 WITH RECURSIVE edges AS (
-    SELECT 'mid' AS link_kind, element.mid AS link, 'wikipedia' AS next_kind, element.wikipedia AS next_link FROM elements
+    SELECT 'mid' AS link_kind, element.mid AS link, 'wikipedia' AS next_kind, element.wikipedia AS next_link
+    FROM elements
     UNION SELECT 'wikipedia', element.wikipedia, 'mid', element.mid FROM elements
 ), reach AS (
     SELECT link_kind, link, link_kind AS far_kind, link AS far_link FROM edges WHERE link IS NOT NULL

@@ -84,7 +84,7 @@ def detection_agreement(posts: DataFrame, results: DataFrame, aliases: DataFrame
 
 def unlisted_names(results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per lower-cased name that the aliases lack: its posts, usual spelling and usual knowledge-base id."""
-    slim = results.withColumn("entity", F.arrays_zip(F.col("entity.name").alias("name"), F.col("entity.mid").alias("mid")))
+    slim = results.withColumn("entity", F.arrays_zip("entity.name", "entity.mid"))
     elements = usable_results(slim).select("id", F.inline("entity")).where(F.col("name").isNotNull())
     unlisted = stage(Dictionary(aliases, "phrase").join(elements.withColumn("phrase", F.lower("name")), "left_anti"))
 

@@ -7,5 +7,6 @@ WITH months AS (
         sqrt(m.variance / m.posts + p.variance / p.posts) AS standard_error
     FROM months m JOIN months p ON p.entity_name = m.entity_name AND p.month_start + INTERVAL 1 MONTH = m.month_start
 )
-SELECT * EXCLUDE (standard_error), if(standard_error < 0.000001, NULL, (mean_score - prior_score) / standard_error) AS t_value
+SELECT * EXCLUDE (standard_error),
+    if(standard_error < 0.000001, NULL, (mean_score - prior_score) / standard_error) AS t_value
 FROM paired

@@ -1,5 +1,6 @@
 WITH toned AS (
-    SELECT id, post_id, parent_id, CASE WHEN net > 0 THEN 'positive' WHEN net < 0 THEN 'negative' ELSE 'neutral' END AS tone
+    SELECT id, post_id, parent_id,
+        CASE WHEN net > 0 THEN 'positive' WHEN net < 0 THEN 'negative' ELSE 'neutral' END AS tone
     FROM comment_tallies
 )
 SELECT community, parent.tone AS parent_tone, reply.tone AS reply_tone, count(*) AS replies,

@@ -73,5 +73,9 @@ def _measures(sentiment: Mapping[str, float]) -> dict[str, float]:
 
 
 def _entity(found: Mapping[str, Any]) -> dict[str, Any]:
-    links = {field: found.get("metadata", {}).get(key) for field, key in LINK_KEYS.items()}
-    return {"name": found.get("name"), "salience": found.get("salience", 0.0), **_measures(found.get("sentiment", {})), **links}
+    return {
+        "name": found.get("name"),
+        "salience": found.get("salience", 0.0),
+        **_measures(found.get("sentiment", {})),
+        **{field: found.get("metadata", {}).get(key) for field, key in LINK_KEYS.items()},
+    }

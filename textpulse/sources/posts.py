@@ -14,6 +14,8 @@ from textpulse.sources.tables import conform
 # A probe's title and text are these prefixes followed by its id.
 PROBE_TITLE = "title_"
 PROBE_TEXT = "selftext happy "
+# Probes are told from real posts by their id, which is shaped like a UUID.
+PROBE_ID = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
 def read_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:

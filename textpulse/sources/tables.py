@@ -130,14 +130,15 @@ class Table:
     def _commit(self, base: Version, rows: DataFrame, kept: list[str], batch: Batch | None) -> int:
         schema = self._schema(base)
         counters = self._counters(base, replaces_all=not kept)
+        rows = conform(rows, schema)
+        if base.partition_by:
+            # Otherwise every task would leave a small file in every partition.
+            rows = rows.hint("rebalance", base.partition_by)
         observation = Observation()
-        writer = (
-            self._complete(conform(rows, schema), base)
-            .observe(observation, F.count("*").alias("written"), *[v.alias(name) for name, v in counters.items()])
-            .write
-        )
+        metrics = [metric.alias(name) for name, metric in {"written": F.count("*"), **counters}.items()]
         commit = f"{_COMMIT_PREFIX}{base.number + 1}-{uuid.uuid4().hex[:8]}"
-        writer.parquet(f"{self.path}/{commit}", partitionBy=base.partition_by)
+        measured = self._complete(rows, base).observe(observation, *metrics)
+        measured.write.parquet(f"{self.path}/{commit}", partitionBy=base.partition_by)
         observed = observation.get
         added = self._data_folders(commit, base.partition_by) if observed["written"] else []
         if base.number and kept + added == base.folders:

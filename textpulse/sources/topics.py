@@ -59,7 +59,7 @@ class FolderTopic(Topic):
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         super().__init__(spark, path)
-        self._limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        self._files_per_batch = files_per_batch
 
     def create(self) -> FolderTopic:
         """Make the topic readable before anything is published to it."""
@@ -70,7 +70,11 @@ class FolderTopic(Topic):
         return self.spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.MESSAGE).options(**self._limit)
+        reader = self.spark.readStream.schema(schemas.MESSAGE)
+        if self._files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def _send(self, messages: DataFrame) -> None:

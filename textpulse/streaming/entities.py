@@ -27,7 +27,9 @@ WINDOW = schemas.record(window_start=TIMESTAMP, entity_name=STRING, messages=LON
 SHARE = schemas.record(entity_name=STRING, mentions=LONG, net=LONG, gross=LONG)
 POST_SHARES = schemas.record(id=STRING, message_id=LONG, publish_time=TIMESTAMP, shares=T.ArrayType(SHARE))
 TOTAL = schemas.record(entity_name=STRING, posts=LONG, mentions=LONG, net=LONG, gross=LONG)
-BURST = schemas.record(entity_name=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=LONG, mentions=LONG, net=LONG)
+BURST = schemas.record(
+    entity_name=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, messages=LONG, mentions=LONG, net=LONG
+)
 ALERT = schemas.record(entity_name=STRING, message_id=LONG, id=STRING, publish_time=TIMESTAMP)
 VERDICT = schemas.record(ALERT, negative=BOOLEAN)
 
@@ -168,7 +170,7 @@ def _first_day(docs: DataFrame, seconds_before: int = 0) -> str:
     return str(docs.agg(utc.date_of_epoch(F.unix_seconds(F.min("publish_time")) - seconds_before)).first()[0])
 
 
-def _replayed(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], schema: T.StructType) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, start: Callable, schema: T.StructType) -> DataFrame:
     """The table that a view builds from the archived topic."""
     data = Dataset(spark, data_dir)
     target, analyzer = data.output("view"), Analyzer(data["lexicon"], data["entity_aliases"])

@@ -1,4 +1,4 @@
-"""Tables that a stream keeps up to date at a cost that follows the micro-batch, not the history."""
+"""Tables that a stream keeps up to date without rewriting their history for every micro-batch."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from textpulse import schemas
 from textpulse.functions import utc
+from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_message
 from textpulse.operators.staging import cached
 from textpulse.sources.tables import Batch, Table, Version
@@ -44,8 +45,8 @@ class DailyTable(Table):
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", utc.date_of(self._time))
 
-    def _complete(self, rows: DataFrame, base: Version) -> DataFrame:
-        return self._with_day(rows)
+    def _commit(self, base: Version, rows: DataFrame, kept: list[str], batch: Batch | None) -> int:
+        return super()._commit(base, self._with_day(rows), kept, batch)
 
 
 class LatestTable(Table):
@@ -59,7 +60,8 @@ class LatestTable(Table):
         """Take in rows of different ids. One that is older than the stored row changes nothing."""
         version = self.version()
         loose = version.counters.get("loose_rows", 0) + rows.count()
-        if loose < MAX_LOOSE_SHARE * version.counters.get("merged_rows", 0) and len(version.folders) < MAX_LOOSE_FOLDERS:
+        is_slight = loose < MAX_LOOSE_SHARE * version.counters.get("merged_rows", 0)
+        if is_slight and len(version.folders) < MAX_LOOSE_FOLDERS:
             self.append(rows, batch)
         else:
             self.rewrite(lambda stored: latest_message(rows.unionByName(stored)), batch=batch)
@@ -68,8 +70,8 @@ class LatestTable(Table):
         return latest_message(super().read(partitions))
 
     def look_up(self, ids: DataFrame) -> DataFrame:
-        """The rows of the given ids."""
-        return latest_message(super().read().join(ids.select("id"), "id", "left_semi"))
+        """The rows of at least the given ids. This scans the table, but shuffles only those rows if it can."""
+        return latest_message(narrowed(super().read(), ids, "id"))
 
     def _counters(self, base: Version, replaces_all: bool) -> dict[str, Column]:
         if replaces_all:
