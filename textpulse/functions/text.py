@@ -19,7 +19,9 @@ def body(title: Column | str = "title", selftext: Column | str = "selftext") ->
 
 def plain(text: Column | str) -> Column:
     """The text in lower case and without links."""
-    return F.regexp_replace(F.lower(text), LINK, "")
+    lowered = F.lower(text)
+    # Most texts hold no link, and a substring search tells so far sooner than the pattern does.
+    return F.when(F.contains(text, F.lit("://")), F.regexp_replace(lowered, LINK, "")).otherwise(lowered)
 
 
 def sentences(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from textpulse.operators.tokens import (
     in_sentence,
     is_outermost,
     keys_of,
+    opens_document,
     token_rows,
     word_at,
 )
 
-TALLY = ("sentences", "net", "gross")
+WordList = TypeVar("WordList", Lexicon, Phrases)
 
 
 class Analyzer:
@@ -46,20 +47,22 @@ class Analyzer:
         most_mentioned_first = [-F.col("mentions"), "entity_name"]
         tally = F.struct(*most_mentioned_first, "mentions", "entity_net", "entity_gross", *entities.LINK_KEYS)
         ranked = F.sort_array(F.collect_list(F.when(F.col("mentions") > 0, tally))).alias("ranked")
-        posts = described.groupBy(*keys).agg(*_summed(*TALLY, "mentions"), ranked)
+        sums = [F.sum(name).alias(name) for name in ("net", "gross", "mentions")]
+        posts = described.groupBy(*keys, "sentences").agg(*sums, ranked)
         return posts.select(*keys, *sentiment.measures(), F.transform("ranked", _entity_element).alias("entity"))
 
     def tally(self, docs: DataFrame) -> DataFrame:
         """Per document: its number of ``sentences`` and their ``net`` and ``gross`` value."""
-        return self._by_sentence(docs).groupBy(*keys_of(docs)).agg(*_tally(F.col("sentence_no").isNotNull()))
+        valued = self._by_sentence(docs, also=opens_document())
+        return valued.groupBy(*keys_of(docs), "sentences").agg(*_net_and_gross(F.col("value")))
 
     def sentences(self, docs: DataFrame) -> DataFrame:
         """Per sentence: ``sentence_no``, its number of ``tokens`` and its ``value``."""
-        return self._by_sentence(docs).where(F.col("tokens") > 0)
+        return self._by_sentence(docs, also=F.col("token_no") == 1).drop("sentences")
 
     def opinions(self, docs: DataFrame) -> DataFrame:
         """Per token with a valence: ``sentence_no``, the ``term`` and whether it is ``negated``."""
-        found = self._valued(token_rows(docs)).where(F.col("valence") != 0)
+        found = self._valued(token_rows(docs)).where(_has_valence())
         return found.select(*keys_of(docs), "sentence_no", F.col("word").alias("term"), "negated")
 
     def mentions(self, docs: DataFrame, context: int = 0) -> DataFrame:
@@ -85,40 +88,41 @@ class Analyzer:
         return self._by_entity(docs).select(*keys_of(docs), "entity_name", "mentions", *own)
 
     def evidence(self, docs: DataFrame) -> DataFrame:
-        """The tokens that carry a ``valence``, start the mention of an ``entity_name`` or open a sentence.
+        """The tokens that carry a ``valence``, start the mention of an ``entity_name`` or open a document.
 
-        Every row has its sentence's ``value``, and ``opens`` marks one row per sentence.
+        Every row has its sentence's ``value``, and ``leads`` marks the first of each sentence's rows.
         """
         keys, matched, once = keys_of(docs), F.col("entity_name").isNotNull(), F.col("match_no") == 0
         tokens = _given(self._aliases, "aliases").annotate(self._valued(token_rows(docs)))
         whole_sentence = in_sentence(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         total = F.sum(F.when(once, sentiment.signed("valence"))).over(whole_sentence)
-        return tokens.where(matched | (once & _counts_for_sentiment())).withColumns(
+        return tokens.where(matched | (once & (_has_valence() | opens_document()))).withColumns(
             {
                 "entity_name": F.when(is_outermost(matched, keys), F.col("entity_name")),
                 "value": sentiment.sentence_value(total),
-                "opens": once & (F.col("token_no") == 1),
+                "leads": F.row_number().over(in_sentence(keys)) == 1,
             }
         )
 
     def _valued(self, tokens: DataFrame) -> DataFrame:
         return _given(self._lexicon, "lexicon").annotate(tokens)
 
-    def _by_sentence(self, docs: DataFrame) -> DataFrame:
-        tokens = self._valued(token_rows(docs)).where(_counts_for_sentiment())
-        value = sentiment.sentence_value(F.sum(sentiment.signed("valence")))
-        return tokens.groupBy(*keys_of(docs), "sentence_no").agg(F.max("length").alias("tokens"), value.alias("value"))
+    def _by_sentence(self, docs: DataFrame, also: Column) -> DataFrame:
+        """The sentences that hold a token with a valence or one that meets ``also``, with their ``value``."""
+        tokens = self._valued(token_rows(docs)).where(_has_valence() | also)
+        value = sentiment.sentence_value(F.sum(sentiment.signed("valence"))).alias("value")
+        return tokens.groupBy(*keys_of(docs), "sentences", "sentence_no").agg(F.max("length").alias("tokens"), value)
 
     def _by_entity(self, docs: DataFrame) -> DataFrame:
-        """Each entity's tally. The document's own tally rides along, spread over the same rows."""
+        """Each entity's tally. The document's own ``net`` and ``gross`` ride along, spread over the same rows."""
+        value = F.col("value")
         return (
             self.evidence(docs)
-            .groupBy(*keys_of(docs), "entity_name")
+            .groupBy(*keys_of(docs), "sentences", "entity_name")
             .agg(
                 F.count("entity_name").alias("mentions"),
-                F.sum("value").alias("entity_net"),
-                F.sum(F.abs("value")).alias("entity_gross"),
-                *_tally(F.col("opens")),
+                *_net_and_gross(value, prefix="entity_"),
+                *_net_and_gross(F.when(F.col("leads"), value).otherwise(0)),
             )
         )
 
@@ -128,25 +132,18 @@ class Analyzer:
         return self._catalog.join(named)
 
 
-def _given(word_list, name: str):
+def _given(word_list: WordList | None, name: str) -> WordList:
     if word_list is None:
         raise ValueError(f"This analysis needs an analyzer with {name}.")
     return word_list
 
 
-def _counts_for_sentiment() -> Column:
-    """A token with a valence, or the one row that stands for its sentence or for an empty document."""
-    return (F.col("valence") != 0) | (F.coalesce("token_no", F.lit(1)) == 1)
+def _has_valence() -> Column:
+    return F.col("valence") != 0
 
 
-def _tally(once_per_sentence: Column) -> list[Column]:
-    value = F.when(once_per_sentence, F.col("value")).otherwise(0)
-    parts = (F.count_if(once_per_sentence), F.sum(value), F.sum(F.abs(value)))
-    return [part.alias(name) for name, part in zip(TALLY, parts)]
-
-
-def _summed(*columns: str) -> Sequence[Column]:
-    return [F.sum(name).alias(name) for name in columns]
+def _net_and_gross(value: Column, prefix: str = "") -> list[Column]:
+    return [F.sum(value).alias(f"{prefix}net"), F.sum(F.abs(value)).alias(f"{prefix}gross")]
 
 
 def _entity_element(tally: Column) -> Column:

@@ -35,16 +35,27 @@ def keys_of(docs: DataFrame) -> list[str]:
 
 
 def token_rows(docs: DataFrame, reach: int = MAX_PHRASE_TOKENS - 1) -> DataFrame:
-    """The keys, ``sentence_no`` and the columns of ``explode_words`` for the plain text of each document.
+    """One row per token of each document's plain text.
 
-    A document without tokens keeps one row of nulls.
+    A row holds the keys, the document's number of ``sentences``, the ``sentence_no`` from 1 and the columns
+    of ``explode_words``. A document without tokens keeps one row whose token columns are null.
     """
-    keys = keys_of(docs)
-    pieces = docs.select(*keys, F.posexplode_outer(text.sentences(text.plain("body"))).alias("index", "sentence"))
-    sentences = pieces.select(*keys, (F.col("index") + 1).alias("sentence_no"), text.tokens("sentence").alias("words"))
+    keys = [f"`{name}`" for name in keys_of(docs)]
+    sentences = (
+        docs.withColumn("pieces", text.sentences(text.plain("body")))
+        .selectExpr(*keys, "coalesce(array_size(pieces), 0) AS sentences", "pieces")
+        .selectExpr(*keys, "sentences", "posexplode_outer(pieces) AS (index, piece)")
+        .withColumn("words", text.tokens("piece"))
+        .selectExpr(*keys, "sentences", "index + 1 AS sentence_no", "words")
+    )
     return explode_words(sentences, reach)
 
 
+def opens_document() -> Column:
+    """True for exactly one token row of each document. Keeping it keeps documents in which nothing matches."""
+    return F.expr("token_no IS NULL OR (token_no = 1 AND sentence_no = 1)")
+
+
 def explode_words(sentences: DataFrame, reach: int) -> DataFrame:
     """Replace ``words`` by ``token_no`` from 1, the ``word``, the sentence's ``length`` and the nearby words.
 

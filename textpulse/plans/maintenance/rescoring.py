@@ -11,7 +11,7 @@ from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.joins import narrowed, salted_join
 from textpulse.operators.latest import latest_crawl, latest_result
 from textpulse.operators.staging import stage, stage_measuring
-from textpulse.operators.tokens import Lexicon, documents, post_documents, token_rows
+from textpulse.operators.tokens import Lexicon, documents, opens_document, post_documents, token_rows
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
@@ -74,11 +74,11 @@ def changed_by_revision(posts: DataFrame, lexicon: DataFrame, revised: DataFrame
         return arrays.struct(net=F.sum(name), gross=F.sum(F.abs(name))).alias(name)
 
     return (
-        tokens.where(F.col("valence").isNotNull() | (F.col("token_no") == 1))
-        .groupBy("id", "sentence_no")
+        tokens.where(F.col("valence").isNotNull() | opens_document())
+        .groupBy("id", "sentences", "sentence_no")
         .agg(value("old_valence").alias("old"), value("valence").alias("new"))
-        .groupBy("id")
-        .agg(F.count("*").alias("sentences"), sums("old"), sums("new"))
+        .groupBy("id", "sentences")
+        .agg(sums("old"), sums("new"))
         .where(F.col("old") != F.col("new"))
         .select(
             "id",
