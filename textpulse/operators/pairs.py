@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.joins import salted_join
+from textpulse.session import shuffle_partitions
 
 TILE_SIZE = 64
 
@@ -33,7 +34,7 @@ def pairs_within(lists: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
             tile("left_no").alias("left"),
             F.when(F.col("right_no") > F.col("left_no"), tile("right_no")).alias("right"),
         )
-        .repartition(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(lists.sparkSession))
     )
     partners = F.coalesce("right", F.slice("left", F.col("index") + 2, tile_size))
     firsts = tiles.select("*", F.posexplode("left").alias("index", "a"))

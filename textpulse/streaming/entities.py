@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,12 @@ from textpulse.operators import messages
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.latest import latest_message
 from textpulse.operators.ordering import merge_spans, top_per_group, with_previous
-from textpulse.operators.staging import cached
 from textpulse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Batch, Table
 from textpulse.streaming.replay import replay_topic
-from textpulse.streaming.runner import follow, new_documents
-from textpulse.streaming.views import DailyTable, LatestTable
+from textpulse.streaming.runner import by_message, follow, new_documents
+from textpulse.streaming.views import DailyTable, LatestTable, summed
 
 WINDOW = schemas.record(window_start=TIMESTAMP, entity_name=STRING, messages=LONG, mentions=LONG, net=LONG)
 SHARE = schemas.record(entity_name=STRING, mentions=LONG, net=LONG, gross=LONG)
@@ -45,13 +45,14 @@ def start_entity_windows(
 ) -> StreamingQuery:
     """Add each message's mentions to every sliding window that it falls in."""
     table = DailyTable(stream.sparkSession, target, WINDOW, "window_start")
+    keys = ["window_start", "entity_name"]
 
-    def add(docs: DataFrame, batch: Batch) -> None:
+    def by_window(docs: DataFrame) -> DataFrame:
         start = F.window("publish_time", length, slide)["start"].alias("window_start")
         shares = _mentioned(docs, analyzer).select(start, "entity_name", F.lit(1).alias("messages"), "mentions", "net")
-        table.add_up(shares, ["window_start", "entity_name"], batch)
+        return summed(shares, keys)
 
-    return follow(new_documents(stream), checkpoint, add, interval)
+    return follow(new_documents(stream), checkpoint, partial(table.add_up, keys=keys), interval, prepare=by_window)
 
 
 def start_entity_totals(
@@ -65,15 +66,20 @@ def start_entity_totals(
     totals = Table(stream.sparkSession, target, TOTAL)
     ledger = LatestTable(stream.sparkSession, f"{checkpoint}/ledger", POST_SHARES)
 
-    def update(docs: DataFrame, batch: Batch) -> None:
-        with cached(_with_shares(latest_message(docs), analyzer)) as arrived:
-            totals.rewrite(lambda stored: _apply_changes(stored, arrived, ledger.look_up(arrived)), batch=batch)
-            ledger.merge(arrived, batch)
+    def shares_of_newest(docs: DataFrame) -> DataFrame:
+        shares = F.collect_list(F.when(F.col("mentions") > 0, F.struct(*SHARE.names))).alias("shares")
+        return analyzer.entity_tallies(latest_message(docs)).groupBy("id", "message_id", "publish_time").agg(shares)
 
-    return follow(messages.message_documents(messages.decode(stream)), checkpoint, update, interval)
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        totals.rewrite(lambda stored: _apply_changes(stored, arrived, ledger.look_up(arrived)), batch=batch)
+        ledger.merge(arrived, batch)
+
+    docs = messages.message_documents(messages.decode(stream))
+    return follow(docs, checkpoint, update, interval, prepare=shares_of_newest)
 
 
 def _apply_changes(totals: DataFrame, arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add the shares of each arrived version that is newer than the counted one, and subtract that one's."""
     version = F.struct("publish_time", "message_id")
     earlier = counted.select("id", version.alias("earlier"), F.col("shares").alias("earlier_shares"))
     newer = arrived.join(earlier, "id", "left").where(F.col("earlier").isNull() | (version > F.col("earlier")))
@@ -99,8 +105,8 @@ def start_entity_bursts(
     """
     table = DailyTable(stream.sparkSession, target, BURST, "last_time")
 
-    def merge(docs: DataFrame, batch: Batch) -> None:
-        slots = (
+    def by_slot(docs: DataFrame) -> DataFrame:
+        return (
             _mentioned(docs, analyzer)
             .groupBy("entity_name", utc.floor_to("publish_time", gap_seconds))
             .agg(
@@ -110,15 +116,17 @@ def start_entity_bursts(
                 F.sum("mentions").alias("mentions"),
                 F.sum("net").alias("net"),
             )
+            .select(*BURST.names)
         )
 
+    def merge(slots: DataFrame, batch: Batch) -> None:
         def joined(stored: DataFrame) -> DataFrame:
-            spans = slots.select(*BURST.names).union(stored.select(*BURST.names))
+            spans = slots.union(stored.select(*BURST.names))
             return merge_spans(spans, ["entity_name"], gap_seconds, ["messages", "mentions", "net"])
 
-        table.rewrite(joined, table.days_from(_first_day(docs, gap_seconds)), batch)
+        table.rewrite(joined, table.days_from(_first_day(slots, "first_time", gap_seconds)), batch)
 
-    return follow(new_documents(stream), checkpoint, merge, interval)
+    return follow(new_documents(stream), checkpoint, merge, interval, prepare=by_slot)
 
 
 def start_negative_alerts(
@@ -136,16 +144,18 @@ def start_negative_alerts(
     day_ends = DailyTable(spark, f"{checkpoint}/day_ends", VERDICT, "publish_time")
     newest_first = [F.desc("publish_time"), F.desc("message_id")]
 
-    def correct(docs: DataFrame, batch: Batch) -> None:
-        with cached(_mentioned(docs, analyzer).select(*ALERT.names, (F.col("net") < 0).alias("negative"))) as new:
-            verdicts.append(new, batch)
-            day_ends.merge(new, lambda rows: top_per_group(rows, ["entity_name", "day"], newest_first, streak), batch)
-        first_day = _first_day(docs)
+    def judge(docs: DataFrame) -> DataFrame:
+        return _mentioned(docs, analyzer).select(*ALERT.names, (F.col("net") < 0).alias("negative"))
+
+    def correct(new: DataFrame, batch: Batch) -> None:
+        verdicts.append(new, batch)
+        day_ends.merge(new, lambda rows: top_per_group(rows, ["entity_name", "day"], newest_first, streak), batch)
+        first_day = _first_day(new, "publish_time")
         lead_in = day_ends.read([day for day in day_ends.partitions() if day < first_day])
         found = _streak_alerts(verdicts.read(verdicts.days_from(first_day)).union(lead_in), streak)
         alerts.replace(found.where(F.col("day") >= first_day), alerts.days_from(first_day), batch)
 
-    return follow(new_documents(stream), checkpoint, correct, interval)
+    return follow(new_documents(stream), checkpoint, correct, interval, prepare=judge)
 
 
 def _streak_alerts(verdicts: DataFrame, streak: int) -> DataFrame:
@@ -156,18 +166,14 @@ def _streak_alerts(verdicts: DataFrame, streak: int) -> DataFrame:
     return in_order.where(F.col("negative") & (F.array_position(before, False) == streak))
 
 
-def _with_shares(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
-    shares = F.collect_list(F.when(F.col("mentions") > 0, F.struct(*SHARE.names))).alias("shares")
-    return analyzer.entity_tallies(docs).groupBy("id", "message_id", "publish_time").agg(shares)
-
-
 def _mentioned(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per message and entity that it mentions."""
-    return analyzer.entity_tallies(docs).where(F.col("mentions") > 0)
+    return analyzer.entity_tallies(by_message(docs)).where(F.col("mentions") > 0)
 
 
-def _first_day(docs: DataFrame, seconds_before: int = 0) -> str:
-    return str(docs.agg(utc.date_of_epoch(F.unix_seconds(F.min("publish_time")) - seconds_before)).first()[0])
+def _first_day(rows: DataFrame, time: str, seconds_before: int = 0) -> str:
+    """The day of the moment ``seconds_before`` the rows' earliest ``time``, written like a partition."""
+    return str(rows.agg(utc.date_of_epoch(F.unix_seconds(F.min(time)) - seconds_before)).first()[0])
 
 
 def _replayed(spark: SparkSession, data_dir: str, start: Callable, schema: T.StructType) -> DataFrame:

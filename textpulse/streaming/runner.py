@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.operators import messages
 from textpulse.operators.staging import cached
-from textpulse.session import settings_applied
+from textpulse.session import settings_applied, shuffle_partitions
 from textpulse.sources import files
 from textpulse.sources.tables import Batch
 
@@ -25,27 +25,42 @@ STATE_DEFAULTS = {
 
 
 def follow(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Batch], object], interval: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    store: Callable[[DataFrame, Batch], object],
+    interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each non-empty micro-batch, every ``interval`` or until caught up.
+    """Start storing a stream's micro-batches, every ``interval`` or until it has caught up.
 
-    After a crash Spark hands over the last micro-batch again. ``handle`` passes the ``Batch`` on to its
+    ``prepare`` turns a micro-batch into the rows to store, with any batch operation. They are computed once
+    and, unless there are none, handed to ``store``, which may read them as often as it needs.
+
+    After a crash Spark hands over the last micro-batch again. ``store`` passes the ``Batch`` on to its
     table writes, which then skip what they already hold.
     """
     spark = stream.sparkSession
     writer = _writer_name(spark, checkpoint)
 
-    def handle_once(rows: DataFrame, number: int) -> None:
-        with cached(rows):
+    def handle(rows: DataFrame, number: int) -> None:
+        # Spark turns adaptive execution off for a stream, but what happens to a micro-batch is a batch job.
+        with (
+            settings_applied(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
+            cached(prepare(rows) if prepare else rows) as prepared,
+        ):
             # Counting also runs the stream's stateful steps in full, even if every write is then skipped.
-            if rows.count():
-                with settings_applied(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    handle(rows, Batch(writer, number))
+            if prepared.count():
+                store(prepared, Batch(writer, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     unset = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     with settings_applied(spark, unset):
-        return stream.writeStream.foreachBatch(handle_once).trigger(**trigger).start(checkpointLocation=checkpoint)
+        return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def by_message(rows: DataFrame) -> DataFrame:
+    """A micro-batch divided by message, so that no step of its analysis needs a shuffle of its own."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "message_id")
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

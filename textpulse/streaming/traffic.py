@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +15,8 @@ from textpulse.operators.analyzer import Analyzer
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Batch, Table
 from textpulse.streaming.replay import replay_topic
-from textpulse.streaming.runner import first_deliveries, follow, new_documents
-from textpulse.streaming.views import DailyTable
+from textpulse.streaming.runner import by_message, first_deliveries, follow, new_documents
+from textpulse.streaming.views import DailyTable, summed
 
 HOURLY_MOOD = schemas.record(
     hour_start=schemas.TIMESTAMP,
@@ -32,9 +34,10 @@ def start_hourly_mood(
 ) -> StreamingQuery:
     """Add each accepted message to the counts and the tally of the hour in which it was published."""
     table = DailyTable(stream.sparkSession, target, HOURLY_MOOD, "hour_start")
+    keys = ["hour_start"]
 
-    def add(docs: DataFrame, batch: Batch) -> None:
-        shares = analyzer.tally(docs).select(
+    def by_hour(docs: DataFrame) -> DataFrame:
+        shares = analyzer.tally(by_message(docs)).select(
             _hour(),
             F.lit(1).alias("messages"),
             (F.col("net") > 0).cast("int").alias("positive"),
@@ -43,9 +46,9 @@ def start_hourly_mood(
             "net",
             "gross",
         )
-        table.add_up(shares, ["hour_start"], batch)
+        return summed(shares, keys)
 
-    return follow(new_documents(stream), checkpoint, add, interval)
+    return follow(new_documents(stream), checkpoint, partial(table.add_up, keys=keys), interval, prepare=by_hour)
 
 
 def read_hourly_mood(spark: SparkSession, target: str) -> DataFrame:
@@ -60,24 +63,31 @@ def start_hourly_outcomes(
     """Count deliveries, messages and bytes per hour and outcome, and keep each refused message once."""
     table = DailyTable(stream.sparkSession, target, HOURLY_OUTCOME, "hour_start")
     refused = Table(stream.sparkSession, rejects, schemas.REJECTED_MESSAGE)
-    # Every delivery passes once as a delivery; the first of each message passes once more as a message.
-    is_message = F.col("is_message")
-    both = first_deliveries(stream).withColumn("is_message", F.lit(True)).unionByName(
-        stream.drop("attributes").withColumn("is_message", F.lit(False))
-    )
-
-    def add(decoded: DataFrame, batch: Batch) -> None:
-        refused.append(messages.refused(decoded.where(is_message)), batch)
-        shares = decoded.select(
+    # Every delivery passes with its payload. Beside them passes a bare notice for each message not seen before.
+    deliveries = stream.drop("attributes").withColumn("is_new", F.lit(False))
+    notices = first_deliveries(stream.drop("payload")).withColumn("is_new", F.lit(True))
+    is_new = F.col("is_new")
+
+    def judge(arrived: DataFrame) -> DataFrame:
+        once = arrived.groupBy("message_id", "publish_time").agg(
+            F.first("payload", ignorenulls=True).alias("payload"),
+            F.count_if(~is_new).alias("deliveries"),
+            F.bool_or(is_new).alias("is_new"),
+        )
+        return messages.decode(once).drop(*schemas.POST.names)
+
+    def add(judged: DataFrame, batch: Batch) -> None:
+        refused.append(messages.refused(judged.where(is_new)), batch)
+        shares = judged.select(
             _hour(),
             "outcome",
-            (~is_message).cast("int").alias("deliveries"),
-            is_message.cast("int").alias("messages"),
-            F.coalesce(F.when(is_message, F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
+            "deliveries",
+            is_new.cast("int").alias("messages"),
+            F.coalesce(F.when(is_new, F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
         )
-        table.add_up(shares, ["hour_start", "outcome"], batch)
+        table.add_up(shares, batch, ["hour_start", "outcome"])
 
-    return follow(messages.decode(both), checkpoint, add, interval)
+    return follow(deliveries.unionByName(notices, allowMissingColumns=True), checkpoint, add, interval, prepare=judge)
 
 
 def _hour() -> Column:

@@ -12,13 +12,18 @@ from textpulse import schemas
 from textpulse.functions import utc
 from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_message
-from textpulse.operators.staging import cached
 from textpulse.sources.tables import Batch, Table, Version
 
+# A ``LatestTable`` is rewritten once its loose rows reach this share of the merged ones, or this many folders.
 MAX_LOOSE_SHARE = 0.25
 MAX_LOOSE_FOLDERS = 200
 
 
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with all other columns added up."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
 class DailyTable(Table):
     """A table divided by the UTC ``day`` of its ``time`` column, so that late rows reopen only their day."""
 
@@ -27,16 +32,17 @@ class DailyTable(Table):
         self._time = time
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
-        """Replace the days that the rows fall on by ``combine`` of their stored and new rows."""
-        with cached(self._with_day(rows)) as dated:
-            days = [str(day) for (day,) in dated.select("day").distinct().collect()]
-            if days:
-                self.rewrite(lambda stored: combine(dated.unionByName(stored)), days, batch)
-
-    def add_up(self, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
-        """Add the rows' other columns to the stored ones of the same keys."""
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        self.merge(rows.groupBy(*keys).agg(*sums), lambda both: both.groupBy(*keys).agg(*sums), batch)
+        """Replace the days that the rows fall on by ``combine`` of their stored and new rows.
+
+        The rows are read twice, so they should be cached.
+        """
+        dated = self._with_day(rows)
+        days = [str(day) for (day,) in dated.select("day").distinct().collect()]
+        self.rewrite(lambda stored: combine(dated.unionByName(stored)), days, batch)
+
+    def add_up(self, rows: DataFrame, batch: Batch, keys: Sequence[str]) -> None:
+        """Add the rows' other columns to the stored ones of the same ``keys``."""
+        self.merge(rows, lambda both: summed(both.drop("day"), keys), batch)
 
     def days_from(self, first: str) -> list[str]:
         """The stored days from ``first`` on."""
