@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import sentiment
@@ -11,12 +11,12 @@ from textpulse.learning.regression import TermRegression
 from textpulse.learning.sentiment import sentence_terms
 from textpulse.operators.joins import Dictionary, repeated_join
 from textpulse.operators.results import analysed_posts
-from textpulse.operators.staging import spread, stage
+from textpulse.operators.staging import cached, spread, stage, stage_measuring
 from textpulse.operators.tokens import documents, post_documents
 from textpulse.sources.dataset import Dataset
 
 SPREADING_STEPS = 10
-STEPS_PER_STAGE = 5
+# A polarity smaller in size than this is rounding noise, and is given as 0.
 NEGLIGIBLE = 1e-9
 
 
@@ -32,7 +32,7 @@ def learned_valences(docs: DataFrame, min_posts: int = 5) -> DataFrame:
         .agg(F.count("*").alias("posts"))
         .where(F.col("posts") >= min_posts)
     )
-    weighed = model.weights(common, features.without_possessive(F.col("term")))
+    weighed = model.weights(common, F.substring_index("term", "'", 1))
     valence = sentiment.MAX_VALENCE * sentiment.clamp(F.col("predicted_score"), -1.0, 1.0)
     return weighed.select("term", "posts", valence.alias("valence"))
 
@@ -45,40 +45,42 @@ def spread_valences(
     In each step a post takes the mean value of its terms, and then an unlisted term takes the mean value of
     its posts. Listed terms keep their valence, so they are folded into one number per post at the start.
     """
-    posts = stage(_term_sets(docs, lexicon, stopwords).withColumn("post", F.monotonically_increasing_id()))
-
-    def term_means(valued: DataFrame) -> DataFrame:
-        value = (F.col("listed_sum") + F.col("unlisted_sum")) / F.col("size")
-        shares = valued.select(F.explode("unlisted").alias("term"), "copies", (value * F.col("copies")).alias("share"))
-        holders = F.sum("copies")
-        return shares.groupBy("term").agg(holders.alias("posts"), (F.sum("share") / holders).alias("polarity"))
-
-    terms = term_means(posts.withColumn("unlisted_sum", F.lit(0.0)))
-    uses = posts.select("post", F.explode("unlisted").alias("term"))
-    with repeated_join(uses, "term", "post") as to_uses, repeated_join(posts, "post", "post") as to_posts:
-        for step in range(2, steps + 1):
-            terms = term_means(to_posts(to_uses(terms).groupBy("post").agg(F.sum("polarity").alias("unlisted_sum"))))
-            if step % STEPS_PER_STAGE == 0 or step == steps:
-                terms = stage(terms)
-    return terms.withColumn("polarity", F.when(F.abs("polarity") < NEGLIGIBLE, 0.0).otherwise(F.col("polarity")))
-
-
-def _term_sets(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Per distinct post: its ``unlisted`` terms, the sum of the listed ones, its ``size`` and its ``copies``."""
+    found = stage(_unlisted_terms(docs, lexicon, stopwords))
+    counted = found.groupBy("term").agg(F.count("*").alias("posts"), F.avg("listed_part").alias("polarity"))
+    terms, size = stage_measuring(counted.withColumn("term_no", F.monotonically_increasing_id()), terms=F.count("*"))
+    uses = stage(Dictionary(terms.select("term", "term_no"), "term").join(found, "inner").drop("term"))
+    mean = (F.max("listed_part") + F.sum(F.col("polarity") / F.col("size"))).alias("mean")
+    values = terms.select("term_no", "polarity")
+    with (
+        repeated_join(uses, "term_no", "post_no", size["terms"]) as with_values,
+        cached(uses.repartition("post_no").select("post_no", "term_no")) as by_post,
+    ):
+        by_post.count()
+        # The first step was taken above: while all unlisted terms are 0, a post's mean is its listed part.
+        for _ in range(steps - 1):
+            posts = with_values(values).groupBy("post_no").agg(mean)
+            shares = by_post.join(posts.hint("shuffle_hash"), "post_no")
+            values = stage(shares.groupBy("term_no").agg(F.avg("mean").alias("polarity")))
+    polarity = F.when(F.abs("polarity") < NEGLIGIBLE, 0.0).otherwise(F.col("polarity"))
+    return terms.drop("polarity").join(values, "term_no").select("term", "posts", polarity.alias("polarity"))
+
+
+def _unlisted_terms(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """One row per post and unlisted ``term``, with the post's ``size`` in terms and the listed part of its mean."""
     ignored = lexicon.where("negator").select("term").union(stopwords.select("stopword")).distinct()
-    words = docs.select("id", F.explode(features.distinct_words("body")).alias("term"))
-    terms = Dictionary(lexicon, "term").join(Dictionary(ignored, "term").join(words, "left_anti"))
-    sets = (
-        terms.groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("valence").isNull(), F.col("term")))).alias("unlisted"),
-            F.coalesce(F.sum("valence"), F.lit(0)).alias("listed_sum"),
-            F.count("*").alias("size"),
-        )
-        .where(F.size("unlisted") > 0)
-        .drop("id")
+    known = lexicon.select("term", "valence").join(ignored.withColumn("ignored", F.lit(True)), "term", "full")
+    # Numbers join faster than ids. Sorting first makes a retried task hand out the same ones.
+    posts = docs.sortWithinPartitions("id").withColumn("post_no", F.monotonically_increasing_id())
+    words = posts.select("id", "post_no", F.explode(features.distinct_words("body")).alias("term"))
+    post = Window.partitionBy("id")
+    return (
+        Dictionary(known, "term")
+        .join(words)
+        .where(F.col("ignored").isNull())
+        .select("*", F.count("*").over(post).alias("size"), F.sum("valence").over(post).alias("listed_sum"))
+        .where(F.col("valence").isNull())
+        .selectExpr("post_no", "term", "size", "coalesce(listed_sum, 0) / size AS listed_part")
     )
-    return sets.groupBy(*sets.columns).agg(F.count("*").alias("copies"))
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from textpulse.operators.staging import cached, input_bytes, stage_measuring
 
+# A key gets one salt for every this many of its rows.
 ROWS_PER_SALT = 200_000
 # Facts that come from less input than this cannot overload a task, so their keys are not counted.
 SALT_FROM_BYTES = 32 << 20
 MAX_BROADCAST_BYTES = 128 << 20
+# The same limit for rows that hold a few numbers each.
+MAX_BROADCAST_ROWS = 2_000_000
 # Files this small need not be measured: they fit even if they unpack to thirty times their size.
 SURELY_SMALL_BYTES = 4 << 20
+# A broadcast that only saves work has to be smaller than one that is needed.
 MAX_NARROWING_BYTES = 32 << 20
 
 
@@ -67,11 +71,21 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def repeated_join(facts: DataFrame, key: str, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(
+    facts: DataFrame, key: str, spread_by: str, lookup_rows: int | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For iterations: gives a function that joins the same facts with one lookup after another.
 
-    The facts are salted, shuffled and sorted once, so each step moves only its lookup.
+    The facts, one row per ``key`` and ``spread_by``, are arranged once, so each step moves only its lookup.
+    Lookups that are known to be few ``lookup_rows`` of numbers are broadcast. The facts are then divided by
+    ``spread_by``, which can have no more rows than a lookup, and grouping by it takes no shuffle. For other
+    lookups the facts are salted and sorted by the key.
     """
+    if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_ROWS:
+        with cached(facts.repartition(spread_by)) as arranged:
+            arranged.count()
+            yield lambda lookup: arranged.join(F.broadcast(lookup), key)
+        return
     hot = _hot_keys(facts, key)
     keys = [key] if hot is None else [key, "salt"]
     salted = facts if hot is None else _scatter(facts, hot, key, spread_by)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from textpulse.operators.joins import repeated_join, salted_join
 from textpulse.operators.staging import stage, stage_measuring
 
+# The state is stored, and tested for convergence, after this many steps.
 STEPS_PER_STAGE = 6
 
 
@@ -25,47 +24,55 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     if not 0 < damping < 1:
         raise ValueError("Damping must lie between 0 and 1.")
     edges = stage(edges)
-    sizes = edges.groupBy("src").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("strength"))
-    nodes, graph = stage_measuring(sizes, nodes=F.count("*"))
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    shares = salted_join(edges, nodes, "src", "dst").select("src", "dst", share)
-    # A loop without a share hands each node its own state, so that a step is one join and one aggregation.
-    loops = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    state = nodes.select("src", F.lit(1.0).alias("value"), F.lit(1.0).alias("earlier"))
+    sizes = edges.groupBy(F.col("src").alias("node")).agg(
+        F.count("*").alias("neighbors"), F.sum("weight").alias("strength")
+    )
+    nodes, graph = stage_measuring(sizes.withColumn("number", F.monotonically_increasing_id()), nodes=F.count("*"))
+    state = nodes.selectExpr("number AS src", "1D AS value", "1D AS earlier", "CAST(NULL AS DOUBLE) AS factor")
     unsettled = F.count_if(F.col("residual") > tolerance * F.col("value"))
-    factors = _chebyshev_factors(damping)
-    with repeated_join(shares.union(loops), "src", "dst") as along_edges:
+    with repeated_join(stage(_shares(edges, nodes)), "src", "dst", graph["nodes"]) as along_edges:
         for _ in range(_stage_limit(damping, tolerance, graph["nodes"])):
-            stepped = _steps(along_edges, state, damping, islice(factors, STEPS_PER_STAGE))
-            state, progress = stage_measuring(stepped, unsettled=unsettled)
+            for _ in range(STEPS_PER_STAGE):
+                state = _step(along_edges(state), damping)
+            state, progress = stage_measuring(state, unsettled=unsettled)
             if not progress["unsettled"]:
                 rank = (F.col("value") / max(graph["nodes"], 1)).alias("rank")
-                return nodes.join(state, "src").select(F.col("src").alias("node"), "neighbors", "strength", rank)
+                return nodes.join(state, F.col("number") == F.col("src")).select(*sizes.columns, rank)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 
-def _steps(
-    along_edges: Callable[[DataFrame], DataFrame], state: DataFrame, damping: float, factors: Iterator[float]
-) -> DataFrame:
-    """One step per factor. A ``value`` is a rank times the number of nodes, ``earlier`` that of the step before."""
-    plain, value, earlier, share = map(F.col, ("plain", "value", "earlier", "share"))
-    gathered = [
-        (1 - damping + damping * F.sum(value * share)).alias("plain"),
-        *[F.sum(F.when(share == 0, F.col(own))).alias(own) for own in ("value", "earlier")],
-    ]
-    carried = [F.col("dst").alias("src"), value.alias("earlier"), F.abs(plain - value).alias("residual")]
-    for factor in factors:
-        accelerated = (earlier + factor * (plain - earlier)).alias("value")
-        state = along_edges(state).groupBy("dst").agg(*gathered).select(*carried, accelerated)
-    return state
-
-
-def _chebyshev_factors(damping: float) -> Iterator[float]:
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
+def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its rank that ``src`` hands to ``dst``. Both are numbers, which join faster than names.
+
+    A loop without a share hands each node its own state, so that a step is one join and one aggregation.
+    """
+    sources = nodes.selectExpr("node AS src", "number AS src_number", "strength")
+    targets = nodes.selectExpr("node AS dst", "number AS dst_number")
+    numbered = salted_join(salted_join(edges, sources, "src", "dst"), targets, "dst", "src")
+    shares = numbered.selectExpr("src_number AS src", "dst_number AS dst", "weight / strength AS share")
+    return shares.union(nodes.selectExpr("number", "number", "0D"))
+
+
+def _step(flows: DataFrame, damping: float) -> DataFrame:
+    """The next state of every node, from the shares joined with the state of their source.
+
+    A ``value`` is a rank times the number of nodes, and ``earlier`` is that of the step before. ``factor``
+    is how far the step goes beyond the ``plain`` one; it is null at first and then the same in every row.
+    Being data and not a literal, it lets all steps share their generated code.
+    """
+    own = [F.expr(f"max(if(share = 0, {name}, NULL)) AS {name}") for name in ("value", "earlier", "factor")]
+    plain = F.expr(f"1 - {damping}D + {damping}D * sum(value * share) AS plain")
+    return (
+        flows.groupBy("dst")
+        .agg(plain, *own)
+        .selectExpr(
+            "dst AS src",
+            "earlier + coalesce(factor, 1) * (plain - earlier) AS value",
+            "value AS earlier",
+            f"1 / (1 - {damping**2}D * coalesce(factor, 2) / 4) AS factor",
+            "abs(plain - value) AS residual",
+        )
+    )
 
 
 def _stage_limit(damping: float, tolerance: float, nodes: int) -> int:
