@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import odd_rows, write_tables
 from textpulse.operators import joins
 from textpulse.operators.analyzer import Analyzer
-from textpulse.session import build_session
+from textpulse.session import build_session, settings_applied
 from textpulse.sources import files
 from textpulse.sources.dataset import Dataset
 
@@ -74,6 +74,15 @@ def eager_salting(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch, eager_salting):
+    """Makes jobs plan as they would for huge tables: nothing is broadcast, and hot keys are salted."""
+    for limit in ("SURELY_SMALL_BYTES", "MAX_BROADCAST_BYTES", "MAX_BROADCAST_ROWS", "MAX_NARROWING_BYTES"):
+        monkeypatch.setattr(joins, limit, 0)
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def despite_crashes(monkeypatch):
     """Runs a job that crashes right after each of its commits, and restarts it until it gets through."""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from textpulse import schemas
 from textpulse.definitions import definition
 from textpulse.operators import messages
 from textpulse.operators.analyzer import Analyzer
-from textpulse.plans.backlog import publishing, scoring
+from textpulse.plans.backlog import publishing, reuse, scoring
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
 from textpulse.sources.topics import FolderTopic
@@ -92,6 +94,19 @@ def test_replacing_a_month_is_safe_to_repeat_and_to_fail(odd, scorer, path):
     assert table.read(["2017_03"]).inputFiles() == untouched
 
 
+def test_only_a_real_result_of_the_present_text_is_reused(spark, path, eager_salting):
+    crawls = [(f"bot{n}", "same", None, 1) for n in range(20)]
+    crawls += [("edited", "new", None, 99), ("like edited", "new", None, 1), ("failed", "x", "", 1), ("y", "x", "", 1)]
+    scores = {"bot0": 0.1, "bot1": 0.2, "edited": 0.3, "failed": 9999.0}
+    loaded_at = datetime.fromtimestamp(50, timezone.utc)
+    stored = [(post, score, 1.0, None, n, loaded_at) for n, (post, score) in enumerate(scores.items())]
+    ResultTable(spark, path("results")).append(spark.createDataFrame(stored, schemas.STORED_RESULT))
+    posts = spark.createDataFrame(crawls, schemas.record(schemas.POST, retrieved_on=schemas.LONG))
+    added = reuse.reuse_results(posts, path("results")).select("id", "copied_from", "score", "entity")
+    assert_same_rows(added.collect(), [(f"bot{n}", "bot1", 0.2, []) for n in range(2, 20)])
+    assert reuse.reuse_results(posts, path("results")).isEmpty()
+
+
 def test_newest_posts_reach_the_topic_first(odd, path):
     topic = FolderTopic(odd.spark, path("topic"))
     sent = publishing.backfill_newest(odd["posts"], odd["scored_posts"], topic, "2017", wave_size=16)

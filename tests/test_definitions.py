@@ -10,11 +10,11 @@ import textpulse
 from tests.comparing import assert_matches_sql
 from textpulse.definitions import definition
 from textpulse.learning import lexicon
-from textpulse.plans.backlog import accounting, publishing, scoring
+from textpulse.plans.backlog import accounting, publishing, reuse, scoring
 from textpulse.plans.enrichment import details, enrich, languages
 from textpulse.plans.exchange import exports, loading, topic_checks
 from textpulse.plans.maintenance import audit, cleanup, linking, rescoring
-from textpulse.plans.models import answers, health
+from textpulse.plans.models import answers, health, review
 from textpulse.plans.networks import cooccurrence, entity_graph
 from textpulse.plans.reports import communities, curation, threads
 from textpulse.plans.reports import entities as entity_reports
@@ -31,6 +31,7 @@ JOBS = [
     publishing.backfill_and_enrich_loop,
     publishing.publish_with_attributes,
     publishing.republish_lost_messages,
+    reuse.reuse_results_of_equal_texts,
     scoring.score_month_incremental,
     scoring.drain_backlog_by_month,
     scoring.replace_month_results,
@@ -58,6 +59,8 @@ JOBS = [
     answers.upsert_model_results,
     health.model_call_health,
     health.model_outages,
+    review.model_answer_drift,
+    review.model_spend,
     cooccurrence.entity_cooccurrence,
     cooccurrence.approx_frequent_entity_pairs,
     cooccurrence.similar_communities,
@@ -91,6 +94,24 @@ JOBS = [
     traffic.stream_hourly_sentiment,
     traffic.stream_message_outcomes,
 ]
+JOBS_WITH_HOT_JOINS = [
+    lexicon.spread_term_polarity,
+    publishing.republish_lost_messages,
+    reuse.reuse_results_of_equal_texts,
+    languages.detect_language,
+    audit.validate_results,
+    linking.relink_entities,
+    rescoring.rescore_edited_posts,
+    answers.model_failure_rejects,
+    answers.upsert_model_results,
+    cooccurrence.entity_cooccurrence,
+    cooccurrence.similar_communities,
+    entity_graph.entity_identity_groups,
+    communities.author_sentiment_profile,
+    curation.missing_alias_candidates,
+    entity_reports.entity_leaderboard,
+    entity_reports.community_entity_stance,
+]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -100,6 +121,11 @@ def test_job_matches_its_definition(spark, request, job, dataset):
     assert_matches_sql(job(spark, data_dir), definition(job.__name__), data_dir)
 
 
+@pytest.mark.parametrize("job", JOBS_WITH_HOT_JOINS, ids=lambda job: job.__name__)
+def test_the_plans_for_large_tables_give_the_same_rows(spark, odd_dir, as_if_large, job):
+    assert_matches_sql(job(spark, odd_dir), definition(job.__name__), odd_dir)
+
+
 def test_every_definition_is_checked():
     stated = {file.stem for file in Path(textpulse.__file__).parent.rglob("*.sql")} - {"definitions"}
     assert stated == {job.__name__ for job in JOBS}

@@ -1,13 +1,11 @@
-"""The main job's entry point, the language filter and the command line."""
+"""The main job's entry point and the language filter."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from tests.comparing import assert_same_rows
-from textpulse import cli, schemas
+from textpulse import schemas
 from textpulse.plans.enrichment.enrich import enrich
 from textpulse.plans.enrichment.languages import SKIPPED_POST, score_languages
 from textpulse.sources.results import ResultTable
@@ -54,30 +52,3 @@ def test_languages_can_be_chosen_or_forced(spark, odd, analyzer, path, options,
     score_languages(posts, analyzer, path("results"), path("skipped"), odd["language_stopwords"], **options)
     assert_same_rows(scores(spark, path("results")), [(post, 0.5) for post in scored])
     assert_same_rows(Table(spark, path("skipped"), SKIPPED_POST).read().collect(), skipped)
-
-
-def test_probes_travel_from_the_command_line_to_the_results(spark, path):
-    cli.main(["probe", "--topic", path("topic"), "--count", "4"], spark)
-    cli.main(["enrich", "--data", path("no lists"), "--topic", path("topic"), "--target", path("results")], spark)
-    assert [row.score for row in scores(spark, path("results"))] == [0.375] * 4
-
-
-def test_the_commands_complete_an_archive_together(spark, odd, path):
-    def run(*arguments):
-        cli.main([*arguments, "--data", odd.folder, "--target", path("results")], spark)
-
-    run("import-results")
-    run("score-month", "--month", "2016_12", "--cap", "3")
-    run("backfill", "--topic", path("topic"), "--prefix", "2017", "--cap", "5", "--newest-first")
-    run("enrich", "--topic", path("topic"))
-    run("drain")
-    stored = [row.id for row in odd["scored_posts"].collect()]
-    added = {row.id for row in odd["posts"].collect()} - set(stored)
-    assert_same_rows([row[:1] for row in scores(spark, path("results"))], [(post,) for post in [*stored, *added]])
-
-
-def test_named_jobs_run_from_the_command_line_and_are_documented(spark, odd_dir, path):
-    cli.main(["run", "pending_backlog", "--data", odd_dir, "--output", path("out")], spark)
-    assert spark.read.parquet(path("out")).count() == 3
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
-    assert [name for name, job in cli.named_jobs().items() if not job.__doc__ or f"`{name}`" not in readme] == []

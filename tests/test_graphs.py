@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, sql_rows
+from textpulse.operators import joins
 from textpulse.operators.components import connected_components
 from textpulse.operators.modularity import modular_groups
 from textpulse.operators.neighbors import nearest_vectors
@@ -45,7 +46,9 @@ def test_influence_solves_its_equations(spark, odd_dir):
     assert_same_rows(entity_influence_rank(spark, odd_dir).collect(), expected, tolerance=1e-7)
 
 
-def test_pagerank_converges_on_a_star_and_a_chain(spark, eager_salting):
+@pytest.mark.parametrize("max_broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
+def test_pagerank_converges_on_a_star_and_a_chain(spark, eager_salting, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     edges = both_ways([(0, n, n) for n in range(1, 30)] + [(n, n + 1, 1) for n in range(40, 55)])
     ranks = pagerank(spark.createDataFrame(edges, "src int, dst int, weight long"))
     assert_same_rows(ranks.collect(), solved_pagerank(edges), tolerance=1e-7)

@@ -125,6 +125,20 @@ def test_small_batches_are_merged_without_rewriting_the_table(spark, deliver, pa
     assert deliver(start, *[(30 + n, 2, f"p{n}", "good") for n in range(5)]).count() == 20
 
 
+def test_a_watermark_empties_the_state_of_the_pairing(spark, path):
+    Path(path("calls")).mkdir()
+    for day in range(3):
+        call = {"post_id": "a", "attempt": 1, "status": "OK", "called_at": MIDNIGHT + timedelta(days=day)}
+        calls = [call | {"call_id": 2 * day + n, "analysis": name} for n, name in enumerate(["document", "entity"])]
+        pq.write_table(pa.Table.from_pylist(calls, to_arrow_schema(schemas.MODEL_CALL)), path(f"calls/{day}.parquet"))
+    stream = spark.readStream.schema(schemas.MODEL_CALL).parquet(path("calls")).withWatermark("called_at", "1 hour")
+    query = model_answers.start_pairing(stream, path("pairs"), path("checkpoint"))
+    query.awaitTermination()
+    pairs = Table(spark, path("pairs"), model_answers.ANSWER_PAIR).read()
+    assert_same_rows(pairs.select("document_call_id", "entity_call_id").collect(), [(0, 1), (2, 3), (4, 5)])
+    assert [step.numRowsRemoved > 0 for step in query.lastProgress.stateOperators] == [True] * 3
+
+
 def test_a_watermark_trades_very_late_messages_for_bounded_state(deliver):
     def hours(*sent):
         view = deliver(traffic.start_hourly_mood, *sent, lateness="2 hours")

@@ -1,86 +1,296 @@
-"""The command line: ``python -m textpulse COMMAND --help``."""
+"""The command line: ``python -m textpulse COMMAND --help``.
+
+Commands read their input tables from the dataset at ``--data`` and work on the table at ``--target``.
+What they set aside, such as rejects, goes to a table next to the target.
+"""
 
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 import textpulse
+from textpulse import schemas
+from textpulse.catalog import named_jobs
 from textpulse.operators.analyzer import Analyzer
-from textpulse.plans.backlog import publishing, scoring
+from textpulse.operators.annotate import RetryPolicy
+from textpulse.operators.latest import latest_crawl
+from textpulse.plans.backlog import publishing, reuse, scoring
 from textpulse.plans.enrichment.enrich import enrich
+from textpulse.plans.exchange import exports, loading
+from textpulse.plans.maintenance import cleanup, linking, rescoring
+from textpulse.plans.models import annotation, answers
 from textpulse.session import build_session
 from textpulse.sources.dataset import TABLES, Dataset
-from textpulse.sources.posts import probe_posts
+from textpulse.sources.hosted import HostedModel
+from textpulse.sources.posts import probe_posts, read_months
 from textpulse.sources.results import ResultTable
 from textpulse.sources.starter_lexicon import starter_lexicon
+from textpulse.sources.tables import Table, beside
 from textpulse.sources.topics import open_topic
+from textpulse.streaming import enrichment, entities, traffic
+
+log = logging.getLogger(__name__)
+
+LIVE_VIEWS = {
+    "current-results": enrichment.start_current_results,
+    "hourly-mood": traffic.start_hourly_mood,
+    "entity-windows": entities.start_entity_windows,
+    "entity-totals": entities.start_entity_totals,
+    "entity-bursts": entities.start_entity_bursts,
+    "negative-alerts": entities.start_negative_alerts,
+}
+
+
+class Option(NamedTuple):
+    """A flag or positional argument with its ``argparse`` settings."""
+
+    name: str
+    settings: dict[str, Any]
+
+
+Handler = Callable[[Dataset, argparse.Namespace], None]
+_COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="textpulse", description=textpulse.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for option in (DATA, *options):
+            command.add_argument(option.name, **option.settings)
+    listing = commands.add_parser("jobs", help=_describe_jobs.__doc__, description=_describe_jobs.__doc__)
+    listing.add_argument("job", nargs="?", choices=named_jobs(), metavar="JOB")
+    listing.set_defaults(handler=None)
+
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(textpulse.__name__).setLevel(logging.INFO)
-    args.command(Dataset(spark or build_session(), args.data), args)
+    if args.handler:
+        args.handler(Dataset(spark or build_session(), args.data), args)
+    else:
+        _describe_jobs(args.job)
+
+
+def _option(name: str, help: str, **settings: Any) -> Option:
+    return Option(name, {"help": help, **settings})
+
+
+def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = (handler, options)
+        return handler
 
+    return register
 
-def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the package that takes ``(spark, data_dir)``, by name."""
-    names = [module.name for module in pkgutil.walk_packages(textpulse.__path__, "textpulse.")]
-    modules = [importlib.import_module(name) for name in names if not name.endswith("__main__")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
 
+DATA = _option("--data", "folder of input tables (default: the current one)", default=".")
+TARGET = _option("--target", "path of the table to work on", required=True)
+TOPIC = _option("--topic", "a folder, or kafka://HOST:PORT/NAME", required=True)
+MONTH = _option("--month", "a shard, such as 2017_04", required=True)
+PREFIX = _option("--prefix", "start of the shard names, such as a year (default: all shards)", default="")
+INTERVAL = _option("--interval", "keep following the topic, as in '1 minute' (default: stop when caught up)")
+LATENESS = _option("--lateness", "bound the state by dropping later messages, as in '3 days' (default: accept all)")
+RUN_CAP = _option("--cap", "most posts per run (default: %(default)s)", type=int, default=scoring.RUN_CAP)
 
+
+@_command("load-dumps", TARGET, _option("--dumps", "folder of the folders shard=MONTH", required=True))
+def _load_dumps(data: Dataset, args: argparse.Namespace) -> None:
+    """Build the post table from monthly folders of JSON lines."""
+    ledger = loading.load_dumps(data.spark, args.dumps, args.target, beside(args.target, "quarantine"))
+    for shard in ledger.orderBy("shard").collect():
+        log.info("Loaded %s", shard.asDict())
+
+
+@_command("import-results", TARGET, _option("--by-month", "divide it, for replace-month", action="store_true"))
+def _import_results(data: Dataset, args: argparse.Namespace) -> None:
+    """Start a result table from the dataset's stored results."""
+    table = ResultTable(data.spark, args.target)
+    if table.version().number:
+        raise SystemExit(f"{args.target} exists already.")
+    if args.by_month:
+        scoring.file_results_by_month(data["scored_posts"], data["posts"], args.target)
+    else:
+        table.append(data["scored_posts"])
+
+
+@_command(
+    "enrich",
+    TARGET,
+    _option("--query", "SQL giving id, title and selftext; {posts} names the dataset's table"),
+    _option("--topic", "a folder or kafka://HOST:PORT/NAME, read if there is no query"),
+    INTERVAL,
+    LATENESS,
+)
 def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     """Add sentiment and entities to the posts of a SQL query or a topic."""
     tables = {name: data[name] for name in TABLES if f"{{{name}}}" in (args.query or "")}
-    analyzer = Analyzer(_lexicon(data), data.get("entity_aliases"), data.get("entity_catalog"))
     source = {"query": args.query, "tables": tables, "topic": args.topic}
-    enrich(data.spark, analyzer, **source, target=args.target, interval=args.interval)
-
-
+    enrich(data.spark, _analyzer(data), **source, target=args.target, interval=args.interval, lateness=args.lateness)
+
+
+@_command(
+    "annotate",
+    TARGET,
+    PREFIX,
+    _option("--model", "MODULE:FUNCTION that makes your model"),
+    _option("--endpoint", "address of a hosted service, used if there is no model"),
+    _option("--token-variable", "the executors' environment variable that holds the service's bearer token"),
+    _option("--language", "language to tell the service (default: it detects one)"),
+    _option("--attempts", "most calls per post (default: %(default)s)", type=int, default=RetryPolicy.attempts),
+    _option("--pause", "seconds before a retry (default: %(default)s)", type=float, default=RetryPolicy.pause),
+    _option("--backoff", "growth of the pause (default: %(default)s)", type=float, default=RetryPolicy.backoff),
+    _option("--max-concurrent-calls", "over the whole cluster (default: one per task)", type=int),
+    _option("--mark-failures", "store failed posts with the failure mark", action="store_true"),
+)
+def _annotate(data: Dataset, args: argparse.Namespace) -> None:
+    """Analyse the pending posts with your own model or a hosted service."""
+    if args.model:
+        make_model = pkgutil.resolve_name(args.model)
+    elif args.endpoint:
+        make_model = partial(HostedModel, args.endpoint, partial(_bearer_token, args.token_variable), args.language)
+    else:
+        raise SystemExit("Give a model or an endpoint.")
+    annotation.annotate_posts(
+        latest_crawl(read_months(data["posts"], args.prefix)),
+        make_model,
+        args.target,
+        beside(args.target, "rejects"),
+        attempts=args.attempts,
+        pause=args.pause,
+        backoff=args.backoff,
+        max_concurrent_calls=args.max_concurrent_calls,
+        mark_failures=args.mark_failures,
+    )
+
+
+@_command("score-month", TARGET, MONTH, RUN_CAP)
 def _score_month(data: Dataset, args: argparse.Namespace) -> None:
     """Score the next pending posts of one month."""
     scoring.score_month(data["posts"], Analyzer(_lexicon(data)), args.month, args.target, args.cap)
 
 
+@_command("drain", TARGET, RUN_CAP)
 def _drain(data: Dataset, args: argparse.Namespace) -> None:
     """Score all pending posts, month by month, in capped runs."""
     scoring.drain_backlog(data["posts"], Analyzer(_lexicon(data)), args.target, args.cap)
 
 
+@_command("replace-month", TARGET, MONTH)
+def _replace_month(data: Dataset, args: argparse.Namespace) -> None:
+    """Score all posts of a month again, in a table that is divided by month."""
+    scoring.replace_month(data["posts"], Analyzer(_lexicon(data)), args.month, args.target)
+
+
+@_command("reuse", TARGET)
+def _reuse(data: Dataset, args: argparse.Namespace) -> None:
+    """Give pending posts the result that an equal text already has."""
+    reuse.reuse_results(data["posts"], args.target)
+
+
+@_command(
+    "backfill",
+    TARGET,
+    TOPIC,
+    PREFIX,
+    _option("--cap", "most posts to publish (default: %(default)s)", type=int, default=publishing.BACKFILL_CAP),
+    _option("--newest-first", "send the most recently written posts first", action="store_true"),
+)
 def _backfill(data: Dataset, args: argparse.Namespace) -> None:
-    """Publish pending posts to a topic."""
+    """Publish the posts that have no result and were not purged to a topic."""
     send = publishing.backfill_newest if args.newest_first else publishing.backfill
-    finished = ResultTable(data.spark, args.target).read()
-    send(data["posts"], finished, open_topic(data.spark, args.topic), args.prefix, args.cap)
+    withdrawn = Table(data.spark, beside(args.target, "withdrawn"), cleanup.WITHDRAWN_POST).read()
+    skipped = ResultTable(data.spark, args.target).read().select("id").union(withdrawn)
+    send(data["posts"], skipped, open_topic(data.spark, args.topic), args.prefix, args.cap)
 
 
-def _import_results(data: Dataset, args: argparse.Namespace) -> None:
-    """Start a result table from the dataset's stored results."""
-    table = ResultTable(data.spark, args.target)
-    if table.version().number:
-        raise SystemExit(f"{args.target} exists already.")
-    table.append(data["scored_posts"])
+@_command("merge-answers", TARGET)
+def _merge_answers(data: Dataset, args: argparse.Namespace) -> None:
+    """Merge the answers in the dataset's log of model calls into the results."""
+    answers.merge_answers(data["model_calls"], args.target)
+
+
+@_command("refresh", TARGET)
+def _refresh(data: Dataset, args: argparse.Namespace) -> None:
+    """Analyse again the posts that were edited after they got their result."""
+    rescoring.refresh_edited(data["posts"], _analyzer(data), args.target)
+
+
+@_command("relink", TARGET)
+def _relink(data: Dataset, args: argparse.Namespace) -> None:
+    """Fill the missing links of stored entities from the catalog."""
+    linking.relink(data["entity_aliases"], data["entity_catalog"], args.target)
+
+
+@_command("purge", TARGET)
+def _purge(data: Dataset, args: argparse.Namespace) -> None:
+    """Remove the results of posts that were deleted at the source."""
+    cleanup.purge_withdrawn(data["posts"], args.target, beside(args.target, "withdrawn"))
+
 
+@_command("compact", TARGET)
+def _compact(data: Dataset, args: argparse.Namespace) -> None:
+    """Rewrite the results with one best row per post."""
+    cleanup.compact(data.spark, args.target, beside(args.target, "quarantine"))
 
+
+@_command("unused-folders", TARGET)
+def _unused_folders(data: Dataset, args: argparse.Namespace) -> None:
+    """List the folders of a table's earlier versions, for your retention to remove."""
+    for folder in Table(data.spark, args.target, schemas.record()).unused_folders():
+        print(folder)
+
+
+@_command("export-reports", TARGET, _option("--output", "new folder for the JSON lines", required=True))
+def _export_reports(data: Dataset, args: argparse.Namespace) -> None:
+    """Write a JSON report of each post's latest result."""
+    exports.write_reports(ResultTable(data.spark, args.target).read(), args.output)
+
+
+@_command(
+    "watch",
+    _option("view", "one of: %(choices)s", choices=LIVE_VIEWS, metavar="VIEW"),
+    TARGET,
+    TOPIC,
+    INTERVAL,
+    LATENESS,
+)
+def _watch(data: Dataset, args: argparse.Namespace) -> None:
+    """Keep a live view of a topic up to date."""
+    stream = open_topic(data.spark, args.topic).stream()
+    if args.lateness:
+        stream = stream.withWatermark("publish_time", args.lateness)
+    start = LIVE_VIEWS[args.view]
+    start(stream, _analyzer(data), args.target, beside(args.target, "checkpoint"), args.interval).awaitTermination()
+
+
+@_command(
+    "probe",
+    TOPIC,
+    _option("--count", "how many (default: %(default)s)", type=int, default=10),
+    _option("--seed", "gives the same ids each time (default: new ones)"),
+)
 def _probe(data: Dataset, args: argparse.Namespace) -> None:
     """Publish posts that are known to be positive, to check a deployment."""
     open_topic(data.spark, args.topic).publish(probe_posts(data.spark, args.count, args.seed), attributes=True)
 
 
+@_command(
+    "run",
+    _option("job", "a name that the command jobs lists", choices=named_jobs(), metavar="JOB"),
+    _option("--output", "new folder for the result as Parquet (default: show its first rows)"),
+)
 def _run(data: Dataset, args: argparse.Namespace) -> None:
     """Run a named job on the dataset, and show or store what it returns."""
     result = named_jobs()[args.job](data.spark, data.folder)
@@ -90,53 +300,27 @@ def _run(data: Dataset, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _describe_jobs(name: str | None) -> None:
+    """List the named jobs, or describe one in full."""
+    if name:
+        print(inspect.getdoc(named_jobs()[name]))
+        return
+    for job in named_jobs().values():
+        print(f"{job.__name__}: {job.__doc__.splitlines()[0]}")
+
+
+def _analyzer(data: Dataset) -> Analyzer:
+    return Analyzer(_lexicon(data), data.get("entity_aliases"), data.get("entity_catalog"))
+
+
 def _lexicon(data: Dataset) -> DataFrame:
     curated = data.get("lexicon")
     if curated is not None:
         return curated
-    logging.getLogger(__name__).warning("There is no %s; using the starter lexicon.", data.path("lexicon"))
+    log.warning("There is no %s; using the starter lexicon.", data.path("lexicon"))
     return starter_lexicon(data.spark)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="textpulse", description=textpulse.__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable, target: bool = True) -> Callable[..., argparse.Action]:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(command=run)
-        sub.add_argument("--data", default=".", help="folder of input tables (default: the current one)")
-        if target:
-            sub.add_argument("--target", required=True, help="path of the result table")
-        return sub.add_argument
-
-    topic_help = "a folder, or kafka://HOST:PORT/NAME"
-    option = command("enrich", _enrich)
-    option("--query", help="SQL giving id, title and selftext; {posts} names the dataset's table")
-    option("--topic", help=f"{topic_help}; read if there is no query")
-    option("--interval", help="keep following the topic, as in '1 minute'")
-
-    option = command("score-month", _score_month)
-    option("--month", required=True, help="a shard, such as 2017_04")
-    option("--cap", type=int, default=scoring.RUN_CAP, help="most posts to score")
-
-    option = command("drain", _drain)
-    option("--cap", type=int, default=scoring.RUN_CAP, help="posts per run")
-
-    option = command("backfill", _backfill)
-    option("--topic", required=True, help=topic_help)
-    option("--prefix", default="", help="start of the shard names, such as a year")
-    option("--cap", type=int, default=publishing.BACKFILL_CAP, help="most posts to publish")
-    option("--newest-first", action="store_true")
-
-    command("import-results", _import_results)
-
-    option = command("probe", _probe, target=False)
-    option("--topic", required=True, help=topic_help)
-    option("--count", type=int, default=10)
-    option("--seed", help="gives the same ids each time (default: new ones)")
-
-    option = command("run", _run, target=False)
-    option("job", choices=sorted(named_jobs()), metavar="JOB", help="one of: %(choices)s")
-    option("--output", help="new folder for the result as Parquet")
-    return parser
+def _bearer_token(variable: str | None) -> dict[str, str]:
+    """Read where the request is made, so that the token never travels with a task."""
+    return {"Authorization": f"Bearer {os.environ[variable]}"} if variable else {}

@@ -53,32 +53,26 @@ def entries(entity: Column, *fields: str) -> Column:
     return arrays.last_of_runs(F.sort_array(numbered), "name")
 
 
-def entity_measures(entity: Column) -> Column:
-    """A map from entity name to its salience, magnitude and score."""
-    return _by_name(entity, {field: field for field in MEASURES})
+def entity_measures(named: Column) -> Column:
+    """A map from the name of each of the ``entries`` to its salience, magnitude and score."""
+    return F.map_from_arrays(named["name"], F.arrays_zip(*[named[field].alias(field) for field in MEASURES]))
 
 
-def entity_metadata(entity: Column) -> Column:
-    """A map from entity name to the links that it has."""
-    return F.transform_values(
-        _by_name(entity, LINK_KEYS), lambda _, links: F.map_filter(links, lambda _, link: link.isNotNull())
-    )
+def entity_metadata(named: Column) -> Column:
+    """A map from the name of each of the ``entries`` to the links that it has."""
 
+    def links(entry: Column) -> Column:
+        both = F.create_map(*[part for field, key in LINK_KEYS.items() for part in (F.lit(key), entry[field])])
+        return F.map_filter(both, lambda _, link: link.isNotNull())
 
-def report(score: Column, magnitude: Column, entity: Column) -> Column:
-    """A result as a report whose entity details are keyed by name."""
-    entity = F.coalesce(entity, no_entities())
-    return arrays.struct(
-        score=score,
-        magnitude=magnitude,
-        entity_metadata=entity_metadata(entity),
-        entity_measures=entity_measures(entity),
-    )
+    return F.map_from_arrays(named["name"], F.transform(named, links))
 
 
-def _by_name(entity: Column, keys: dict[str, str]) -> Column:
-    def pair(entry: Column) -> Column:
-        details = F.create_map(*[part for field, key in keys.items() for part in (F.lit(key), entry[field])])
-        return F.struct(entry["name"], details)
+def report(score: Column, magnitude: Column, entity: Column) -> Column:
+    """A result as a report whose entity details are keyed by name. Of a repeated name, the last element wins."""
+
+    def keyed(named: Column) -> Column:
+        details = {"entity_metadata": entity_metadata(named), "entity_measures": entity_measures(named)}
+        return arrays.struct(score=score, magnitude=magnitude, **details)
 
-    return F.map_from_entries(F.transform(entries(entity, *keys), pair))
+    return arrays.let(entries(F.coalesce(entity, no_entities()), *MEASURES, *LINK_KEYS), keyed)

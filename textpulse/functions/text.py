@@ -17,6 +17,11 @@ def body(title: Column | str = "title", selftext: Column | str = "selftext") ->
     return F.concat(F.coalesce(title, F.lit("")), F.lit(TITLE_SEPARATOR), F.coalesce(selftext, F.lit("")))
 
 
+def digest(text: Column | str) -> Column:
+    """The SHA-256 of a text, to compare texts without moving them."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def plain(text: Column | str) -> Column:
     """The text in lower case and without links."""
     lowered = F.lower(text)

@@ -28,7 +28,8 @@ NEIGHBORS = 10
 def context_counts(posts: DataFrame, analyzer: Analyzer, reach: int = CONTEXT_TOKENS) -> DataFrame:
     """``(entity_name, word, count)`` of the words up to ``reach`` tokens from a mention, in its sentence."""
     mentions = analyzer.mentions(post_documents(posts), context=reach)
-    return mentions.select("entity_name", F.explode("near").alias("word")).groupBy("entity_name", "word").count()
+    words = mentions.select("entity_name", F.explode("near").alias("word")).dropna()
+    return words.groupBy("entity_name", "word").count()
 
 
 def train_embeddings(counts: DataFrame, path: str, dimensions: int = DIMENSIONS, seed: int = 1) -> DataFrame:
@@ -52,7 +53,11 @@ def train_embeddings(counts: DataFrame, path: str, dimensions: int = DIMENSIONS,
 
 
 def entity_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for each mentioned entity, and list its ten nearest neighbours by cosine."""
+    """Learn a vector for each mentioned entity, and list its ten nearest neighbours by cosine.
+
+    Returns one row per entity and ``place``: the ``neighbor`` and the ``cosine`` between their vectors. Near
+    neighbours are candidates for one alias group or theme.
+    """
     data = Dataset(spark, data_dir)
     counts = context_counts(data["posts"], Analyzer(aliases=data["entity_aliases"]))
     vectors = train_embeddings(counts, data.output("vectors")).withColumnRenamed("entity_name", "key")

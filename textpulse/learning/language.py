@@ -54,7 +54,11 @@ def _clues() -> Column:
 
 
 def learn_language_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn language detection from the outside model's answers, and label the whole archive."""
+    """Learn language detection from the outside model's answers, and label the whole archive.
+
+    Returns one row per post: its ``subset``, which is ``train``, ``test`` or ``unlabelled``, and its predicted
+    ``lang``, or ``und``.
+    """
     data = Dataset(spark, data_dir)
     path = data.output("model")
     answers = data["model_calls"].where(succeeded() & F.col("lang").isNotNull()).withColumnRenamed("post_id", "id")

@@ -84,7 +84,11 @@ def _unlisted_terms(docs: DataFrame, lexicon: DataFrame, stopwords: DataFrame) -
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a valence for every common word from the stored scores, next to the one that the lexicon lists."""
+    """Learn a valence for every common word from the stored scores, next to the one that the lexicon lists.
+
+    Returns one row per ``term`` found in five or more analysed ``posts``: its learned ``valence`` in [-4, 4], and
+    the lexicon's ``listed_valence``, which plays no part in learning.
+    """
     data = Dataset(spark, data_dir)
     docs = spread(documents(analysed_posts(data["scored_posts"], data["posts"]), "score"))
     listed = data["lexicon"].select("term", F.col("valence").alias("listed_valence"))
@@ -92,6 +96,10 @@ def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_term_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest polarities for words that the lexicon lacks, from the listed words in the same posts."""
+    """Suggest polarities for words that the lexicon lacks, from the listed words in the same posts.
+
+    Needs no labels. Returns one row per unlisted ``term`` that is no stopword: the ``posts`` that hold it, and
+    its ``polarity`` in [-4, 4] after ten steps of spreading.
+    """
     data = Dataset(spark, data_dir)
     return spread_valences(post_documents(data["posts"]), data["lexicon"], data["language_stopwords"])

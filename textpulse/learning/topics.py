@@ -71,7 +71,11 @@ def _prepared(docs: DataFrame) -> DataFrame:
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the analysed posts into topics, and set each post's score next to its topic's mean."""
+    """Cluster the analysed posts into topics, and set each post's score next to its topic's mean.
+
+    Returns one row per analysed post: its stored ``score``, its ``topic`` from 0 to 19, learned from texts alone,
+    and the ``topic_score`` of all posts of that topic.
+    """
     data = Dataset(spark, data_dir)
     path = data.output("topics")
     docs = spread(documents(analysed_posts(data["scored_posts"], data["posts"]), "id", "score"))

@@ -68,14 +68,14 @@ class Analyzer:
     def mentions(self, docs: DataFrame, context: int = 0) -> DataFrame:
         """Per mention: ``sentence_no``, the first ``token_no``, ``phrase``, ``entity_name`` and ``kind``.
 
-        With ``context``, ``near`` adds up to that many words of the sentence on either side.
+        With ``context``, ``near`` adds that many words on either side, with nulls where the sentence ends.
         """
         keys, reach = keys_of(docs), MAX_PHRASE_TOKENS - 1 + context
         matches = _given(self._aliases, "aliases").annotate(token_rows(docs, reach), "inner")
         columns = [*keys, "sentence_no", "token_no", "phrase", "entity_name", "kind"]
         if context:
             before, onward = (F.array(*map(word_at, offsets)) for offsets in (range(-context, 0), range(reach + 1)))
-            columns.append(F.array_compact(F.concat(before, F.slice(onward, F.col("size") + 1, context))).alias("near"))
+            columns.append(F.concat(before, F.slice(onward, F.col("size") + 1, context)).alias("near"))
         outermost = matches.withColumn("outermost", is_outermost(F.lit(True), keys)).where("outermost")
         return self._describe(outermost).select(*columns)
 

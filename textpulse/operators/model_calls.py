@@ -11,8 +11,10 @@ OK = "OK"
 INVALID_ARGUMENT = "INVALID_ARGUMENT"
 DOCUMENT = "document"
 ENTITY = "entity"
+ANALYSES = (DOCUMENT, ENTITY)
 # The model's error message holds these words when it does not know a text's language.
 UNSUPPORTED_LANGUAGE = "is not supported"
+# The caller gives up on a post after this many attempts.
 MAX_ATTEMPTS = 40
 
 
@@ -30,11 +32,12 @@ def calls_by_post(calls: DataFrame) -> DataFrame:
     def newest(column: str, among: Column) -> Column:
         return F.max_by(column, F.when(among, F.col("call_id")))
 
-    document, entity = (succeeded() & (F.col("analysis") == analysis) for analysis in (DOCUMENT, ENTITY))
+    document, entity = (succeeded() & (F.col("analysis") == analysis) for analysis in ANALYSES)
     return calls.groupBy(F.col("post_id").alias("id")).agg(
         newest("sentiment.score", document).cast("double").alias("score"),
         newest("sentiment.magnitude", document).cast("double").alias("magnitude"),
         entities.from_model_answer(newest("entities", entity)).alias("entity"),
+        newest("lang", document).alias("lang"),
         F.bool_or(document).alias("has_sentiment"),
         (F.bool_or(document) & F.bool_or(entity)).alias("answered"),
         F.bool_or(F.col("error_text").contains(UNSUPPORTED_LANGUAGE)).alias("unsupported"),

@@ -11,6 +11,8 @@ from textpulse.operators.latest import latest_crawl, latest_result
 DELETED_AUTHOR = "[deleted]"
 # Stands in a column that a subtotal sums over.
 ALL = "(all)"
+# Stands for a null community where such posts must still be counted.
+NO_COMMUNITY = "(none)"
 
 
 def usable_results(results: DataFrame) -> DataFrame:

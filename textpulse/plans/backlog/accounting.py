@@ -87,19 +87,32 @@ def lag_by_hour(archive: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each month's backlog before paying for a run."""
+    """Size each month's backlog before paying for a run.
+
+    Returns one row per ``shard``: its ``posts``, the ``pending`` ones with their ``characters`` and
+    ``oldest_created_utc``, and the capped ``runs_needed`` to score them.
+    """
     data = Dataset(spark, data_dir)
     return backlog_by_shard(data["posts"], data["scored_posts"])
 
 
 def post_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every post of each month by its outcome."""
+    """Account for every post of each month by its outcome.
+
+    A post counts under the first that applies: ``marked_failed`` or ``scored`` by its latest result;
+    ``answered``, ``skipped`` for its language or ``failed`` by the log of model calls; ``published`` to the
+    topic; or ``untouched``. Returns the number of ``posts`` per ``shard`` and ``outcome``.
+    """
     data = Dataset(spark, data_dir)
     outcomes = post_outcomes(data["posts"], data["scored_posts"], data["model_calls"], data["topic_messages"])
     return outcomes.groupBy("shard", "outcome").agg(F.count("*").alias("posts"))
 
 
 def enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by hour how long published posts wait for their result."""
+    """Measure by hour how long published posts wait for their result.
+
+    A message waits until the next result of its post is written. Returns one row per ``hour_start``: the accepted
+    ``messages``, those still ``unanswered``, and the median and longest wait of the others in milliseconds.
+    """
     data = Dataset(spark, data_dir)
     return lag_by_hour(data["topic_messages"], data["scored_posts"])

@@ -103,7 +103,11 @@ def _new_topic(data: Dataset) -> Topic:
 def backfill_topic(
     spark: SparkSession, data_dir: str, prefix: str = DEFAULT_YEAR, cap: int = BACKFILL_CAP
 ) -> DataFrame:
-    """Replay a year's pending posts into a new topic, and show the messages as a subscriber reads them."""
+    """Replay a year's pending posts into a new topic, and show the messages as a subscriber reads them.
+
+    The ``cap`` smallest pending ids are sent. Returns one row per message: its ``payload`` as text, and the
+    ``id``, ``title`` and ``selftext`` decoded from it.
+    """
     data = Dataset(spark, data_dir)
     topic = _new_topic(data)
     backfill(data["posts"], data["scored_posts"], topic, prefix, cap)
@@ -113,7 +117,11 @@ def backfill_topic(
 def backfill_newest_first(
     spark: SparkSession, data_dir: str, prefix: str = DEFAULT_YEAR, cap: int = BACKFILL_CAP
 ) -> DataFrame:
-    """Replay a year's pending posts, newest first, and show the order in which they were sent."""
+    """Replay a year's pending posts, newest first, and show the order in which they were sent.
+
+    Recent results are then there before old ones. Posts of unknown age go last, and ties go by id. Returns one
+    row per post sent: its ``send_order`` from 1, ``created_utc``, ``title`` and ``selftext``.
+    """
     data = Dataset(spark, data_dir)
     return backfill_newest(data["posts"], data["scored_posts"], _new_topic(data), prefix, cap)
 
@@ -121,7 +129,11 @@ def backfill_newest_first(
 def backfill_and_enrich_loop(
     spark: SparkSession, data_dir: str, prefix: str = DEFAULT_YEAR, cap: int = BACKFILL_CAP
 ) -> DataFrame:
-    """Complete a year in a copy of the results by way of the topic, and show the rows that were added."""
+    """Complete a year in a copy of the results by way of the topic, and show the rows that were added.
+
+    Returns one row per added post: its ``score``, ``magnitude`` and number of ``entities``, and the most
+    mentioned one as ``top_entity``.
+    """
     data = Dataset(spark, data_dir)
     table = ResultTable(spark, data.copy_of_results())
     added = table.newer_than_now()
@@ -131,7 +143,11 @@ def backfill_and_enrich_loop(
 
 
 def publish_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every post with attributes that mirror its payload, and list the attributes read back."""
+    """Publish every post with attributes that mirror its payload, and list the attributes read back.
+
+    Subscribers can then filter without decoding. Returns one row per message and attribute: the payload's ``id``,
+    ``attribute_key`` and ``attribute_value``. A null field has no attribute.
+    """
     data = Dataset(spark, data_dir)
     topic = _new_topic(data)
     topic.publish(latest_crawl(data["posts"]), attributes=True)
@@ -140,7 +156,11 @@ def publish_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish again the posts whose last message never led to a result, and list them."""
+    """Publish again the posts whose last message never led to a result, and list them.
+
+    Returns one row per such post: that message's ``message_id``, ``publish_time``, ``title`` and ``selftext``,
+    and ``times_sent``, the number of messages that the post has had.
+    """
     data = Dataset(spark, data_dir)
     lost = stage(lost_messages(data["topic_messages"], data["scored_posts"]))
     _new_topic(data).publish(lost)

@@ -85,21 +85,33 @@ def replace_month(posts: DataFrame, analyzer: Analyzer, month: str, target: str)
 def score_month_incremental(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, cap: int = RUN_CAP
 ) -> DataFrame:
-    """Add document sentiment for a month's next pending posts to a copy of the results, and show them."""
+    """Add document sentiment for a month's next pending posts to a copy of the results, and show them.
+
+    A post is pending while no result has its id, and the ``cap`` smallest pending ids are taken. Returns the
+    ``id``, ``score`` and ``magnitude`` of the rows that this run added.
+    """
     data = Dataset(spark, data_dir)
     added = score_month(data["posts"], Analyzer(data["lexicon"]), month, data.copy_of_results(), cap)
     return added.select("id", "score", "magnitude")
 
 
 def drain_backlog_by_month(spark: SparkSession, data_dir: str, cap: int = RUN_CAP) -> DataFrame:
-    """Work off the whole archive into a copy of the results, and show which run scored each post."""
+    """Work off the whole archive into a copy of the results, and show which run scored each post.
+
+    Shards are visited in order of name, so a post that lies in several is scored from the first. Returns one row
+    per added post: its ``shard``, the ``run_no`` from 1, its ``score`` and its ``magnitude``.
+    """
     data = Dataset(spark, data_dir)
     added = drain_backlog(data["posts"], Analyzer(data["lexicon"]), data.copy_of_results(), cap)
     return added.select("id", "shard", "run_no", "score", "magnitude")
 
 
 def replace_month_results(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """File the stored results by month, recompute one month, and show the whole table."""
+    """File the stored results by month, recompute one month, and show the whole table.
+
+    All posts of the month get fresh document sentiment, finished or not. Results whose post is not in the archive
+    have no month and are left out. Returns one row per post: ``id``, ``shard``, ``score`` and ``magnitude``.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("results")
     file_results_by_month(data["scored_posts"], data["posts"], target)

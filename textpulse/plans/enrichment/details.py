@@ -12,7 +12,11 @@ from textpulse.sources.dataset import Dataset
 
 
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sentence, to show where a post's sentiment comes from."""
+    """Score every sentence, to show where a post's sentiment comes from.
+
+    Returns one row per sentence of each post's latest version: its ``sentence_no`` from 1, its number of
+    ``tokens``, and its ``score`` and ``magnitude``. A post without tokens has no row.
+    """
     data = Dataset(spark, data_dir)
     sentences = Analyzer(data["lexicon"]).sentences(post_documents(data["posts"]))
     score, magnitude = sentiment.score("value", F.lit(1)), sentiment.magnitude(F.abs("value"))
@@ -20,7 +24,11 @@ def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every place where a post names a known entity."""
+    """List every place where a post names a known entity.
+
+    Returns one row per mention: its ``sentence_no`` and first ``token_no``, both from 1, the ``phrase`` that
+    matched, and the entity's name and ``kind``. Mentions may overlap, but none lies inside another.
+    """
     data = Dataset(spark, data_dir)
     analyzer = Analyzer(aliases=data["entity_aliases"], catalog=data["entity_catalog"])
     return analyzer.mentions(post_documents(data["posts"]))

@@ -18,7 +18,7 @@ from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_query
 from textpulse.sources.results import ResultTable
-from textpulse.sources.tables import Table
+from textpulse.sources.tables import Table, beside
 from textpulse.sources.topics import Topic, open_topic
 from textpulse.streaming.enrichment import start_enrichment
 from textpulse.streaming.replay import replay_topic
@@ -43,24 +43,25 @@ def enrich(
     tables: Mapping[str, DataFrame] | None = None,
     checkpoint: str | None = None,
     interval: str | None = None,
+    lateness: str | None = None,
 ) -> None:
     """Analyse the posts of ``query``, or else of ``topic``, and append them to the table at ``target``.
 
     The query may name catalog tables, and ``tables`` as ``{name}``. A topic is read from where the last
     run stopped until it is used up, or for ever with an ``interval`` such as ``"1 minute"``. What cannot be
-    analysed goes to ``rejects``, by default next to the target.
+    analysed goes to ``rejects``, by default next to the target. See ``start_enrichment`` for ``lateness``.
     """
     query = (query or "").strip()
     if not target:
         raise ValueError("Name a target table.")
     if not query and not topic:
         raise ValueError("Give a query or a topic to read posts from.")
-    rejects = rejects or f"{target.rstrip('/')}_rejects"
+    rejects = rejects or beside(target, "rejects")
     if query:
         enrich_posts(read_query(spark, query, tables), analyzer, target, rejects)
     else:
         source = topic if isinstance(topic, Topic) else open_topic(spark, topic)
-        start_enrichment(source, analyzer, target, rejects, checkpoint, interval).awaitTermination()
+        start_enrichment(source, analyzer, target, rejects, checkpoint, interval, lateness).awaitTermination()
 
 
 def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str) -> None:
@@ -79,7 +80,12 @@ def full_analyzer(data: Dataset) -> Analyzer:
 
 
 def enrich_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the latest version of every post into a new result table, and list it entity by entity."""
+    """Enrich the latest version of every post into a new result table, and list it entity by entity.
+
+    Returns one row per post and mentioned entity, as read back from the table: the post's ``score`` and
+    ``magnitude``, and the entity's ``place`` by salience, its own measures and its links. A post that mentions
+    nothing has a single row of place 0.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("results")
     enrich(spark, full_analyzer(data), query=ALL_POSTS_QUERY, tables={"posts": data["posts"]}, target=target)
@@ -87,7 +93,11 @@ def enrich_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the archived topic as a stream, each message once, and list the results entity by entity."""
+    """Enrich the archived topic as a stream, each message once, and list the results entity by entity.
+
+    Returns the rows of ``enrich_posts_batch`` with their ``message_id``, so a post that was sent in several
+    messages appears once for each. Messages that hold no post go to a rejects table.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("results")
     enrich(spark, full_analyzer(data), query="", topic=replay_topic(data), target=target)
@@ -102,7 +112,11 @@ def enrich_comment_table(comments: DataFrame, analyzer: Analyzer, target: str) -
 
 
 def enrich_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich every comment like a post, and show each one's sentiment and most mentioned entity."""
+    """Enrich every comment like a post, and show each one's sentiment and most mentioned entity.
+
+    Returns one row per comment: its ``post_id``, ``score``, ``magnitude`` and number of ``entities``, and the
+    ``top_entity`` with its salience and score, which are null if it mentions none.
+    """
     data = Dataset(spark, data_dir)
     top = F.get("entity", 0)
     return enrich_comment_table(data["post_comments"], full_analyzer(data), data.output("comment_results")).select(

@@ -42,13 +42,21 @@ def score_languages(
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each post's language by its stopwords, with the hits and tokens that the choice rests on."""
+    """Name each post's language by its stopwords, with the hits and tokens that the choice rests on.
+
+    Returns one row per post: the ``lang`` with most stopword ``hits``, or ``und`` if there are none, and the
+    post's number of ``tokens``. A stopword that languages share counts for each of them.
+    """
     data = Dataset(spark, data_dir)
     return detect_languages(post_documents(data["posts"]), data["language_stopwords"])
 
 
 def score_supported_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the English posts, set the others aside, and show what became of each."""
+    """Score the English posts, set the others aside, and show what became of each.
+
+    Returns one row per post: its detected ``lang``, the ``outcome`` ``scored`` or ``skipped``, and for scored
+    posts the ``score`` and ``magnitude``.
+    """
     data = Dataset(spark, data_dir)
     target, skipped = data.output("results"), data.output("skipped")
     score_languages(data["posts"], Analyzer(data["lexicon"]), target, skipped, data["language_stopwords"])

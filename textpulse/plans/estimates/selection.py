@@ -43,7 +43,10 @@ def stratified_sample(posts: DataFrame, stratum: str, one_in: int = 10, seed: in
 
 
 def approx_pending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select unprocessed posts from a compact summary of finished ids, never choosing a finished one."""
+    """Select unprocessed posts from a compact summary of finished ids, never choosing a finished one.
+
+    Returns the ``id`` and ``shard`` of each selected post. About 3 in 10,000 pending posts are missed.
+    """
     data = Dataset(spark, data_dir)
     summary = data.output("finished")
     summarise_finished(data["scored_posts"], summary)
@@ -51,7 +54,11 @@ def approx_pending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_posts_for_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a weighted tenth of each community's pending posts, to estimate sentiment on a small budget."""
+    """Draw a weighted tenth of each community's pending posts, to estimate sentiment on a small budget.
+
+    Returns one row per drawn post, with its ``community``, its ``shard`` and the ``weight`` of posts that it
+    stands for. The same archive always gives the same sample.
+    """
     data = Dataset(spark, data_dir)
     waiting = pending(latest_crawl(data["posts"]), data["scored_posts"])
     return stratified_sample(waiting.select("id", "community", "shard"), "community")

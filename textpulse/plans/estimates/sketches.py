@@ -61,7 +61,11 @@ def sentiment_quantiles(analysed: DataFrame, percents: Sequence[int] = PERCENTS)
 
 
 def approx_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different authors discuss each entity, per month and overall."""
+    """Estimate how many different authors discuss each entity, per month and overall.
+
+    Returns one row per name and ``shard``, and one for ``(all)`` shards: the exact number of ``posts`` by known
+    authors, and the number of ``authors`` to within a few percent.
+    """
     data = Dataset(spark, data_dir)
     summaries = write_reach_summaries(data["scored_posts"], data["posts"], data.output("reach"))
     monthly = summaries.select("entity_name", "shard", "posts", F.hll_sketch_estimate("sketch").alias("authors"))
@@ -69,6 +73,10 @@ def approx_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each community's spread of score and magnitude, to set its own thresholds."""
+    """Estimate each community's spread of score and magnitude, to set its own thresholds.
+
+    Returns one row per ``community``, ``measure`` and ``pct`` of 10, 50, 90 and 99: its ``posts``, and as
+    ``estimate`` one of their values whose rank is off by at most one in a thousand.
+    """
     data = Dataset(spark, data_dir)
     return sentiment_quantiles(analysed_posts(data["scored_posts"], data["posts"]))

@@ -15,11 +15,13 @@ from textpulse.operators.staging import spread
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Table
 
+LINKS = schemas.record(**dict.fromkeys(entities.LINK_KEYS.values(), schemas.STRING))
+MEASURES = schemas.record(**dict.fromkeys(entities.MEASURES, schemas.DOUBLE))
 REPORT = schemas.record(
     score=schemas.DOUBLE,
     magnitude=schemas.DOUBLE,
-    entity_metadata=T.MapType(schemas.STRING, schemas.STRING_MAP),
-    entity_measures=T.MapType(schemas.STRING, T.MapType(schemas.STRING, schemas.DOUBLE)),
+    entity_metadata=T.MapType(schemas.STRING, LINKS),
+    entity_measures=T.MapType(schemas.STRING, MEASURES),
 )
 REPORT_LINE = schemas.record(id=schemas.STRING, report=REPORT)
 FLAT_ENTITY = schemas.record(
@@ -42,7 +44,8 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     def element(measured: Column, linked: Column) -> Column:
         measures = {name: measured["value"][name] for name in entities.MEASURES}
-        return arrays.struct(name=measured["key"], **measures, **entities.entity_links(linked["value"]))
+        links = {field: linked["value"][key] for field, key in entities.LINK_KEYS.items()}
+        return arrays.struct(name=measured["key"], **measures, **links)
 
     # Both maps are written with the same keys in the same order.
     entity = F.zip_with(F.map_entries("entity_measures"), F.map_entries("entity_metadata"), element)
@@ -60,7 +63,11 @@ def write_entity_table(results: DataFrame, target: str) -> DataFrame:
 
 
 def export_entity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a JSON report per analysed post, and list the reports entity by entity as they read back."""
+    """Export a JSON report per analysed post, and list the reports entity by entity as they read back.
+
+    A report keys its entities by name, so of a repeated name the last element wins. Returns one row per post and
+    name, with its ``place`` in order of name, or a single row of place 0 for a report without entities.
+    """
     data = Dataset(spark, data_dir)
     folder = data.output("reports")
     write_reports(data["scored_posts"], folder)
@@ -68,6 +75,10 @@ def export_entity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the nested results into an entity table for SQL users."""
+    """Flatten the nested results into an entity table for SQL users.
+
+    Nothing is cleaned or merged. Returns one row per element of every stored result: the result's ``insert_id``
+    and ``id``, the element's ``place`` from 1, and its fields.
+    """
     data = Dataset(spark, data_dir)
     return write_entity_table(data["scored_posts"], data.output("entities"))

@@ -76,7 +76,11 @@ def decode_archive(archive: DataFrame, target: str, rejects: str) -> None:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the archived topic into posts and rejects, and show each message's outcome."""
+    """Sort the archived topic into posts and rejects, and show each message's outcome.
+
+    Returns one row per ``message_id``. Its ``outcome`` is ``malformed`` unless the payload is one JSON object,
+    ``missing_id`` if that has no id, and else ``accepted``, with the post's ``id``, ``title`` and ``selftext``.
+    """
     data = Dataset(spark, data_dir)
     target, rejects = data.output("posts"), data.output("rejects")
     decode_archive(data["topic_messages"], target, rejects)

@@ -42,11 +42,19 @@ def probes_by_day(archive: DataFrame, results: DataFrame, analyzer: Analyzer) ->
 
 
 def audit_message_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the attributes that would mislead a subscriber who filters without decoding the payload."""
+    """List the attributes that would mislead a subscriber who filters without decoding the payload.
+
+    Returns one row per accepted message and attribute that differs from the payload's field of the same name,
+    with both values.
+    """
     return contradicted_attributes(Dataset(spark, data_dir)["topic_messages"])
 
 
 def probe_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check by day that the known-positive probes reach the result table and still score as positive."""
+    """Check by day that the known-positive probes reach the result table and still score as positive.
+
+    Returns one row per ``publish_day``: the ``probes`` sent, those ``answered`` with a stored result, and those
+    that the lexicon finds ``positive``.
+    """
     data = Dataset(spark, data_dir)
     return probes_by_day(data["topic_messages"], data["scored_posts"], Analyzer(data["lexicon"]))

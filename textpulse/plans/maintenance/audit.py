@@ -66,7 +66,12 @@ def _fails(check: Column) -> Column:
 
 
 def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the stored results, listing each row once for every rule that it breaks."""
+    """Audit the stored results, listing each row once for every rule that it breaks.
+
+    Fails if the table's schema is not the declared one. Returns the ``insert_id``, ``id`` and ``problem`` of the
+    rows that it put in quarantine: an id that is null, unknown or superseded, a failure mark, a value out of
+    range, or an entity that is nameless, repeated or out of range.
+    """
     data = Dataset(spark, data_dir)
     offending = audit_results(data.as_stored("scored_posts"), data["posts"], data.output("quarantine"))
     return offending.select("insert_id", "id", F.explode("problems").alias("problem"))

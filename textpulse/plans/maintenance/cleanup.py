@@ -49,7 +49,11 @@ def purge_withdrawn(posts: DataFrame, target: str, withdrawn: str) -> None:
 
 
 def compact_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a copy of the results with one best row per post, and show what was kept."""
+    """Rewrite a copy of the results with one best row per post, and show what was kept.
+
+    Returns one row per post: the kept row's ``insert_id``, ``score``, ``magnitude`` and number of ``entities``,
+    and how many other rows were ``dropped``. No post becomes pending again.
+    """
     data = Dataset(spark, data_dir)
     return compact(spark, data.copy_of_results(), data.output("quarantine")).select(
         "id", "insert_id", "score", "magnitude", arrays.length("entity.score").alias("entities"), "dropped"
@@ -57,7 +61,11 @@ def compact_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the analysis of withdrawn posts from a copy of the results, and show what remains."""
+    """Remove the analysis of withdrawn posts from a copy of the results, and show what remains.
+
+    A post is withdrawn if the text of its latest crawl is ``[deleted]`` or ``[removed]``. Returns the
+    ``insert_id``, ``id``, ``score`` and ``magnitude`` of every other row, including those that match no post.
+    """
     data = Dataset(spark, data_dir)
     target = data.copy_of_results()
     purge_withdrawn(data["posts"], target, data.output("withdrawn"))

@@ -55,6 +55,10 @@ def relink(aliases: DataFrame, catalog: DataFrame, target: str) -> DataFrame:
 
 
 def relink_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing links in a copy of the results from the current catalog, and list what was filled."""
+    """Fill missing links in a copy of the results from the current catalog, and list what was filled.
+
+    No link is ever changed. Returns one row per element that gained one: its result's ``insert_id``, its
+    ``place`` from 1, its name, and both links as they now stand.
+    """
     data = Dataset(spark, data_dir)
     return relink(data["entity_aliases"], data["entity_catalog"], data.copy_of_results())

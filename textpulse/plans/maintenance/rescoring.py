@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse import schemas
-from textpulse.functions import arrays, sentiment
+from textpulse.functions import arrays, sentiment, text
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.joins import narrowed, salted_join
 from textpulse.operators.latest import latest_crawl, latest_result
@@ -30,7 +30,7 @@ def stale_results(posts: DataFrame, results: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256, so none is shuffled.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("title", "selftext")), 256))
+    digest = text.digest(F.to_json(F.struct("title", "selftext")))
     crawls = posts.select("id", "retrieved_on", digest.alias("digest")).distinct()
     scored = latest_result(results).select("id", F.col("score").alias("old_score"), "loaded_at")
     seen_by_then = F.when(F.col("retrieved_on") <= F.unix_seconds("loaded_at"), F.col("retrieved_on"))
@@ -102,14 +102,22 @@ def apply_lexicon_edits(
 
 
 def rescore_edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh, in a copy of the results, the posts that were edited after scoring, and show the change."""
+    """Refresh, in a copy of the results, the posts that were edited after scoring, and show the change.
+
+    Returns one row per refreshed post: its ``old_score``, and the ``score`` and ``magnitude`` of its present
+    text.
+    """
     data = Dataset(spark, data_dir)
     fresh = refresh_edited(data["posts"], Analyzer(data["lexicon"]), data.copy_of_results())
     return fresh.select("id", "old_score", "score", "magnitude")
 
 
 def rescore_after_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the waiting lexicon revision and deliver just the posts whose sentiment it changes."""
+    """Apply the waiting lexicon revision and deliver just the posts whose sentiment it changes.
+
+    Returns the table of changes, one row per post: ``old_score`` and ``old_magnitude`` under the present lexicon,
+    and ``score`` and ``magnitude`` under the revised one.
+    """
     data = Dataset(spark, data_dir)
     return apply_lexicon_edits(
         data["posts"], data["lexicon"], data["lexicon_edits"], data.output("lexicon"), data.output("changes")

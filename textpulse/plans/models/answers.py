@@ -82,7 +82,12 @@ def merge_answers(calls: DataFrame, target: str) -> DataFrame:
 
 
 def results_from_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the logged answers into a new result table, and list it entity by entity."""
+    """Load the logged answers into a new result table, and list it entity by entity.
+
+    A post needs both analyses to have succeeded, and the newest answer of each counts. The other posts are
+    recorded in a table of their own. Returns rows like ``enrich_posts_batch``, with entities in the model's
+    order.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("results")
     load_answers(data["model_calls"], target, data.output("unanswered"))
@@ -90,20 +95,33 @@ def results_from_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_failure_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the posts that the model never fully analysed, with the reason and the text to send again."""
+    """List the posts that the model never fully analysed, with the reason and the text to send again.
+
+    Returns the rejects table, one row per post: the ``reason``, which is ``unsupported_language``,
+    ``retries_exhausted``, ``failed`` or ``incomplete``, its ``attempts``, its ``last_error``, and its body as
+    ``payload``, which is null if the archive lacks the post.
+    """
     data = Dataset(spark, data_dir)
     return write_failures(data["model_calls"], data["posts"], data.output("rejects"))
 
 
 def fill_failed_with_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store document sentiment for every attempted post, marking failures so that later runs skip them."""
+    """Store document sentiment for every attempted post, marking failures so that later runs skip them.
+
+    Returns one row per post: the ``score`` and ``magnitude`` of its newest document answer, or 9999 for both if
+    it ``failed`` in every call.
+    """
     data = Dataset(spark, data_dir)
     stored = load_sentiment_marking_failures(data["model_calls"], data.output("results"))
     return stored.select("id", "score", "magnitude", "failed")
 
 
 def upsert_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the logged answers into a table of each post's latest result, and show what happened to each."""
+    """Merge the logged answers into a table of each post's latest result, and show what happened to each.
+
+    Returns the whole table, one row per post: its ``outcome``, which is ``updated``, ``inserted`` or ``kept``,
+    and its ``score``, ``magnitude`` and number of ``entities``.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("results")
     ResultTable(spark, target).replace(latest_result(data["scored_posts"]))

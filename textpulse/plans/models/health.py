@@ -77,10 +77,19 @@ def _with_stretch(minutes: DataFrame) -> DataFrame:
 
 
 def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the outside model's load, errors, retries and latency by hour."""
+    """Report the outside model's load, errors, retries and latency by hour.
+
+    Returns one row per ``hour_start`` and ``analysis``: the ``calls``, their different ``posts``, how many
+    ``failed`` and how many were ``retries``, and the exact ``median_ms`` and ``p95_ms`` of the answered ones.
+    """
     return hourly_health(Dataset(spark, data_dir)["model_calls"])
 
 
 def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the outside model's outages, and how many posts ran out of retries in each."""
+    """Find the outside model's outages, and how many posts ran out of retries in each.
+
+    An outage is an unbroken stretch of minutes that each had three or more calls, of which most failed. Returns
+    one row per outage: ``start_time``, ``end_time``, its ``failed_calls``, their ``posts``, and the
+    ``exhausted_posts`` whose last allowed attempt failed in it.
+    """
     return outages(Dataset(spark, data_dir)["model_calls"])

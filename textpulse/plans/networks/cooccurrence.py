@@ -62,16 +62,27 @@ def nearest_communities(results: DataFrame, posts: DataFrame, count: int = 5) ->
 
 
 def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find entities that are discussed together, how strongly, and how often with opposite sentiment."""
+    """Find entities that are discussed together, how strongly, and how often with opposite sentiment.
+
+    Returns one row per pair of names that share two or more results: those ``posts``, their ``lift`` over what
+    chance would give, and how many are ``opposed``, clearly positive on one and negative on the other.
+    """
     return associated_pairs(Dataset(spark, data_dir)["scored_posts"])
 
 
 def approx_frequent_entity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most often co-mentioned pairs of entities in the whole archive."""
+    """Find the most often co-mentioned pairs of entities in the whole archive.
+
+    Returns each pair of names that makes up at least one in 5,000 of all pairs, with its number of ``posts``.
+    """
     return frequent_pairs(Dataset(spark, data_dir)["scored_posts"])
 
 
 def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each community the five others that discuss the most similar linked entities."""
+    """Find for each community the five others that discuss the most similar linked entities.
+
+    Returns one row per ``community`` and ``place``: the ``neighbor``, the ``cosine`` of their posts per
+    knowledge-base id, and the number of ids ``shared``.
+    """
     data = Dataset(spark, data_dir)
     return nearest_communities(data["scored_posts"], data["posts"])

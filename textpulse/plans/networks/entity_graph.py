@@ -50,15 +50,27 @@ def identity_groups(results: DataFrame) -> DataFrame:
 
 
 def entity_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank entities by how central they are among the entities discussed together."""
+    """Rank entities by how central they are among the entities discussed together.
+
+    Two names are tied as strongly as the number of results that hold both. Returns one row per tied name: its
+    ``neighbors``, the summed ``strength`` of its ties, and its ``influence``, a PageRank that adds up to 1.
+    """
     return influence(Dataset(spark, data_dir)["scored_posts"])
 
 
 def entity_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group linked entities into themes of things that are discussed together."""
+    """Group linked entities into themes of things that are discussed together.
+
+    Returns one row per name that has a knowledge-base id and shares a result with another such name: the summed
+    ``strength`` of its ties, and its ``theme``, which is called after its first name.
+    """
     return themes(Dataset(spark, data_dir)["scored_posts"])
 
 
 def entity_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the knowledge-base ids and article links that denote the same thing."""
+    """Merge the knowledge-base ids and article links that denote the same thing.
+
+    An element that has both joins the two, and joins chain. Returns one row per ``link_kind`` and ``link``: its
+    ``group_id``, which is the group's first link, and the ``group_size``.
+    """
     return identity_groups(Dataset(spark, data_dir)["scored_posts"])

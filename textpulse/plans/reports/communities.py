@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from textpulse.functions import sentiment, utc
 from textpulse.operators.joins import salted_join
 from textpulse.operators.ordering import top_per_group
-from textpulse.operators.results import ALL, DELETED_AUTHOR, analysed_posts
+from textpulse.operators.results import ALL, DELETED_AUTHOR, NO_COMMUNITY, analysed_posts
 from textpulse.operators.staging import stage
 from textpulse.sources.dataset import Dataset
 
-NO_COMMUNITY = "(none)"
-
 
 def daily_mood(analysed: DataFrame) -> DataFrame:
     """Per community and day: means, clear scores, and the change from its last day with posts."""
@@ -111,25 +109,46 @@ def _analysed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each community's mood by day."""
+    """Track each community's mood by day.
+
+    Returns one row per ``community`` and ``created_day`` with analysed posts: their number and means, the clearly
+    ``positive`` and ``negative`` ones, and the ``score_change`` since its last day with posts.
+    """
     return daily_mood(_analysed(spark, data_dir))
 
 
 def sentiment_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count posts per sentiment class by month and community, with subtotals."""
+    """Count posts per sentiment class by month and community, with subtotals.
+
+    A post that is not clearly ``positive`` or ``negative`` is ``mixed`` if its magnitude is 1 or more, and else
+    ``neutral``. Returns rows of the ``grain`` ``community``, ``shard`` and ``total``, with ``(all)`` in the
+    columns that a row sums over.
+    """
     return class_counts(_analysed(spark, data_dir))
 
 
 def author_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each author's usual sentiment against that of their communities."""
+    """Set each author's usual sentiment against that of their communities.
+
+    Returns one row per known ``author``: their ``posts`` and ``communities``, their mean, lowest and highest
+    score, and the ``expected_score`` of someone average who posts in the same places.
+    """
     return author_profiles(_analysed(spark, data_dir))
 
 
 def sentiment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per community how a post's sentiment goes with its votes and comments."""
+    """Measure per community how a post's sentiment goes with its votes and comments.
+
+    Returns one row per ``community`` with ten or more measurable posts: the correlations ``score_votes``,
+    ``magnitude_votes`` and ``magnitude_comments``, each null if one side never varies.
+    """
     return engagement(_analysed(spark, data_dir))
 
 
 def extreme_posts_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each community's five most positive and five most negative posts."""
+    """List each community's five most positive and five most negative posts.
+
+    Returns one row per ``community``, ``side`` and ``place``, with the post's ``id``, ``title``, ``score`` and
+    ``magnitude``.
+    """
     return extreme_posts(_analysed(spark, data_dir))

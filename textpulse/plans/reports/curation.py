@@ -103,30 +103,50 @@ def unlisted_names(results: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def lexicon_term_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which lexicon terms drive the scores, how often they are negated, and which are never used."""
+    """Show which lexicon terms drive the scores, how often they are negated, and which are never used.
+
+    Returns one row per ``term`` that has a valence: its ``hits``, the ``negated`` ones, the ``posts`` that hold
+    it, and its ``contribution``, the sum of its signed valences.
+    """
     data = Dataset(spark, data_dir)
     return term_impact(data["posts"], data["lexicon"])
 
 
 def entity_opinion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each entity's sentiment by the five lexicon terms most often used around it."""
+    """Explain each entity's sentiment by the five lexicon terms most often used around it.
+
+    Returns one row per entity and ``place``: the ``term``, whether it was ``negated``, and the ``sentence_count``
+    of sentences that hold both.
+    """
     data = Dataset(spark, data_dir)
     return opinion_terms(data["posts"], Analyzer(data["lexicon"], data["entity_aliases"]))
 
 
 def lexicon_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per community how closely lexicon scores follow the outside model's."""
+    """Check per community how closely lexicon scores follow the outside model's.
+
+    Returns one row per ``community``: its analysed ``posts``, those whose two scores are of the ``same_class`` or
+    clearly ``opposite``, and the ``mean_abs_error`` between them.
+    """
     data = Dataset(spark, data_dir)
     return score_agreement(data["posts"], data["scored_posts"], Analyzer(data["lexicon"]))
 
 
 def entity_detection_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare per entity where alias matching finds it with where the outside model did."""
+    """Compare per entity where alias matching finds it with where the outside model did.
+
+    The model's names are mapped to entities through the aliases. Returns one row per entity: the posts
+    ``found_by_both``, by ``matching_only`` and by the ``model_only``, and ``agreement``, the share of the first.
+    """
     data = Dataset(spark, data_dir)
     return detection_agreement(data["posts"], data["scored_posts"], data["entity_aliases"])
 
 
 def missing_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names that the outside model found and the alias list lacks."""
+    """List the names that the outside model found and the alias list lacks.
+
+    Returns one row per lower-cased ``phrase``: the ``posts`` that hold it, its commonest ``spelling`` and
+    ``mid``, and its number of different ``mids``, which warns of an ambiguous name.
+    """
     data = Dataset(spark, data_dir)
     return unlisted_names(data["scored_posts"], data["entity_aliases"])

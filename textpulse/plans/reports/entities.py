@@ -155,30 +155,55 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank entities by attention, with how they are felt about and how far opinion is split."""
+    """Rank entities by attention, with how they are felt about and how far opinion is split.
+
+    Returns one row per name: its ``place`` by ``posts``, shared in a tie, its plain and salience-weighted mean
+    score, its clearly ``positive`` and ``negative`` posts, and its ``polarization``, which is 1 if those two each
+    make up half.
+    """
     return leaderboard(Dataset(spark, data_dir)["scored_posts"])
 
 
 def top_entities_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten entities that each community discusses most."""
+    """List the ten entities that each community discusses most.
+
+    Returns one row per ``community`` and ``place``: the entity's name, its ``posts`` there and their
+    ``mean_score`` for it.
+    """
     return top_entities(_entries(spark, data_dir))
 
 
 def entity_rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow attention and sentiment towards each entity over a trailing week."""
+    """Follow attention and sentiment towards each entity over a trailing week.
+
+    Returns one row per name and ``created_day`` on which it was discussed: that day's ``posts``, and ``posts_7d``
+    and ``mean_score_7d`` over it and the six calendar days before.
+    """
     return trailing_week(_entries(spark, data_dir))
 
 
 def trending_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's ten entities whose attention rose most."""
+    """Find each day's ten entities whose attention rose most.
+
+    Returns one row per ``created_day`` and ``place``: the entity's ``posts`` and ``mean_score`` that day, its
+    ``prior_posts`` in the seven days before, and the ``rise`` from those to seven times its posts.
+    """
     return trending(_entries(spark, data_dir))
 
 
 def entity_monthly_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether sentiment towards an entity changed from one month to the next."""
+    """Test whether sentiment towards an entity changed from one month to the next.
+
+    Returns one row per name and month for which it and the month before each have two or more posts: both counts
+    and mean scores, and the ``t_value`` of the change, which is null if the scores do not vary.
+    """
     return monthly_shift(_entries(spark, data_dir))
 
 
 def community_entity_stance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where a community feels differently about an entity than everyone else."""
+    """Show where a community feels differently about an entity than everyone else.
+
+    Returns one row per ``community`` and name with two or more posts both there and elsewhere: the count and mean
+    score of each side, and the ``gap`` between the means.
+    """
     return stances(_entries(spark, data_dir))

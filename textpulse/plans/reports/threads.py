@@ -71,18 +71,30 @@ def _tallies(comments: DataFrame, analyzer: Analyzer, *columns: str) -> DataFram
 
 
 def thread_reception(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each post's own sentiment with that of the comments it drew."""
+    """Compare each post's own sentiment with that of the comments it drew.
+
+    Returns one row per post that has comments: its ``post_score``, the ``comment_score`` of all their sentences
+    together, the ``comment_count``, and how many are ``positive`` and ``negative`` on balance.
+    """
     data = Dataset(spark, data_dir)
     return reception(data["posts"], data["post_comments"], Analyzer(data["lexicon"]))
 
 
 def reply_sentiment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per community how the tone of a comment carries over to its replies."""
+    """Measure per community how the tone of a comment carries over to its replies.
+
+    Returns one row per ``community``, ``parent_tone`` and ``reply_tone``: the number of ``replies``, and their
+    ``reply_share`` among all replies to that tone there.
+    """
     data = Dataset(spark, data_dir)
     return tone_transitions(data["posts"], data["post_comments"], Analyzer(data["lexicon"]))
 
 
 def comment_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the reply trees and roll sentiment up from every comment's descendants."""
+    """Rebuild the reply trees and roll sentiment up from every comment's descendants.
+
+    A comment whose parent is missing is a root, and those in or under a cycle are left out. Returns one row per
+    comment: its ``root_id``, ``depth`` and ``descendants``, and the score and magnitude of its whole branch.
+    """
     data = Dataset(spark, data_dir)
     return branch_sentiment(data["post_comments"], Analyzer(data["lexicon"]))

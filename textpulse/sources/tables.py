@@ -206,6 +206,11 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return files.is_folder(spark, path) and files.exists(spark, f"{path}/_versions")
 
 
+def beside(path: str, purpose: str) -> str:
+    """Where a table's companion lies by default, as in ``results_rejects`` for ``results``."""
+    return f"{path.rstrip('/')}_{purpose}"
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``: cast by name, null where missing, others left out."""
     types = {name.lower(): kind for name, kind in rows.dtypes}

@@ -185,25 +185,41 @@ def _replayed(spark: SparkSession, data_dir: str, start: Callable, schema: T.Str
 
 
 def stream_entity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor mentions and sentiment per entity over six-hour windows that start every two hours."""
+    """Monitor mentions and sentiment per entity over six-hour windows that start every two hours.
+
+    Returns one row per ``window_start`` and entity: the ``messages`` that name it, its ``mentions`` in them, and
+    their ``score``.
+    """
     windows = _replayed(spark, data_dir, start_entity_windows, WINDOW)
     score = sentiment.score(count="mentions").alias("score")
     return windows.select("window_start", "entity_name", "messages", "mentions", score)
 
 
 def stream_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain running totals per entity, taking back a post's share when a newer version arrives."""
+    """Maintain running totals per entity, taking back a post's share when a newer version arrives.
+
+    Returns one row per entity that a post's newest message names: its ``posts``, its ``mentions``, and their
+    ``score`` and ``magnitude``.
+    """
     totals = _replayed(spark, data_dir, start_entity_totals, TOTAL)
     return totals.select("entity_name", "posts", "mentions", *sentiment.measures("mentions"))
 
 
 def stream_entity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the messages about each entity into bursts of attention, with their sentiment."""
+    """Group the messages about each entity into bursts of attention, with their sentiment.
+
+    A pause of more than 30 minutes ends a burst. Returns one row per burst, finished or not: its ``first_time``
+    and ``last_time``, its ``messages``, and the ``score`` of the entity's mentions.
+    """
     bursts = _replayed(spark, data_dir, start_entity_bursts, BURST)
     score = sentiment.score(count="mentions").alias("score")
     return bursts.select("entity_name", "first_time", "last_time", "messages", score)
 
 
 def stream_negative_entity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when three messages in a row speak badly of the same entity."""
+    """Raise an alert when three messages in a row speak badly of the same entity.
+
+    Returns one row per unbroken run of such messages, however long: the entity, and the third message's
+    ``message_id``, post ``id`` and ``publish_time``.
+    """
     return _replayed(spark, data_dir, start_negative_alerts, ALERT).select(*ALERT.names)

@@ -29,11 +29,13 @@ def pair_answers(calls: DataFrame, max_delay_seconds: int = utc.MINUTE) -> DataF
 
     On a stream either side may arrive first and at any time, so both wait in the join's state, cut down
     to a few numbers. A slot of time is part of the join key, so only calls close in time are compared.
+    A watermark on ``called_at`` bounds the state, and drops the calls that arrive behind it.
     """
 
     def answers(analysis: str, *columns: Column | str) -> DataFrame:
         chosen = calls.where(succeeded() & (F.col("analysis") == analysis))
-        once = chosen.select("call_id", "post_id", "attempt", "called_at", *columns).dropDuplicates(["call_id"])
+        slim = chosen.select("call_id", "post_id", "attempt", "called_at", *columns)
+        once = slim.dropDuplicates(["call_id", "called_at"])
         return once.withColumnsRenamed({"call_id": f"{analysis}_call_id", "called_at": f"{analysis}_at"})
 
     deadline = F.col("document_at") + F.make_dt_interval(secs=F.lit(max_delay_seconds))
@@ -51,7 +53,12 @@ def start_pairing(calls: DataFrame, target: str, checkpoint: str, interval: str
 
 
 def stream_pair_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the outside model's document and entity answers as they arrive on two streams."""
+    """Join the outside model's document and entity answers as they arrive on two streams.
+
+    Two answers pair up if they are for the same post and attempt, and the entity call came within a minute after
+    the document call. Returns one row per pair: both call ids, the ``post_id``, the document's ``score`` and
+    ``magnitude``, and the number of ``entities``.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("pairs")
     start_pairing(replay(data, "model_calls"), target, data.output("checkpoint")).awaitTermination()

@@ -95,7 +95,11 @@ def _hour() -> Column:
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live hourly view of the topic's volume and mood."""
+    """Keep a live hourly view of the topic's volume and mood.
+
+    Returns one row per ``hour_start``: the accepted ``messages``, those ``positive`` and ``negative`` on balance,
+    and the ``score`` and ``magnitude`` of all the hour's sentences.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("hours")
     stream, analyzer = replay_topic(data).stream(), Analyzer(data["lexicon"])
@@ -104,7 +108,11 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the topic's health by hour: accepted, refused and redelivered messages."""
+    """Watch the topic's health by hour: accepted, refused and redelivered messages.
+
+    Returns one row per ``hour_start`` and ``outcome``: all ``deliveries``, the different ``messages`` among them,
+    and those messages' ``payload_bytes``.
+    """
     data = Dataset(spark, data_dir)
     target = data.output("outcomes")
     stream = replay_topic(data).stream()
