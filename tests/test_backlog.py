@@ -13,6 +13,7 @@ from textpulse import schemas
 from textpulse.definitions import definition
 from textpulse.operators import messages
 from textpulse.operators.analyzer import Analyzer
+from textpulse.operators.backlog import in_runs
 from textpulse.plans.backlog import publishing, reuse, scoring
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
@@ -75,6 +76,21 @@ def test_a_restarted_drain_ends_with_the_same_table(odd, target, despite_crashes
     assert earlier.count() == odd["scored_posts"].count() and earlier.exceptAll(odd["scored_posts"]).isEmpty()
 
 
+def test_a_drain_skips_what_another_job_finishes_between_its_runs(spark, scorer, path, monkeypatch):
+    crawls = [(post, "good", None, "2017_04", 1) for post in "abc"]
+    posts = spark.createDataFrame(crawls, schemas.record(schemas.POST, shard=schemas.STRING, retrieved_on=schemas.LONG))
+
+    def interrupted(*arguments, **options):
+        first, *later = in_runs(*arguments, **options)
+        yield first
+        ResultTable(spark, path("results")).append(posts.where("id = 'b'"))
+        yield from later
+
+    monkeypatch.setattr(scoring, "in_runs", interrupted)
+    added = scoring.drain_backlog(posts, scorer, path("results"), cap=1)
+    assert_same_rows(added.select("id", "run_no").collect(), [("a", 1), ("c", 2)])
+
+
 def test_replacing_a_month_is_safe_to_repeat_and_to_fail(odd, scorer, path):
     table = scoring.monthly_results(odd.spark, path("results"))
 

@@ -120,6 +120,14 @@ def test_a_service_token_is_read_only_when_a_request_is_made(run, monkeypatch):
         run("annotate")
 
 
+def test_exports_to_a_catalog_table_add_each_result_once(spark, path, run):
+    for post in "ab":
+        run("enrich", "--query", f"SELECT '{post}' AS id, 'good' AS title")
+        run("export-table", "--table", "exported")
+    run("export-table", "--table", "exported")
+    assert_same_rows(spark.table("exported").select("id", "score").collect(), [("a", 0.5), ("b", 0.5)])
+
+
 def test_a_live_view_goes_on_from_where_it_stopped(spark, path, run):
     for _ in range(2):
         cli.main(["probe", "--topic", path("topic"), "--count", "3"], spark)

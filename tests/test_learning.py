@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 from textpulse.definitions import with_common_tables
 from textpulse.learning import embeddings, language, lexicon, linking, recognizer, salience, sentiment, topics
 from textpulse.learning.vocabulary import common_terms
@@ -171,6 +171,13 @@ def test_a_vocabulary_keeps_the_commonest_terms_within_its_limit(spark):
     assert sorted(row.term for row in chosen.collect()) == ["b", "c"]
 
 
+def test_a_context_is_the_nearby_words_of_the_same_sentence(spark, analyzer):
+    crawls = [("a", "one two three New York four. five", "two Paris", 1)]
+    posts = spark.createDataFrame(crawls, "id string, title string, selftext string, retrieved_on long")
+    counts = embeddings.context_counts(posts, analyzer, reach=2).collect()
+    assert_same_rows(counts, [*[("New York", word, 1) for word in ("two", "three", "four")], ("Paris", "two", 1)])
+
+
 def test_entities_of_like_context_get_like_vectors(spark, path):
     contexts = {"pet": ["barks", "purrs", "sleeps", "eats"], "drink": ["brews", "pours", "steams", "cools"]}
     counts = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import shutil
 import uuid
 from datetime import datetime, timedelta, timezone
@@ -16,11 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from textpulse import schemas
 from textpulse.definitions import definition
+from textpulse.operators import messages
 from textpulse.plans.enrichment.enrich import enrich_topic_stream
 from textpulse.sources.dataset import Dataset
+from textpulse.sources.posts import probe_posts
 from textpulse.sources.tables import Table
 from textpulse.sources.topics import FolderTopic
-from textpulse.streaming import enrichment, entities, model_answers, traffic
+from textpulse.streaming import enrichment, entities, model_answers, replay, traffic
+from textpulse.streaming.publishing import start_publishing
 from textpulse.streaming.views import LatestTable
 
 MIDNIGHT = datetime(2017, 6, 6, tzinfo=timezone.utc)
@@ -87,6 +91,23 @@ def test_crashes_lose_and_double_nothing(spark, odd_in_files, path, monkeypatch,
         assert_same_rows(rejects.collect(), refused)
 
 
+@pytest.mark.parametrize("files, batches", [(3, 3), (4, 4), (5, 3), (8, 3), (300, 3), (10_000, 10)])
+def test_a_replay_has_several_batches_of_bounded_size(files, batches):
+    assert math.ceil(files / replay.files_per_batch(files, 3)) == batches
+
+
+def test_a_stream_of_probes_keeps_reaching_the_topic(spark, path):
+    topic = FolderTopic(spark, path("topic")).create()
+    query = start_publishing(probe_posts(spark, 4, streaming=True), topic, path("checkpoint"), "1 second")
+    try:
+        while len(query.recentProgress) < 2:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    ids = [row.id for row in messages.decode(topic.read()).collect()]
+    assert len(set(ids)) == len(ids) >= 8
+
+
 def test_a_late_message_joins_two_bursts_across_midnight(deliver):
     start = entities.start_entity_bursts
     assert deliver(start, (1, -20, "a", "paris"), (2, 40, "b", "paris")).count() == 2

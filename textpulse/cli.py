@@ -28,7 +28,7 @@ from textpulse.plans.enrichment.enrich import enrich
 from textpulse.plans.exchange import exports, loading
 from textpulse.plans.maintenance import cleanup, linking, rescoring
 from textpulse.plans.models import annotation, answers
-from textpulse.session import build_session
+from textpulse.session import build_session, run_folder
 from textpulse.sources.dataset import TABLES, Dataset
 from textpulse.sources.hosted import HostedModel
 from textpulse.sources.posts import probe_posts, read_months
@@ -37,6 +37,7 @@ from textpulse.sources.starter_lexicon import starter_lexicon
 from textpulse.sources.tables import Table, beside
 from textpulse.sources.topics import open_topic
 from textpulse.streaming import enrichment, entities, traffic
+from textpulse.streaming.publishing import start_publishing
 
 log = logging.getLogger(__name__)
 
@@ -258,6 +259,17 @@ def _export_reports(data: Dataset, args: argparse.Namespace) -> None:
     exports.write_reports(ResultTable(data.spark, args.target).read(), args.output)
 
 
+@_command(
+    "export-table",
+    TARGET,
+    _option("--table", "name of a table in the session's catalog", required=True),
+    _option("--format", "its data source (default: %(default)s)", default="parquet"),
+)
+def _export_table(data: Dataset, args: argparse.Namespace) -> None:
+    """Append the results written since the last export to a catalog table."""
+    exports.append_to_catalog(ResultTable(data.spark, args.target).read(), args.table, format=args.format)
+
+
 @_command(
     "watch",
     _option("view", "one of: %(choices)s", choices=LIVE_VIEWS, metavar="VIEW"),
@@ -280,10 +292,17 @@ def _watch(data: Dataset, args: argparse.Namespace) -> None:
     TOPIC,
     _option("--count", "how many (default: %(default)s)", type=int, default=10),
     _option("--seed", "gives the same ids each time (default: new ones)"),
+    _option("--interval", "keep publishing that many at this pace, as in '1 minute' (default: once)"),
 )
 def _probe(data: Dataset, args: argparse.Namespace) -> None:
     """Publish posts that are known to be positive, to check a deployment."""
-    open_topic(data.spark, args.topic).publish(probe_posts(data.spark, args.count, args.seed), attributes=True)
+    topic = open_topic(data.spark, args.topic)
+    probes = probe_posts(data.spark, args.count, args.seed, streaming=bool(args.interval))
+    if args.interval:
+        checkpoint = run_folder(data.spark, "probes")
+        start_publishing(probes, topic, checkpoint, args.interval, attributes=True).awaitTermination()
+    else:
+        topic.publish(probes, attributes=True)
 
 
 @_command(

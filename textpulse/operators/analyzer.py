@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import arrays, entities, sentiment
+from textpulse.functions.entities import LINK_KEYS
 from textpulse.operators.joins import Dictionary
 from textpulse.operators.tokens import (
     MAX_PHRASE_TOKENS,
@@ -43,13 +44,20 @@ class Analyzer:
         keys = keys_of(docs)
         if self._aliases is None:
             return self.tally(docs).select(*keys, *sentiment.measures(), entities.no_entities().alias("entity"))
-        described = self._describe(self._by_entity(docs))
-        most_mentioned_first = [-F.col("mentions"), "entity_name"]
-        tally = F.struct(*most_mentioned_first, "mentions", "entity_net", "entity_gross", *entities.LINK_KEYS)
-        ranked = F.sort_array(F.collect_list(F.when(F.col("mentions") > 0, tally))).alias("ranked")
-        sums = [F.sum(name).alias(name) for name in ("net", "gross", "mentions")]
-        posts = described.groupBy(*keys, "sentences").agg(*sums, ranked)
-        return posts.select(*keys, *sentiment.measures(), F.transform("ranked", _entity_element).alias("entity"))
+        # Structs sort by their fields in turn, which puts the most mentioned entity first and ties in order of name.
+        tally = F.struct(-F.col("mentions"), "entity_name", "mentions", "entity_net", "entity_gross", *LINK_KEYS)
+        posts = (
+            self._describe(self._by_entity(docs))
+            .groupBy(*keys, "sentences")
+            .agg(
+                F.sum("net").alias("net"),
+                F.sum("gross").alias("gross"),
+                F.sum("mentions").alias("all_mentions"),
+                F.sort_array(F.collect_list(F.when(F.col("mentions") > 0, tally))).alias("tallies"),
+            )
+        )
+        entity = F.transform("tallies", lambda each: _entity_element(each, F.col("all_mentions")))
+        return posts.select(*keys, *sentiment.measures(), entity.alias("entity"))
 
     def tally(self, docs: DataFrame) -> DataFrame:
         """Per document: its number of ``sentences`` and their ``net`` and ``gross`` value."""
@@ -127,8 +135,9 @@ class Analyzer:
         )
 
     def _describe(self, named: DataFrame) -> DataFrame:
+        """Add the ``kind`` and the links of ``entity_name``, null where the catalog has none."""
         if self._catalog is None:
-            return named.withColumns(dict.fromkeys(["kind", *entities.LINK_KEYS], F.lit(None).cast("string")))
+            return named.withColumns(dict.fromkeys(["kind", *LINK_KEYS], F.lit(None).cast("string")))
         return self._catalog.join(named)
 
 
@@ -146,13 +155,13 @@ def _net_and_gross(value: Column, prefix: str = "") -> list[Column]:
     return [F.sum(value).alias(f"{prefix}net"), F.sum(F.abs(value)).alias(f"{prefix}gross")]
 
 
-def _entity_element(tally: Column) -> Column:
+def _entity_element(tally: Column, all_mentions: Column) -> Column:
     return arrays.struct(
         name=tally["entity_name"],
-        salience=tally["mentions"] / F.col("mentions"),
+        salience=tally["mentions"] / all_mentions,
         magnitude=sentiment.magnitude(tally["entity_gross"]),
         score=sentiment.score(tally["entity_net"], tally["mentions"]),
-        **{link: tally[link] for link in entities.LINK_KEYS},
+        **{link: tally[link] for link in LINK_KEYS},
     )
 
 

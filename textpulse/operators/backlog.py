@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textpulse.operators.joins import Dictionary
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.ordering import numbered
+from textpulse.operators.staging import stage
+
+
+class Run(NamedTuple):
+    """The posts of one capped run, and a condition on ``id`` that holds for the range that they lie in."""
+
+    posts: DataFrame
+    in_range: Column
 
 
 def mark_finished(posts: DataFrame, results: DataFrame) -> DataFrame:
@@ -55,18 +65,24 @@ def next_batch(crawls: DataFrame, results: DataFrame, cap: int | None) -> DataFr
     return waiting if cap is None or check_cap(cap) >= crawls.count() else take_batch(waiting, cap)
 
 
-def in_runs(posts: DataFrame, cap: int) -> Iterator[tuple[DataFrame, Column]]:
-    """All posts, given one row per id, ``cap`` at a time in order of id, each time with its range of ids.
+def in_runs(posts: DataFrame, cap: int, within: Sequence[str] = ()) -> Iterator[Run]:
+    """All posts, given one row per id, ``cap`` at a time in order of id.
 
-    The posts are sorted and stored once, and a run opens only the files that hold its rows.
+    With columns ``within``, the posts are taken group after group, and no run spans two groups. The posts
+    are sorted and stored once, and a run opens only the files that hold its rows.
     """
     check_cap(cap)
-    ordered = numbered(posts, ["id"], "position").withColumn("file", F.input_file_name())
-    runs = ordered.groupBy(F.floor((F.col("position") - 1) / cap)).agg(F.min("id"), F.max("id"), F.collect_set("file"))
-    for _, first, last, files in sorted(runs.collect()):
+    ordered = numbered(posts, [*within, "id"], "position").withColumn("file", F.input_file_name())
+    ordered = ordered.withColumn("group", F.array(*within).cast("array<string>"))
+    starts = Dictionary(stage(ordered.groupBy("group").agg(F.min("position").alias("start"))), "group")
+    runs = starts.join(ordered).groupBy("start", F.floor((F.col("position") - F.col("start")) / cap), *within)
+    bounds = runs.agg(F.min("id"), F.max("id"), F.collect_set("file"))
+    for _, _, *group, first, last, files in sorted(bounds.collect()):
         in_range = F.col("id").between(first, last)
         stored = posts.sparkSession.read.schema(posts.schema).parquet(*map(unquote, files))
-        yield stored.where(in_range).repartition("id"), in_range
+        for name, value in zip(within, group):
+            stored = stored.where(F.col(name).eqNullSafe(value))
+        yield Run(stored.where(in_range).repartition("id"), in_range)
 
 
 def check_cap(cap: int) -> int:

@@ -38,7 +38,8 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for range_no, first_serial, size in sizes:
         shifts[range_no] = position - first_serial
         position += size
-    return stored.select(*rows.columns, (F.col("serial") + F.lit(shifts)[F.col("range")]).alias(name))
+    shift = F.expr(f"array({', '.join(map(str, shifts))})[range]")
+    return stored.select(*rows.columns, (F.col("serial") + shift).alias(name))
 
 
 def running(

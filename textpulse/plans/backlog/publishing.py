@@ -22,9 +22,12 @@ from textpulse.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
+DEFAULT_YEAR = "2017"
+# The most posts that one backfill publishes.
 BACKFILL_CAP = 1_000_000
+# Where order matters, this many messages are published at a time.
 WAVE_SIZE = 100_000
-DEFAULT_YEAR = "2017"
+# The loop gives up after this many backfills in a row that led to no result.
 MAX_FRUITLESS_PASSES = 3
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textpulse import schemas
 from textpulse.operators.analyzer import Analyzer
-from textpulse.operators.backlog import check_cap, in_runs, next_batch, pending
+from textpulse.operators.backlog import in_runs, next_batch, pending
 from textpulse.operators.latest import latest_crawl, latest_result
 from textpulse.operators.staging import with_constants
 from textpulse.operators.tokens import documents
@@ -20,6 +20,7 @@ from textpulse.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
+# The most posts that one run scores and commits.
 RUN_CAP = 100_000
 DEFAULT_MONTH = "2017_04"
 _DRAIN = "drain_backlog"
@@ -40,25 +41,25 @@ def score_month(
 def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int = RUN_CAP) -> DataFrame:
     """Score every post that the target lacks, shard by shard, committing after each ``cap`` posts.
 
-    Rows are stored with their ``shard`` and ``run_no``. The table remembers the last run's number, so a
-    restart carries on where it stopped. Returns the rows of all runs.
+    The archive is held against the whole target once. Each run then looks in the target again, for what was
+    written since. Rows are stored with their ``shard`` and ``run_no``. The table remembers the last run's
+    number, so a restart carries on where it stopped. Returns the rows of all runs.
     """
-    check_cap(cap)
     table = ResultTable(posts.sparkSession, target, shard=schemas.STRING, run_no=schemas.INT)
-    first_shards = posts.groupBy("id").agg(F.min("shard").alias("shard"))
-    for shard, waiting in sorted(pending(first_shards, table.read()).groupBy("shard").count().collect()):
-        month = documents(latest_crawl(read_month(posts, shard)), "id", "shard")
-        runs = [(month, F.lit(True))] if waiting <= cap else in_runs(pending(month, table.read()), cap)
-        for docs, in_range in runs:
-            _run(table, analyzer, pending(docs, table.read().where(in_range)))
+    written_since = table.newer_than_now()
+    backlog = documents(pending(_from_first_shard(posts), table.read()), "id", "shard")
+    for run in in_runs(backlog, cap, within=["shard"]):
+        run_no = table.version().batches.get(_DRAIN, 0) + 1
+        docs = pending(run.posts, table.read().where(written_since & run.in_range))
+        results = with_constants(analyzer.enrich(docs), {"run_no": F.lit(run_no)})
+        log.info("Run %d scored %d posts", run_no, table.append(results, Batch(_DRAIN, run_no)))
     return table.read().where(F.col("run_no").isNotNull())
 
 
-def _run(table: ResultTable, analyzer: Analyzer, docs: DataFrame) -> None:
-    run_no = table.version().batches.get(_DRAIN, 0) + 1
-    results = with_constants(analyzer.enrich(docs), {"run_no": F.lit(run_no)})
-    if written := table.append(results, Batch(_DRAIN, run_no)):
-        log.info("Run %d scored %d posts", run_no, written)
+def _from_first_shard(posts: DataFrame) -> DataFrame:
+    """Each post's latest crawl within the first shard that holds it."""
+    first = F.min_by(F.struct("shard", "title", "selftext"), F.struct("shard", F.bitwise_not("retrieved_on")))
+    return posts.groupBy("id").agg(first.alias("crawl")).select("id", "crawl.*")
 
 
 def monthly_results(spark: SparkSession, target: str) -> ResultTable:

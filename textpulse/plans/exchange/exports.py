@@ -1,4 +1,4 @@
-"""Results in the shapes that other tools want: JSON reports and a flat entity table."""
+"""Results in the shapes that other tools want: JSON reports, a flat entity table and a catalog table."""
 
 from __future__ import annotations
 
@@ -62,6 +62,18 @@ def write_entity_table(results: DataFrame, target: str) -> DataFrame:
     return table.read()
 
 
+def append_to_catalog(results: DataFrame, table: str, **writer_options: str) -> None:
+    """Append to a catalog table the results that are newer than all it holds, creating it if it is absent.
+
+    Repeating the call adds nothing twice. Rows that were changed or purged at the source stay as they were.
+    """
+    spark = results.sparkSession
+    if spark.catalog.tableExists(table):
+        (exported,) = spark.table(table).agg(F.max("insert_id")).first()
+        results = results if exported is None else results.where(F.col("insert_id") > exported)
+    results.select(*schemas.STORED_RESULT.names).write.saveAsTable(table, mode="append", **writer_options)
+
+
 def export_entity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a JSON report per analysed post, and list the reports entity by entity as they read back.
 

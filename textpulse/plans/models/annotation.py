@@ -49,7 +49,7 @@ def annotate_posts(
     rejected = Table(posts.sparkSession, rejects, schemas.REJECTED_POST)
     failed = F.col("outcome") != SCORED
 
-    def run(docs: DataFrame) -> DataFrame:
+    def call_and_store(docs: DataFrame) -> DataFrame:
         outcomes = stage(annotate(docs, make_model, retry, max_concurrent_calls, calls_per_task))
         failures = rejected.append(outcomes.where(failed).withColumnRenamed("outcome", "reason"))
         written = results.append(fill_failures(outcomes, failed) if mark_failures else outcomes.where(~failed))
@@ -58,8 +58,8 @@ def annotate_posts(
 
     waiting = documents(pending(posts, results.read()), "id")
     if waiting.count() <= posts_per_run:
-        return run(waiting)
-    stored = [file for docs, _ in in_runs(waiting, posts_per_run) for file in run(docs).inputFiles()]
+        return call_and_store(waiting)
+    stored = [file for run in in_runs(waiting, posts_per_run) for file in call_and_store(run.posts).inputFiles()]
     return posts.sparkSession.read.schema(ANNOTATION).parquet(*map(unquote, stored))
 
 
