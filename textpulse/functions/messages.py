@@ -32,12 +32,12 @@ def message_attributes() -> Column:
 def decode_payload(payload: Column) -> Column:
     """``(outcome, id, title, selftext)`` of a payload. The fields are null unless it is accepted."""
 
-    def judge(post: Column) -> Column:
+    def with_outcome(post: Column) -> Column:
         accepted = post["id"].isNotNull()
         outcome = F.when(accepted, ACCEPTED).when(post.isNull(), MALFORMED).otherwise(MISSING_ID)
         return arrays.struct(outcome=outcome, **{name: F.when(accepted, post[name]) for name in schemas.POST.names})
 
-    return arrays.let(_parse_post(payload), judge)
+    return arrays.let(_parse_post(payload), with_outcome)
 
 
 def _parse_post(payload: Column) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.operators.joins import salted_join
+from textpulse.operators.joins import Dictionary, repeated_join, salted_join
+from textpulse.operators.ordering import numbered
 from textpulse.operators.staging import stage, stage_measuring
 
 MAX_LEVELS = 10
@@ -25,52 +26,63 @@ def modular_groups(edges: DataFrame) -> DataFrame:
     A group is named by its smallest node, and never spans parts of the graph that no path connects.
     """
     edges, graph = stage_measuring(edges, weight=F.sum("weight"))
-    nodes = stage(edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")))
-    members = level = nodes.withColumn("group", F.col("node"))
+    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    # Each node starts in a group of its own, and the work is done on the groups' numbers.
+    members = level = numbered(strengths, ["node"], "group")
     for level_no in range(MAX_LEVELS if graph["weight"] else 0):
+        edges, level = _contract(edges, level)
         level, sweeps = _settle(edges, level, graph["weight"], level_no)
-        members = _relabel(members, "group", level, "node")
+        members = _relabel(members, "group", level, spread_by="node")
         if sweeps == 1:
             break
-        joined = _relabel(_relabel(edges, "src", level, "dst"), "dst", level, "src").where(F.col("src") != F.col("dst"))
-        edges = stage(joined.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        level = level.groupBy("group").agg(F.sum("strength").alias("strength")).withColumn("node", F.col("group"))
     members = stage(members)
     names = members.groupBy("group").agg(F.min("node")).toDF("node", "group")
-    return _relabel(members, "group", names, "node").select("node", "strength", "group")
+    return _relabel(members, "group", names, spread_by="node").select("node", "strength", "group")
+
+
+def _contract(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph in which each group is one node. Every node has a loop of weight 0, so that it can choose to stay."""
+    between = _relabel(_relabel(edges, "src", nodes, spread_by="dst"), "dst", nodes, spread_by="src")
+    loops = nodes.selectExpr("group AS src", "group AS dst", "0 AS weight")
+    merged = between.where("src <> dst").unionByName(loops).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    groups = nodes.groupBy("group").agg(F.sum("strength").alias("strength"))
+    return stage(merged), groups.withColumn("node", F.col("group"))
 
 
 def _settle(edges: DataFrame, nodes: DataFrame, total: int, level_no: int) -> tuple[DataFrame, int]:
-    for sweep in range(1, MAX_SWEEPS + 1):
-        nodes, found = stage_measuring(_sweep(edges, nodes, total, level_no, sweep), gain=F.sum("gain"))
-        if 2 * found["gain"] < MIN_GAIN * total:
-            break
+    """Let the nodes move until little is left to gain. Returns them with the number of sweeps that it took."""
+    with repeated_join(edges, "dst", "src", nodes.count()) as along_edges:
+        for sweep in range(1, MAX_SWEEPS + 1):
+            ties = along_edges(nodes.selectExpr("node AS dst", "group AS option"))
+            choices = _best_groups(ties.groupBy("src", "option").agg(F.sum("weight").alias("weight")), nodes, total)
+            # Only half of the nodes move at a time. If all did, neighbours would keep swapping places.
+            its_turn = f"pmod(xxhash64(src, {level_no}, {(sweep + 1) // 2}), 2) = {sweep % 2}"
+            moved = choices.selectExpr("src AS node", "strength", f"if({its_turn}, best, group) AS group", "gain")
+            nodes, found = stage_measuring(moved, gain=F.sum("gain"))
+            if 2 * found["gain"] < MIN_GAIN * total:
+                break
     return nodes, sweep
 
 
-def _sweep(edges: DataFrame, nodes: DataFrame, total: int, level_no: int, sweep: int) -> DataFrame:
-    """Let half of the nodes move. If all did, neighbours would keep swapping places."""
-    staying = nodes.select(F.col("node").alias("src"), F.col("group").alias("dst"), F.lit(0).alias("weight"))
-    ties = _relabel(edges, "dst", nodes, "src").unionByName(staying)
-    ties = ties.groupBy(F.col("src").alias("node"), F.col("dst").alias("option")).agg(F.sum("weight").alias("weight"))
+def _best_groups(ties: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """From each node's ``weight`` towards each group it could opt for: its ``best`` one and the ``gain`` of moving."""
     volumes = nodes.groupBy(F.col("group").alias("option")).agg(F.sum("strength").alias("volume"))
-    is_own = F.col("option") == F.col("group")
-    others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
-    merit = F.col("weight") - F.col("strength") * (others / total)
-    best = F.max_by("option", F.struct(merit, is_own, "option"))
-    # A decimal adds up to the same total in any order, so the decision to stop is repeatable too.
-    gain = (F.max(merit) - F.max(F.when(is_own, merit))).cast("decimal(28,3)")
-    its_turn = F.pmod(F.xxhash64("node", F.lit(level_no), F.lit((sweep + 1) // 2)), F.lit(2)) == sweep % 2
+    by_chance = f"strength * ((volume - if(option = group, strength, 0)) / {total})"
     return (
-        salted_join(ties, volumes, "option", "node")
-        .join(nodes.select("node", "strength", "group"), "node")
-        .groupBy("node", "strength", "group")
-        .agg(best.alias("best"), gain.alias("gain"))
-        .select("node", "strength", F.when(its_turn, F.col("best")).otherwise(F.col("group")).alias("group"), "gain")
+        Dictionary(volumes, "option")
+        .join(ties, "inner")
+        .join(nodes.selectExpr("node AS src", "strength", "group"), "src")
+        .selectExpr("*", f"weight - {by_chance} AS merit", "option = group AS stays")
+        .groupBy("src", "strength", "group")
+        .agg(
+            F.expr("max_by(option, struct(merit, stays, option)) AS best"),
+            # A decimal adds up to the same total in any order, so the decision to stop is repeatable too.
+            F.expr("CAST(max(merit) - max(if(stays, merit, NULL)) AS DECIMAL(28, 3)) AS gain"),
+        )
     )
 
 
 def _relabel(rows: DataFrame, column: str, nodes: DataFrame, spread_by: str) -> DataFrame:
     """Replace the node in ``column`` by its group."""
-    groups = nodes.select(F.col("node").alias(column), F.col("group").alias("label"))
-    return salted_join(rows, groups, column, spread_by).withColumn(column, F.col("label")).drop("label")
+    groups = nodes.selectExpr(f"node AS {column}", "group AS label")
+    return salted_join(rows, groups, column, spread_by).drop(column).withColumnRenamed("label", column)

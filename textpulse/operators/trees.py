@@ -40,7 +40,7 @@ def roll_up(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
         open_ended = (F.col("depth") == stride) | F.col("reached")
         settled.append(doubled.where(~open_ended).drop("reached"))
         state = doubled.where(open_ended).drop("reached")
-    # When a pass brings no node to its root, those that still climb are going round a cycle.
+    # When a pass brings no node to its root, those that still climb are in or under a cycle.
     rooted = reduce(DataFrame.unionByName, settled, state.where(F.col("depth") < stride))
     return rooted.select("id", F.col("top").alias("root_id"), F.col("depth").cast("int"), *sums)
 

@@ -31,7 +31,7 @@ def stale_results(posts: DataFrame, results: DataFrame) -> DataFrame:
     Texts are compared by their SHA-256, so none is shuffled.
     """
     digest = text.digest(F.to_json(F.struct("title", "selftext")))
-    crawls = posts.select("id", "retrieved_on", digest.alias("digest")).distinct()
+    crawls = posts.groupBy("id", "retrieved_on").agg(F.any_value(digest).alias("digest"))
     scored = latest_result(results).select("id", F.col("score").alias("old_score"), "loaded_at")
     seen_by_then = F.when(F.col("retrieved_on") <= F.unix_seconds("loaded_at"), F.col("retrieved_on"))
     edited = F.max_by("digest", "retrieved_on") != F.max_by("digest", seen_by_then)
@@ -60,7 +60,7 @@ def revise_lexicon(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def changed_by_revision(posts: DataFrame, lexicon: DataFrame, revised: DataFrame) -> DataFrame:
-    """Old and new sentiment of the posts that a lexicon and its revision judge differently.
+    """Old and new sentiment of the posts that a lexicon and its revision score differently.
 
     Each text is split into tokens once and scored with both.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions import arrays, entities, sentiment
@@ -45,7 +45,7 @@ def frequent_pairs(results: DataFrame, one_in: int = 5_000) -> DataFrame:
     return counts.where(F.col("posts") >= threshold)
 
 
-def _by_names(pairs: DataFrame):
+def _by_names(pairs: DataFrame) -> GroupedData:
     return pairs.groupBy(F.col("a.name").alias("entity_a"), F.col("b.name").alias("entity_b"))
 
 

@@ -6,7 +6,7 @@ over those rows, so an entity in a third of all posts costs no more there than a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textpulse.functions import sentiment, utc
@@ -91,7 +91,8 @@ def trending(entries: DataFrame, count: int = 10) -> DataFrame:
     return top.select("created_day", "place", "entity_name", "posts", "prior_posts", "rise", "mean_score")
 
 
-def _days(first: int, last: int):
+def _days(first: int, last: int) -> WindowSpec:
+    """An entity's rows from ``first`` to ``last`` calendar days after the current one."""
     return Window.partitionBy("entity_name").orderBy(F.unix_date("created_day")).rangeBetween(first, last)
 
 

@@ -144,7 +144,7 @@ def start_negative_alerts(
     day_ends = DailyTable(spark, f"{checkpoint}/day_ends", VERDICT, "publish_time")
     newest_first = [F.desc("publish_time"), F.desc("message_id")]
 
-    def judge(docs: DataFrame) -> DataFrame:
+    def to_verdicts(docs: DataFrame) -> DataFrame:
         return _mentioned(docs, analyzer).select(*ALERT.names, (F.col("net") < 0).alias("negative"))
 
     def correct(new: DataFrame, batch: Batch) -> None:
@@ -155,7 +155,7 @@ def start_negative_alerts(
         found = _streak_alerts(verdicts.read(verdicts.days_from(first_day)).union(lead_in), streak)
         alerts.replace(found.where(F.col("day") >= first_day), alerts.days_from(first_day), batch)
 
-    return follow(new_documents(stream), checkpoint, correct, interval, prepare=judge)
+    return follow(new_documents(stream), checkpoint, correct, interval, prepare=to_verdicts)
 
 
 def _streak_alerts(verdicts: DataFrame, streak: int) -> DataFrame:

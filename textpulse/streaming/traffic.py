@@ -68,7 +68,7 @@ def start_hourly_outcomes(
     notices = first_deliveries(stream.drop("payload")).withColumn("is_new", F.lit(True))
     is_new = F.col("is_new")
 
-    def judge(arrived: DataFrame) -> DataFrame:
+    def decode_once(arrived: DataFrame) -> DataFrame:
         once = arrived.groupBy("message_id", "publish_time").agg(
             F.first("payload", ignorenulls=True).alias("payload"),
             F.count_if(~is_new).alias("deliveries"),
@@ -76,9 +76,9 @@ def start_hourly_outcomes(
         )
         return messages.decode(once).drop(*schemas.POST.names)
 
-    def add(judged: DataFrame, batch: Batch) -> None:
-        refused.append(messages.refused(judged.where(is_new)), batch)
-        shares = judged.select(
+    def add(decoded: DataFrame, batch: Batch) -> None:
+        refused.append(messages.refused(decoded.where(is_new)), batch)
+        shares = decoded.select(
             _hour(),
             "outcome",
             "deliveries",
@@ -87,7 +87,8 @@ def start_hourly_outcomes(
         )
         table.add_up(shares, batch, ["hour_start", "outcome"])
 
-    return follow(deliveries.unionByName(notices, allowMissingColumns=True), checkpoint, add, interval, prepare=judge)
+    both = deliveries.unionByName(notices, allowMissingColumns=True)
+    return follow(both, checkpoint, add, interval, prepare=decode_once)
 
 
 def _hour() -> Column:
