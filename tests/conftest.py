@@ -18,7 +18,7 @@ from textpulse.sources.dataset import Dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an awkward time zone, on which no result may depend."""
+    """A session in an awkward time zone, on which no result may depend. It tries a failed task again."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

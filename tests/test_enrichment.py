@@ -38,6 +38,13 @@ def test_a_second_run_appends(spark, analyzer, path):
     assert_same_rows(stored.select("id", "entity").collect(), [("a", []), ("b", [])])
 
 
+def test_finished_posts_are_skipped_on_request(spark, analyzer, path):
+    for rows in ("('a', 'good')", "('a', 'bad'), ('b', 'bad')"):
+        query = f"SELECT * FROM VALUES {rows} AS t(id, title)"
+        enrich(spark, analyzer, query=query, target=path("results"), only_pending=True)
+    assert_same_rows(scores(spark, path("results")), [("a", 0.5), ("b", -0.5)])
+
+
 @pytest.mark.parametrize(
     "options, scored, skipped",
     [

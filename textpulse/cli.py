@@ -130,6 +130,7 @@ def _import_results(data: Dataset, args: argparse.Namespace) -> None:
     "enrich",
     TARGET,
     _option("--query", "SQL giving id, title and selftext; {posts} names the dataset's table"),
+    _option("--only-pending", "skip the query's posts that already have a result", action="store_true"),
     _option("--topic", "a folder or kafka://HOST:PORT/NAME, read if there is no query"),
     INTERVAL,
     LATENESS,
@@ -137,8 +138,17 @@ def _import_results(data: Dataset, args: argparse.Namespace) -> None:
 def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     """Add sentiment and entities to the posts of a SQL query or a topic."""
     tables = {name: data[name] for name in TABLES if f"{{{name}}}" in (args.query or "")}
-    source = {"query": args.query, "tables": tables, "topic": args.topic}
-    enrich(data.spark, _analyzer(data), **source, target=args.target, interval=args.interval, lateness=args.lateness)
+    enrich(
+        data.spark,
+        _analyzer(data),
+        target=args.target,
+        query=args.query,
+        tables=tables,
+        only_pending=args.only_pending,
+        topic=args.topic,
+        interval=args.interval,
+        lateness=args.lateness,
+    )
 
 
 @_command(

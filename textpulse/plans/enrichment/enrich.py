@@ -12,6 +12,7 @@ from textpulse import schemas
 from textpulse.functions import text
 from textpulse.functions.messages import MISSING_ID
 from textpulse.operators.analyzer import Analyzer
+from textpulse.operators.backlog import pending
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.results import by_place
 from textpulse.operators.tokens import documents
@@ -41,15 +42,20 @@ def enrich(
     target: str | None = None,
     rejects: str | None = None,
     tables: Mapping[str, DataFrame] | None = None,
+    only_pending: bool = False,
     checkpoint: str | None = None,
     interval: str | None = None,
     lateness: str | None = None,
 ) -> None:
     """Analyse the posts of ``query``, or else of ``topic``, and append them to the table at ``target``.
 
-    The query may name catalog tables, and ``tables`` as ``{name}``. A topic is read from where the last
-    run stopped until it is used up, or for ever with an ``interval`` such as ``"1 minute"``. What cannot be
-    analysed goes to ``rejects``, by default next to the target. See ``start_enrichment`` for ``lateness``.
+    The query may name catalog tables, and ``tables`` as ``{name}``. With ``only_pending``, its posts that
+    the target already has are skipped.
+
+    A topic is read from where the last run stopped until it is used up, or for ever with an ``interval``
+    such as ``"1 minute"``. See ``start_enrichment`` for ``checkpoint`` and ``lateness``.
+
+    What cannot be analysed goes to ``rejects``, by default next to the target.
     """
     query = (query or "").strip()
     if not target:
@@ -58,17 +64,19 @@ def enrich(
         raise ValueError("Give a query or a topic to read posts from.")
     rejects = rejects or beside(target, "rejects")
     if query:
-        enrich_posts(read_query(spark, query, tables), analyzer, target, rejects)
+        enrich_posts(read_query(spark, query, tables), analyzer, target, rejects, only_pending)
     else:
         source = topic if isinstance(topic, Topic) else open_topic(spark, topic)
         start_enrichment(source, analyzer, target, rejects, checkpoint, interval, lateness).awaitTermination()
 
 
-def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str) -> None:
+def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str, only_pending: bool = False) -> None:
     """Append one result for each distinct id and text of ``posts``. Rows without an id are kept as rejects."""
     spark, has_id = posts.sparkSession, F.col("id").isNotNull()
-    versions = documents(posts.where(has_id), "id").withColumn("digest", F.xxhash64("body"))
-    written = ResultTable(spark, target).append(analyzer.enrich(versions.dropDuplicates(["id", "digest"])))
+    results = ResultTable(spark, target)
+    docs = documents(posts.where(has_id), "id")
+    versions = docs.withColumn("digest", F.xxhash64("body")).dropDuplicates(["id", "digest"])
+    written = results.append(analyzer.enrich(pending(versions, results.read()) if only_pending else versions))
     nameless = posts.where(~has_id).select(text.body().alias("payload"), F.lit(MISSING_ID).alias("reason"))
     rejected = Table(spark, rejects, schemas.REJECTED_POST).append(nameless)
     log.info("Enriched %d posts into %s and rejected %d", written, target, rejected)
