@@ -63,6 +63,12 @@ def test_a_repeated_batch_is_written_once(table, rows):
     assert ids(table.read()) == ["one0", "one1", "two0"]
 
 
+def test_a_small_batch_leaves_one_file(spark, path):
+    table = Table(spark, path("table"), ROW)
+    table.append(spark.range(100, numPartitions=20), Batch("stream", 0))
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_rewrite_does_not_lose_a_concurrent_append(table, rows):
     table.append(rows("a:1"))
 

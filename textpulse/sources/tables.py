@@ -91,7 +91,12 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, creating the table if it is absent. Returns how many were written."""
         base = self.version()
-        return 0 if base.holds(batch) else self._commit(base, rows, base.folders, batch)
+        if base.holds(batch):
+            return 0
+        if batch and not base.partition_by:
+            # Batches are many and often small, so each must leave as few files as its size allows.
+            rows = rows.hint("rebalance")
+        return self._commit(base, rows, base.folders, batch)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: Batch | None = None) -> int:
         """Put rows in the place of the whole table, or of the named partitions."""
