@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -14,6 +15,8 @@ from textpulse.session import settings_applied, shuffle_partitions
 from textpulse.sources import files
 from textpulse.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 # Used where the session sets nothing else. State grows with the messages seen, so it is kept off the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,8 +52,9 @@ def follow(
             cached(prepare(rows) if prepare else rows) as prepared,
         ):
             # Counting also runs the stream's stateful steps in full, even if every write is then skipped.
-            if prepared.count():
+            if count := prepared.count():
                 store(prepared, Batch(writer, number))
+                log.info("Stored batch %d of %s from %d rows", number, checkpoint, count)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     unset = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
