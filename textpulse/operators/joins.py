@@ -53,10 +53,16 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join that divides the facts of hot and null keys by ``spread_by``."""
-    hot = _hot_keys(facts, key)
-    if hot is None:
-        return facts.join(lookup, key, how)
-    return _scatter(facts, hot, key, spread_by).join(_repeat(lookup, hot, key), [key, "salt"], how).drop("salt")
+    return _join_around(_hot_keys(facts, key), facts, lookup, key, spread_by, how)
+
+
+def counted_join(facts: DataFrame, groups: DataFrame, key: str, spread_by: Column | str, size: str) -> DataFrame:
+    """A salted inner join of facts with a staged summary of them, whose column ``size`` counts each key's facts.
+
+    The summary tells which keys are hot, so the facts are read only once.
+    """
+    hot = None if input_bytes(facts) < SALT_FROM_BYTES else _with_several_salts(groups, key, size)
+    return _join_around(hot, facts, groups, key, spread_by, "inner")
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -103,11 +109,23 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys that need more than one task, with their number of ``salts``; None if there are none."""
     if input_bytes(facts) < SALT_FROM_BYTES:
         return None
-    sized = facts.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    return _with_several_salts(facts.groupBy(key).agg(F.count("*").alias("n_facts")), key, "n_facts")
+
+
+def _with_several_salts(groups: DataFrame, key: str, size: str) -> DataFrame | None:
+    sized = groups.select(key, F.ceil(F.col(size) / ROWS_PER_SALT).alias("salts"))
     hot, found = stage_measuring(sized.where(F.col("salts") > 1), keys=F.count("*"))
     return hot if found["keys"] else None
 
 
+def _join_around(
+    hot: DataFrame | None, facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str
+) -> DataFrame:
+    if hot is None:
+        return facts.join(lookup, key, how)
+    return _scatter(facts, hot, key, spread_by).join(_repeat(lookup, hot, key), [key, "salt"], how).drop("salt")
+
+
 def _scatter(facts: DataFrame, hot: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     code = F.xxhash64(spread_by)
     salt = F.when(F.col(key).isNull(), code).otherwise(F.pmod(code, F.coalesce("salts", F.lit(1))))
