@@ -33,18 +33,26 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array], return_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that calls ``compute`` with about ``limit`` bytes of texts at a time."""
+    return sliced_function(compute, return_type, pc.binary_length, limit)
+
+
+def sliced_function(
+    compute: Callable[[pa.Array], pa.Array], return_type: str, size: Callable[[pa.Array], pa.Array], limit: int
+) -> Callable[[Column], Column]:
+    """A column function that calls ``compute`` with values whose ``size`` adds up to about ``limit`` at a time."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(pc.binary_length(texts), limit):
-                yield compute(texts[part])
+        for values in batches:
+            for part in slices(size(values), limit):
+                yield compute(values[part])
 
     return F.arrow_udf(over_slices, return_type)
 
 
 def struct_array(**fields: Sequence) -> pa.StructArray:
     """Columns as the fields of one struct column."""
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], names=list(fields))
+    arrays = [values if isinstance(values, pa.Array) else pa.array(values) for values in fields.values()]
+    return pa.StructArray.from_arrays(arrays, names=list(fields))
 
 
 def list_array(rows: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
@@ -60,7 +68,8 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 def packed_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings laid end to end, and their offsets."""
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-READ_ROWS = 256
+READ_BYTES = 256 << 10
 # An output batch is closed when the strings and lists in it have this many elements.
 WRITE_ELEMENTS = 1 << 20
 
@@ -25,8 +25,9 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dic
 def dict_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of some batches."""
     for batch in batches:
-        for start in range(0, len(batch), READ_ROWS):
-            yield from batch.slice(start, READ_ROWS).to_pylist()
+        at_once = max(1, len(batch) * READ_BYTES // (batch.nbytes + 1))
+        for start in range(0, len(batch), at_once):
+            yield from batch.slice(start, at_once).to_pylist()
 
 
 def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
