@@ -1,14 +1,34 @@
-"""The named corpus jobs. Each applies one operator, with its production settings, to a folder of tables."""
+"""The named corpus jobs. Each applies one operator, with its production settings, to a folder of tables.
+
+The jobs that learn hold out one fold of the documents, which their column ``held_out`` marks. Tokenizer files are
+looked for in ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textpulse.llm.corpus import read_table
+from textpulse.llm.chat import ChatFormatter
+from textpulse.llm.corpus import in_fold, read_table
 from textpulse.llm.exact_dedup import exact_duplicates
+from textpulse.llm.language_id import LanguageIdentifier
+from textpulse.llm.language_model import score_texts
 from textpulse.llm.minhash import MinHash
 from textpulse.llm.mixing import Mix, cyclic_weights, plan_mix
 from textpulse.llm.near_dedup import near_duplicates
+from textpulse.llm.piece_model import PieceModel
+from textpulse.llm.pieces import PieceCodec
+from textpulse.llm.quality import QualityModel
+from textpulse.llm.search import quantised, top_k
+from textpulse.llm.toxicity import ToxicityModel
+from textpulse.operators.staging import spread
+
+PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +42,97 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. A third of the labels are held out."""
+    return _classified(read_table(spark, data_dir, "documents"), _quality_fold(), quality_model(spark, data_dir).score())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    return _classified(docs, held_out, ToxicityModel.fit(docs, _labels(spark, data_dir, "toxic", held_out)).score())
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, and whether that is too unsure to accept. A fifth are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    found = LanguageIdentifier.fit(docs.where(~held_out)).identify()
+    return (
+        spread(docs.select("doc_id", "text"))
+        .withColumn("found", found)
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            F.col("found.best").alias("lang_pred"),
+            "found.score",
+            (F.col("found.language") != F.col("found.best")).alias("rejected"),
+        )
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under interpolated bigrams and under unigrams. A seventh are held out."""
+    return score_texts(read_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return training_mix(read_table(spark, data_dir, "documents")).allocation()
 
 
+def sentencepiece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text."""
+    return encoded(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the highest inner product, in steps of 1/64."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=64)
+    found = top_k(vectors.where(F.col("id") % 20 == 0), vectors, k=20, exclude_own_id=True)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that a corpus folder's documents and two thirds of its labels give."""
+    docs = read_table(spark, data_dir, "documents")
+    return QualityModel.fit(docs, _labels(spark, data_dir, "quality", _quality_fold()))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none taken more than twice."""
     return plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), volume=1.5, max_epochs=2)
+
+
+def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each row its ``doc_id``, ``n_pieces``, ``piece_ids`` and ``round_trip``. A null text has null ids."""
+    codec = PieceCodec(PieceModel.read(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    rows = spread(docs.select("doc_id", "text")).withColumn("found", codec.encode_checked(F.col("text")))
+    n_pieces = F.coalesce(F.array_size("found.piece_ids"), F.lit(0)).cast("long")
+    return rows.select("doc_id", n_pieces.alias("n_pieces"), "found.*")
+
+
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations for training, and report what their tokens and loss masks hold."""
+    formatter = ChatFormatter(tokenizer_file(CHAT_TOKENIZER, tokenizer_dir))
+    return formatter.read_back(formatter.format(turns))
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """Where a tokenizer's file is. Only the machine that starts a job needs it."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("Name the folder of the tokenizer files, as an argument or in TOKENIZER_DIR.")
+    return Path(folder, name)
+
+
+def _quality_fold() -> Column:
+    return in_fold(3, 1)
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _classified(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = spread(docs.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
