@@ -22,13 +22,16 @@ ACCEPTED = {
     b'{"id":"a","title":"\\u00e9\\ud83d\\ude00","Title":"other"}': ("a", "é😀", None),
     b'{"id":"a","title":"Caf\xe9 \xe3\x81"}': ("a", "Caf� �", None),
     b'{"id":"a","broken":"x","seal":1,"items":[]}': ("a", None, None),
+    b'{"id":1e400,"title":0.1234567890123456789012 ,"selftext":-0}': ("1e400", "0.1234567890123456789012", "-0"),
+    b'{"id":"\\" 1.50,","title":[1.50, {"id": 2E-3}]}': ('" 1.50,', '[1.50,{"id":2E-3}]', None),
+    b'{"title":"' + b"\\n" * 50_000 + b'","id":1}': ("1", "\n" * 50_000, None),
 }
 MISSING_ID = [b"{}", b'{"title":"t"}', b'{"id":null}', b'{"ID":"a"}', b'{"id":"a","id":null}']
 MALFORMED = [None, b"", b" ", b"null", b"7", b'"a"', b'""', b"plain", b"[]", b'[{"id":"a"}]', b'{"id":', b'{"id":"a"']
 MALFORMED += [b'{id:"a"}', b"{'id':'a'}", b'{"id":"a",}', b'{"id":"a"} x', b'{"id":"a"}]', b'{"id":"a"},{"id":"b"}']
 MALFORMED += [b'{"id":"a"}{"id":"b"}', b'{"id":"a","x":NaN}', b'{"id":"a\nb"}', b'{"id":"a"}],"x":[', b"\xff\xfe"]
 MALFORMED += [b'{"id":"a"}],"x":[{}', b'{"id":"a"}],"items":[{},{"id":"b"}', b'{"id":"a","title":"\\q,"x":1}']
-MALFORMED += [b'{"id":"a"}],"items":[{"id":"b"}']
+MALFORMED += [b'{"id":"a"}],"items":[{"id":"b"}', b'{"id":01}', b'{"id":1.}', b'{"id":+1}', b'{1:2,"id":"a"}']
 
 
 def decoded(spark, payloads):

@@ -16,6 +16,9 @@ MISSING_ID = "missing_id"
 KEEP_NULLS = {"ignoreNullFields": "false"}
 _ENVELOPE = schemas.record(items=T.ArrayType(schemas.POST), broken=schemas.STRING)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# All of a JSON text up to its next number outside a string, and that number if it is a well-formed value.
+_UP_TO_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}\]])"
 
 
 def encode_payload() -> Column:
@@ -46,14 +49,24 @@ def _parse_post(payload: Column) -> Column:
     ``from_json`` stops at the end of the first value and would let trailing rubbish pass. So the payload
     is parsed as the middle of a list of three, between two seals that hold its own hash. No payload can
     forge those, and the parser finds both only if all that lies between them is sound.
+
+    The parser would also round numbers. They pass through it as sealed strings, and so keep their source text.
     """
     seal = F.xxhash64(payload).cast("string")
-    content = F.make_valid_utf8(payload.cast("string"))
+    sealed_number = F.concat(F.lit('$1"<'), seal, F.lit(":$2:"), seal, F.lit('>"'))
+    content = F.regexp_replace(F.make_valid_utf8(payload.cast("string")), F.lit(_UP_TO_NUMBER + _NUMBER), sealed_number)
     wrapped = F.concat(F.lit('{"items":[{"id":'), seal, F.lit("},"), content, F.lit(',{"id":'), seal, F.lit("}]}"))
 
     def middle(parsed: Column) -> Column:
-        ids = parsed["items"]["id"]
+        ids, post = parsed["items"]["id"], parsed["items"][1]
         sealed = (F.size(ids) == 3) & (F.get(ids, 0) == seal) & (F.get(ids, 0) == F.get(ids, 2))
-        return F.when(parsed["broken"].isNull() & sealed, parsed["items"][1])
+        fields = {name: _unsealed(post[name], parsed["items"][0]["id"]) for name in schemas.POST.names}
+        return F.when(parsed["broken"].isNull() & sealed & post.isNotNull(), arrays.struct(**fields))
 
     return arrays.let(F.from_json(wrapped, _ENVELOPE, _STRICT), middle)
+
+
+def _unsealed(value: Column, seal: Column) -> Column:
+    """A field with its sealed numbers turned back into plain ones."""
+    marks = F.concat(F.lit('"?<'), seal, F.lit(":|:"), seal, F.lit('>"?'))
+    return F.when(F.contains(value, seal), F.regexp_replace(value, marks, F.lit(""))).otherwise(value)
