@@ -45,7 +45,8 @@ def spend_by_community(calls: DataFrame, posts: DataFrame, characters_per_unit:
     by_post = paid.groupBy("id").agg(F.count("*").alias("calls"), (F.count("*") - needed).alias("wasted_calls"))
     priced = latest_crawl(posts.withColumn("price", F.ceil(F.length(text.body()) / characters_per_unit)))
     return (
-        by_post.join(priced, "id")
+        by_post.join(priced, "id", "left")
+        .fillna({"price": 1})
         .groupBy(F.coalesce("community", F.lit(NO_COMMUNITY)).alias("community"))
         .agg(
             F.count("*").alias("posts"),
@@ -72,6 +73,7 @@ def model_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per ``community``: its ``posts`` with an answer, their ``paid_calls`` and the ``units`` of
     1,000 characters billed. ``wasted_units`` went on repeated answers and on posts that got only one of the two.
+    A call for a post that is not archived is charged to ``(none)``, at the least price of one unit.
     """
     data = Dataset(spark, data_dir)
     return spend_by_community(data["model_calls"], data["posts"])
