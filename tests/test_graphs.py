@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, sql_rows
+from textpulse.learning.embeddings import context_counts, train_embeddings
 from textpulse.operators import joins
+from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.components import connected_components
 from textpulse.operators.modularity import modular_groups
 from textpulse.operators.neighbors import nearest_vectors
@@ -20,6 +22,7 @@ from textpulse.operators.pairs import pairs_within
 from textpulse.operators.similarity import nearest_by_cosine
 from textpulse.operators.trees import roll_up
 from textpulse.plans.networks.entity_graph import entity_influence_rank, entity_themes
+from textpulse.sources.dataset import Dataset
 
 EDGES = """
     SELECT a.entity_name, b.entity_name, count(*) FROM entries a JOIN entries b USING (id)
@@ -68,7 +71,7 @@ def test_themes_are_closely_knit(spark, request, record_property, dataset):
     inside = sum(weight for a, b, weight in edges if theme[a] == theme[b])
     modularity = inside / volume.total() - sum((size / volume.total()) ** 2 for size in volume.values())
     record_property("modularity", modularity)
-    assert modularity >= 0.5
+    assert modularity >= 0.72
 
 
 def test_groups_are_the_planted_cliques_in_any_row_order(spark):
@@ -136,7 +139,7 @@ def test_pruning_loses_no_neighbor(spark, max_direct_holders):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("bucket_size, recall", [(1000, 1.0), (64, 0.9)])
+@pytest.mark.parametrize("bucket_size, recall", [(1000, 1.0), (8, 0.95)])
 def test_hashing_finds_nearly_all_nearest_vectors(spark, bucket_size, recall):
     rng = np.random.default_rng(5)
     points = rng.standard_normal((30, 16)).repeat(20, axis=0) + 0.4 * rng.standard_normal((600, 16))
@@ -148,3 +151,16 @@ def test_hashing_finds_nearly_all_nearest_vectors(spark, bucket_size, recall):
     for row in nearest_vectors(vectors, 5, bucket_size).collect():
         found[int(row.key)].add(int(row.neighbor))
     assert sum(len(found[n] & set(true)) for n, true in enumerate(nearest)) >= recall * nearest.size
+
+
+def test_entity_neighbours_keep_their_recall_in_deep_hash_tables(spark, large_dir, path, record_property):
+    data = Dataset(spark, large_dir)
+    counts = context_counts(data["posts"], Analyzer(aliases=data["entity_aliases"]))
+    vectors = train_embeddings(counts, path("vectors")).toDF("key", "vector")
+    keys, points = map(np.array, zip(*vectors.collect()))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True).clip(min=1e-300)
+    tenth_best = dict(zip(keys, np.sort(units @ units.T)[:, -11]))
+    found = nearest_vectors(vectors, 10, bucket_size=len(keys) // 2**6 + 1).collect()
+    recall = sum(row.cosine >= tenth_best[row.key] - 1e-6 for row in found) / (10 * len(keys))
+    record_property("recall", recall)
+    assert recall >= 0.9

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import json
+import logging
+import shutil
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from textpulse.definitions import with_common_tables
 from textpulse.learning import embeddings, language, lexicon, linking, recognizer, salience, sentiment, topics
-from textpulse.learning.vocabulary import common_terms
+from textpulse.learning.features import name_mentions, with_sentences
+from textpulse.learning.regression import Solver, TermRegression, bag
 
 JOBS = {
     sentiment.learn_document_sentiment: ["id"],
@@ -42,15 +47,22 @@ def beside(labels: pd.DataFrame, job, spark, data_dir: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("dataset, limit", [("sample_dir", 0.9), ("large_dir", 0.7)])
-def test_document_sentiment_beats_the_mean(spark, request, record_property, dataset, limit):
+def test_document_sentiment_beats_the_mean(spark, request, record_property, caplog, dataset, limit):
+    caplog.set_level(logging.INFO, sentiment.__name__)
     data_dir = request.getfixturevalue(dataset)
-    stored = "SELECT id, score, magnitude, insert_id FROM latest_posts LEFT JOIN usable_results USING (id)"
+    stored = """
+        SELECT id, concat(title, chr(10), selftext) AS body, score, magnitude, insert_id
+        FROM latest_posts LEFT JOIN usable_results USING (id)
+    """
     labels = truth(stored, data_dir)
     rows = beside(labels, sentiment.learn_document_sentiment, spark, data_dir)
     expected = np.select([rows.insert_id.isna(), rows.insert_id % 5 == 0], ["unlabelled", "test"], "train")
     assert (rows.subset == expected).all()
     assert rows.score_predicted.between(-1, 1).all() and (rows.magnitude_predicted >= 0).all()
     train, test = rows[rows.subset == "train"], rows[rows.subset == "test"]
+    assert rows.body.duplicated().any() and (rows.groupby("body").score_predicted.nunique() == 1).all()
+    (reported,) = [record.args for record in caplog.records if record.name == sentiment.__name__]
+    assert reported["score_error"] == pytest.approx((test.score - test.score_predicted).abs().mean(), rel=0.01)
     for name in ("score", "magnitude"):
         ratio = (test[name] - test[f"{name}_predicted"]).abs().mean() / (test[name] - train[name].mean()).abs().mean()
         record_property(name, ratio)
@@ -160,15 +172,73 @@ def test_topics_follow_communities(spark, large_dir, record_property):
 def test_topics_are_told_by_their_words(spark, path):
     texts = [(f"{a} {b} filler{n}",) for a, b in [("cat", "dog"), ("tea", "milk")] for n in range(6)]
     docs = spark.createDataFrame(texts, "body string")
-    topics.train_topics(docs, path("topics"), topics=2)
+    topics.train_topics(docs, path("topics"), topics=2, min_posts=3)
     words = spark.read.parquet(path("topics/words")).groupBy("topic").agg(F.sort_array(F.collect_list("word")))
     assert sorted(row[1] for row in words.collect()) == [["cat", "dog"], ["milk", "tea"]]
 
 
-def test_a_vocabulary_keeps_the_commonest_terms_within_its_limit(spark):
-    rows = spark.createDataFrame([(list(terms),) for terms in ["abcd", "abce", "abeee", "a"]], "bag array<string>")
-    chosen = common_terms(rows, "bag", limit=2, min_rows=2, max_rows=3)
-    assert sorted(row.term for row in chosen.collect()) == ["b", "c"]
+def test_the_regression_solves_its_equations_for_every_term_or_says_that_it_did_not(spark, caplog):
+    rows = [("aab", 2, 1.0), ("bc", 1, -0.5), ("a", 3, 0.25), ("", 1, 0.5), ("z", 1, -1.0)]
+    table = spark.createDataFrame([(list(terms), *rest) for terms, *rest in rows], "t array<string>, units int, y double")
+    table = table.withColumn("terms", bag(F.col("t")))
+    matrix = np.array([[*map(terms.count, "abcz"), units] / np.sqrt(units) for terms, units, _ in rows])
+    totals = np.array([label * np.sqrt(units) for _, units, label in rows])
+    expected = np.linalg.solve(matrix.T @ matrix + 2 * np.eye(5), matrix.T @ totals)
+    model = TermRegression.fit(table, Solver(tolerance=1e-6), y=F.col("y"))
+    assert dict(model.weights.collect()) == pytest.approx(dict(zip([*"abcz", "<bias>"], expected)))
+    assert "did not converge" not in caplog.text
+    TermRegression.fit(table, Solver(max_steps=1), y=F.col("y"))
+    assert "did not converge" in caplog.text
+
+
+def test_a_token_with_an_apostrophe_has_a_valence_of_its_own(spark):
+    docs = spark.createDataFrame([("we won", 0.9), ("we won't", -0.9)] * 10, "body string, score double")
+    valences = {row.term: row.valence for row in lexicon.learned_valences(docs).collect()}
+    assert valences["won"] > 1 > -1 > valences["won't"]
+
+
+def test_negation_is_learned_from_the_word_before(spark, path):
+    labelled = [("good", 0.8), ("bad", -0.8), ("zab good", -0.8), ("zab bad", 0.8)]
+    docs = spark.createDataFrame(labelled * 30, "body string, score double").withColumn("magnitude", F.lit(0.8))
+    sentiment.train_document_sentiment(docs, path("model"))
+    predicted = sentiment.predict_document_sentiment(docs.distinct().withColumn("id", F.col("body")), path("model"))
+    assert [row.score * row.predicted_score > 0.3 for row in predicted.collect()] == [True] * 4
+
+
+def test_names_of_any_length_are_found(spark, path):
+    name = "the royal society for the protection of birds"
+    rows = [(f"p{n}", f"we joined {name} in week {n}", [name]) for n in range(20)]
+    rows += [(f"q{n}", f"we met Aa{n} Bb Cc Dd Ee Ff Gg Hh there", [f"aa{n} bb cc dd ee ff gg hh"]) for n in range(20)]
+    docs = spark.createDataFrame(rows, "id string, body string, names array<string>")
+    recognizer.train_recognizer(docs.where("id NOT IN ('p0', 'q0')"), path("model"))
+    found = recognizer.recognize_names(docs.where("id IN ('p0', 'q0')"), path("model"))
+    assert_same_rows(found.collect(), [("p0", name), ("q0", "aa0 bb cc dd ee ff gg hh")])
+
+
+def test_all_names_of_a_long_post_are_located_in_one_reading(spark):
+    body = ". ".join(f"{'some other words ' * 4}and Saint Name{n}'s saint" for n in range(500))
+    entity = [(f"Saint Name{n}",) for n in range(501)]
+    docs = spark.createDataFrame([("a", body, entity)], "id string, body string, entity array<struct<name: string>>")
+    mentions = name_mentions(with_sentences(docs))
+    assert len(body) > 40_000
+    assert_same_rows(mentions.collect(), [("a", f"Saint Name{n}", n, 13, 2) for n in range(500)])
+
+
+@pytest.mark.parametrize("job", list(JOBS)[:6], ids=lambda job: job.__name__)
+def test_held_out_labels_change_no_prediction(spark, odd_dir, tmp_path, job):
+    shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
+    results, calls = (pq.read_table(f"{odd_dir}/{name}.parquet") for name in ("scored_posts", "model_calls"))
+    stored, logged = results.to_pylist(), calls.to_pylist()
+    for row in stored:
+        for labelled in filter(None, [row, *(row["entity"] or [])] if row["insert_id"] % 5 == 0 else []):
+            labelled["score"] = labelled["score"] and -labelled["score"]
+            labelled.update(magnitude=7.0, salience=0.125, mid=labelled.get("mid") and "/x/other")
+    for row in logged:
+        if row["call_id"] % 5 == 0:
+            row["lang"] = row["lang"] and "xx"
+    pq.write_table(pa.Table.from_pylist(stored, results.schema), tmp_path / "scored_posts.parquet")
+    pq.write_table(pa.Table.from_pylist(logged, calls.schema), tmp_path / "model_calls.parquet")
+    assert_same_rows(job(spark, str(tmp_path)).collect(), job(spark, odd_dir).collect())
 
 
 def test_a_context_is_the_nearby_words_of_the_same_sentence(spark, analyzer):

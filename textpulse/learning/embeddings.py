@@ -7,21 +7,25 @@ factorisation then works on the counts alone, and keeps both of its sides distri
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.joins import salted_join
 from textpulse.operators.neighbors import nearest_vectors
 from textpulse.operators.ordering import numbered
-from textpulse.operators.staging import stage_measuring
+from textpulse.operators.staging import stage, stage_measuring
 from textpulse.operators.tokens import post_documents
 from textpulse.sources.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = 32
 CONTEXT_TOKENS = 8
-ITERATIONS = 5
+FIRST_ITERATIONS = 4
 NEIGHBORS = 10
 
 
@@ -32,26 +36,57 @@ def context_counts(posts: DataFrame, analyzer: Analyzer, reach: int = CONTEXT_TO
     return words.groupBy("entity_name", "word").count()
 
 
-def train_embeddings(counts: DataFrame, path: str, dimensions: int = DIMENSIONS, seed: int = 1) -> DataFrame:
-    """Write ``(entity_name, vector)`` for every entity with a context to a new folder, and return it."""
+def train_embeddings(
+    counts: DataFrame,
+    path: str,
+    dimensions: int = DIMENSIONS,
+    tolerance: float = 0.05,
+    max_iterations: int = 64,
+    seed: int = 1,
+) -> DataFrame:
+    """Write ``(entity_name, vector)`` for every entity with a context to a new folder, and return it.
+
+    The iterations are doubled until that turns the vectors by a mean cosine distance below ``tolerance``. If it
+    would take more than ``max_iterations``, the fit ends with a warning.
+    """
     spark = counts.sparkSession
     counts, found = stage_measuring(counts, total=F.sum("count"))
     entities = numbered(counts.groupBy("entity_name").agg(F.sum("count").alias("of_entity")), ["entity_name"], "id")
-    words = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+    words = numbered(counts.groupBy("word").agg(F.sum("count").alias("of_word")), ["word"], "item")
     vectors = entities.select("entity_name", F.array().cast("array<float>").alias("vector"))
     if found["total"]:
         lift = F.col("count") * float(found["total"]) / F.col("of_entity") / F.col("of_word")
-        cells = salted_join(salted_join(counts, entities, "entity_name", "word"), words, "word", "id").select(
-            F.col("id").alias("user"), F.hash("word").alias("item"), F.greatest(F.log(lift), F.lit(0.0)).alias("rating")
+        of_entities = stage(salted_join(counts, entities, "entity_name", "word"))
+        cells = salted_join(of_entities, words, "word", "id").select(
+            F.col("id").alias("user"), "item", F.greatest(F.log(lift), F.lit(0.0)).alias("rating")
         )
-        blocks = spark.sparkContext.defaultParallelism
-        learner = ALS(rank=dimensions, maxIter=ITERATIONS, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
-        factors = learner.fit(cells).userFactors.withColumnRenamed("features", "vector")
+        learner = ALS(rank=dimensions, implicitPrefs=True, seed=seed).setNumBlocks(spark.sparkContext.defaultParallelism)
+        factors = _settled_factors(learner, stage(cells), tolerance, max_iterations)
         vectors = entities.join(factors, "id").select("entity_name", "vector")
     vectors.write.parquet(path)
     return spark.read.schema(vectors.schema).parquet(path)
 
 
+def _settled_factors(learner: ALS, cells: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
+    """``(id, vector)``. Spark's learner cannot be resumed, but with one seed a longer fit retraces a shorter one."""
+
+    def fitted(iterations: int) -> DataFrame:
+        return stage(learner.setMaxIter(iterations).fit(cells).userFactors.toDF("id", "vector"))
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
+
+    cosine = F.try_divide(dot("vector", "earlier"), F.sqrt(dot("vector", "vector") * dot("earlier", "earlier")))
+    iterations = min(FIRST_ITERATIONS, max_iterations)
+    factors = fitted(iterations)
+    while (iterations := 2 * iterations) <= max_iterations:
+        earlier, factors = factors.toDF("id", "earlier"), fitted(iterations)
+        if (factors.join(earlier, "id").agg(F.avg(1 - cosine)).first()[0] or 0.0) < tolerance:
+            return factors
+    log.warning("The entity vectors did not converge in %d iterations", max_iterations)
+    return factors
+
+
 def entity_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each mentioned entity, and list its ten nearest neighbours by cosine.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions import sentiment
 from textpulse.learning import features
-from textpulse.learning.regression import TermRegression
+from textpulse.learning.regression import Solver, TermRegression
 from textpulse.learning.sentiment import sentence_terms
 from textpulse.operators.joins import Dictionary, repeated_join
 from textpulse.operators.results import analysed_posts
@@ -20,19 +20,19 @@ SPREADING_STEPS = 10
 NEGLIGIBLE = 1e-9
 
 
-def learned_valences(docs: DataFrame, min_posts: int = 5) -> DataFrame:
+def learned_valences(docs: DataFrame, min_posts: int = 5, solver: Solver = Solver()) -> DataFrame:
     """``(term, posts, valence)`` from ``(body, score)``, for the tokens of at least ``min_posts`` posts.
 
     A valence is the term's regression weight on the scale of a lexicon: what it adds to its sentence's value.
     """
-    model = TermRegression.fit(sentence_terms(docs), score=F.col("score"))
+    model = TermRegression.fit(sentence_terms(docs), solver, score=F.col("score"))
     common = (
         docs.select(F.explode(features.distinct_words("body")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("posts"))
         .where(F.col("posts") >= min_posts)
     )
-    weighed = model.weights(common, F.substring_index("term", "'", 1))
+    weighed = common.join(model.weights, "term")
     valence = sentiment.MAX_VALENCE * sentiment.clamp(F.col("predicted_score"), -1.0, 1.0)
     return weighed.select("term", "posts", valence.alias("valence"))
 

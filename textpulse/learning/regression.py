@@ -1,76 +1,157 @@
-"""Ridge regression on bags of terms, the model behind most of the learned jobs."""
+"""Ridge regression on bags of terms, the model behind most of the learned jobs.
+
+Every term has a weight of its own, in a table, so the vocabulary has no limit. The normal equations are solved by
+preconditioned conjugate gradients, in the form that needs one pass per step (Chronopoulos and Gear, 1989).
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.learning.vocabulary import common_terms, term_counter
-from textpulse.operators.staging import cached, stage
+from textpulse.functions import arrays
+from textpulse.operators.joins import Dictionary, repeated_join
+from textpulse.operators.staging import cached, stage, stage_measuring
+
+log = logging.getLogger(__name__)
 
-# These bound the model's size. Other terms have a weight of 0.
-MAX_TERMS = 1 << 20
-MIN_ROWS_PER_TERM = 2
-MAX_ITERATIONS = 20
 _BIAS = "<bias>"
 
 
+@dataclass(frozen=True)
+class Solver:
+    """A term's weight is halved if it is seen ``penalty`` times.
+
+    The fit ends when the residual has fallen to ``tolerance`` of its first size, or with a warning after ``max_steps``.
+    """
+
+    penalty: float = 2.0
+    tolerance: float = 0.03
+    max_steps: int = 200
+
+
+def bag(terms: Column, strength: Callable[[Column], Column] = lambda _: F.lit(1.0)) -> Column:
+    """An array of terms as the ``terms`` of a row, each with the ``strength`` that goes with its index."""
+    return F.transform(terms, lambda term, index: arrays.struct(term=term, strength=strength(index)))
+
+
 class TermRegression:
-    """Explains a label as the sum of the weights of a row's ``terms``, divided by its ``units``.
+    """Explains a label as the sum of strength times weight over a row's ``terms``, divided by its ``units``.
 
-    Units are what the label is a mean over, such as sentences or mentions, and at least 1.
+    Units are what the label is a mean over, such as sentences or mentions, and at least 1. ``weights`` has a row for
+    each ``term`` and a column ``predicted_NAME`` for each label.
     """
 
-    def __init__(self, model: PipelineModel):
-        self._model = model
+    def __init__(self, weights: DataFrame):
+        self.weights = weights
 
     @classmethod
-    def fit(cls, rows: DataFrame, penalty: float = 2.0, **labels: Column) -> TermRegression:
-        """Learn one set of weights per label. A term's weight is halved if it is seen ``penalty`` times."""
-        totals = [(label * F.col("units")).alias(name) for name, label in labels.items()]
-        with cached(_with_bias(rows).select("bag", (1 / F.col("units")).alias("weight"), *totals)) as examples:
-            bias = rows.sparkSession.range(1, numPartitions=1).select(F.lit(_BIAS))
-            terms = common_terms(examples, "bag", MAX_TERMS, MIN_ROWS_PER_TERM).union(bias)
-            counter = term_counter(terms, "bag", MAX_TERMS + 1)
-            # The penalty enters as one example of label 0 per term. Unlike ``regParam``, that is taken into
-            # account when the solver scales the features, so it needs far fewer passes.
-            priors = terms.select(F.array("term"), F.lit(penalty), *[F.lit(0.0)] * len(labels))
-            training = stage(counter.transform(examples.union(priors)).drop("bag").hint("rebalance"))
-        return cls(PipelineModel([counter, *[_least_squares(name).fit(training) for name in labels]]))
+    def fit(cls, rows: DataFrame, solver: Solver = Solver(), **labels: Column) -> TermRegression:
+        """Learn one set of weights per label."""
+        totals = [(label * F.sqrt("units")).alias(f"y_{name}") for name, label in labels.items()]
+        examples = stage(rows.select(F.monotonically_increasing_id().alias("row_no"), "terms", "units", *totals))
+        value = F.sum(F.col("strength") / F.sqrt("units")).alias("value")
+        cells = stage(_one_row_per_term(examples).groupBy(*examples.drop("terms").columns, "term").agg(value))
+        terms, size = stage_measuring(
+            cells.groupBy("term")
+            .agg(
+                (F.sum(F.pow("value", 2)) + solver.penalty).alias("diagonal"),
+                *[F.expr(f"sum(value * y_{name}) AS r_{name}") for name in labels],
+            )
+            .withColumn("term_no", F.monotonically_increasing_id()),
+            terms=F.count("*"),
+        )
+        numbers = terms.select("term", "term_no")
+        matrix = stage(Dictionary(numbers, "term").join(cells, "inner").select("row_no", "term_no", "value"))
+        solved = _solve(matrix, terms.drop("term"), size["terms"], list(labels), solver).join(numbers, "term_no")
+        return cls(solved.selectExpr("term", *[f"x_{name} AS predicted_{name}" for name in labels]))
 
     @classmethod
-    def load(cls, path: str) -> TermRegression:
+    def load(cls, spark: SparkSession, path: str) -> TermRegression:
         """A model that was saved."""
-        return cls(PipelineModel.load(path))
+        return cls(spark.read.parquet(f"{path}/weights"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self._model.save(path)
+        self.weights.write.parquet(f"{path}/weights")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_NAME`` for each label."""
-        outputs = [regression.getPredictionCol() for regression in self._model.stages[1:]]
-        means = [(F.col(name) / F.col("units")).alias(name) for name in outputs]
-        return self._model.transform(_with_bias(rows)).select(*rows.columns, *means)
-
-    def weights(self, rows: DataFrame, term: Column) -> DataFrame:
-        """Add the weight of one term per row, as ``predicted_NAME`` for each label."""
-        return self._model.transform(rows.withColumn("bag", F.array(term))).drop("bag", "counts")
-
-
-def _least_squares(label: str) -> LinearRegression:
-    return LinearRegression(
-        featuresCol="counts",
-        labelCol=label,
-        weightCol="weight",
-        predictionCol=f"predicted_{label}",
-        maxIter=MAX_ITERATIONS,
-        solver="l-bfgs",
-        fitIntercept=False,
-    )
-
-
-def _with_bias(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bag", F.concat("terms", F.array_repeat(F.lit(_BIAS), F.col("units"))))
+        """Replace ``terms`` by ``predicted_NAME`` for each label. The other columns must tell the rows apart."""
+        weighed = Dictionary(self.weights, "term").join(_one_row_per_term(rows))
+        # Whole numbers add up to the same total in any order, so equal terms get exactly equal predictions.
+        sums = [
+            F.expr(f"coalesce(sum(CAST(strength * {name} * 1e10 AS LONG)), 0) / 1e10 / units AS {name}")
+            for name in self.weights.drop("term").columns
+        ]
+        return weighed.groupBy(*rows.drop("terms").columns).agg(*sums)
+
+
+def _one_row_per_term(rows: DataFrame) -> DataFrame:
+    bias = bag(F.array(F.lit(_BIAS)), lambda _: F.col("units").cast("double"))
+    return rows.select(*rows.drop("terms").columns, F.inline(F.concat("terms", bias)))
+
+
+def _solve(matrix: DataFrame, terms: DataFrame, n_terms: int, labels: Sequence[str], solver: Solver) -> DataFrame:
+    """The state has a row per term and these columns per label.
+
+    ``x`` is the solution, ``r`` the residual, ``u`` that divided by the diagonal, and ``p`` the search direction.
+    ``w`` and ``s`` are the products of the normal matrix with ``u`` and ``p``.
+    """
+
+    def each(*expressions: str) -> list[str]:
+        return [expression.replace("#", name) for name in labels for expression in expressions]
+
+    state = terms.selectExpr("*", *each("0D AS x_#", "0D AS p_#", "0D AS s_#"))
+    steps = {name: _StepSizes(solver.tolerance) for name in labels}
+    with (
+        repeated_join(matrix, "term_no", "row_no", n_terms) as with_terms,
+        cached(matrix.repartition("row_no")) as by_row,
+    ):
+        for _ in range(solver.max_steps):
+            state = state.selectExpr("*", *each("r_# / diagonal AS u_#"))
+            rows = with_terms(state.select("term_no", *each("u_#"))).groupBy("row_no")
+            rows = rows.agg(*map(F.expr, each("sum(value * u_#) AS z_#")))
+            back = by_row.join(rows.hint("shuffle_hash"), "row_no").groupBy("term_no")
+            back = back.agg(*map(F.expr, each("sum(value * z_#) AS z_#")))
+            state, sums = stage_measuring(
+                state.join(back.hint("shuffle_hash"), "term_no").selectExpr(
+                    "*", *each(f"z_# + {solver.penalty}D * u_# AS w_#")
+                ),
+                **{name: F.expr(f"array(sum(r_{name} * u_{name}), sum(w_{name} * u_{name}))") for name in labels},
+            )
+            moves = [move for name in labels for move in _moves(name, *steps[name].next(*sums[name]))]
+            state = state.selectExpr("term_no", "diagonal", *moves)
+            if all(step.has_converged for step in steps.values()):
+                return state
+    log.warning("The regression for %s did not converge in %d steps", ", ".join(labels), solver.max_steps)
+    return state
+
+
+def _moves(name: str, alpha: float, beta: float) -> list[str]:
+    p, s = f"(u_{name} + {beta!r}D * p_{name})", f"(w_{name} + {beta!r}D * s_{name})"
+    x, r = f"x_{name} + {alpha!r}D * {p}", f"r_{name} - {alpha!r}D * {s}"
+    return [f"{value} AS {column}_{name}" for column, value in zip("psxr", (p, s, x, r))]
+
+
+class _StepSizes:
+    """The scalars of one label's conjugate gradients."""
+
+    def __init__(self, tolerance: float):
+        self._tolerance = tolerance
+        self._first = self._last = self._alpha = 0.0
+        self.has_converged = False
+
+    def next(self, residual: float | None, curvature: float | None) -> tuple[float, float]:
+        """The next step's length and the share of the last direction in it, from ``r . u`` and ``w . u``."""
+        if self.has_converged or not residual:
+            self.has_converged = True
+            return 0.0, 0.0
+        beta = residual / self._last if self._last else 0.0
+        self._alpha = residual / (curvature - beta * residual / self._alpha if beta else curvature)
+        self._first, self._last = self._first or residual, residual
+        self.has_converged = residual <= self._tolerance**2 * self._first
+        return self._alpha, beta

@@ -2,72 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from textpulse import schemas
 from textpulse.learning.features import distinct_words
-from textpulse.learning.vocabulary import common_terms, term_counter
+from textpulse.operators.ordering import top_per_group
 from textpulse.operators.results import analysed_posts
 from textpulse.operators.staging import cached, spread, stage_measuring
 from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 TOPICS = 20
 TELLING_WORDS = 10
-ITERATIONS = 15
-MAX_WORDS = 1 << 17
-MIN_POSTS_PER_WORD = 3
-TOPIC_WORD = schemas.record(topic=schemas.INT, place=schemas.INT, word=schemas.STRING, weight=schemas.DOUBLE)
-
-
-def train_topics(docs: DataFrame, path: str, topics: int = TOPICS, seed: int = 1) -> None:
+SLOTS_PER_WORD = 4
+MIN_WIDTH = 1 << 12
+
+
+def train_topics(
+    docs: DataFrame,
+    path: str,
+    topics: int = TOPICS,
+    max_width: int = 1 << 17,
+    min_posts: int = 0,
+    tolerance: float = 1e-3,
+    max_iterations: int = 100,
+    seed: int = 1,
+) -> None:
     """Learn topics from ``body``. Saves the model and, as the table ``words``, what tells each topic.
 
-    Equal texts count once, so that a bot cannot claim topics. A word in more posts than an average topic
-    holds cannot tell one from another and is left out.
+    Every word counts, hashed into at most ``max_width`` slots, unless ``min_posts`` is given to leave out rarer ones.
+    Equal texts count once, so that a bot cannot claim topics. The fit ends when no centre moves by a cosine distance
+    of ``tolerance``, or with a warning after ``max_iterations``.
     """
-    # Spark fits nothing without at least one word and one text, so the empty string stands in for both.
-    blank = docs.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("body"))
-    with cached(_prepared(docs).select("words", "floor").distinct()) as texts:
-        size = texts.count()
-        words = common_terms(texts, "words", MAX_WORDS, MIN_POSTS_PER_WORD, max(size // topics, MIN_POSTS_PER_WORD))
-        stages = [
-            term_counter(words.union(blank), "words", MAX_WORDS + 1),
-            IDF(inputCol="counts", outputCol="weights"),
-            VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-            KMeans(k=topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic"),
-        ]
-        model = Pipeline(stages=stages).fit(texts if size else _prepared(blank))
-    model.save(f"{path}/model")
-    telling = pa.Table.from_pylist(list(_telling_words(model)), to_arrow_schema(TOPIC_WORD))
-    docs.sparkSession.createDataFrame(telling).coalesce(1).write.parquet(f"{path}/words")
-
-
-def _telling_words(model: PipelineModel) -> Iterator[dict]:
-    vocabulary = model.stages[0].vocabulary
-    for topic, centre in enumerate(model.stages[-1].clusterCenters()):
-        heaviest = np.argsort(-centre[: len(vocabulary)], kind="stable")[:TELLING_WORDS]
-        for place, index in enumerate(heaviest[centre[heaviest] > 0], start=1):
-            yield {"topic": topic, "place": place, "word": vocabulary[index], "weight": centre[index]}
+    no_words = docs.sparkSession.range(1, numPartitions=1).select(F.array())
+    with cached(docs.select(distinct_words("body").alias("words")).union(no_words).distinct()) as texts:
+        counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+        words, size = stage_measuring(counts, words=F.count("*"))
+        width = min(max(SLOTS_PER_WORD * size["words"], MIN_WIDTH), max_width)
+        hasher = HashingTF(inputCol="codes", outputCol="counts", numFeatures=width, binary=True)
+        coded = _with_codes(texts).select("codes")
+        # One row without the filler gives that a tiny weight.
+        counted = hasher.transform(coded.union(no_words))
+        weigher = IDF(inputCol="counts", outputCol="features", minDocFreq=min_posts).fit(counted)
+        learner = KMeans(k=topics, distanceMeasure="cosine", tol=tolerance, maxIter=max_iterations, seed=seed)
+        clusters = learner.setPredictionCol("topic").fit(weigher.transform(hasher.transform(coded)))
+    if clusters.summary.numIter == max_iterations:
+        log.warning("The topics did not converge in %d iterations", max_iterations)
+    PipelineModel([hasher, weigher, clusters]).save(f"{path}/model")
+    _telling_words(clusters.clusterCenters(), words).coalesce(1).write.parquet(f"{path}/words")
+
+
+def _telling_words(centres: list[np.ndarray], words: DataFrame) -> DataFrame:
+    """Each topic's heaviest slots, named by the commonest word that is hashed there."""
+    heaviest = [
+        (topic, int(slot), float(centre[slot]))
+        for topic, centre in enumerate(centres)
+        for slot in np.argsort(-centre, kind="stable")[: TELLING_WORDS + 1]
+        if centre[slot] > 0
+    ]
+    slots = words.sparkSession.createDataFrame(heaviest, "topic int, slot int, weight double")
+    named = (
+        words.join(F.broadcast(slots), F.pmod(F.hash(F.xxhash64("word")), F.lit(len(centres[0]))) == F.col("slot"))
+        .groupBy("topic", "slot", "weight")
+        .agg(F.max_by("word", F.struct("count", "word")).alias("word"))
+    )
+    ranked = top_per_group(named, ["topic"], [F.desc("weight"), "word"], TELLING_WORDS)
+    return ranked.select("topic", "place", "word", "weight")
 
 
 def assign_topics(docs: DataFrame, path: str) -> DataFrame:
     """Replace ``body`` by the number of the nearest ``topic``."""
-    return PipelineModel.load(f"{path}/model").transform(_prepared(docs)).select(*docs.drop("body").columns, "topic")
+    coded = _with_codes(docs.withColumn("words", distinct_words("body")))
+    return PipelineModel.load(f"{path}/model").transform(coded).select(*docs.drop("body").columns, "topic")
 
 
-def _prepared(docs: DataFrame) -> DataFrame:
-    """The tiny ``floor`` feature gives a direction to posts that have no word of the vocabulary."""
-    return docs.withColumns({"words": distinct_words("body"), "floor": F.lit(1e-6)})
+def _with_codes(texts: DataFrame) -> DataFrame:
+    """Hashes of the ``words``, and a filler that gives a direction to a post without any."""
+    return texts.withColumn("codes", F.transform(F.array_append("words", ""), lambda word: F.xxhash64(word)))
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ on integer weights and hashes only, so the same graph always gives the same grou
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +16,23 @@ from textpulse.operators.joins import Dictionary, repeated_join, salted_join
 from textpulse.operators.ordering import numbered
 from textpulse.operators.staging import stage, stage_measuring
 
-MAX_LEVELS = 10
-MAX_SWEEPS = 4
 # A level ends when the nodes that want to move could add less than this to the modularity.
 MIN_GAIN = 0.005
+# A level that takes more sweeps than this is an error.
+MAX_SWEEPS = 500
 
 
 def modular_groups(edges: DataFrame) -> DataFrame:
     """``(node, strength, group)`` for edges ``(src, dst, weight)`` that are listed both ways.
 
-    A group is named by its smallest node, and never spans parts of the graph that no path connects.
+    A group is named by its smallest node, and never spans parts of the graph that no path connects. Levels
+    are added until one finds nothing to gain in its first sweep.
     """
     edges, graph = stage_measuring(edges, weight=F.sum("weight"))
     strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     # Each node starts in a group of its own, and the work is done on the groups' numbers.
     members = level = numbered(strengths, ["node"], "group")
-    for level_no in range(MAX_LEVELS if graph["weight"] else 0):
+    for level_no in count() if graph["weight"] else ():
         edges, level = _contract(edges, level)
         level, sweeps = _settle(edges, level, graph["weight"], level_no)
         members = _relabel(members, "group", level, spread_by="node")
@@ -60,8 +63,8 @@ def _settle(edges: DataFrame, nodes: DataFrame, total: int, level_no: int) -> tu
             moved = choices.selectExpr("src AS node", "strength", f"if({its_turn}, best, group) AS group", "gain")
             nodes, found = stage_measuring(moved, gain=F.sum("gain"))
             if 2 * found["gain"] < MIN_GAIN * total:
-                break
-    return nodes, sweep
+                return nodes, sweep
+    raise RuntimeError(f"The groups did not settle in {MAX_SWEEPS} sweeps.")
 
 
 def _best_groups(ties: DataFrame, nodes: DataFrame, total: int) -> DataFrame:

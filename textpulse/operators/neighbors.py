@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours of dense vectors by cosine (random hyperplanes; Charikar, 2002)."""
+"""Nearest neighbours of dense vectors by cosine, to a stated recall (random hyperplanes; Charikar, 2002)."""
 
 from __future__ import annotations
 
@@ -11,49 +11,73 @@ from pyspark.sql import functions as F
 
 from textpulse.operators.joins import salted_join
 from textpulse.operators.ordering import top_per_group
-from textpulse.operators.staging import stage
+from textpulse.operators.staging import stage, stage_measuring
 
 BUCKET_SIZE = 1_024
-HASH_TABLES = 8
+RECALL = 0.95
 
 
 def nearest_vectors(
-    vectors: DataFrame, count: int, bucket_size: int = BUCKET_SIZE, tables: int = HASH_TABLES, seed: int = 1
+    vectors: DataFrame, count: int, bucket_size: int = BUCKET_SIZE, recall: float = RECALL, seed: int = 1
 ) -> DataFrame:
     """``(key, place, neighbor, cosine)`` for ``(key, vector)`` with unique string keys.
 
-    Each of several hash tables puts vectors of like direction into buckets of about ``bucket_size``, where
-    they are compared exactly. A crowded bucket is dealt out at random, differently in each table. Work
-    and memory per task are therefore fixed, and the total grows in line with the number of vectors.
+    A hash table puts vectors of like direction into buckets of about ``bucket_size``, within which all are compared.
+    The chance that two vectors share a bucket follows from their angle. Tables are added until, for the neighbours
+    found so far, that chance of having met averages ``recall``. The true neighbours are no farther away, so their
+    expected recall is at least that. A zero vector has no direction; it is given neighbours from its own bucket.
     """
-    bits = math.ceil(math.log2(max(vectors.count() / bucket_size, 1)))
-    tables = tables if bits else 1
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1.")
+    flagged = vectors.select("key", "vector", F.exists("vector", lambda x: x != 0).alias("directed"))
+    vectors, size = stage_measuring(flagged, vectors=F.count("*"), directed=F.count_if("directed"))
+    bits = math.ceil(math.log2(max(size["vectors"] / bucket_size, 1)))
+    places = size["directed"] * min(count, size["vectors"] - 1)
+    nearest, tables = None, range(bits + 1)
+    while tables:
+        pairs = _pairs_in_tables(vectors, count, bucket_size, bits, tables, seed)
+        pairs = pairs if nearest is None else pairs.unionByName(nearest.drop("place"))
+        distinct = pairs.groupBy("key", "directed", "neighbor").agg(F.max("cosine").alias("cosine"))
+        nearest = stage(top_per_group(distinct, ["key"], [F.desc("cosine"), "neighbor"], count))
+        tally = nearest.where("directed").groupBy(F.floor(F.col("cosine") * 100) / 100).count().collect()
+        # The first estimates rest on poor neighbours and ask for too much, so the tables at most double at a time.
+        tables = range(tables.stop, _tables_needed(tally, places, bits, recall, at_most=2 * tables.stop))
+    return nearest.select("key", "place", "neighbor", "cosine")
+
+
+def _tables_needed(tally: list[tuple[float, int]], places: int, bits: int, recall: float, at_most: int) -> int:
+    """From the neighbours found by cosine. A place that is still open counts as one of cosine 0."""
+    cosines, pairs = np.array([*tally, (0, places - sum(found for _, found in tally))], float).T
+    miss = 1 - (1 - np.arccos(cosines.clip(-0.99, 1)) / np.pi) ** bits
+    return next((n for n in range(1, at_most) if pairs @ miss**n <= (1 - recall) * places), at_most)
+
+
+def _pairs_in_tables(vectors: DataFrame, count: int, bucket_size: int, bits: int, tables: range, seed: int) -> DataFrame:
+    """Each vector's best neighbours in its buckets. A crowded bucket is cut into parts, and each part meets each."""
 
     @F.pandas_udf("array<long>")
     def buckets(batch: pd.Series) -> pd.Series:
         points = np.stack(batch)
-        planes = np.random.default_rng(seed).standard_normal((points.shape[1], tables * bits))
-        sides = (points @ planes > 0).reshape(len(points), tables, bits)
-        return pd.Series(list((sides @ (1 << np.arange(bits))) * tables + np.arange(tables)))
+        planes = np.random.default_rng([seed, tables.start]).standard_normal((points.shape[1], len(tables) * bits))
+        sides = (points @ planes > 0).reshape(len(points), len(tables), bits)
+        return pd.Series(list((sides @ (1 << np.arange(bits))) * len(tables) + np.arange(len(tables))))
 
-    def nearest_in_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("key")
-        keys, points = bucket["key"].to_numpy(), np.stack(bucket["vector"]).astype(float)
+    def nearest_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("key")
+        keys, points = tile["key"].to_numpy(), np.stack(tile["vector"]).astype(float)
         points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
         cosines = (points @ points.T).round(12)
         np.fill_diagonal(cosines, -np.inf)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(count, len(keys) - 1)]
         rows, columns = np.arange(len(keys)).repeat(best.shape[1]), best.ravel()
-        return pd.DataFrame({"key": keys[rows], "neighbor": keys[columns], "cosine": cosines[rows, columns]})
+        return tile.iloc[rows][["key", "directed"]].assign(neighbor=keys[columns], cosine=cosines[rows, columns])
 
-    hashed = stage(vectors.select("key", "vector", F.explode(buckets("vector")).alias("bucket")))
-    sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * bucket_size)).alias("parts"))
-    pairs = (
+    hashed = stage(vectors.withColumn("bucket", F.explode(buckets("vector"))))
+    sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_size).alias("parts"))
+    own = F.pmod(F.xxhash64("key"), "parts")
+    return (
         salted_join(hashed, sizes, "bucket", "key")
-        .groupBy("bucket", F.pmod(F.xxhash64("key", "bucket"), "parts"))
-        .applyInPandas(nearest_in_bucket, "key string, neighbor string, cosine double")
-        .groupBy("key", "neighbor")
-        .agg(F.max("cosine").alias("cosine"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
+        .applyInPandas(nearest_in_tile, "key string, directed boolean, neighbor string, cosine double")
     )
-    nearest = top_per_group(pairs, ["key"], [F.desc("cosine"), "neighbor"], count)
-    return nearest.select("key", "place", "neighbor", "cosine")
