@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +29,12 @@ ANNOTATION = schemas.record(
 # A model takes a post's id and body. It returns ``score``, ``magnitude`` and optionally ``entity``, a list
 # of mappings with the fields of ``schemas.ENTITY``. If it has a ``close`` method, that is called at the end.
 Model = Callable[[str, str], Mapping[str, Any]]
+# A post, and the call that is to answer it.
+_Request = tuple[dict, Callable[[], Mapping[str, Any]]]
+
+# A task takes no new posts while those that wait for a retry take more memory than this.
+MAX_WAITING_BYTES = 64 << 20
+_BYTES_PER_REQUEST = 1000
 
 
 class PermanentError(Exception):
@@ -36,6 +45,14 @@ class UnsupportedPost(PermanentError):
     """Raised by a model for a post that it is not meant for, such as one in another language."""
 
 
+class PartlyAnswered(Exception):
+    """Raised by a model that failed half-way. The retry calls ``resume`` instead, so no part is paid for twice."""
+
+    def __init__(self, error: Exception, resume: Callable[[], Mapping[str, Any]]):
+        super().__init__(f"{type(error).__name__}: {error}")
+        self.resume = resume
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """At most ``attempts`` calls per post. The pause, in seconds, grows by the factor ``backoff``."""
@@ -45,6 +62,7 @@ class RetryPolicy:
     backoff: float = 1.0
     max_pause: float = 300.0
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], float] = time.monotonic
 
     def __post_init__(self) -> None:
         if self.attempts < 1 or self.pause < 0 or self.backoff < 1:
@@ -66,18 +84,20 @@ def annotate(
     max_concurrent_calls: int | None = None,
     calls_per_task: int = 1,
 ) -> DataFrame:
-    """One ``ANNOTATION`` row for each ``(id, body)``. Posts that are not scored keep their body as payload.
+    """One ``ANNOTATION`` row for each ``(id, body)``, followed by the other columns of ``docs``.
+
+    Posts that are not scored keep their body as payload. A post that waits for a retry holds up no other.
 
     Each task makes one model and calls it from ``calls_per_task`` threads; use more than one for a model
     that mostly waits on a network. Every action on the result calls the model again, so store it first.
     """
     if calls_per_task < 1 or (max_concurrent_calls is not None and max_concurrent_calls < 1):
         raise ValueError("At least one call must be allowed at a time.")
-    docs = docs.select("id", "body")
+    schema = schemas.record(ANNOTATION, docs.drop("body", *ANNOTATION.names).schema)
     if max_concurrent_calls is not None:
         calls_per_task = min(calls_per_task, max_concurrent_calls)
         docs = docs.repartition(max_concurrent_calls // calls_per_task)
-    arrow_schema = to_arrow_schema(ANNOTATION)
+    arrow_schema = to_arrow_schema(schema)
 
     def annotate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ExitStack() as cleanup:
@@ -85,38 +105,75 @@ def annotate(
             if hasattr(model, "close"):
                 cleanup.callback(model.close)
             each = cleanup.enter_context(ThreadPoolExecutor(calls_per_task)).map if calls_per_task > 1 else map
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist(_annotate_all(batch.to_pylist(), model, retry, each), arrow_schema)
-
-    return docs.mapInArrow(annotate_partition, ANNOTATION)
-
-
-def _annotate_all(docs: Sequence[dict], model: Model, retry: RetryPolicy, each: Callable) -> list[dict]:
-    """Try all posts, then all that failed, and so on, so that they share each pause."""
-    finished, waiting = [], docs
-    for attempt, pause in enumerate(retry.pauses(), start=1):
-        if not waiting:
-            break
-        if pause:
-            retry.sleep(pause)
-        tried, waiting = waiting, []
-        for doc, (row, final) in zip(tried, each(lambda doc: _call(model, doc), tried)):
-            if final or attempt == retry.attempts:
-                finished.append({**row, "id": doc["id"], "attempts": attempt})
+            requests = (
+                [(doc, partial(model, doc["id"], doc["body"])) for doc in batch.to_pylist()] for batch in batches
+            )
+            for rows in filter(None, _Retries(retry, each).outcomes(requests)):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return docs.mapInArrow(annotate_partition, schema)
+
+
+class _Retries:
+    """A task's failed requests, by the time at which they are due. Those that failed together stay together."""
+
+    def __init__(self, policy: RetryPolicy, each: Callable):
+        self._policy = policy
+        self._pauses = list(policy.pauses())
+        self._each = each
+        self._waiting: list[tuple[float, int, int, list[_Request]]] = []
+        self._waiting_bytes = 0
+        self._serial = count()
+
+    def outcomes(self, batches: Iterable[list[_Request]]) -> Iterator[list[dict]]:
+        """Try each batch, and between batches what is due. Sleep only if the queue is full or nothing else is left."""
+        for requests in batches:
+            yield self._attempt(requests, 1)
+            while self._waiting and (self._time_left() <= 0 or self._waiting_bytes > MAX_WAITING_BYTES):
+                yield self._retry()
+        while self._waiting:
+            yield self._retry()
+
+    def _time_left(self) -> float:
+        return self._waiting[0][0] - self._policy.clock()
+
+    def _retry(self) -> list[dict]:
+        if (pause := self._time_left()) > 0:
+            self._policy.sleep(pause)
+        _, _, attempt, requests = heapq.heappop(self._waiting)
+        self._waiting_bytes -= _size(requests)
+        return self._attempt(requests, attempt)
+
+    def _attempt(self, requests: list[_Request], attempt: int) -> list[dict]:
+        finished, failed = [], []
+        for (doc, _), (row, again) in zip(requests, self._each(_call, requests)):
+            if again is None or attempt == self._policy.attempts:
+                finished.append({**doc, **row, "attempts": attempt})
             else:
-                waiting.append(doc)
-    return finished
+                failed.append((doc, again))
+        if failed:
+            due = self._policy.clock() + self._pauses[attempt]
+            heapq.heappush(self._waiting, (due, next(self._serial), attempt + 1, failed))
+            self._waiting_bytes += _size(failed)
+        return finished
+
+
+def _size(requests: list[_Request]) -> int:
+    return sum(len(doc["body"] or "") + _BYTES_PER_REQUEST for doc, _ in requests)
 
 
-def _call(model: Model, doc: dict) -> tuple[dict, bool]:
-    """The outcome of one call, and whether it stands."""
+def _call(request: _Request) -> tuple[dict, Callable | None]:
+    """The outcome of one call, and what to call to try again unless the outcome stands."""
+    doc, ask = request
     try:
-        return {**_checked(model(doc["id"], doc["body"])), "outcome": SCORED}, True
+        return {**_checked(ask()), "outcome": SCORED, "error": None, "payload": None}, None
     except Exception as error:
         outcome = SKIPPED if isinstance(error, UnsupportedPost) else FAILED
-        message = _text(f"{type(error).__name__}: {error}")
-        row = {"outcome": outcome, "entity": [], "error": message, "payload": doc["body"]}
-        return row, isinstance(error, PermanentError)
+        row = {"score": None, "magnitude": None, "entity": [], "outcome": outcome, "payload": doc["body"]}
+        row["error"] = _text(f"{type(error).__name__}: {error}")
+        if isinstance(error, PermanentError):
+            return row, None
+        return row, error.resume if isinstance(error, PartlyAnswered) else ask
 
 
 def _checked(answer: Mapping[str, Any]) -> dict:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import http.client
 import json
-import urllib.error
+import threading
 import urllib.request
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from http import HTTPStatus
 from typing import Any
+from urllib.parse import urlsplit
 
 from textpulse.functions.entities import LINK_KEYS
-from textpulse.operators.annotate import PermanentError, UnsupportedPost
+from textpulse.operators.annotate import PartlyAnswered, PermanentError, UnsupportedPost
 from textpulse.operators.model_calls import UNSUPPORTED_LANGUAGE
 
 # Sends a request, given a timeout in seconds, and returns the response's status and body.
@@ -22,21 +24,47 @@ ENTITY_METHOD = "documents:analyzeEntitySentiment"
 RETRIED_CLIENT_ERRORS = (HTTPStatus.UNAUTHORIZED, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
-def send_over_http(request: urllib.request.Request, timeout: float) -> tuple[int, bytes]:
-    """The default transport."""
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+class HttpTransport:
+    """The default transport. Each thread keeps one connection open, through the environment's proxy if there is one."""
+
+    def __init__(self) -> None:
+        self._connections: dict[tuple[int, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, request: urllib.request.Request, timeout: float) -> tuple[int, bytes]:
+        key = threading.get_ident(), request.host
+        if key not in self._connections:
+            self._connections[key] = _connect(request, timeout)
+        connection = self._connections[key]
+        try:
+            connection.request(request.get_method(), request.selector, request.data, request.headers)
+            response = connection.getresponse()
             return response.status, response.read()
-    except urllib.error.HTTPError as error:
-        return error.code, error.read()
+        except Exception:
+            self._connections.pop(key).close()
+            raise
+
+    def close(self) -> None:
+        """Close all connections."""
+        while self._connections:
+            self._connections.popitem()[1].close()
+
+
+def _connect(request: urllib.request.Request, timeout: float) -> http.client.HTTPConnection:
+    kind = http.client.HTTPSConnection if request.type == "https" else http.client.HTTPConnection
+    proxy = urllib.request.getproxies().get(request.type)
+    if not proxy or urllib.request.proxy_bypass(request.host):
+        return kind(request.host, timeout=timeout)
+    connection = kind(urlsplit(proxy).netloc or proxy, timeout=timeout)
+    connection.set_tunnel(request.host)
+    return connection
 
 
 @dataclass(frozen=True)
 class HostedModel:
     """Asks a JSON service at ``endpoint`` for a text's document sentiment and then for its entities.
 
-    The post fails if either call does. ``headers`` is called for every request, so it can renew a token.
-    With ``language`` None the service detects the language itself.
+    The post fails if either call does, but a retry repeats only the call that failed. ``headers`` is called for every
+    request, so it can renew a token. With ``language`` None the service detects the language itself.
     """
 
     endpoint: str
@@ -44,12 +72,26 @@ class HostedModel:
     language: str | None = "en"
     entities: bool = True
     timeout: float = 120.0
-    transport: Transport = send_over_http
+    transport: Transport = field(default_factory=HttpTransport)
 
     def __call__(self, post_id: str, body: str) -> dict[str, Any]:
         overall = _measures(self._ask(DOCUMENT_METHOD, body)["documentSentiment"])
-        found = self._ask(ENTITY_METHOD, body).get("entities", []) if self.entities else []
-        return {**overall, "entity": [_entity(entity) for entity in found]}
+
+        def with_entities() -> dict[str, Any]:
+            found = self._ask(ENTITY_METHOD, body).get("entities", []) if self.entities else []
+            return {**overall, "entity": [_entity(entity) for entity in found]}
+
+        try:
+            return with_entities()
+        except PermanentError:
+            raise
+        except Exception as error:
+            raise PartlyAnswered(error, with_entities) from error
+
+    def close(self) -> None:
+        """Release the transport's connections."""
+        if hasattr(self.transport, "close"):
+            self.transport.close()
 
     def _ask(self, method: str, body: str) -> dict[str, Any]:
         document = {"type": "PLAIN_TEXT", "content": body} | ({"language": self.language} if self.language else {})
@@ -77,5 +119,5 @@ def _entity(found: Mapping[str, Any]) -> dict[str, Any]:
         "name": found.get("name"),
         "salience": found.get("salience", 0.0),
         **_measures(found.get("sentiment", {})),
-        **{field: found.get("metadata", {}).get(key) for field, key in LINK_KEYS.items()},
+        **{link: found.get("metadata", {}).get(key) for link, key in LINK_KEYS.items()},
     }
