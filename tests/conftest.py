@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -87,16 +89,16 @@ def as_if_large(spark, monkeypatch, eager_salting):
 @pytest.fixture
 def despite_crashes(monkeypatch):
     """Runs a job that crashes right after each of its commits, and restarts it until it gets through."""
-    create_text = files.create_text
+    move = files.move
 
-    def commit_and_crash(spark, file, content):
-        create_text(spark, file, content)
-        if "/_versions/" in file:
+    def commit_and_crash(spark, source, target):
+        move(spark, source, target)
+        if target.endswith("/pending"):
             raise SystemError("injected crash")
 
     def run(job):
         with monkeypatch.context() as patch:
-            patch.setattr(files, "create_text", commit_and_crash)
+            patch.setattr(files, "move", commit_and_crash)
             for restarts in range(50):
                 try:
                     result = job()

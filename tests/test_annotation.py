@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import io
+import http.client
 import json
 import time
-import urllib.error
-import urllib.request
 import uuid
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from textpulse import schemas
 from textpulse.operators.annotate import PermanentError, RetryPolicy, UnsupportedPost, annotate
-from textpulse.plans.models.annotation import annotate_posts, enrich_with_service
+from textpulse.plans.models.annotation import annotate_month, annotate_posts, enrich_with_service
+from textpulse.session import settings_applied
 from textpulse.sources.hosted import HostedModel
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
+from textpulse.sources.topics import FolderTopic
+from textpulse.streaming.annotation import start_annotation
 
 ENDPOINT = "https://language.example/v1"
 
@@ -102,10 +104,74 @@ def test_failing_posts_share_their_pauses_and_the_model_is_closed(spark, tmp_pat
             note("closed")
 
     docs = spark.createDataFrame([(str(n), "") for n in range(20)], "id string, body string")
-    assert annotate(docs, Down, RetryPolicy(3, 1.0, 2.0, sleep=note), max_concurrent_calls=1).count() == 20
+    retry = RetryPolicy(3, 1.0, 2.0, sleep=note, clock=lambda: 0.0)
+    assert annotate(docs, Down, retry, max_concurrent_calls=1).count() == 20
     assert (tmp_path / "events").read_text().split() == ["1.0", "2.0", "closed"]
 
 
+def test_a_failing_post_holds_up_no_later_batch(spark):
+    slept = []
+
+    def model(post_id, body):
+        if post_id.endswith("0"):
+            raise TimeoutError
+        return {"score": 0, "magnitude": sum(slept)}
+
+    def sleep(seconds):
+        slept.append(seconds)
+        assert sum(slept) <= 39 * 5
+
+    docs = spark.range(50, numPartitions=1).selectExpr("string(id)", "'' AS body")
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        outcomes = annotate(docs, lambda: model, RetryPolicy(sleep=sleep, clock=lambda: sum(slept))).collect()
+    assert Counter((row.attempts, row.magnitude) for row in outcomes) == {(1, 0): 45, (40, None): 5}
+
+
+def test_a_rerun_leaves_one_reject(spark, path, tmp_path):
+    posts, model = posts_named(spark, ["down"]), scripted_model(tmp_path / "log")
+    for _ in range(2):
+        annotate_posts(posts, model, path("results"), path("rejects"), attempts=1)
+    assert spark.read.parquet(path("rejects")).count() == 1
+
+
+def test_a_month_is_annotated_in_capped_runs_without_entities(spark, path, tmp_path):
+    crawls = [(post, post, None, "2017_05" if post == "b" else "2017_04", 1) for post in "abcd"]
+    posts = spark.createDataFrame(crawls, schemas.record(schemas.POST, shard=schemas.STRING, retrieved_on=schemas.LONG))
+    model = scripted_model(tmp_path / "log")
+    for expected in ("ac", "acd", "acd"):
+        annotate_month(posts, model, "2017_04", path("results"), path("rejects"), cap=2)
+        stored = spark.read.parquet(path("results")).select("id", "entity")
+        assert_same_rows(stored.collect(), [(post, []) for post in expected])
+    assert len(list((tmp_path / "log").iterdir())) == 3
+
+
+def test_a_restarted_stream_pays_for_no_stored_answer_again(spark, path, tmp_path, despite_crashes):
+    calls = {"fine": 1, "flaky": 3, "down": 4, "foreign": 1}
+    topic, model = FolderTopic(spark, path("topic"), files_per_batch=1), scripted_model(tmp_path / "log")
+    for ids in (["fine", "down", None], ["flaky", "foreign"]):
+        topic.publish(posts_named(spark, ids).coalesce(1))
+    outputs, retry = [path(name) for name in ("results", "rejects", "checkpoint")], RetryPolicy(4, pause=0)
+    despite_crashes(lambda: start_annotation(topic.stream(), model, *outputs, retry=retry).awaitTermination())
+    assert Counter(file.stem for file in (tmp_path / "log").iterdir()) == calls
+    assert_same_rows(spark.read.parquet(path("results")).select("id", "attempts").collect(), [("fine", 1), ("flaky", 3)])
+    rejects = spark.read.parquet(path("rejects")).select("id", "reason")
+    assert_same_rows(rejects.collect(), [("down", "failed"), ("foreign", "skipped"), (None, "missing_id")])
+
+
+def test_a_throttled_entity_call_costs_one_document_call(spark):
+    calls = Counter()
+
+    def transport(request, timeout):
+        calls[request.full_url] += 1
+        if request.full_url.endswith(":analyzeSentiment"):
+            return 200, json.dumps({"documentSentiment": {"magnitude": calls[request.full_url]}}).encode()
+        return (429, b"quota") if calls[request.full_url] < 5 else (200, b"{}")
+
+    docs = spark.createDataFrame([("a", "text")], "id string, body string")
+    outcomes = annotate(docs, lambda: HostedModel(ENDPOINT, transport=transport), RetryPolicy(pause=0))
+    assert outcomes.select("attempts", "magnitude").collect() == [(5, 1)]
+
+
 def test_concurrent_calls_stay_within_the_cap(spark):
     def slow(post_id, body):
         start = time.time()
@@ -141,10 +207,13 @@ def test_the_service_is_asked_twice_per_post_and_either_failure_fails_it(spark,
 
 
 @pytest.mark.parametrize("status, error", [(503, ConnectionError), (401, ConnectionError), (400, PermanentError)])
-def test_http_errors_say_whether_to_try_again(monkeypatch, status, error):
-    def refuse(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, status, "refused", {}, io.BytesIO(b"because"))
-
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    with pytest.raises(error, match=f"{status}: because"):
-        HostedModel(ENDPOINT)("id", "text")
+def test_http_errors_say_whether_to_try_again_and_keep_the_connection(monkeypatch, status, error):
+    connect = Mock()
+    connect.return_value.getresponse.return_value = Mock(status=status, read=lambda: b"because")
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    service = HostedModel(ENDPOINT)
+    for _ in range(2):
+        with pytest.raises(error, match=f"{status}: because"):
+            service("id", "text")
+    service.close()
+    assert (connect.call_count, connect.return_value.close.call_count) == (1, 1)

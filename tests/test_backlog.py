@@ -17,6 +17,7 @@ from textpulse.operators.backlog import in_runs
 from textpulse.plans.backlog import publishing, reuse, scoring
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.results import ResultTable
+from textpulse.sources.stores import ParquetFolder
 from textpulse.sources.topics import FolderTopic
 
 
@@ -153,3 +154,32 @@ def test_a_restarted_loop_adds_each_post_once(odd, scorer, target, path, despite
     assert publishing.backfill(odd["posts"], odd["scored_posts"], topic, "2017", cap=5) == 5
     despite_crashes(lambda: publishing.backfill_until_done(odd["posts"], scorer, topic, target, "2017", cap=25))
     assert_same_rows(added_ids(odd.spark, target), sql_rows("SELECT id FROM pending_of_2017", odd.folder))
+
+
+def drain(posts, scorer, path, cap):
+    return scoring.drain_backlog(posts, scorer, path("results"), cap).select("run_no").distinct().count()
+
+
+def loop(posts, scorer, path, cap):
+    topic = FolderTopic(posts.sparkSession, path("topic")).create()
+    return len(publishing.backfill_until_done(posts, scorer, topic, path("results"), "2017", cap)) - 1
+
+
+@pytest.mark.parametrize("work_off", [drain, loop])
+def test_more_rounds_scan_neither_the_archive_nor_the_target_more_often(spark, scorer, path, monkeypatch, work_off):
+    rows_read, target_scans, scan = spark.sparkContext.accumulator(0), [], ParquetFolder.scan
+    monkeypatch.setattr(ParquetFolder, "scan", lambda *arguments: target_scans.append(1) or scan(*arguments))
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    columns = ["string(id)", "'good' AS title", "'' AS selftext", "'2017_01' AS shard", "1L AS retrieved_on"]
+    archive = spark.range(20, numPartitions=1).selectExpr(*columns)
+    costs = []
+    for cap, rounds in [(10, 2), (1, 20)]:
+        posts = archive.mapInArrow(counted, archive.schema)
+        assert work_off(posts, scorer, lambda name: path(f"{name}{cap}"), cap) == rounds
+        costs.append((rows_read.value, len(target_scans)))
+    assert costs[1] == (2 * costs[0][0], 2 * costs[0][1])

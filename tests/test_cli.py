@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, sql_rows
 from textpulse import cli, schemas
 from textpulse.catalog import named_jobs
 from textpulse.operators import messages
+from textpulse.plans.backlog.publishing import backfill_until_done
 from textpulse.plans.exchange.exports import read_reports
 from textpulse.plans.models import annotation
 from textpulse.sources.dataset import Dataset
@@ -82,6 +83,21 @@ def test_maintenance_leaves_one_row_per_post_and_purged_posts_are_not_sent_again
     assert len(unused) == 5 and not any(folder in file for folder in unused for file in in_use)
 
 
+def test_no_backlog_command_brings_a_purged_post_back(spark, odd, scorer, path, run, monkeypatch):
+    monkeypatch.setitem(globals(), "neutral", lambda: lambda post_id, body: {"score": 0, "magnitude": 0})
+    run("import-results")
+    run("purge")
+    run("reuse")
+    run("score-month", "--month", "2017_03")
+    topic = FolderTopic(spark, path("topic")).create()
+    backfill_until_done(odd["posts"], scorer, topic, path("results"), "2017")
+    run("annotate", "--model", f"{__name__}:neutral")
+    run("drain")
+    run("enrich", "--query", "SELECT * FROM posts", "--only-pending")
+    table = ResultTable(spark, path("results"))
+    assert not table.withdrawn_ids().isEmpty() and table.read().join(table.withdrawn_ids(), "id").isEmpty()
+
+
 def test_a_month_is_replaced_in_a_table_that_was_imported_by_month(spark, odd, path, run):
     run("import-results", "--by-month")
     run("replace-month", "--month", "2017_03")

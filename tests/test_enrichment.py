@@ -8,8 +8,10 @@ from tests.comparing import assert_same_rows
 from textpulse import schemas
 from textpulse.plans.enrichment.enrich import enrich
 from textpulse.plans.enrichment.languages import SKIPPED_POST, score_languages
+from textpulse.sources.posts import probe_posts
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
+from textpulse.sources.topics import FolderTopic
 
 
 def scores(spark, target):
@@ -38,6 +40,38 @@ def test_a_second_run_appends(spark, analyzer, path):
     assert_same_rows(stored.select("id", "entity").collect(), [("a", []), ("b", [])])
 
 
+def test_the_query_reaches_spark_unchanged(spark, analyzer, path):
+    posts = spark.createDataFrame([("a", "good in 2017", None), ("b", "good at 17", None)], schemas.POST)
+    query = "SELECT * FROM posts WHERE title RLIKE '[0-9]{4}'"
+    enrich(spark, analyzer, query=query, tables={"posts": posts}, target=path("results"))
+    assert scores(spark, path("results")) == [("a", 0.5)]
+
+
+def test_rows_are_rejected_even_if_none_has_an_id(spark, analyzer, path):
+    for missing_id in ("NULL", "if(id < 0, id, NULL)"):
+        enrich(spark, analyzer, query=f"SELECT {missing_id} AS id FROM range(2)", target=path("results"))
+    assert spark.read.parquet(path("results_rejects")).count() == 4
+
+
+def test_results_are_appended_to_existing_parquet(spark, odd, analyzer, path):
+    odd["scored_posts"].write.parquet(path("results"))
+    enrich(spark, analyzer, query="SELECT 'new' AS id, 'good' AS title", target=path("results"))
+    stored = spark.read.parquet(path("results"))
+    assert stored.count() == odd["scored_posts"].count() + 1
+    assert stored.selectExpr("max_by(id, insert_id)").first() == ("new",)
+
+
+def test_a_query_and_a_topic_are_appended_to_an_existing_catalog_table(spark, analyzer, path):
+    spark.createDataFrame([("old", 0.25, 1.0, [])], schemas.RESULT).write.saveAsTable("sentiments")
+    topic = FolderTopic(spark, path("topic"))
+    for post in "ab":
+        enrich(spark, analyzer, query=f"SELECT '{post}' AS id, 'good' AS title", target="catalog:sentiments")
+        topic.publish(probe_posts(spark, 1))
+        enrich(spark, analyzer, topic=topic, target="catalog:sentiments", checkpoint=path("checkpoint"))
+    stored = spark.sql("SELECT score FROM sentiments ORDER BY insert_id")
+    assert [row.score for row in stored.collect()] == [0.25, 0.5, 0.375, 0.5, 0.375]
+
+
 def test_finished_posts_are_skipped_on_request(spark, analyzer, path):
     for rows in ("('a', 'good')", "('a', 'bad'), ('b', 'bad')"):
         query = f"SELECT * FROM VALUES {rows} AS t(id, title)"

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, sql_rows
 from textpulse import schemas
 from textpulse.operators.backlog import pending
 from textpulse.operators.latest import latest_result
+from textpulse.operators.staging import stage
 from textpulse.plans.exchange import exports, loading
 from textpulse.plans.maintenance import audit, cleanup, linking, rescoring
 from textpulse.plans.models import answers
@@ -34,18 +35,19 @@ def test_compaction_sets_null_ids_aside_once(odd, results, path):
     ResultTable(odd.spark, path("quarantine")).append(left_by_a_failed_run)
     cleanup.compact(odd.spark, results.path, path("quarantine"))
     assert_equal_tables(ResultTable(odd.spark, path("quarantine")).read(), odd["scored_posts"].where("id IS NULL"))
-    assert results.read().where("id IS NULL OR entity IS NULL").isEmpty()
+    assert odd.spark.read.parquet(results.path).where("id IS NULL OR entity IS NULL").isEmpty()
 
 
-def test_purging_lists_the_withdrawn_posts_and_settles(odd, results, path, eager_salting):
-    cleanup.purge_withdrawn(odd["posts"], results.path, path("withdrawn"))
+def test_purging_lists_the_withdrawn_posts_and_settles(odd, results, as_if_large):
+    cleanup.purge_withdrawn(odd["posts"], results.path)
     first = results.read()
-    cleanup.purge_withdrawn(odd["posts"], results.path, path("withdrawn"))
-    withdrawn = Table(odd.spark, path("withdrawn"), cleanup.WITHDRAWN_POST).read()
+    cleanup.purge_withdrawn(odd["posts"], results.path)
+    withdrawn = results.withdrawn_ids()
     expected = sql_rows("SELECT id FROM latest_posts WHERE selftext IN ('[deleted]', '[removed]')", odd.folder)
     assert_same_rows(withdrawn.collect(), expected)
     assert_equal_tables(first, odd["scored_posts"].join(withdrawn, "id", "left_anti"))
-    assert_equal_tables(results.read(), first)
+    assert_equal_tables(odd.spark.read.parquet(results.path), first)
+    assert results.read().inputFiles() == first.inputFiles()
 
 
 def test_edited_posts_get_one_fresh_row_and_are_then_current(odd, results, scorer):
@@ -83,7 +85,7 @@ def test_an_audit_refuses_another_schema(odd, path, column, value):
 def test_merging_the_same_answers_again_changes_no_value(odd, path):
     table = ResultTable(odd.spark, path("results"))
     table.append(latest_result(odd["scored_posts"]))
-    first, second = (answers.merge_answers(odd["model_calls"], table.path).drop("outcome") for _ in range(2))
+    first, second = (stage(answers.merge_answers(odd["model_calls"], table.path).drop("outcome")) for _ in range(2))
     assert_equal_tables(first, second)
 
 
@@ -144,3 +146,12 @@ def test_dumps_are_loaded_with_every_line_accounted_for(spark, path):
         assert loading.post_table(spark, path("posts")).read().select(*post).collect() == [tuple(post.values())]
         reasons = Table(spark, path("quarantine"), loading.QUARANTINED_LINE).read().select("reason").collect()
         assert sorted(row.reason for row in reasons) == ["missing_key", "no_text", "unreadable", "unreadable"]
+
+
+def test_two_result_tables_are_exported_whole_to_one_catalog_table(spark, path):
+    sources = [ResultTable(spark, path(name)) for name in ("one", "other")]
+    for source in sources:
+        source.append(spark.range(5))
+    for source in sources * 2:
+        exports.append_to_catalog(source.read(), "from_two_sources")
+    assert spark.table("from_two_sources").count() == 10

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, sql_rows
 from textpulse import schemas
 from textpulse.definitions import definition
 from textpulse.operators import messages
@@ -25,7 +25,7 @@ from textpulse.sources.tables import Table
 from textpulse.sources.topics import FolderTopic
 from textpulse.streaming import enrichment, entities, model_answers, replay, traffic
 from textpulse.streaming.publishing import start_publishing
-from textpulse.streaming.views import LatestTable
+from textpulse.streaming.runner import follow, new_documents, wait_for
 
 MIDNIGHT = datetime(2017, 6, 6, tzinfo=timezone.utc)
 JOBS = [
@@ -40,7 +40,7 @@ JOBS = [
     entities.stream_negative_entity_alerts,
     model_answers.stream_pair_model_answers,
 ]
-REJECTS = {enrich_topic_stream: "results_rejects", traffic.stream_message_outcomes: "rejects"}
+REJECTS = {enrich_topic_stream: "results_rejected_messages", traffic.stream_message_outcomes: "rejects"}
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +75,7 @@ def deliver(spark, analyzer, path):
         published = pa.Table.from_pylist(rows, to_arrow_schema(schemas.MESSAGE))
         pq.write_table(published, f"{topic.path}/{uuid.uuid4()}.parquet")
         stream = topic.stream().withWatermark("publish_time", lateness) if lateness else topic.stream()
-        start(stream, analyzer, path("view"), path("checkpoint")).awaitTermination()
+        wait_for(start(stream, analyzer, path("view"), path("checkpoint")))
         return Table(spark, path("view"), schemas.record()).read()
 
     return run
@@ -136,14 +136,33 @@ def test_an_edit_takes_back_its_share_and_an_older_version_does_not(deliver):
     assert totals((4, 6, "a", "nothing")) == []
 
 
-def test_small_batches_are_merged_without_rewriting_the_table(spark, deliver, path):
+def test_a_batch_rewrites_only_the_files_that_hold_its_posts(spark, deliver, path):
     start = enrichment.start_current_results
-    first = deliver(start, *[(n, 0, f"p{n}", "good") for n in range(20)]).inputFiles()
-    second = deliver(start, (20, 1, "p0", "bad"), (21, -1, "p1", "bad")).inputFiles()
-    table = LatestTable(spark, path("view"), enrichment.CURRENT_RESULT)
-    assert set(first) < set(second)
-    assert_same_rows(table.read().select("id", "score").collect(), [(f"p{n}", 0.5 if n else -0.5) for n in range(20)])
-    assert deliver(start, *[(30 + n, 2, f"p{n}", "good") for n in range(5)]).count() == 20
+    first = deliver(start, *[(n, 0, f"p{n}", "good") for n in range(2, 20)]).inputFiles()
+    deliver(start, (0, 0, "p0", "good"), (1, 0, "p1", "good"))
+    assert set(first) < set(deliver(start, (20, 1, "p0", "bad"), (21, -1, "p1", "bad")).inputFiles())
+    stored = spark.read.parquet(path("view")).select("id", "score")
+    assert_same_rows(stored.collect(), [(f"p{n}", 0.5 if n else -0.5) for n in range(20)])
+
+
+@pytest.mark.parametrize(
+    "start", [entities.start_entity_bursts, entities.start_negative_alerts, entities.start_entity_totals]
+)
+def test_a_late_message_leaves_the_files_of_other_entities_alone(deliver, start):
+    london = deliver(start, *[(n, n, f"p{n}", "london bad") for n in range(3)]).inputFiles()
+    both = deliver(start, *[(n, n, f"p{n}", "paris bad") for n in range(3, 6)]).inputFiles()
+    assert set(both) & set(deliver(start, (6, -1, "late", "paris bad")).inputFiles()) == set(london) != set()
+
+
+def test_a_batch_is_analysed_in_the_partitions_that_dropped_its_repeats(spark, analyzer, path):
+    topic, plans = FolderTopic(spark, path("topic")), []
+    topic.publish(probe_posts(spark, 8))
+
+    def note_plan(docs, batch):
+        plans.append(physical_plan(analyzer.enrich(docs)))
+
+    wait_for(follow(new_documents(topic.stream()), path("checkpoint"), note_plan))
+    assert len(plans) == 1 and "Exchange hashpartitioning(message_id" not in plans[0]
 
 
 def test_a_watermark_empties_the_state_of_the_pairing(spark, path):
@@ -160,10 +179,11 @@ def test_a_watermark_empties_the_state_of_the_pairing(spark, path):
     assert [step.numRowsRemoved > 0 for step in query.lastProgress.stateOperators] == [True] * 3
 
 
-def test_a_watermark_trades_very_late_messages_for_bounded_state(deliver):
+def test_a_watermark_trades_very_late_messages_for_bounded_state(deliver, caplog):
     def hours(*sent):
         view = deliver(traffic.start_hourly_mood, *sent, lateness="2 hours")
         return [row.messages for row in view.orderBy("hour_start").collect()]
 
     assert hours((1, 600, "a", "good")) == [1]
     assert hours((1, 600, "a", "good"), (2, 540, "b", "good"), (3, 0, "c", "good")) == [1, 1]
+    assert "dropped 1 rows" in caplog.text

@@ -1,7 +1,8 @@
-"""Tables change all at once, and each change happens once."""
+"""Tables are ordinary ones that change all at once, and each change happens once."""
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests.comparing import physical_plan
 from textpulse import schemas
 from textpulse.operators.staging import stage
 from textpulse.session import SHARED_FOLDER_SETTING, settings_applied, shared_folder
+from textpulse.sources import files
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_month, read_months
 from textpulse.sources.results import ResultTable
@@ -44,22 +46,68 @@ def test_replacing_partitions_leaves_the_others(table, rows):
     table.replace(rows("d:x/y=*", "e:4"), ["x/y=*", "3", "4"])
     assert sorted(table.read().collect()) == [("a", "01"), ("d", "x/y=*"), ("e", "4")]
     assert table.partitions() == ["01", "4", "x/y=*"]
-    assert len(table.unused_folders()) == 2
+    assert ids(table.spark.read.parquet(table.path)) == ["a", "d", "e"]
+    assert ids(table.spark.read.parquet(*table.unused_folders())) == ["b", "c"]
 
 
-def test_a_failed_write_changes_nothing_and_readers_keep_their_version(table, rows):
+def test_a_failed_write_changes_nothing_and_no_reader_sees_a_mix(table, rows):
     table.append(rows("a:1"))
     opened = table.read()
     with pytest.raises(Exception, match="made to fail"):
         table.rewrite(lambda stored: stored.withColumn("id", F.raise_error("made to fail")))
     assert ids(table.read()) == ["a"]
     table.replace(rows("b:1"))
-    assert (ids(opened), ids(table.read())) == (["a"], ["b"])
-
-
-def test_a_repeated_batch_is_written_once(table, rows):
+    assert ids(table.read()) == ["b"]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        opened.collect()
+
+
+@pytest.mark.parametrize("partitions, expected", [(None, ["d", "e"]), (["1", "2"], ["c", "d", "e"])])
+def test_a_crash_at_any_step_of_an_exchange_shows_no_mix_and_is_mended(spark, path, rows, partitions, expected):
+    move = files.move
+    for fatal_step in count():
+        table, steps = Table(spark, path(f"table{fatal_step}"), ROW, "shard"), count()
+        table.append(rows("a:1", "b:2", "c:3"))
+
+        def crashing(*arguments):
+            if next(steps) == fatal_step:
+                raise SystemError
+            move(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(files, "move", crashing)
+            try:
+                table.replace(rows("d:1", "e:2"), partitions)
+                break
+            except SystemError:
+                pass
+        if Path(table.path).exists():
+            assert ids(spark.read.parquet(table.path)) in (["a", "b", "c"], expected)
+        else:
+            with pytest.raises(RuntimeError, match="being changed"):
+                Table(spark, table.path, ROW, read_only=True).read()
+        assert ids(Table(spark, table.path, ROW).read()) == (expected if fatal_step else ["a", "b", "c"])
+    assert fatal_step > 4
+
+
+def test_only_the_files_of_changed_ids_are_rewritten(spark, path, rows):
+    results = ResultTable(spark, path("my results"), "shard", shard=schemas.STRING)
+    for values in (["a:x y", "b:x y"], ["c:x y"], ["d:2"]):
+        results.append(rows(*values))
+    before = set(results.read().inputFiles())
+    results.delete(rows("absent:1"))
+    assert set(results.read().inputFiles()) == before
+    results.upsert(rows("a:2", "e:2"))
+    assert len(before - set(results.read().inputFiles())) == 1
+    stored = spark.read.parquet(results.path).select("id", "shard")
+    assert sorted(stored.collect()) == [("a", "2"), ("b", "x y"), ("c", "x y"), ("d", "2"), ("e", "2")]
+
+
+@pytest.mark.parametrize("catalog_name", [None, "catalog:batches"])
+def test_a_repeated_batch_is_written_once(table, rows, catalog_name):
+    table = Table(table.spark, catalog_name or table.path, ROW)
     for batch in [Batch("one", 0), Batch("one", 0), Batch("two", 0), Batch("one", 1)]:
-        Table(table.spark, table.path, ROW, "shard").append(rows(f"{batch.writer}{batch.number}:1"), batch)
+        Table(table.spark, table.path, ROW).append(rows(f"{batch.writer}{batch.number}:1"), batch)
     assert ids(table.read()) == ["one0", "one1", "two0"]
 
 
@@ -90,9 +138,16 @@ def test_columns_that_one_job_adds_survive_the_others(table, rows):
         Table(table.spark, table.path, schemas.record(note=schemas.STRING)).read()
 
 
-def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(table, rows):
-    rows("a:1").write.parquet(table.path)
-    with pytest.raises(ValueError, match="other files"):
+@pytest.mark.parametrize("partition_by", [None, "shard"])
+def test_existing_parquet_is_appended_to_in_its_own_layout(spark, path, rows, partition_by):
+    rows("a:1").write.parquet(path("table"), partitionBy=partition_by)
+    Table(spark, path("table"), ROW).append(rows("b:1", "c:2"))
+    assert ids(spark.read.parquet(path("table"))) == ["a", "b", "c"]
+
+
+def test_a_folder_that_is_read_through_a_log_is_refused(table):
+    Path(table.path, "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="plain Parquet"):
         table.read()
 
 

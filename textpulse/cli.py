@@ -11,6 +11,7 @@ import inspect
 import logging
 import os
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -37,7 +38,9 @@ from textpulse.sources.starter_lexicon import starter_lexicon
 from textpulse.sources.tables import Table, beside
 from textpulse.sources.topics import open_topic
 from textpulse.streaming import enrichment, entities, traffic
+from textpulse.streaming.annotation import start_annotation
 from textpulse.streaming.publishing import start_publishing
+from textpulse.streaming.runner import default_checkpoint, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -97,12 +100,13 @@ def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
 
 
 DATA = _option("--data", "folder of input tables (default: the current one)", default=".")
-TARGET = _option("--target", "path of the table to work on", required=True)
+TARGET = _option("--target", "the table to work on: a Parquet folder, or catalog:NAME to append to", required=True)
 TOPIC = _option("--topic", "a folder, or kafka://HOST:PORT/NAME", required=True)
 MONTH = _option("--month", "a shard, such as 2017_04", required=True)
 PREFIX = _option("--prefix", "start of the shard names, such as a year (default: all shards)", default="")
 INTERVAL = _option("--interval", "keep following the topic, as in '1 minute' (default: stop when caught up)")
 LATENESS = _option("--lateness", "bound the state by dropping later messages, as in '3 days' (default: accept all)")
+CHECKPOINT = _option("--checkpoint", "folder for the stream's progress (default: beside the target)")
 RUN_CAP = _option("--cap", "most posts per run (default: %(default)s)", type=int, default=scoring.RUN_CAP)
 
 
@@ -118,7 +122,7 @@ def _load_dumps(data: Dataset, args: argparse.Namespace) -> None:
 def _import_results(data: Dataset, args: argparse.Namespace) -> None:
     """Start a result table from the dataset's stored results."""
     table = ResultTable(data.spark, args.target)
-    if table.version().number:
+    if table.exists():
         raise SystemExit(f"{args.target} exists already.")
     if args.by_month:
         scoring.file_results_by_month(data["scored_posts"], data["posts"], args.target)
@@ -129,15 +133,17 @@ def _import_results(data: Dataset, args: argparse.Namespace) -> None:
 @_command(
     "enrich",
     TARGET,
-    _option("--query", "SQL giving id, title and selftext; {posts} names the dataset's table"),
+    _option("--query", "SQL giving id, title and selftext; it may name the dataset's tables, such as posts"),
     _option("--only-pending", "skip the query's posts that already have a result", action="store_true"),
     _option("--topic", "a folder or kafka://HOST:PORT/NAME, read if there is no query"),
+    CHECKPOINT,
     INTERVAL,
     LATENESS,
 )
 def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     """Add sentiment and entities to the posts of a SQL query or a topic."""
-    tables = {name: data[name] for name in TABLES if f"{{{name}}}" in (args.query or "")}
+    named = TABLES.keys() & re.findall(r"\w+", (args.query or "").lower())
+    tables = {name: rows for name in named if (rows := data.get(name)) is not None}
     enrich(
         data.spark,
         _analyzer(data),
@@ -146,6 +152,7 @@ def _enrich(data: Dataset, args: argparse.Namespace) -> None:
         tables=tables,
         only_pending=args.only_pending,
         topic=args.topic,
+        checkpoint=args.checkpoint,
         interval=args.interval,
         lateness=args.lateness,
     )
@@ -164,25 +171,42 @@ def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     _option("--backoff", "growth of the pause (default: %(default)s)", type=float, default=RetryPolicy.backoff),
     _option("--max-concurrent-calls", "over the whole cluster (default: one per task)", type=int),
     _option("--mark-failures", "store failed posts with the failure mark", action="store_true"),
+    _option("--document-only", "neither ask for entities nor store them", action="store_true"),
+    _option("--cap", "most posts to analyse (default: all that are pending)", type=int),
+    _option("--topic", "analyse the messages of this folder or kafka://HOST:PORT/NAME instead of the archive"),
+    CHECKPOINT,
+    INTERVAL,
 )
 def _annotate(data: Dataset, args: argparse.Namespace) -> None:
-    """Analyse the pending posts with your own model or a hosted service."""
+    """Analyse the pending posts, or a topic's, with your own model or a hosted service."""
     if args.model:
         make_model = pkgutil.resolve_name(args.model)
     elif args.endpoint:
-        make_model = partial(HostedModel, args.endpoint, partial(_bearer_token, args.token_variable), args.language)
+        headers = partial(_bearer_token, args.token_variable)
+        make_model = partial(HostedModel, args.endpoint, headers, args.language, entities=not args.document_only)
     else:
         raise SystemExit("Give a model or an endpoint.")
+    rejects = beside(args.target, "rejected_messages" if args.topic else "rejects")
+    if args.topic:
+        if args.cap is not None or args.prefix or args.mark_failures or args.document_only:
+            raise SystemExit("--cap, --prefix, --mark-failures and --document-only are for the archive, not a topic.")
+        topic, retry = open_topic(data.spark, args.topic), RetryPolicy(args.attempts, args.pause, args.backoff)
+        outputs = args.target, rejects, args.checkpoint or default_checkpoint(args.target, topic)
+        calls = args.max_concurrent_calls
+        wait_for(start_annotation(topic.stream(), make_model, *outputs, args.interval, retry, calls))
+        return
     annotation.annotate_posts(
         latest_crawl(read_months(data["posts"], args.prefix)),
         make_model,
         args.target,
-        beside(args.target, "rejects"),
+        rejects,
         attempts=args.attempts,
         pause=args.pause,
         backoff=args.backoff,
         max_concurrent_calls=args.max_concurrent_calls,
         mark_failures=args.mark_failures,
+        entities=not args.document_only,
+        cap=args.cap,
     )
 
 
@@ -221,8 +245,7 @@ def _reuse(data: Dataset, args: argparse.Namespace) -> None:
 def _backfill(data: Dataset, args: argparse.Namespace) -> None:
     """Publish the posts that have no result and were not purged to a topic."""
     send = publishing.backfill_newest if args.newest_first else publishing.backfill
-    withdrawn = Table(data.spark, beside(args.target, "withdrawn"), cleanup.WITHDRAWN_POST).read()
-    skipped = ResultTable(data.spark, args.target).read().select("id").union(withdrawn)
+    skipped = ResultTable(data.spark, args.target, read_only=True).settled_ids()
     send(data["posts"], skipped, open_topic(data.spark, args.topic), args.prefix, args.cap)
 
 
@@ -247,7 +270,7 @@ def _relink(data: Dataset, args: argparse.Namespace) -> None:
 @_command("purge", TARGET)
 def _purge(data: Dataset, args: argparse.Namespace) -> None:
     """Remove the results of posts that were deleted at the source."""
-    cleanup.purge_withdrawn(data["posts"], args.target, beside(args.target, "withdrawn"))
+    cleanup.purge_withdrawn(data["posts"], args.target)
 
 
 @_command("compact", TARGET)
@@ -259,14 +282,14 @@ def _compact(data: Dataset, args: argparse.Namespace) -> None:
 @_command("unused-folders", TARGET)
 def _unused_folders(data: Dataset, args: argparse.Namespace) -> None:
     """List the folders of a table's earlier versions, for your retention to remove."""
-    for folder in Table(data.spark, args.target, schemas.record()).unused_folders():
+    for folder in Table(data.spark, args.target, schemas.record(), read_only=True).unused_folders():
         print(folder)
 
 
 @_command("export-reports", TARGET, _option("--output", "new folder for the JSON lines", required=True))
 def _export_reports(data: Dataset, args: argparse.Namespace) -> None:
     """Write a JSON report of each post's latest result."""
-    exports.write_reports(ResultTable(data.spark, args.target).read(), args.output)
+    exports.write_reports(ResultTable(data.spark, args.target, read_only=True).read(), args.output)
 
 
 @_command(
@@ -277,7 +300,8 @@ def _export_reports(data: Dataset, args: argparse.Namespace) -> None:
 )
 def _export_table(data: Dataset, args: argparse.Namespace) -> None:
     """Append the results written since the last export to a catalog table."""
-    exports.append_to_catalog(ResultTable(data.spark, args.target).read(), args.table, format=args.format)
+    results = ResultTable(data.spark, args.target, read_only=True).read()
+    exports.append_to_catalog(results, args.table, format=args.format)
 
 
 @_command(
@@ -294,7 +318,7 @@ def _watch(data: Dataset, args: argparse.Namespace) -> None:
     if args.lateness:
         stream = stream.withWatermark("publish_time", args.lateness)
     start = LIVE_VIEWS[args.view]
-    start(stream, _analyzer(data), args.target, beside(args.target, "checkpoint"), args.interval).awaitTermination()
+    wait_for(start(stream, _analyzer(data), args.target, beside(args.target, "checkpoint"), args.interval))
 
 
 @_command(

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.joins import Dictionary
@@ -15,13 +14,6 @@ from textpulse.operators.ordering import numbered
 from textpulse.operators.staging import stage
 
 
-class Run(NamedTuple):
-    """The posts of one capped run, and a condition on ``id`` that holds for the range that they lie in."""
-
-    posts: DataFrame
-    in_range: Column
-
-
 def mark_finished(posts: DataFrame, results: DataFrame) -> DataFrame:
     """Add ``finished``: whether the post's id has a result of any kind."""
     ids = results.select("id").distinct().withColumn("finished", F.lit(True))
@@ -65,7 +57,7 @@ def next_batch(crawls: DataFrame, results: DataFrame, cap: int | None) -> DataFr
     return waiting if cap is None or check_cap(cap) >= crawls.count() else take_batch(waiting, cap)
 
 
-def in_runs(posts: DataFrame, cap: int, within: Sequence[str] = ()) -> Iterator[Run]:
+def in_runs(posts: DataFrame, cap: int, within: Sequence[str] = ()) -> Iterator[DataFrame]:
     """All posts, given one row per id, ``cap`` at a time in order of id.
 
     With columns ``within``, the posts are taken group after group, and no run spans two groups. The posts
@@ -75,14 +67,13 @@ def in_runs(posts: DataFrame, cap: int, within: Sequence[str] = ()) -> Iterator[
     ordered = numbered(posts, [*within, "id"], "position").withColumn("file", F.input_file_name())
     ordered = ordered.withColumn("group", F.array(*within).cast("array<string>"))
     starts = Dictionary(stage(ordered.groupBy("group").agg(F.min("position").alias("start"))), "group")
-    runs = starts.join(ordered).groupBy("start", F.floor((F.col("position") - F.col("start")) / cap), *within)
-    bounds = runs.agg(F.min("id"), F.max("id"), F.collect_set("file"))
-    for _, _, *group, first, last, files in sorted(bounds.collect()):
-        in_range = F.col("id").between(first, last)
+    run_no = F.floor((F.col("position") - F.col("start")) / cap).alias("run_no")
+    runs = starts.join(ordered).groupBy("start", run_no, *within).agg(F.min("id"), F.max("id"), F.collect_set("file"))
+    for _, _, *group, first, last, files in runs.orderBy("start", "run_no").toLocalIterator():
         stored = posts.sparkSession.read.schema(posts.schema).parquet(*map(unquote, files))
         for name, value in zip(within, group):
             stored = stored.where(F.col(name).eqNullSafe(value))
-        yield Run(stored.where(in_range).repartition("id"), in_range)
+        yield stored.where(F.col("id").between(first, last)).repartition("id")
 
 
 def check_cap(cap: int) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -32,6 +32,17 @@ def stage_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return staged, observation.get
 
 
+def watched(rows: DataFrame, condition: Column) -> tuple[DataFrame, Callable[[], bool]]:
+    """The rows, and a function that tells after an action has used them all whether any may have met a condition."""
+    observation = Observation()
+
+    def any_met() -> bool:
+        # Spark reports nothing if it drops the observed step from a plan that turns out to give no rows.
+        return not observation._jo.getRow().length() or observation.get["met"] > 0
+
+    return rows.observe(observation, F.count_if(condition).alias("met")), any_met
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

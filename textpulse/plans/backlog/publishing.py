@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textpulse import schemas
 from textpulse.functions.messages import decode_payload
 from textpulse.operators import messages
 from textpulse.operators.analyzer import Analyzer
-from textpulse.operators.backlog import next_batch, pending, take_newest
+from textpulse.operators.backlog import check_cap, in_runs, next_batch, pending, take_newest
 from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.staging import stage, stage_measuring
@@ -27,7 +28,7 @@ DEFAULT_YEAR = "2017"
 BACKFILL_CAP = 1_000_000
 # Where order matters, this many messages are published at a time.
 WAVE_SIZE = 100_000
-# The loop gives up after this many backfills in a row that led to no result.
+# The loop gives up after this many passes in a row that led to no result.
 MAX_FRUITLESS_PASSES = 3
 
 
@@ -67,21 +68,27 @@ def backfill_until_done(
 ) -> list[int]:
     """Alternate backfill and stream enrichment until nothing is pending. Returns each backfill's count.
 
-    The target is the only record of progress, so a post whose message went astray is simply sent again.
-    The topic is used up before each backfill, so that a restart does not send what is still on its way.
+    A *pass* holds the archive against the target once and sends all that is pending, ``cap`` posts at a time. The
+    target is the only record of progress, so the next pass finds the posts whose message went astray. The topic is
+    used up first, so that a restart does not send what is still on its way.
     """
     spark = posts.sparkSession
     table = ResultTable(spark, target)
+    archived = latest_crawl(read_months(posts, prefix)).select(*schemas.POST.names)
+    check_cap(cap)
+    enrich(spark, analyzer, topic=topic, target=target)
     published: list[int] = []
-    fruitless = 0
-    while not published or published[-1]:
-        before = table.last_insert_id()
-        enrich(spark, analyzer, topic=topic, target=target)
-        fruitless = fruitless + 1 if published and table.last_insert_id() == before else 0
-        if fruitless == MAX_FRUITLESS_PASSES:
+    backlogs: list[int] = []
+    while True:
+        waiting, found = stage_measuring(pending(archived, table.settled_ids()), posts=F.count("*"))
+        if not found["posts"]:
+            return [*published, 0]
+        if backlogs.count(found["posts"]) == MAX_FRUITLESS_PASSES:
             raise RuntimeError(f"Messages published to {topic.path} are not reaching {target}.")
-        published.append(backfill(posts, table.read(), topic, prefix, cap))
-    return published
+        backlogs.append(found["posts"])
+        for run in [waiting] if found["posts"] <= cap else in_runs(waiting, cap):
+            published.append(topic.publish(run))
+            enrich(spark, analyzer, topic=topic, target=target)
 
 
 def lost_messages(archive: DataFrame, results: DataFrame) -> DataFrame:

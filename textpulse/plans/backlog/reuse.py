@@ -40,10 +40,11 @@ def reusable_results(posts: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def reuse_results(posts: DataFrame, target: str) -> DataFrame:
-    """Append the ``reusable_results`` of ``target`` to it. Returns the added rows."""
+    """Append the ``reusable_results`` of ``target`` to it, but for purged posts. Returns the added rows."""
     table = ResultTable(posts.sparkSession, target, copied_from=schemas.STRING)
     added = table.newer_than_now()
-    log.info("Reused %d results in %s", table.append(reusable_results(posts, table.read())), target)
+    reusable = reusable_results(posts, table.read()).join(table.withdrawn_ids(), "id", "left_anti")
+    log.info("Reused %d results in %s", table.append(reusable), target)
     return table.read().where(added)
 
 

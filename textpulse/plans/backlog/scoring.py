@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from textpulse import schemas
 from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.backlog import in_runs, next_batch, pending
 from textpulse.operators.latest import latest_crawl, latest_result
-from textpulse.operators.staging import with_constants
+from textpulse.operators.staging import stage, with_constants
 from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_month
@@ -23,7 +24,6 @@ log = logging.getLogger(__name__)
 # The most posts that one run scores and commits.
 RUN_CAP = 100_000
 DEFAULT_MONTH = "2017_04"
-_DRAIN = "drain_backlog"
 
 
 def score_month(
@@ -31,7 +31,7 @@ def score_month(
 ) -> DataFrame:
     """Append results for the first ``cap`` ids of a month that the target lacks. Returns the added rows."""
     table = ResultTable(posts.sparkSession, target)
-    batch = next_batch(read_month(posts, month), table.read(), cap)
+    batch = next_batch(read_month(posts, month), table.settled_ids(), cap)
     added = table.newer_than_now()
     written = table.append(analyzer.enrich(documents(batch, "id")))
     log.info("Scored %d posts of %s", written, month)
@@ -41,18 +41,24 @@ def score_month(
 def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int = RUN_CAP) -> DataFrame:
     """Score every post that the target lacks, shard by shard, committing after each ``cap`` posts.
 
-    The archive is held against the whole target once. Each run then looks in the target again, for what was
-    written since. Rows are stored with their ``shard`` and ``run_no``. The table remembers the last run's
-    number, so a restart carries on where it stopped. Returns the rows of all runs.
+    The archive is held against the whole target once. Each run then looks at the target again, but reads it only
+    if someone else has written since the last look, so a run's cost does not grow with the runs before it. Rows are
+    stored with their ``shard`` and ``run_no``, and a restart counts on from there. Returns the rows of all runs.
     """
     table = ResultTable(posts.sparkSession, target, shard=schemas.STRING, run_no=schemas.INT)
-    written_since = table.newer_than_now()
-    backlog = documents(pending(_from_first_shard(posts), table.read()), "id", "shard")
+    written_since, seen_writes = table.newer_than_now(), table.outside_writes()
+    writer, run_no = uuid.uuid4().hex, (table.read().agg(F.max("run_no")).first()[0] or 0) + 1
+    backlog = documents(pending(_from_first_shard(posts), table.settled_ids()), "id", "shard")
+    settled_since = None
     for run in in_runs(backlog, cap, within=["shard"]):
-        run_no = table.version().batches.get(_DRAIN, 0) + 1
-        docs = pending(run.posts, table.read().where(written_since & run.in_range))
+        if (writes := table.outside_writes()) != seen_writes:
+            added = table.read().where(written_since).select("id")
+            seen_writes, settled_since = writes, stage(added.union(table.withdrawn_ids()))
+        docs = run if settled_since is None else pending(run, settled_since)
         results = with_constants(analyzer.enrich(docs), {"run_no": F.lit(run_no)})
-        log.info("Run %d scored %d posts", run_no, table.append(results, Batch(_DRAIN, run_no)))
+        if written := table.append(results, Batch(writer, run_no)):
+            log.info("Run %d scored %d posts", run_no, written)
+            run_no += 1
     return table.read().where(F.col("run_no").isNotNull())
 
 

@@ -15,6 +15,7 @@ from textpulse.operators.analyzer import Analyzer
 from textpulse.operators.backlog import pending
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.results import by_place
+from textpulse.operators.staging import watched
 from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_query
@@ -23,12 +24,13 @@ from textpulse.sources.tables import Table, beside
 from textpulse.sources.topics import Topic, open_topic
 from textpulse.streaming.enrichment import start_enrichment
 from textpulse.streaming.replay import replay_topic
+from textpulse.streaming.runner import wait_for
 
 log = logging.getLogger(__name__)
 
 ALL_POSTS_QUERY = """
     SELECT id, max_by(title, retrieved_on) AS title, max_by(selftext, retrieved_on) AS selftext
-    FROM {posts}
+    FROM posts
     GROUP BY id
 """
 
@@ -49,36 +51,37 @@ def enrich(
 ) -> None:
     """Analyse the posts of ``query``, or else of ``topic``, and append them to the table at ``target``.
 
-    The query may name catalog tables, and ``tables`` as ``{name}``. With ``only_pending``, its posts that
-    the target already has are skipped.
+    The target is a Parquet folder or ``catalog:NAME``, and is created if it is absent. The query may name catalog
+    tables and the keys of ``tables``. With ``only_pending``, its posts that have a result or were purged are skipped.
 
     A topic is read from where the last run stopped until it is used up, or for ever with an ``interval``
     such as ``"1 minute"``. See ``start_enrichment`` for ``checkpoint`` and ``lateness``.
 
-    What cannot be analysed goes to ``rejects``, by default next to the target.
+    What cannot be analysed goes to ``rejects``, by default ``TARGET_rejects`` or ``TARGET_rejected_messages``.
     """
     query = (query or "").strip()
     if not target:
         raise ValueError("Name a target table.")
     if not query and not topic:
         raise ValueError("Give a query or a topic to read posts from.")
-    rejects = rejects or beside(target, "rejects")
+    rejects = rejects or beside(target, "rejects" if query else "rejected_messages")
     if query:
         enrich_posts(read_query(spark, query, tables), analyzer, target, rejects, only_pending)
     else:
         source = topic if isinstance(topic, Topic) else open_topic(spark, topic)
-        start_enrichment(source, analyzer, target, rejects, checkpoint, interval, lateness).awaitTermination()
+        wait_for(start_enrichment(source, analyzer, target, rejects, checkpoint, interval, lateness))
 
 
 def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str, only_pending: bool = False) -> None:
     """Append one result for each distinct id and text of ``posts``. Rows without an id are kept as rejects."""
     spark, has_id = posts.sparkSession, F.col("id").isNotNull()
     results = ResultTable(spark, target)
-    docs = documents(posts.where(has_id), "id")
+    checked, saw_nameless = watched(posts, ~has_id)
+    docs = documents(checked.where(has_id), "id")
     versions = docs.withColumn("digest", F.xxhash64("body")).dropDuplicates(["id", "digest"])
-    written = results.append(analyzer.enrich(pending(versions, results.read()) if only_pending else versions))
+    written = results.append(analyzer.enrich(pending(versions, results.settled_ids()) if only_pending else versions))
     nameless = posts.where(~has_id).select(text.body().alias("payload"), F.lit(MISSING_ID).alias("reason"))
-    rejected = Table(spark, rejects, schemas.REJECTED_POST).append(nameless)
+    rejected = Table(spark, rejects, schemas.REJECTED_POST).append(nameless) if saw_nameless() else 0
     log.info("Enriched %d posts into %s and rejected %d", written, target, rejected)
 
 

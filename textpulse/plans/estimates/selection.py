@@ -23,8 +23,8 @@ def summarise_finished(results: DataFrame, summary: str) -> None:
 
 def surely_pending(posts: DataFrame, summary: str) -> DataFrame:
     """``(id, shard)`` of the posts that the stored summary proves unfinished. It misses very few."""
-    finished = Table(posts.sparkSession, summary, bloom.FILTER)
-    if not finished.version().number:
+    finished = Table(posts.sparkSession, summary, bloom.FILTER, read_only=True)
+    if not finished.exists():
         raise FileNotFoundError(f"There is no summary at {summary}.")
     return bloom.surely_absent(latest_crawl(posts).select("id", "shard"), "id", finished.read())
 

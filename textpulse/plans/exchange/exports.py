@@ -63,14 +63,14 @@ def write_entity_table(results: DataFrame, target: str) -> DataFrame:
 
 
 def append_to_catalog(results: DataFrame, table: str, **writer_options: str) -> None:
-    """Append to a catalog table the results that are newer than all it holds, creating it if it is absent.
+    """Append to a catalog table the results that it lacks, creating it if it is absent.
 
-    Repeating the call adds nothing twice. Rows that were changed or purged at the source stay as they were.
+    A result is known by its post and both of its stamps, so any number of result tables can be exported to one
+    table, and repeating a call adds nothing. Rows that were changed or purged at the source stay as they were.
     """
-    spark = results.sparkSession
+    spark, key = results.sparkSession, F.struct("id", "insert_id", "loaded_at").alias("key")
     if spark.catalog.tableExists(table):
-        (exported,) = spark.table(table).agg(F.max("insert_id")).first()
-        results = results if exported is None else results.where(F.col("insert_id") > exported)
+        results = results.withColumn("key", key).join(spark.table(table).select(key), "key", "left_anti")
     results.select(*schemas.STORED_RESULT.names).write.saveAsTable(table, mode="append", **writer_options)
 
 

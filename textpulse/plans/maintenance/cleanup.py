@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from textpulse import schemas
 from textpulse.functions import arrays, entities, sentiment
-from textpulse.operators.joins import salted_join
 from textpulse.operators.latest import latest, latest_crawl
+from textpulse.operators.staging import stage
 from textpulse.sources.dataset import Dataset
-from textpulse.sources.results import ResultTable
+from textpulse.sources.results import ResultTable, withdrawn_list
 from textpulse.sources.tables import Table
 
 # What the site shows in the place of a text that its author or a moderator took down.
 WITHDRAWN_TEXTS = ("[deleted]", "[removed]")
-WITHDRAWN_POST = schemas.record(id=schemas.STRING)
 
 
 def compact(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
@@ -24,7 +23,7 @@ def compact(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
     Rows without an id move to ``quarantine``. Returns the new table with each id's count of ``dropped`` rows.
     """
     table, has_id = ResultTable(spark, target), F.col("id").isNotNull()
-    before = table.read()
+    dropped = stage(table.read().groupBy("id").agg((F.count("*") - 1).alias("dropped")))
 
     def best_rows(rows: DataFrame) -> DataFrame:
         set_aside = ResultTable(spark, quarantine)
@@ -33,19 +32,19 @@ def compact(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
         return best.withColumn("entity", F.coalesce("entity", entities.no_entities()))
 
     table.rewrite(best_rows)
-    return table.read().join(before.groupBy("id").agg((F.count("*") - 1).alias("dropped")), "id")
+    return table.read().join(dropped, "id")
 
 
-def purge_withdrawn(posts: DataFrame, target: str, withdrawn: str) -> None:
-    """Take the results of deleted and removed posts out of ``target``, and list their ids in ``withdrawn``.
+def purge_withdrawn(posts: DataFrame, target: str) -> None:
+    """Take the results of deleted and removed posts out of ``target``, and list their ids beside it.
 
-    Give that list to backfills along with the results, or they would send the posts again. The files of
-    earlier versions remain until retention removes the table's ``unused_folders``.
+    The jobs that work off a backlog skip the listed posts. Only the files that hold a purged row are rewritten, and
+    they remain outside the table until retention removes its ``unused_folders``.
     """
     spark = posts.sparkSession
-    ids = Table(spark, withdrawn, WITHDRAWN_POST)
+    ids = Table(spark, withdrawn_list(target), schemas.POST_ID)
     ids.replace(latest_crawl(posts.withColumn("gone", F.col("selftext").isin(*WITHDRAWN_TEXTS))).where("gone"))
-    ResultTable(spark, target).rewrite(lambda rows: salted_join(rows, ids.read(), "id", "insert_id", "left_anti"))
+    ResultTable(spark, target).delete(ids.read())
 
 
 def compact_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +67,5 @@ def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     target = data.copy_of_results()
-    purge_withdrawn(data["posts"], target, data.output("withdrawn"))
+    purge_withdrawn(data["posts"], target)
     return ResultTable(spark, target).read().select("insert_id", "id", "score", "magnitude")

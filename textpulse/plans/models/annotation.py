@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse import schemas
+from textpulse.functions.entities import no_entities
 from textpulse.operators.annotate import ANNOTATION, SCORED, Model, RetryPolicy, annotate
-from textpulse.operators.backlog import in_runs, pending
+from textpulse.operators.backlog import in_runs, pending, take_batch
+from textpulse.operators.latest import latest_crawl
 from textpulse.operators.results import fill_failures
 from textpulse.operators.staging import stage
 from textpulse.operators.tokens import documents
+from textpulse.plans.backlog.scoring import RUN_CAP
 from textpulse.sources.hosted import HostedModel
+from textpulse.sources.posts import read_month
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table
 
@@ -36,33 +41,59 @@ def annotate_posts(
     max_concurrent_calls: int | None = None,
     calls_per_task: int = 1,
     mark_failures: bool = False,
+    entities: bool = True,
+    cap: int | None = None,
     posts_per_run: int = POSTS_PER_RUN,
 ) -> DataFrame:
     """Apply a model to those of ``posts``, one row per id, that the target lacks. Returns every outcome.
 
     Each run's answers are stored once, both tables are filled from there, and only then does the next run
     start. So a restart pays again for one run at most. With ``mark_failures`` a rejected post also gets the
-    failure mark in the target, and is not tried again later.
+    failure mark in the target, and is not tried again later. A post is rejected once, however often it fails.
+
+    ``cap`` takes only that many of the smallest pending ids. Without ``entities``, only document sentiment is stored.
     """
     retry = RetryPolicy(attempts, pause, backoff)
     results = ResultTable(posts.sparkSession, target)
     rejected = Table(posts.sparkSession, rejects, schemas.REJECTED_POST)
+    rejected_before = rejected.read()
     failed = F.col("outcome") != SCORED
 
     def call_and_store(docs: DataFrame) -> DataFrame:
         outcomes = stage(annotate(docs, make_model, retry, max_concurrent_calls, calls_per_task))
-        failures = rejected.append(outcomes.where(failed).withColumnRenamed("outcome", "reason"))
-        written = results.append(fill_failures(outcomes, failed) if mark_failures else outcomes.where(~failed))
+        new_failures = pending(outcomes.where(failed), rejected_before)
+        failures = rejected.append(new_failures.withColumnRenamed("outcome", "reason"))
+        answers = fill_failures(outcomes, failed) if mark_failures else outcomes.where(~failed)
+        written = results.append(answers if entities else answers.withColumn("entity", no_entities()))
         log.info("Wrote %d results to %s and %d rejects to %s", written, target, failures, rejects)
         return outcomes
 
-    waiting = documents(pending(posts, results.read()), "id")
-    if waiting.count() <= posts_per_run:
+    waiting = documents(pending(posts, results.settled_ids()), "id")
+    if cap is not None:
+        waiting = take_batch(waiting, cap)
+    if (cap is not None and cap <= posts_per_run) or waiting.count() <= posts_per_run:
         return call_and_store(waiting)
-    stored = [file for run in in_runs(waiting, posts_per_run) for file in call_and_store(run.posts).inputFiles()]
+    stored = [file for run in in_runs(waiting, posts_per_run) for file in call_and_store(run).inputFiles()]
     return posts.sparkSession.read.schema(ANNOTATION).parquet(*map(unquote, stored))
 
 
+def annotate_month(
+    posts: DataFrame,
+    make_model: Callable[[], Model],
+    month: str,
+    target: str,
+    rejects: str,
+    cap: int = RUN_CAP,
+    **options: Any,
+) -> DataFrame:
+    """Buy document sentiment for the first ``cap`` pending posts of a month. ``options`` are for ``annotate_posts``.
+
+    For a hosted service, use ``HostedModel(endpoint, language=None, entities=False)``: one call per post.
+    """
+    chosen = latest_crawl(read_month(posts, month))
+    return annotate_posts(chosen, make_model, target, rejects, entities=False, cap=cap, **options)
+
+
 def enrich_with_service(
     posts: DataFrame,
     service: HostedModel,

@@ -68,7 +68,8 @@ def load_sentiment_marking_failures(calls: DataFrame, target: str) -> DataFrame:
 def merge_answers(calls: DataFrame, target: str) -> DataFrame:
     """Merge the answered posts into ``target`` by id. Returns the new table with each row's ``outcome``.
 
-    An answer that equals the stored result keeps that one's stamp, so a repeated merge changes no value.
+    Only the files that hold an answered post are rewritten. An answer that equals the stored result keeps that
+    one's stamp, so a repeated merge changes no value.
     """
     table = ResultTable(calls.sparkSession, target)
     values = F.struct("score", "magnitude", "entity")

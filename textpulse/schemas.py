@@ -22,6 +22,7 @@ def record(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+POST_ID = record(id=STRING)
 POST = record(id=STRING, title=STRING, selftext=STRING)
 CRAWLED_POST = record(
     POST,

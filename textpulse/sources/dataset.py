@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as ``NAME.parquet`` (a Parquet file or folder, or a ``Table``)."""
+"""A folder of input tables, each stored as ``NAME.parquet``, a Parquet file or folder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from textpulse import schemas
 from textpulse.session import run_folder
 from textpulse.sources import files
 from textpulse.sources.results import ResultTable
-from textpulse.sources.tables import Table, is_table
 
 TABLES = {
     "posts": schemas.CRAWLED_POST,
@@ -37,9 +36,7 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        if is_table(self.spark, self.path(table)):
-            return Table(self.spark, self.path(table), TABLES[table]).read().select(*TABLES[table].names)
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table)).select(*TABLES[table].names)
 
     def get(self, table: str) -> DataFrame | None:
         """The table, or None if the folder lacks it."""
@@ -47,8 +44,6 @@ class Dataset:
 
     def as_stored(self, table: str) -> DataFrame:
         """The table with the schema that it really has, not the declared one."""
-        if is_table(self.spark, self.path(table)):
-            return Table(self.spark, self.path(table), schemas.record()).read()
         return self.spark.read.parquet(self.path(table), mergeSchema=True)
 
     def path(self, table: str) -> str:

@@ -34,6 +34,39 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name of the first file or folder that a glob pattern matches below a folder."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[0].getPath().getName() if matches else None
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file, or a folder's list of names, last changed; None if it is missing."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Raises ``FileExistsError`` if the target is taken."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(origin, destination):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files to the same places under another folder, whole folders at once where possible."""
+    if not exists(spark, target):
+        move(spark, source, target)
+        return
+    for name in names_in(spark, source):
+        if not name.startswith(("_", ".")):
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

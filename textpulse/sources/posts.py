@@ -19,8 +19,10 @@ PROBE_ID = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
 def read_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """The posts that a SQL query selects. It may name catalog tables, and ``tables`` as ``{name}``."""
-    return to_posts(spark.sql(query, **(tables or {})))
+    """The posts that a SQL query selects. It may name catalog tables, and ``tables``, which become temporary views."""
+    for name, rows in (tables or {}).items():
+        rows.createOrReplaceTempView(name)
+    return to_posts(spark.sql(query))
 
 
 def to_posts(rows: DataFrame) -> DataFrame:

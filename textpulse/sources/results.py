@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textpulse import schemas
-from textpulse.operators.joins import salted_join
+from textpulse.operators.joins import Dictionary
 from textpulse.operators.staging import with_constants
-from textpulse.sources.tables import Table, Version, conform
+from textpulse.sources.tables import Table, beside, conform, empty
 
 
 class ResultTable(Table):
@@ -19,34 +19,62 @@ class ResultTable(Table):
     readers tell an id's latest result. Rows that already have a stamp keep it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, **extra: T.DataType):
-        super().__init__(spark, path, schemas.record(schemas.STORED_RESULT, **extra), partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        read_only: bool = False,
+        **extra: T.DataType,
+    ):
+        super().__init__(spark, path, schemas.record(schemas.STORED_RESULT, **extra), partition_by, read_only)
 
     def upsert(self, fresh: DataFrame) -> None:
-        """Put each fresh row in the place of all rows of its id, or add it."""
+        """Put each fresh row, one per id, in the place of all rows of that id, or add it."""
+        self._replace_ids(fresh, fresh)
 
-        def merged(rows: DataFrame) -> DataFrame:
-            others = salted_join(rows, fresh.select("id"), "id", "insert_id", "left_anti")
-            return others.unionByName(conform(fresh, rows.schema))
+    def delete(self, ids: DataFrame) -> None:
+        """Take out all rows of some distinct ids. If there are none, the table is not touched."""
+        self._replace_ids(ids, empty(self.spark, schemas.STORED_RESULT))
 
-        self.rewrite(merged)
+    def withdrawn_ids(self) -> DataFrame:
+        """The posts whose results were purged, and which no job may analyse again."""
+        return Table(self.spark, withdrawn_list(self.path), schemas.POST_ID, read_only=True).read()
+
+    def settled_ids(self) -> DataFrame:
+        """The ``id`` of every post that needs no analysis, as it has a result or was withdrawn. Ids may repeat."""
+        return self.read().select("id").union(self.withdrawn_ids())
 
     def last_insert_id(self) -> int:
-        """The highest ``insert_id`` written so far, 0 for a new table."""
-        return self.version().counters.get("last_insert_id", 0)
+        """The highest ``insert_id`` so far, 0 for a new table."""
+        return self._remembered("last_insert_id", self._highest_stored)
 
     def newer_than_now(self) -> Column:
         """A condition that holds for just the rows that are stamped after this call."""
         return F.col("insert_id") > self.last_insert_id()
 
-    def _complete(self, rows: DataFrame, base: Version) -> DataFrame:
-        next_id = _last_insert_id(base) + 1 + F.monotonically_increasing_id()
+    def _replace_ids(self, ids: DataFrame, rows: DataFrame) -> None:
+        listed = Dictionary(ids.select("id"), "id")
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            return listed.join(stored, "left_anti").unionByName(conform(rows, stored.schema))
+
+        self.amend(lambda stored: listed.join(stored.drop("entity"), "left_semi"), replaced)
+
+    def _highest_stored(self) -> int:
+        if not self.exists():
+            return 0
+        return self.read().agg(F.max("insert_id")).first()[0] or 0
+
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        next_id = F.lit(self.last_insert_id() + 1) + F.monotonically_increasing_id()
         stamps = {"insert_id": next_id, "loaded_at": F.current_timestamp()}
         return with_constants(rows, {name: F.coalesce(name, stamp) for name, stamp in stamps.items()})
 
-    def _counters(self, base: Version, replaces_all: bool) -> dict[str, Column]:
-        return {"last_insert_id": F.greatest(F.max("insert_id"), _last_insert_id(base))}
+    def _noted(self) -> dict[str, Column]:
+        return {"last_insert_id": F.greatest(F.max("insert_id"), F.lit(self.last_insert_id()))}
 
 
-def _last_insert_id(version: Version) -> Column:
-    return F.lit(version.counters.get("last_insert_id", 0)).cast("long")
+def withdrawn_list(target: str) -> str:
+    """Where the ids that were purged from a result table are listed."""
+    return beside(target, "withdrawn")

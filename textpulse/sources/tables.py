@@ -1,214 +1,183 @@
-"""Parquet tables whose changes appear all at once.
-
-Spark writes every change to a new folder. A small version file then names the folders that make up the
-table, so a reader sees the old table or the new one, and a failed job changes nothing::
-
-    results/_versions/0000000002.json
-    results/commit=1-9f3c51aa/part-....parquet
-    results/commit=2-07be44d1/part-....parquet
-
-Nothing is overwritten or deleted. A table takes one writer at a time; a second one fails when it commits.
-"""
+"""The tables that jobs write: ordinary Parquet folders, or catalog tables named as ``catalog:NAME``."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textpulse.sources import files
+from textpulse import schemas
+from textpulse.sources.stores import CATALOG_PREFIX, WHOLE_TABLE, CatalogTable, ParquetFolder
 
-_COMMIT_PREFIX = "commit="
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
-    """Names a write that may be repeated after a restart: a writer and its rising batch number."""
+    """Names a write that may be repeated after a restart: a writer and its batch number."""
 
     writer: str
     number: int
 
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is a table that nobody has written yet."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    schema: dict | None = None
-    partition_by: str | None = None
-    batches: dict[str, int] = field(default_factory=dict)
-    counters: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether the batch has been written already."""
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number}"
 
 
 class Table:
-    """A table at ``path`` with at least the columns of ``schema``. A missing table reads as empty.
+    """The table at ``path`` with at least the columns of ``schema``. A missing table reads as empty.
+
+    Writes take the table's columns from the rows by name and store null for those that the rows lack. A failed write
+    changes nothing, and one that names a ``batch`` happens once, however often it is repeated.
 
-    Writes take the table's columns from the rows by name and store null for those that the rows lack.
-    A write that names a ``batch`` happens once, however often it is repeated. One that changes
-    nothing leaves no version.
+    A table takes one writer at a time, and opening it completes a change that a crash interrupted. So a job that
+    only reads, while another may be writing, opens it ``read_only``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_by: str | None = None,
+        read_only: bool = False,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._declared = schema
-        self._partition_by = partition_by
-        self._known: Version | None = None
-
-    def version(self) -> Version:
-        """The newest committed version."""
-        number = self._known.number if self._known else self._newest_listed()
-        while files.exists(self.spark, self._version_file(number + 1)):
-            number += 1
-        if number == 0:
-            self._known = Version(partition_by=self._partition_by)
-        elif self._known is None or self._known.number != number:
-            self._known = Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
-        if self._partition_by not in (None, self._known.partition_by):
-            raise ValueError(f"{self.path} is not divided by {self._partition_by}.")
-        return self._known
+        self._partition_by = [partition_by] if partition_by else []
+        name = self.path.removeprefix(CATALOG_PREFIX)
+        self._store = CatalogTable(spark, name) if in_catalog(path) else ParquetFolder(spark, name)
+        if not read_only:
+            self._store.finish()
+        self._stamp = self._store.stamp()
+        self._known: dict[str, Any] = {}
+        self._outside_writes = 0
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._store.exists()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later changes do not affect the result."""
-        version = self.version()
-        return self._scan(version, self._folders_of(version, partitions))
+        """The current rows, or those of some partitions. They can be used until the table is next rewritten."""
+        return self._scan(self._parts(partitions))
 
     def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as sorted text."""
-        return sorted({_partition_of(folder) for folder in self.version().folders})
+        """The values of the partition column, as sorted text."""
+        return sorted(map(_partition_of, self._folder().partition_folders()))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, creating the table if it is absent. Returns how many were written."""
-        base = self.version()
-        if base.holds(batch):
-            return 0
-        if batch and not base.partition_by:
-            # Batches are many and often small, so each must leave as few files as its size allows.
-            rows = rows.hint("rebalance")
-        return self._commit(base, rows, base.folders, batch)
+        return 0 if self.holds(batch) else self._exchange([], lambda _: rows, batch)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: Batch | None = None) -> int:
         """Put rows in the place of the whole table, or of the named partitions."""
         return self.rewrite(lambda _: rows, partitions, batch)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Iterable[str] | None = None,
-        batch: Batch | None = None,
-    ) -> int:
+    def rewrite(self, change: Change, partitions: Iterable[str] | None = None, batch: Batch | None = None) -> int:
         """Replace the table, or the named partitions, by ``change`` of their present rows."""
-        base = self.version()
-        if base.holds(batch):
+        self._folder()
+        return 0 if self.holds(batch) else self._exchange(self._parts(partitions), change, batch)
+
+    def amend(
+        self, affected: Change, change: Change, partitions: Iterable[str] | None = None, batch: Batch | None = None
+    ) -> int:
+        """Like ``rewrite``, but for just the files that hold a row which the filter ``affected`` lets through."""
+        self._folder()
+        if self.holds(batch):
             return 0
-        old = self._folders_of(base, partitions)
-        replaced = set(old)
-        kept = [folder for folder in base.folders if folder not in replaced]
-        return self._commit(base, change(self._scan(base, old)), kept, batch)
+        own_name = F.substring_index(F.input_file_name(), "/", -1 - len(self._layout()[1]))
+        touched = affected(self.read(partitions).withColumn("_file", own_name)).select("_file").distinct()
+        return self._exchange(sorted(unquote(name) for (name,) in touched.collect()), change, batch)
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch has been written already."""
+        return batch is not None and self._store.holds(str(batch))
+
+    def outside_writes(self) -> int:
+        """A count that has risen if anyone else has written since it was last asked for. No rows are read."""
+        if (stamp := self._store.stamp()) != self._stamp:
+            self._stamp, self._known = stamp, {}
+            self._outside_writes += 1
+        return self._outside_writes
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read. Retention may remove them while no job runs."""
-        version = self.version()
-        commits = [name for name in files.names_in(self.spark, self.path) if name.startswith(_COMMIT_PREFIX)]
-        present = {folder for commit in commits for folder in self._data_folders(commit, version.partition_by)}
-        return [f"{self.path}/{folder}" for folder in sorted(present - set(version.folders))]
+        """The folders of replaced rows and abandoned writes. Retention may remove them while no job runs."""
+        return self._folder().unused_folders()
 
-    def _complete(self, rows: DataFrame, base: Version) -> DataFrame:
+    def _complete(self, rows: DataFrame) -> DataFrame:
         """Fill in the columns that the table itself maintains."""
         return rows
 
-    def _counters(self, base: Version, replaces_all: bool) -> dict[str, Column]:
-        """Aggregates of the written rows to remember in the new version."""
+    def _noted(self) -> dict[str, Column]:
+        """Aggregates of the written rows, which become what ``_remembered`` gives for their names."""
         return {}
 
-    def _commit(self, base: Version, rows: DataFrame, kept: list[str], batch: Batch | None) -> int:
-        schema = self._schema(base)
-        counters = self._counters(base, replaces_all=not kept)
-        rows = conform(rows, schema)
-        if base.partition_by:
-            # Otherwise every task would leave a small file in every partition.
-            rows = rows.hint("rebalance", base.partition_by)
+    def _remembered(self, name: str, find: Callable[[], Any]) -> Any:
+        """A fact about the table, found again only after someone else has written."""
+        self.outside_writes()
+        if name not in self._known:
+            self._known[name] = find()
+        return self._known[name]
+
+    def _exchange(self, parts: list[str], change: Change, batch: Batch | None) -> int:
+        (schema, partition_by), writes, existed = self._layout(), self.outside_writes(), self.exists()
+        rows = conform(change(self._scan(parts)), schema)
+        if partition_by or batch:
+            # Otherwise every task would leave a small file, in every partition and for every batch.
+            rows = rows.hint("rebalance", *partition_by)
         observation = Observation()
-        metrics = [metric.alias(name) for name, metric in {"written": F.count("*"), **counters}.items()]
-        commit = f"{_COMMIT_PREFIX}{base.number + 1}-{uuid.uuid4().hex[:8]}"
-        measured = self._complete(rows, base).observe(observation, *metrics)
-        measured.write.parquet(f"{self.path}/{commit}", partitionBy=base.partition_by)
-        observed = observation.get
-        added = self._data_folders(commit, base.partition_by) if observed["written"] else []
-        if base.number and kept + added == base.folders:
-            return 0
-        version = Version(
-            number=base.number + 1,
-            folders=kept + added,
-            schema=schema.jsonValue(),
-            partition_by=base.partition_by,
-            batches={**base.batches, batch.writer: batch.number} if batch else base.batches,
-            counters={**base.counters, **{name: observed[name] for name in counters}},
-        )
-        try:
-            files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise RuntimeError(f"Another job changed {self.path} meanwhile; nothing was committed.") from error
-        self._known = version
-        return observed["written"]
-
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        schema = self._schema(version)
-        if not folders:
-            return empty(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
-
-    def _schema(self, version: Version) -> T.StructType:
-        """The stored columns and then the new ones, so that no job drops what another added."""
-        stored = T.StructType.fromJson(version.schema) if version.schema else T.StructType()
-        for column in self._declared:
-            if column.name not in stored.names:
-                stored.add(column)
-            elif stored[column.name].dataType.simpleString() != column.dataType.simpleString():
-                raise ValueError(f"Column {column.name} of {self.path} is not a {column.dataType.simpleString()}.")
-        return stored
-
-    def _folders_of(self, version: Version, partitions: Iterable[str] | None) -> list[str]:
+        metrics = [metric.alias(name) for name, metric in {"written": F.count("*"), **self._noted()}.items()]
+
+        def is_wanted() -> bool:
+            if self.outside_writes() != writes:
+                raise RuntimeError(f"Another job changed {self.path} meanwhile; nothing was committed.")
+            return bool(observation.get["written"] or parts or not existed)
+
+        measured = self._complete(rows).observe(observation, *metrics)
+        self._store.write(measured, partition_by, parts, batch and str(batch), is_wanted)
+        self._stamp = self._store.stamp()
+        self._known |= observation.get
+        return self._known["written"]
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        schema, _ = self._layout()
+        return self._store.scan(schema, parts) if parts else empty(self.spark, schema)
+
+    def _layout(self) -> tuple[T.StructType, list[str]]:
+        return self._remembered("layout", self._find_layout)
+
+    def _find_layout(self) -> tuple[T.StructType, list[str]]:
+        """The declared columns and then the other stored ones, so that no job drops what another added."""
+        stored, levels = self._store.layout()
+        if self._partition_by and (stored or levels) and levels != self._partition_by:
+            raise ValueError(f"{self.path} is not divided by {self._partition_by[0]}.")
+        types = {column.name: column.dataType for column in self._declared}
+        for column in stored:
+            if types.setdefault(column.name, column.dataType).simpleString() != column.dataType.simpleString():
+                raise ValueError(f"Column {column.name} of {self.path} is not a {types[column.name].simpleString()}.")
+        undeclared = {level: schemas.STRING for level in levels if level not in types}
+        return schemas.record(**types, **undeclared), levels or self._partition_by
+
+    def _parts(self, partitions: Iterable[str] | None) -> list[str]:
         if partitions is None:
-            return version.folders
-        if version.partition_by is None:
+            return [WHOLE_TABLE] if self.exists() else []
+        if not self._layout()[1]:
             raise ValueError(f"{self.path} has no partitions.")
         wanted = set(partitions)
-        return [folder for folder in version.folders if _partition_of(folder) in wanted]
-
-    def _data_folders(self, commit: str, partition_by: str | None) -> list[str]:
-        if partition_by is None:
-            return [commit]
-        names = files.names_in(self.spark, f"{self.path}/{commit}")
-        return [f"{commit}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-
-    def _newest_listed(self) -> int:
-        versions = [name for name in files.names_in(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
-        if versions:
-            return int(versions[-1].removesuffix(".json"))
-        if any(not name.startswith((_COMMIT_PREFIX, "_", ".")) for name in files.names_in(self.spark, self.path)):
-            raise ValueError(f"{self.path} holds other files. Append their rows to a table at a new path.")
-        return 0
+        return [folder for folder in self._folder().partition_folders() if _partition_of(folder) in wanted]
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+    def _folder(self) -> ParquetFolder:
+        if not isinstance(self._store, ParquetFolder):
+            raise ValueError(f"This needs a Parquet folder; {self.path} can only be read whole and appended to.")
+        return self._store
 
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a ``Table`` has been written at the path."""
-    return files.is_folder(spark, path) and files.exists(spark, f"{path}/_versions")
+def in_catalog(path: str) -> bool:
+    """Whether a target names a catalog table and not a folder."""
+    return path.startswith(CATALOG_PREFIX)
 
 
 def beside(path: str, purpose: str) -> str:
@@ -221,16 +190,17 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     types = {name.lower(): kind for name, kind in rows.dtypes}
 
     def conformed(column: T.StructField) -> Column:
-        if types.get(column.name) == column.dataType.simpleString():
+        kind = types.get(column.name.lower())
+        if kind == column.dataType.simpleString():
             return rows[column.name]
-        return (rows[column.name] if column.name in types else F.lit(None)).cast(column.dataType)
+        return (rows[column.name] if kind else F.lit(None)).cast(column.dataType)
 
     return rows.select(*map(conformed, schema)).toDF(*schema.names)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return conform(spark.range(0).limit(0).drop("id"), schema)
+    return spark.range(0).limit(0).drop("id").to(schema)
 
 
 def _partition_of(folder: str) -> str:

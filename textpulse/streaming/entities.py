@@ -14,13 +14,15 @@ from textpulse import schemas
 from textpulse.functions import sentiment, utc
 from textpulse.operators import messages
 from textpulse.operators.analyzer import Analyzer
+from textpulse.operators.joins import Dictionary
 from textpulse.operators.latest import latest_message
 from textpulse.operators.ordering import merge_spans, top_per_group, with_previous
+from textpulse.operators.staging import cached
 from textpulse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Batch, Table
 from textpulse.streaming.replay import replay_topic
-from textpulse.streaming.runner import by_message, follow, new_documents
+from textpulse.streaming.runner import follow, new_documents
 from textpulse.streaming.views import DailyTable, LatestTable, summed
 
 WINDOW = schemas.record(window_start=TIMESTAMP, entity_name=STRING, messages=LONG, mentions=LONG, net=LONG)
@@ -62,6 +64,7 @@ def start_entity_totals(
 
     A ledger in the checkpoint remembers what each post has added, which is taken back when a newer
     version arrives. The totals are committed first, so a repeated batch finds the ledger as it was.
+    Of both tables, only the files that hold one of the batch's keys are rewritten.
     """
     totals = Table(stream.sparkSession, target, TOTAL)
     ledger = LatestTable(stream.sparkSession, f"{checkpoint}/ledger", POST_SHARES)
@@ -71,23 +74,27 @@ def start_entity_totals(
         return analyzer.entity_tallies(latest_message(docs)).groupBy("id", "message_id", "publish_time").agg(shares)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        totals.rewrite(lambda stored: _apply_changes(stored, arrived, ledger.look_up(arrived)), batch=batch)
+        with cached(_changes(arrived, ledger.look_up(arrived))) as changes:
+            totals.amend(
+                lambda stored: stored.join(changes, "entity_name", "left_semi"),
+                lambda stored: summed(changes.unionByName(stored), ["entity_name"]).where(F.col("posts") > 0),
+                batch=batch,
+            )
         ledger.merge(arrived, batch)
 
     docs = messages.message_documents(messages.decode(stream))
     return follow(docs, checkpoint, update, interval, prepare=shares_of_newest)
 
 
-def _apply_changes(totals: DataFrame, arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """Add the shares of each arrived version that is newer than the counted one, and subtract that one's."""
+def _changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per entity, the shares of each arrived version that is newer than the counted one, less that one's."""
     version = F.struct("publish_time", "message_id")
     earlier = counted.select("id", version.alias("earlier"), F.col("shares").alias("earlier_shares"))
     newer = arrived.join(earlier, "id", "left").where(F.col("earlier").isNull() | (version > F.col("earlier")))
     signed = F.create_map(F.lit(1), "shares", F.lit(-1), "earlier_shares")
     shares = newer.select(F.explode(signed).alias("posts", "shares")).select("posts", F.inline("shares"))
     changes = shares.withColumns({name: F.col(name) * F.col("posts") for name in SHARE.names[1:]})
-    sums = [F.sum(name).alias(name) for name in TOTAL.names[1:]]
-    return changes.unionByName(totals).groupBy("entity_name").agg(*sums).where(F.col("posts") > 0)
+    return summed(changes, ["entity_name"])
 
 
 def start_entity_bursts(
@@ -101,7 +108,7 @@ def start_entity_bursts(
     """Keep each entity's bursts: the stretches of messages with no pause longer than the gap.
 
     Messages in one slot as long as the gap always share a burst, so they are summed per slot first. A late
-    slot then extends or joins stored bursts; only the days from its own on are rewritten.
+    slot then extends or joins stored bursts. Only those of its entity that lie within reach are worked out again.
     """
     table = DailyTable(stream.sparkSession, target, BURST, "last_time")
 
@@ -120,11 +127,18 @@ def start_entity_bursts(
         )
 
     def merge(slots: DataFrame, batch: Batch) -> None:
+        gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+        bounds = [(F.min("first_time") - gap).alias("since"), (F.max("last_time") + gap).alias("until")]
+        reach = Dictionary(slots.groupBy("entity_name").agg(*bounds), "entity_name")
+        in_reach = F.expr("coalesce(last_time >= since AND first_time <= until, false)")
+
         def joined(stored: DataFrame) -> DataFrame:
-            spans = slots.union(stored.select(*BURST.names))
-            return merge_spans(spans, ["entity_name"], gap_seconds, ["messages", "mentions", "net"])
+            near, others = (reach.join(stored).where(side).select(*BURST.names) for side in (in_reach, ~in_reach))
+            merged = merge_spans(slots.union(near), ["entity_name"], gap_seconds, ["messages", "mentions", "net"])
+            return merged.unionByName(others)
 
-        table.rewrite(joined, table.days_from(_first_day(slots, "first_time", gap_seconds)), batch)
+        days = table.days_from(_first_day(slots, "first_time", gap_seconds))
+        table.amend(lambda stored: reach.join(stored).where(in_reach), joined, days, batch)
 
     return follow(new_documents(stream), checkpoint, merge, interval, prepare=by_slot)
 
@@ -134,9 +148,9 @@ def start_negative_alerts(
 ) -> StreamingQuery:
     """Keep one alert for each unbroken run of ``streak`` or more negative messages about an entity.
 
-    A late message can start, move or cancel an alert, so alerts are worked out again from the earliest
-    day of each batch. For that the checkpoint holds every verdict by day, and each day's last few apart,
-    which is all that is needed of the days before.
+    A late message can start, move or cancel an alert, so the alerts of each entity in a batch are worked out
+    again from the day of its earliest message there. For that the checkpoint holds every verdict by day, and each
+    day's last few apart, which is all that is needed of the days before.
     """
     spark = stream.sparkSession
     alerts = DailyTable(spark, target, ALERT, "publish_time")
@@ -151,9 +165,18 @@ def start_negative_alerts(
         verdicts.append(new, batch)
         day_ends.merge(new, lambda rows: top_per_group(rows, ["entity_name", "day"], newest_first, streak), batch)
         first_day = _first_day(new, "publish_time")
-        lead_in = day_ends.read([day for day in day_ends.partitions() if day < first_day])
-        found = _streak_alerts(verdicts.read(verdicts.days_from(first_day)).union(lead_in), streak)
-        alerts.replace(found.where(F.col("day") >= first_day), alerts.days_from(first_day), batch)
+        since = F.min(utc.date_of("publish_time")).alias("since")
+        reach = Dictionary(new.groupBy("entity_name").agg(since), "entity_name")
+        in_reach = F.expr("coalesce(day >= since, false)")
+        recent = reach.join(verdicts.read(verdicts.days_from(first_day)), "inner").where(in_reach)
+        lead_in = reach.join(day_ends.read(), "inner").where(~in_reach)
+        found = _streak_alerts(recent.union(lead_in), streak).where(in_reach).select(*ALERT.names)
+        alerts.amend(
+            lambda stored: reach.join(stored).where(in_reach),
+            lambda stored: found.union(reach.join(stored).where(~in_reach).select(*ALERT.names)),
+            alerts.days_from(first_day),
+            batch,
+        )
 
     return follow(new_documents(stream), checkpoint, correct, interval, prepare=to_verdicts)
 
@@ -168,7 +191,7 @@ def _streak_alerts(verdicts: DataFrame, streak: int) -> DataFrame:
 
 def _mentioned(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per message and entity that it mentions."""
-    return analyzer.entity_tallies(by_message(docs)).where(F.col("mentions") > 0)
+    return analyzer.entity_tallies(docs).where(F.col("mentions") > 0)
 
 
 def _first_day(rows: DataFrame, time: str, seconds_before: int = 0) -> str:

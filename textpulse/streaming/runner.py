@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -11,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.operators import messages
 from textpulse.operators.staging import cached
-from textpulse.session import settings_applied, shuffle_partitions
+from textpulse.session import settings_applied
 from textpulse.sources import files
-from textpulse.sources.tables import Batch
+from textpulse.sources.tables import Batch, beside, in_catalog
+from textpulse.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+REPORT_SECONDS = 10
 
 
 def follow(
@@ -62,18 +65,41 @@ def follow(
         return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def by_message(rows: DataFrame) -> DataFrame:
-    """A micro-batch divided by message, so that no step of its analysis needs a shuffle of its own."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "message_id")
+def wait_for(query: StreamingQuery) -> int:
+    """Wait until a stream ends. Warns of the rows that it drops as too late, and returns their number."""
+    dropped, reported, has_ended = 0, -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(REPORT_SECONDS)
+        for progress in query.recentProgress:
+            late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+            if late and progress.batchId > reported:
+                log.warning("Batch %d dropped %d rows that came after the watermark", progress.batchId, late)
+                dropped, reported = dropped + late, progress.batchId
+    return dropped
+
+
+def default_checkpoint(target: str, topic: Topic) -> str:
+    """The folder beside a target in which its stream from a topic keeps its progress."""
+    if in_catalog(target):
+        raise ValueError("A stream into a catalog table needs a checkpoint folder.")
+    return f"{beside(target, 'checkpoints')}/{hashlib.sha256(topic.path.encode()).hexdigest()[:16]}"
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each message of a topic stream once, however late it is delivered again.
 
     That takes one state entry per message. To bound the state, pass a stream with a watermark on
-    ``publish_time``; messages that arrive behind the watermark are then dropped.
+    ``publish_time``; messages that arrive behind the watermark are then dropped, which ``wait_for`` reports.
     """
-    return stream.drop("attributes").dropDuplicates(["message_id", "publish_time"])
+    return first_of_each(stream.drop("attributes"), "message_id", "publish_time")
+
+
+def first_of_each(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row for each key, ever. A micro-batch stays divided by the keys, so grouping by them takes no shuffle."""
+    # Spark renews the source's columns for each micro-batch, and would not recognise a partitioning by those.
+    stable = {key: f"{key}_seen" for key in keys}
+    once = stream.withColumnsRenamed(stable).dropDuplicates(list(stable.values()))
+    return once.toDF(*stream.columns)
 
 
 def new_documents(stream: DataFrame) -> DataFrame:

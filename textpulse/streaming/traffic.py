@@ -15,7 +15,7 @@ from textpulse.operators.analyzer import Analyzer
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Batch, Table
 from textpulse.streaming.replay import replay_topic
-from textpulse.streaming.runner import by_message, first_deliveries, follow, new_documents
+from textpulse.streaming.runner import first_deliveries, follow, new_documents
 from textpulse.streaming.views import DailyTable, summed
 
 HOURLY_MOOD = schemas.record(
@@ -37,7 +37,7 @@ def start_hourly_mood(
     keys = ["hour_start"]
 
     def by_hour(docs: DataFrame) -> DataFrame:
-        shares = analyzer.tally(by_message(docs)).select(
+        shares = analyzer.tally(docs).select(
             _hour(),
             F.lit(1).alias("messages"),
             (F.col("net") > 0).cast("int").alias("positive"),
@@ -53,7 +53,7 @@ def start_hourly_mood(
 
 def read_hourly_mood(spark: SparkSession, target: str) -> DataFrame:
     """The stored hours with their score and magnitude."""
-    hours = DailyTable(spark, target, HOURLY_MOOD, "hour_start").read()
+    hours = Table(spark, target, HOURLY_MOOD, read_only=True).read()
     return hours.select("hour_start", "messages", "positive", "negative", *sentiment.measures())
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,11 +12,7 @@ from textpulse import schemas
 from textpulse.functions import utc
 from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_message
-from textpulse.sources.tables import Batch, Table, Version
-
-# A ``LatestTable`` is rewritten once its loose rows reach this share of the merged ones, or this many folders.
-MAX_LOOSE_SHARE = 0.25
-MAX_LOOSE_FOLDERS = 200
+from textpulse.sources.tables import Batch, Change, Table
 
 
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +27,7 @@ class DailyTable(Table):
         super().__init__(spark, path, schemas.record(schema, day=schemas.DATE), partition_by="day")
         self._time = time
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch) -> None:
+    def merge(self, rows: DataFrame, combine: Change, batch: Batch) -> None:
         """Replace the days that the rows fall on by ``combine`` of their stored and new rows.
 
         The rows are read twice, so they should be cached.
@@ -51,35 +47,21 @@ class DailyTable(Table):
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", utc.date_of(self._time))
 
-    def _commit(self, base: Version, rows: DataFrame, kept: list[str], batch: Batch | None) -> int:
-        return super()._commit(base, self._with_day(rows), kept, batch)
+    def _exchange(self, parts: list[str], change: Change, batch: Batch | None) -> int:
+        return super()._exchange(parts, lambda stored: self._with_day(change(stored)), batch)
 
 
 class LatestTable(Table):
-    """One row per post ``id``: the one with the latest ``publish_time`` and then the highest ``message_id``.
-
-    Rewriting a large table for a few rows would not keep up. So a small merge is stored *loose* beside
-    the table and resolved on reading, and the table is rewritten once loose rows reach a quarter of it.
-    """
+    """One row per post ``id``: the one with the latest ``publish_time`` and then the highest ``message_id``."""
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
-        """Take in rows of different ids. One that is older than the stored row changes nothing."""
-        version = self.version()
-        loose = version.counters.get("loose_rows", 0) + rows.count()
-        is_slight = loose < MAX_LOOSE_SHARE * version.counters.get("merged_rows", 0)
-        if is_slight and len(version.folders) < MAX_LOOSE_FOLDERS:
-            self.append(rows, batch)
-        else:
-            self.rewrite(lambda stored: latest_message(rows.unionByName(stored)), batch=batch)
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        return latest_message(super().read(partitions))
+        """Take in rows of different ids. Only the files that hold one of those ids are rewritten."""
+        self.amend(
+            lambda stored: narrowed(stored, rows, "id").join(rows, "id", "left_semi"),
+            lambda stored: latest_message(rows.unionByName(stored)),
+            batch=batch,
+        )
 
     def look_up(self, ids: DataFrame) -> DataFrame:
         """The rows of at least the given ids. This scans the table, but shuffles only those rows if it can."""
-        return latest_message(narrowed(super().read(), ids, "id"))
-
-    def _counters(self, base: Version, replaces_all: bool) -> dict[str, Column]:
-        if replaces_all:
-            return {"merged_rows": F.count("*"), "loose_rows": F.lit(0)}
-        return {"loose_rows": F.count("*") + base.counters["loose_rows"]}
+        return narrowed(self.read(), ids, "id")
