@@ -153,7 +153,8 @@ def test_a_restarted_stream_pays_for_no_stored_answer_again(spark, path, tmp_pat
     outputs, retry = [path(name) for name in ("results", "rejects", "checkpoint")], RetryPolicy(4, pause=0)
     despite_crashes(lambda: start_annotation(topic.stream(), model, *outputs, retry=retry).awaitTermination())
     assert Counter(file.stem for file in (tmp_path / "log").iterdir()) == calls
-    assert_same_rows(spark.read.parquet(path("results")).select("id", "attempts").collect(), [("fine", 1), ("flaky", 3)])
+    results = spark.read.parquet(path("results")).select("id", "attempts")
+    assert_same_rows(results.collect(), [("fine", 1), ("flaky", 3)])
     rejects = spark.read.parquet(path("rejects")).select("id", "reason")
     assert_same_rows(rejects.collect(), [("down", "failed"), ("foreign", "skipped"), (None, "missing_id")])
 

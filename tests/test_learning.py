@@ -179,7 +179,7 @@ def test_topics_are_told_by_their_words(spark, path):
 
 def test_the_regression_solves_its_equations_for_every_term_or_says_that_it_did_not(spark, caplog):
     rows = [("aab", 2, 1.0), ("bc", 1, -0.5), ("a", 3, 0.25), ("", 1, 0.5), ("z", 1, -1.0)]
-    table = spark.createDataFrame([(list(terms), *rest) for terms, *rest in rows], "t array<string>, units int, y double")
+    table = spark.createDataFrame([(list(t), *rest) for t, *rest in rows], "t array<string>, units int, y double")
     table = table.withColumn("terms", bag(F.col("t")))
     matrix = np.array([[*map(terms.count, "abcz"), units] / np.sqrt(units) for terms, units, _ in rows])
     totals = np.array([label * np.sqrt(units) for _, units, label in rows])

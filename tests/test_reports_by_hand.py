@@ -110,7 +110,7 @@ AT_THRESHOLDS = {
     "lexicon_term_impact": [("good", 3, 1, 3, 2), ("bad", 1, 0, 1, -2), ("rare", 0, 0, 0, 0)],
     "missing_alias_candidates": [("rome", 2, "Rome", None, 0)],
     "thread_reception": [("a", 0.5, 0.0, 3, 1, 1)],
-    "reply_sentiment_transitions": [("north", "positive", "negative", 1, 0.5), ("north", "positive", "neutral", 1, 0.5)],
+    "reply_sentiment_transitions": [("north", "positive", tone, 1, 0.5) for tone in ("negative", "neutral")],
     "comment_thread_sentiment": [
         ("x", "x", 0, 2, 0.0, 1.0),
         ("y", "x", 1, 0, -0.5, 0.5),

@@ -60,7 +60,8 @@ def train_embeddings(
         cells = salted_join(of_entities, words, "word", "id").select(
             F.col("id").alias("user"), "item", F.greatest(F.log(lift), F.lit(0.0)).alias("rating")
         )
-        learner = ALS(rank=dimensions, implicitPrefs=True, seed=seed).setNumBlocks(spark.sparkContext.defaultParallelism)
+        blocks = spark.sparkContext.defaultParallelism
+        learner = ALS(rank=dimensions, implicitPrefs=True, seed=seed).setNumBlocks(blocks)
         factors = _settled_factors(learner, stage(cells), tolerance, max_iterations)
         vectors = entities.join(factors, "id").select("entity_name", "vector")
     vectors.write.parquet(path)

@@ -52,7 +52,9 @@ def _tables_needed(tally: list[tuple[float, int]], places: int, bits: int, recal
     return next((n for n in range(1, at_most) if pairs @ miss**n <= (1 - recall) * places), at_most)
 
 
-def _pairs_in_tables(vectors: DataFrame, count: int, bucket_size: int, bits: int, tables: range, seed: int) -> DataFrame:
+def _pairs_in_tables(
+    vectors: DataFrame, count: int, bucket_size: int, bits: int, tables: range, seed: int
+) -> DataFrame:
     """Each vector's best neighbours in its buckets. A crowded bucket is cut into parts, and each part meets each."""
 
     @F.pandas_udf("array<long>")

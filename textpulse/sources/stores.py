@@ -51,7 +51,8 @@ class ParquetFolder:
             return schemas.record(), []
         if not self._exists(self._path):
             raise RuntimeError(f"{self._path} is being changed. If no job is writing, start the last one again.")
-        if not files.is_folder(self._spark, self._path) or any(self._exists(f"{self._path}/{n}") for n in _FOREIGN_LOGS):
+        has_log = any(self._exists(f"{self._path}/{name}") for name in _FOREIGN_LOGS)
+        if has_log or not files.is_folder(self._spark, self._path):
             raise ValueError(f"{self._path} is not a folder of plain Parquet files.")
         levels: list[str] = []
         while found := files.first_match(self._spark, self._path, "*=*/" * len(levels) + "[^_.]*"):
