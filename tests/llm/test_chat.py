@@ -56,9 +56,11 @@ def test_control_strings_that_could_overlap_are_refused():
 
 
 def test_odd_rows(spark):
-    rows = [(1, turn, "assistant" if turn % 2 else "user", text) for turn, text in enumerate(ODD_TEXTS + ODD_TEXTS[::-1])]
+    texts = ODD_TEXTS + ODD_TEXTS[::-1]
+    rows = [(1, turn, "assistant" if turn % 2 else "user", text) for turn, text in enumerate(texts)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, None, "assistant", "last"), (2, -1, None, "first")]
-    rows += [(None, 0, "assistant", "again")] * 2 + [(3, 0, "assistant", "long text " * 40_000), (4, 0, "user", "alone")]
+    rows += [(None, 0, "assistant", "again")] * 2
+    rows += [(3, 0, "assistant", "long text " * 40_000), (4, 0, "user", "alone")]
     rows += [(5, turn, "assistant", str(turn)) for turn in range(700)]
     expected = []
     for conv_id in (None, 1, 2, 3, 4, 5):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,8 @@ def test_languages_of_long_and_short_texts_and_rejection(spark, sample_dir):
     assert np.mean([whole.language == lang for lang, whole, _ in found]) >= 0.99
     assert np.mean([ending.best == lang for lang, _, ending in found]) >= 0.9
     others = table(spark, enumerate(["это другой язык", "これは別の言語です", "12 + 3", None]))
-    russian, japanese, *letterless = (row[1] for row in sorted(others.select("doc_id", identifier.identify()).collect()))
+    identified = sorted(others.select("doc_id", identifier.identify()).collect())
+    russian, japanese, *letterless = (row[1] for row in identified)
     assert russian.language == japanese.language == "und" != russian.best
     assert letterless == [("und", 0, "und")] * 2
 
@@ -71,7 +73,7 @@ def test_odd_rows_get_scores_and_equal_texts_equal_ones(spark, tmp_path, job, la
         dict.fromkeys(CLASHING, "extra") | {"doc_id": i, "text": text, "lang": [None, "en", "fr"][n % 3 * labelled]}
         for n, (i, text) in enumerate(rows)
     ]
-    labels = [{"doc_id": i, "quality": [0, 1, None][n % 3], "toxic": [0, 1, None][n % 3]} for n, (i, _) in enumerate(rows)]
+    labels = [{"doc_id": i, "quality": label, "toxic": label} for (i, _), label in zip(rows, cycle([0, 1, None]))]
     found = job(spark, write_corpus(tmp_path, documents=docs, labels=labels * labelled)).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     scores = {row.doc_id: row.score for row in found}

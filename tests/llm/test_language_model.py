@@ -25,7 +25,12 @@ START, END = object(), object()
 def learned_weights(monkeypatch) -> list:
     """Gathers the weights that a run learns, lowest order first."""
     learned = []
-    monkeypatch.setattr(language_model, "fit_weights", lambda *tally: learned.append(fit_weights(*tally)) or learned[-1])
+
+    def noted(*tally):
+        learned.append(fit_weights(*tally))
+        return learned[-1]
+
+    monkeypatch.setattr(language_model, "fit_weights", noted)
     return learned
 
 

@@ -31,8 +31,8 @@ def brute_force(rows, width: int) -> list[tuple]:
         return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    root = smallest_reachable((i, j) for (i, a), (j, b) in combinations(linkable, 2) if 5 * len(a & b) >= 4 * len(a | b))
+    pairs = combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
+    root = smallest_reachable((i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b))
     return [(i, len(own), root.get(i, i), root.get(i, i) == i) for i, own in sets]
 
 

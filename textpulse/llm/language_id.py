@@ -115,7 +115,8 @@ def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         grams.append((hashes >> (32 - BUCKET_BITS), inside))
     for (start, end), has_letters in zip(pairwise(offsets + np.arange(len(offsets))), letters):
         own = slice(start, end if has_letters else start)
-        distinct, times = np.unique(np.concatenate([found[own][used[own]] for found, used in grams]), return_counts=True)
+        found = np.concatenate([buckets[own][used[own]] for buckets, used in grams])
+        distinct, times = np.unique(found, return_counts=True)
         yield distinct, np.sqrt(times).round().astype(np.int32)
 
 

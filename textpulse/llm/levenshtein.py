@@ -45,7 +45,7 @@ class Trie:
         return self._most_edits_below[0]
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the nearest term that tolerates it, or ``NO_TERM``, and the edits. The earlier term wins ties."""
+        """For each word the first of the nearest terms that tolerate it, or ``NO_TERM``, and the number of edits."""
         reach = self.most_edits
         points, offsets = code_points(words)
         points, lengths = np.append(points, np.uint32(0)), np.diff(offsets)

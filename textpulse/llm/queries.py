@@ -44,7 +44,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A third of the labels are held out."""
-    return _classified(read_table(spark, data_dir, "documents"), _quality_fold(), quality_model(spark, data_dir).score())
+    docs = read_table(spark, data_dir, "documents")
+    return _classified(docs, _quality_fold(), quality_model(spark, data_dir).score())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 is toxic, 0 is clean).
 
-        Everything is fitted on a ``labelled_sample`` of at most ``max_examples``. The lexicon is ``given_terms``, single
-        words that are known to be abusive, plus the ``max_terms`` words at most that the sample speaks for best.
+        Everything is fitted on a ``labelled_sample`` of at most ``max_examples``. The lexicon is ``given_terms``,
+        single words that are known to be abusive, plus up to ``max_terms`` words that the sample speaks for best.
         Without examples of both labels no word is learned.
         """
         examples = _one_of_each_text(stage(labelled_sample(docs, labels, max_examples, seed)))
