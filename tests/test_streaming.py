@@ -26,6 +26,7 @@ from textpulse.sources.topics import FolderTopic
 from textpulse.streaming import enrichment, entities, model_answers, replay, traffic
 from textpulse.streaming.publishing import start_publishing
 from textpulse.streaming.runner import follow, new_documents, wait_for
+from textpulse.streaming.views import PostTable
 
 MIDNIGHT = datetime(2017, 6, 6, tzinfo=timezone.utc)
 JOBS = [
@@ -154,6 +155,13 @@ def test_a_late_message_leaves_the_files_of_other_entities_alone(deliver, start)
     assert set(both) & set(deliver(start, (6, -1, "late", "paris bad")).inputFiles()) == set(london) != set()
 
 
+def test_a_look_up_opens_only_the_ranges_of_its_ids(spark, path):
+    table = PostTable(spark, path("posts"), schemas.POST_ID)
+    table.append(spark.createDataFrame([(f"5{stem}00a{n}",) for stem in "abcdef" for n in range(3)], schemas.POST_ID))
+    found = table.look_up(spark.createDataFrame([("5c00a1",), ("5czzzz",), ("600000",)], schemas.POST_ID))
+    assert len(found.inputFiles()) == 1 and ("5c00a1",) in found.select("id").collect()
+
+
 def test_a_batch_is_analysed_in_the_partitions_that_dropped_its_repeats(spark, analyzer, path):
     topic, plans = FolderTopic(spark, path("topic")), []
     topic.publish(probe_posts(spark, 8))

@@ -12,7 +12,7 @@ from textpulse.operators.model_calls import DOCUMENT, ENTITY, succeeded
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.tables import Table
 from textpulse.streaming.replay import replay
-from textpulse.streaming.runner import follow
+from textpulse.streaming.runner import first_of_each, follow
 
 ANSWER_PAIR = schemas.record(
     document_call_id=schemas.LONG,
@@ -35,7 +35,7 @@ def pair_answers(calls: DataFrame, max_delay_seconds: int = utc.MINUTE) -> DataF
     def answers(analysis: str, *columns: Column | str) -> DataFrame:
         chosen = calls.where(succeeded() & (F.col("analysis") == analysis))
         slim = chosen.select("call_id", "post_id", "attempt", "called_at", *columns)
-        once = slim.dropDuplicates(["call_id", "called_at"])
+        once = first_of_each(slim, "call_id", "called_at")
         return once.withColumnsRenamed({"call_id": f"{analysis}_call_id", "called_at": f"{analysis}_at"})
 
     deadline = F.col("document_at") + F.make_dt_interval(secs=F.lit(max_delay_seconds))

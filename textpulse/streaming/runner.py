@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,11 +97,18 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def first_of_each(stream: DataFrame, *keys: str) -> DataFrame:
-    """One row for each key, ever. A micro-batch stays divided by the keys, so grouping by them takes no shuffle."""
-    # Spark renews the source's columns for each micro-batch, and would not recognise a partitioning by those.
-    stable = {key: f"{key}_seen" for key in keys}
-    once = stream.withColumnsRenamed(stable).dropDuplicates(list(stable.values()))
-    return once.toDF(*stream.columns)
+    """One row for each key, ever. A micro-batch stays divided by the keys, so grouping by them takes no shuffle.
+
+    Spark's stateful step sends every copy of a key to one task, so each reading task first drops the repeats it sees.
+    """
+
+    def without_near_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_near_repeats, stream.schema).dropDuplicates(list(keys))
 
 
 def new_documents(stream: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,8 @@ from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_message
 from textpulse.sources.tables import Batch, Change, Table
 
+ID_RANGES = 4096
+
 
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with all other columns added up."""
@@ -51,17 +53,40 @@ class DailyTable(Table):
         return super()._exchange(parts, lambda stored: self._with_day(change(stored)), batch)
 
 
-class LatestTable(Table):
+class PostTable(Table):
+    """A table divided by ranges of the post ``id``, so that a batch opens only the ranges of its own posts.
+
+    Post ids count up in base 36, so the posts of a batch lie in few ranges however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        super().__init__(spark, path, schemas.record(schema, id_range=schemas.INT), partition_by="id_range")
+
+    def look_up(self, ids: DataFrame) -> DataFrame:
+        """The rows of at least the given ids, which should be cached."""
+        return narrowed(self.read(self._ranges_of(ids)), ids, "id")
+
+    def _ranges_of(self, ids: DataFrame) -> list[str]:
+        return [str(number) for (number,) in ids.select(_id_range()).distinct().collect()]
+
+    def _exchange(self, parts: list[str], change: Change, batch: Batch | None) -> int:
+        return super()._exchange(parts, lambda stored: change(stored).withColumn("id_range", _id_range()), batch)
+
+
+class LatestTable(PostTable):
     """One row per post ``id``: the one with the latest ``publish_time`` and then the highest ``message_id``."""
 
     def merge(self, rows: DataFrame, batch: Batch) -> None:
         """Take in rows of different ids. Only the files that hold one of those ids are rewritten."""
         self.amend(
             lambda stored: narrowed(stored, rows, "id").join(rows, "id", "left_semi"),
-            lambda stored: latest_message(rows.unionByName(stored)),
-            batch=batch,
+            lambda stored: latest_message(rows.unionByName(stored.drop("id_range"))),
+            self._ranges_of(rows),
+            batch,
         )
 
-    def look_up(self, ids: DataFrame) -> DataFrame:
-        """The rows of at least the given ids. This scans the table, but shuffles only those rows if it can."""
-        return narrowed(self.read(), ids, "id")
+
+def _id_range() -> Column:
+    """Ids that differ only in their last four characters share a range. Those too long to be counted share one."""
+    stem = F.when(F.length("id") <= 12, F.left("id", F.length("id") - 4))
+    return F.pmod(F.hash(stem), F.lit(ID_RANGES))
