@@ -8,11 +8,11 @@ are then visited only where a bound from the remaining length of both vectors ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.joins import salted_join
-from textpulse.operators.ordering import top_per_group
+from textpulse.operators.ordering import running_total, top_per_group
 from textpulse.operators.staging import stage, stage_measuring
 
 MAX_DIRECT_HOLDERS = 256
@@ -103,10 +103,9 @@ def _search_popular(popular: DataFrame, bars: DataFrame, count: int) -> DataFram
     A pair is found at the rarest feature that it shares. Its cosine is then at most the product of the
     two ``tail`` lengths: those of the unit vectors from that feature on.
     """
-    from_here_on = Window.partitionBy("key").orderBy(F.desc("holders"), "feature")
-    square = F.pow("weight", 2)
-    after_here = F.sum(square).over(from_here_on.rowsBetween(Window.unboundedPreceding, -1))
-    tails = popular.withColumn("rest", F.sqrt(F.coalesce(after_here, F.lit(0.0))))
+    square = F.pow("value", 2)
+    summed = running_total(popular, ["key"], -F.col("holders"), ["feature"], square)
+    tails = stage(summed.withColumn("rest", F.sqrt(F.greatest(F.col("so_far") - square, F.lit(0.0))) / F.col("norm")))
     tails = tails.withColumn("tail", F.hypot("weight", "rest"))
     index = tails.join(_first_of_equals(popular, count + 1), "key", "left_semi").select(
         "feature", _band(F.col("tail")).alias("band"), F.struct("key", "norm", "weight", "rest").alias("other")
