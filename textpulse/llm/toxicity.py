@@ -35,6 +35,7 @@ CLEAN_RATIO = 1 / 20
 GIVEN_TERM_ODDS = 5.0
 MISSPELLING_ODDS = (1.5, 0.0)
 SPELLINGS = 1 + len(MISSPELLING_ODDS)
+# A word of several toxic texts enters the lexicon from these log odds on, with its probability as its weight.
 LEAST_TERM_ODDS = -3.0
 # The curve's weights for bias, amount and density before any example is seen, and how firmly they are held.
 PRIOR_CURVE = np.array([-4.0, 3.0, 3.0])
@@ -61,18 +62,17 @@ class ToxicityModel:
         labels: DataFrame,
         given_terms: Sequence[str] = (),
         max_examples: int = 30_000,
-        max_terms: int = 2000,
         context: Context = Context(),
         seed: int = 0,
     ) -> ToxicityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 is toxic, 0 is clean).
 
         Everything is fitted on a ``labelled_sample`` of at most ``max_examples``. The lexicon is ``given_terms``,
-        single words that are known to be abusive, plus up to ``max_terms`` words that the sample speaks for best.
+        single words that are known to be abusive, plus every word that the sample speaks for.
         Without examples of both labels no word is learned.
         """
         examples = _one_of_each_text(stage(labelled_sample(docs, labels, max_examples, seed)))
-        evidence, learned = _learn_terms(examples, max_terms)
+        evidence, learned = _learn_terms(examples)
         given = dict.fromkeys((term.lower() for term in given_terms if term), GIVEN_TERM_ODDS)
         priors = dict.fromkeys(learned, evidence.prior) | given
         lexicon = Trie(list(priors))
@@ -113,7 +113,7 @@ def _one_of_each_text(sample: DataFrame) -> DataFrame:
     return stage(originals.select("doc_id", "text", (F.col("label").cast("double") > 0).alias("toxic")))
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[_Evidence, list[str]]:
+def _learn_terms(examples: DataFrame) -> tuple[_Evidence, list[str]]:
     parts = examples.mapInArrow(_word_counts, "word string, toxic long, texts long")
     words, total = stage_measuring(
         parts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")),
@@ -128,7 +128,7 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[_Evidence, list[s
     evidence = _Evidence(prior, math.log((1 - (1 - usual) * CLEAN_RATIO) / usual), math.log(CLEAN_RATIO))
     odds = prior + F.col("toxic") * evidence.per_toxic + (F.col("texts") - F.col("toxic")) * evidence.per_clean
     likely = words.where((odds >= LEAST_TERM_ODDS) & (F.col("toxic") > 1) & F.col("word").rlike(r"\p{L}"))
-    return evidence, [word for (word,) in likely.orderBy(odds.desc(), "word").select("word").take(max_terms)]
+    return evidence, [word for (word,) in likely.orderBy(odds.desc(), "word").select("word").collect()]
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
