@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.helpers import ODD_TEXTS, table, with_clashing_columns
+from textpulse.llm.__main__ import main
 from textpulse.llm.chat import ChatFormatter, overlapping
 from textpulse.llm.chat_template import Template
 from textpulse.llm.queries import CHAT_TOKENIZER, chat_digests, tokenizer_file
@@ -82,5 +83,12 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, formatter):
         assert [item for part in parts for item in part[name]] == list(whole)
 
 
+def test_the_command_stores_every_turn(spark, formatter, sample_dir, path):
+    main(["formatted_conversations", "--data", sample_dir, "--output", path("formatted")], spark)
+    stored = spark.read.parquet(path("formatted")).select("formatted").collect()
+    turns = spark.read.parquet(f"{sample_dir}/conversations.parquet").select("role", "text").collect()
+    assert_same_rows([turn for (formatted,) in stored for turn in formatter.template.parse(formatted)], turns)
+
+
 def test_an_empty_table(spark):
     assert chat_digests(table(spark, [], TURN)).collect() == []

@@ -86,6 +86,12 @@ def sentencepiece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return encoded(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each conversation's text, token ids and loss mask, ready for training."""
+    formatter = ChatFormatter(tokenizer_file(CHAT_TOKENIZER, tokenizer_dir))
+    return formatter.format(read_table(spark, data_dir, "conversations"))
+
+
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding the 20 others with the highest inner product, in steps of 1/64."""
     vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=64)
