@@ -127,5 +127,6 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, odd_dir, as_if_lar
 
 
 def test_every_definition_is_checked():
-    stated = {file.stem for file in Path(textpulse.__file__).parent.rglob("*.sql")} - {"definitions"}
+    packages = [Path(textpulse.__file__).with_name(name) for name in ("plans", "streaming", "learning")]
+    stated = {file.stem for package in packages for file in package.rglob("*.sql")}
     assert stated == {job.__name__ for job in JOBS}

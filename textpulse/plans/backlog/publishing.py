@@ -15,11 +15,12 @@ from textpulse.operators.backlog import check_cap, in_runs, next_batch, pending,
 from textpulse.operators.joins import narrowed
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.staging import stage, stage_measuring
-from textpulse.plans.enrichment.enrich import enrich, full_analyzer
+from textpulse.plans.enrichment.enrich import full_analyzer
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_months
 from textpulse.sources.results import ResultTable
 from textpulse.sources.topics import FolderTopic, Topic
+from textpulse.streaming.enrichment import TopicEnrichment
 
 log = logging.getLogger(__name__)
 
@@ -72,15 +73,14 @@ def backfill_until_done(
     target is the only record of progress, so the next pass finds the posts whose message went astray. The topic is
     used up first, so that a restart does not send what is still on its way.
     """
-    spark = posts.sparkSession
-    table = ResultTable(spark, target)
-    archived = latest_crawl(read_months(posts, prefix)).select(*schemas.POST.names)
     check_cap(cap)
-    enrich(spark, analyzer, topic=topic, target=target)
+    stream = TopicEnrichment(topic, analyzer, target)
+    archived = latest_crawl(read_months(posts, prefix)).select(*schemas.POST.names)
+    stream.start().awaitTermination()
     published: list[int] = []
     backlogs: list[int] = []
     while True:
-        waiting, found = stage_measuring(pending(archived, table.settled_ids()), posts=F.count("*"))
+        waiting, found = stage_measuring(pending(archived, stream.results.settled_ids()), posts=F.count("*"))
         if not found["posts"]:
             return [*published, 0]
         if backlogs.count(found["posts"]) == MAX_FRUITLESS_PASSES:
@@ -88,7 +88,7 @@ def backfill_until_done(
         backlogs.append(found["posts"])
         for run in [waiting] if found["posts"] <= cap else in_runs(waiting, cap):
             published.append(topic.publish(run))
-            enrich(spark, analyzer, topic=topic, target=target)
+            stream.start().awaitTermination()
 
 
 def lost_messages(archive: DataFrame, results: DataFrame) -> DataFrame:

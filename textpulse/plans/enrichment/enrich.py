@@ -22,7 +22,7 @@ from textpulse.sources.posts import read_query
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Table, beside
 from textpulse.sources.topics import Topic, open_topic
-from textpulse.streaming.enrichment import start_enrichment
+from textpulse.streaming.enrichment import TopicEnrichment
 from textpulse.streaming.replay import replay_topic
 from textpulse.streaming.runner import wait_for
 
@@ -55,7 +55,7 @@ def enrich(
     tables and the keys of ``tables``. With ``only_pending``, its posts that have a result or were purged are skipped.
 
     A topic is read from where the last run stopped until it is used up, or for ever with an ``interval``
-    such as ``"1 minute"``. See ``start_enrichment`` for ``checkpoint`` and ``lateness``.
+    such as ``"1 minute"``. See ``TopicEnrichment`` for ``checkpoint`` and ``lateness``.
 
     What cannot be analysed goes to ``rejects``, by default ``TARGET_rejects`` or ``TARGET_rejected_messages``.
     """
@@ -64,12 +64,12 @@ def enrich(
         raise ValueError("Name a target table.")
     if not query and not topic:
         raise ValueError("Give a query or a topic to read posts from.")
-    rejects = rejects or beside(target, "rejects" if query else "rejected_messages")
     if query:
+        rejects = rejects or beside(target, "rejects")
         enrich_posts(read_query(spark, query, tables), analyzer, target, rejects, only_pending)
     else:
         source = topic if isinstance(topic, Topic) else open_topic(spark, topic)
-        wait_for(start_enrichment(source, analyzer, target, rejects, checkpoint, interval, lateness))
+        wait_for(TopicEnrichment(source, analyzer, target, rejects, checkpoint).start(interval, lateness))
 
 
 def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str, only_pending: bool = False) -> None:

@@ -52,7 +52,7 @@ class Topic(ABC):
 
 
 class FolderTopic(Topic):
-    """A topic without a broker: one Parquet folder per publish.
+    """A topic without a broker: one Parquet folder, to which each publish adds its files.
 
     ``files_per_batch`` caps a stream's micro-batches by files instead of by bytes.
     """
@@ -80,12 +80,14 @@ class FolderTopic(Topic):
     def _send(self, messages: DataFrame) -> None:
         # Ids count up in row order from a random start, so publishers need not know of each other.
         first_id = secrets.randbits(62)
+        draft = f"{self.path}/_drafts/{first_id:016x}"
         messages.select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("publish_time"),
             "payload",
             "attributes",
-        ).write.parquet(f"{self.path}/{first_id:016x}")
+        ).write.parquet(draft)
+        files.move_into(self.spark, draft, self.path)
 
 
 class KafkaTopic(Topic):
