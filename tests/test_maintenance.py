@@ -40,14 +40,14 @@ def test_compaction_sets_null_ids_aside_once(odd, results, path):
 
 def test_purging_lists_the_withdrawn_posts_and_settles(odd, results, as_if_large):
     cleanup.purge_withdrawn(odd["posts"], results.path)
-    first = results.read()
+    first, written = results.read(), set(Path(results.path.removeprefix("file:")).parent.rglob("*"))
     cleanup.purge_withdrawn(odd["posts"], results.path)
     withdrawn = results.withdrawn_ids()
     expected = sql_rows("SELECT id FROM latest_posts WHERE selftext IN ('[deleted]', '[removed]')", odd.folder)
     assert_same_rows(withdrawn.collect(), expected)
     assert_equal_tables(first, odd["scored_posts"].join(withdrawn, "id", "left_anti"))
     assert_equal_tables(odd.spark.read.parquet(results.path), first)
-    assert results.read().inputFiles() == first.inputFiles()
+    assert written and set(Path(results.path.removeprefix("file:")).parent.rglob("*")) == written
 
 
 def test_edited_posts_get_one_fresh_row_and_are_then_current(odd, results, scorer):

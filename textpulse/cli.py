@@ -281,7 +281,7 @@ def _compact(data: Dataset, args: argparse.Namespace) -> None:
 
 @_command("unused-folders", TARGET)
 def _unused_folders(data: Dataset, args: argparse.Namespace) -> None:
-    """List the folders of a table's earlier versions, for your retention to remove."""
+    """List the folders of a table's replaced rows and abandoned writes, for your retention to remove."""
     for folder in Table(data.spark, args.target, schemas.record(), read_only=True).unused_folders():
         print(folder)
 

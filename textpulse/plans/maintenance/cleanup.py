@@ -42,9 +42,11 @@ def purge_withdrawn(posts: DataFrame, target: str) -> None:
     they remain outside the table until retention removes its ``unused_folders``.
     """
     spark = posts.sparkSession
-    ids = Table(spark, withdrawn_list(target), schemas.POST_ID)
-    ids.replace(latest_crawl(posts.withColumn("gone", F.col("selftext").isin(*WITHDRAWN_TEXTS))).where("gone"))
-    ResultTable(spark, target).delete(ids.read())
+    marked = latest_crawl(posts.withColumn("gone", F.col("selftext").isin(*WITHDRAWN_TEXTS)))
+    gone, listed = stage(marked.where("gone").select("id")), Table(spark, withdrawn_list(target), schemas.POST_ID)
+    if not gone.union(listed.read()).groupBy("id").count().where("count = 1").isEmpty():
+        listed.replace(gone)
+    ResultTable(spark, target).delete(gone)
 
 
 def compact_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,17 +68,15 @@ def load_sentiment_marking_failures(calls: DataFrame, target: str) -> DataFrame:
 def merge_answers(calls: DataFrame, target: str) -> DataFrame:
     """Merge the answered posts into ``target`` by id. Returns the new table with each row's ``outcome``.
 
-    Only the files that hold an answered post are rewritten. An answer that equals the stored result keeps that
-    one's stamp, so a repeated merge changes no value.
+    An answer that equals the stored result is left out, and only the files that hold a changed post are rewritten.
     """
     table = ResultTable(calls.sparkSession, target)
     values = F.struct("score", "magnitude", "entity")
-    stored = latest_result(table.read()).select("id", values.alias("stored"), "insert_id", "loaded_at")
-    stamps = {name: F.when(F.col("stored") == values, F.col(name)) for name in ("insert_id", "loaded_at")}
+    stored = latest_result(table.read()).select("id", values.alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     compared = answered_results(calls).join(stored, "id", "left")
-    fresh = stage(compared.withColumns({**stamps, "outcome": outcome}).drop("stored"))
-    table.upsert(fresh)
+    fresh = stage(compared.withColumns({"same": values.eqNullSafe(F.col("stored")), "outcome": outcome}).drop("stored"))
+    table.upsert(fresh.where(~F.col("same")))
     return table.read().join(fresh.select("id", "outcome"), "id", "left").fillna({"outcome": "kept"})
 
 

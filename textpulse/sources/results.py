@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from textpulse import schemas
 from textpulse.operators.joins import Dictionary
 from textpulse.operators.staging import with_constants
-from textpulse.sources.tables import Table, beside, conform, empty
+from textpulse.sources.tables import Table, beside, conform
 
 
 class ResultTable(Table):
@@ -31,11 +31,17 @@ class ResultTable(Table):
 
     def upsert(self, fresh: DataFrame) -> None:
         """Put each fresh row, one per id, in the place of all rows of that id, or add it."""
-        self._replace_ids(fresh, fresh)
-
-    def delete(self, ids: DataFrame) -> None:
-        """Take out all rows of some distinct ids. If there are none, the table is not touched."""
-        self._replace_ids(ids, empty(self.spark, schemas.STORED_RESULT))
+        ids = Dictionary(fresh.select("id"), "id")
+        self.amend(
+            lambda stored: ids.join(stored.drop("entity"), "left_semi"),
+            lambda stored: ids.join(stored, "left_anti").unionByName(conform(fresh, stored.schema)),
+        )
+
+    def delete(self, posts: DataFrame) -> None:
+        """Take out all rows of some distinct ids. If there are none, nothing is written."""
+        ids = Dictionary(posts.select("id"), "id")
+        if touched := self._files_holding(lambda stored: ids.join(stored.drop("entity"), "left_semi")):
+            self._exchange(touched, lambda stored: ids.join(stored, "left_anti"), None)
 
     def withdrawn_ids(self) -> DataFrame:
         """The posts whose results were purged, and which no job may analyse again."""
@@ -53,14 +59,6 @@ class ResultTable(Table):
         """A condition that holds for just the rows that are stamped after this call."""
         return F.col("insert_id") > self.last_insert_id()
 
-    def _replace_ids(self, ids: DataFrame, rows: DataFrame) -> None:
-        listed = Dictionary(ids.select("id"), "id")
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            return listed.join(stored, "left_anti").unionByName(conform(rows, stored.schema))
-
-        self.amend(lambda stored: listed.join(stored.drop("entity"), "left_semi"), replaced)
-
     def _highest_stored(self) -> int:
         if not self.exists():
             return 0

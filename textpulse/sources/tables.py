@@ -85,12 +85,7 @@ class Table:
         self, affected: Change, change: Change, partitions: Iterable[str] | None = None, batch: Batch | None = None
     ) -> int:
         """Like ``rewrite``, but for just the files that hold a row which the filter ``affected`` lets through."""
-        self._folder()
-        if self.holds(batch):
-            return 0
-        own_name = F.substring_index(F.input_file_name(), "/", -1 - len(self._layout()[1]))
-        touched = affected(self.read(partitions).withColumn("_file", own_name)).select("_file").distinct()
-        return self._exchange(sorted(unquote(name) for (name,) in touched.collect()), change, batch)
+        return 0 if self.holds(batch) else self._exchange(self._files_holding(affected, partitions), change, batch)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been written already."""
@@ -169,6 +164,12 @@ class Table:
         wanted = set(partitions)
         return [folder for folder in self._folder().partition_folders() if _partition_of(folder) in wanted]
 
+    def _files_holding(self, affected: Change, partitions: Iterable[str] | None = None) -> list[str]:
+        self._folder()
+        own_name = F.substring_index(F.input_file_name(), "/", -1 - len(self._layout()[1]))
+        touched = affected(self.read(partitions).withColumn("_file", own_name)).select("_file").distinct()
+        return sorted(unquote(name) for (name,) in touched.collect())
+
     def _folder(self) -> ParquetFolder:
         if not isinstance(self._store, ParquetFolder):
             raise ValueError(f"This needs a Parquet folder; {self.path} can only be read whole and appended to.")
