@@ -15,16 +15,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from textpulse.llm.batches import offsets_of, text_slices
 from textpulse.llm.words import Words, ngram_hashes
 from textpulse.operators.staging import spread, stage_measuring
+from textpulse.session import shuffle_partitions
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 SHARD_TOKENS = 1 << 20
+# Spark's rising ids hold the task's number above this many bits, and the row's number within the task below.
+SERIAL_BITS = 33
 # The hash of the token that ends every text.
 END_HASH = np.uint64(0)
 
@@ -95,6 +98,7 @@ class NgramCounts:
         retained = (~F.col("tuning")).cast("long")
         self._chunks, sizes = stage_measuring(
             chunks.withColumn("chunk", F.monotonically_increasing_id()),
+            last_serial=F.max(F.col("chunk") % (1 << SERIAL_BITS)),
             all_tokens=F.sum("tokens"),
             texts=F.sum("train_texts"),
             tokens=F.sum("train_tokens"),
@@ -114,32 +118,39 @@ class NgramCounts:
     def map_all(self, compute: Callable[[CountedChunk], pa.Table], schema: str) -> DataFrame:
         """Apply a function to every chunk, with the counts of all training texts."""
         totals = Totals(self._sums["texts"], self._sums["tokens"], self._sums["distinct"])
-        return _map(self._chunks, self._answers.where(~F.col("retained")), self._order, totals, compute, schema)
+        return self._map(self._chunks, self._answers.where(~F.col("retained")), totals, compute, schema)
 
     def map_tuning(self, compute: Callable[[CountedChunk], pa.Table], schema: str) -> DataFrame:
         """Apply a function to every chunk of tuning texts, with the retained counts."""
         totals = Totals(self._sums["retained_texts"], self._sums["retained_tokens"], self._sums["retained_distinct"])
-        return _map(self._chunks.where("tuning"), self._answers.where("retained"), self._order, totals, compute, schema)
-
-
-def _map(
-    chunks: DataFrame,
-    answers: DataFrame,
-    order: int,
-    totals: Totals,
-    compute: Callable[[CountedChunk], pa.Table],
-    schema: str,
-) -> DataFrame:
-    def with_counts(chunk: pa.Table, own_answers: pa.Table) -> pa.Table:
-        (row,) = chunk.to_struct_array()
-        own_answers, counts = own_answers.sort_by("shard"), []
-        for length, keys in enumerate(_keys(row, order), 1):
-            parts = own_answers.filter(pc.equal(own_answers["order"], length))["counts"]
-            counts.append(np.concatenate([_unpack(part) for part in parts])[np.unique(keys, return_inverse=True)[1]])
-        return compute(CountedChunk(row["doc_ids"].values, row["trains"].values, _offsets(row), counts, totals))
-
-    addressed = answers.where(F.col("chunk").isNotNull())
-    return chunks.groupBy("chunk").cogroup(addressed.groupBy("chunk")).applyInArrow(with_counts, schema)
+        return self._map(self._chunks.where("tuning"), self._answers.where("retained"), totals, compute, schema)
+
+    def _map(
+        self,
+        chunks: DataFrame,
+        answers: DataFrame,
+        totals: Totals,
+        compute: Callable[[CountedChunk], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        order, tasks = self._order, shuffle_partitions(chunks.sparkSession)
+
+        def with_counts(chunk: pa.Table, own_answers: pa.Table) -> pa.Table:
+            (row,) = chunk.to_struct_array()
+            own_answers, counts = own_answers.sort_by("shard"), []
+            for length, keys in enumerate(_keys(row, order), 1):
+                parts = own_answers.filter(pc.equal(own_answers["order"], length))["counts"]
+                _, places = np.unique(keys, return_inverse=True)
+                counts.append(np.concatenate([_unpack(part) for part in parts])[places])
+            return compute(CountedChunk(row["doc_ids"].values, row["trains"].values, _offsets(row), counts, totals))
+
+        def dealt(rows: DataFrame) -> GroupedData:
+            # Chunks are few and large, so they are dealt out in turn. A hash would load the tasks unevenly.
+            first = F.shiftright("chunk", SERIAL_BITS) * (self._sums["last_serial"] + 1)
+            task = ((first + F.col("chunk") % (1 << SERIAL_BITS)) % tasks).cast("int")
+            return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "chunk")
+
+        return dealt(chunks).cogroup(dealt(answers.dropna(subset="chunk"))).applyInArrow(with_counts, schema)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
