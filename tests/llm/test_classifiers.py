@@ -94,6 +94,12 @@ def test_the_sample_is_bounded_and_leaves_out_doubtful_labels(spark):
     assert labelled_sample(docs, labels, 1, seed=0).count() == 1
 
 
+def test_a_balanced_sample_has_all_of_a_rare_label(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "'a' AS text", "if(id < 5, 'rare', 'common') AS label")
+    sample = labelled_sample(rows, rows, 50, seed=0, balanced=True)
+    assert dict(sample.groupBy("label").count().collect()) == {"rare": 5, "common": 45}
+
+
 def test_words_in_the_same_company_get_similar_vectors(spark):
     docs = table(spark, enumerate(["we feed cats each day", "we feed dogs each day", "old iron ships rust fast"]))
     cats, dogs, ships = WordVectors.learn(docs).pooled(pa.array(["cats", "dogs", "ships"]))[:, :DIMENSIONS]

@@ -44,21 +44,20 @@ class LanguageIdentifier:
     def fit(
         cls,
         docs: DataFrame,
-        max_examples: int = 5000,
-        max_per_language: int = 1000,
+        max_examples: int = 4000,
         precision: float = 0.99,
         tolerance: float = 2e-3,
         seed: int = 0,
     ) -> LanguageIdentifier:
         """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) that have a language and a letter.
 
-        Stochastic gradient descent runs on a ``labelled_sample`` within the two bounds, until its loss falls by less
-        than ``tolerance``. A fifth of the sample calibrates the scores, and sets the rejection threshold as low as
-        it can be with ``precision`` among the accepted texts.
+        Stochastic gradient descent runs on a balanced ``labelled_sample`` of at most ``max_examples``, until its loss
+        falls by less than ``tolerance``. A fifth of the sample calibrates the scores, and sets the rejection threshold
+        as low as it can be with ``precision`` among the accepted texts.
         """
         usable = docs.where(whole_text().rlike(r"\p{L}"))
         labels = usable.select("doc_id", F.col("lang").cast("string").alias("label"))
-        sample = labelled_sample(usable, labels, max_examples, seed, max_per_language)
+        sample = labelled_sample(usable, labels, max_examples, seed, balanced=True)
         counted = text_function(_counted_subwords, "buckets array<int>, counts array<int>")("text").alias("counted")
         examples = sample.select("label", "doc_id", counted).select("label", "doc_id", "counted.*").toArrow()
         examples = examples.sort_by([("label", "ascending"), ("doc_id", "ascending")])

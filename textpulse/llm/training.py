@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.llm.corpus import doc_id, whole_text
-from textpulse.operators.ordering import top_per_group
+from textpulse.operators.joins import Dictionary
+from textpulse.operators.staging import stage
 
 # One example in this many calibrates a model instead of training it.
 CALIBRATE_ONE_IN = 5
@@ -17,24 +18,26 @@ TEMPERATURES = np.geomspace(1 / 4, 16, 97)
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int, seed: int, max_per_label: int | None = None
+    docs: DataFrame, labels: DataFrame, max_examples: int, seed: int, balanced: bool = False
 ) -> DataFrame:
     """At most ``max_examples`` rows ``(doc_id, label, text)``, drawn by a seeded hash of the id.
 
     Null ids and labels, ids with conflicting labels and labels without a document are left out. A repeated id gives
-    one example, with its greatest text. With ``max_per_label``, the labels take turns, so rare ones are not missed.
+    one example, with its greatest text. If ``balanced``, each label gets about as many as any other, or all it has.
     """
-    agreed = (
+    agreed = stage(
         labels.where(F.col("label").isNotNull())
         .groupBy(doc_id())
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
         .join(docs.select(doc_id()).distinct(), "doc_id")
+        .select("doc_id", "label", (F.col("label") if balanced else F.lit(0)).alias("stratum"))
     )
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    if max_per_label is not None:
-        agreed, order = top_per_group(agreed, ["label"], order, max_per_label), ["place", *order]
-    chosen = agreed.orderBy(*order).limit(max_examples).select("doc_id", "label")
+    # A uniform draw times the size of its stratum estimates a row's place there, without sorting the stratum.
+    place = (F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5) * F.col("count")
+    sized = Dictionary(stage(agreed.groupBy("stratum").count()), "stratum").join(agreed)
+    shortlist = sized.where(place <= 2 * max_examples + 100)
+    chosen = shortlist.orderBy(place, "doc_id").limit(max_examples).select("doc_id", "label")
     examples = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
 
