@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -108,7 +108,7 @@ class NgramCounts:
         shards = (sizes["all_tokens"] or 0) // SHARD_TOKENS + 1
         questions = self._chunks.mapInArrow(lambda rows: _questions(rows, order, shards), from_arrow_schema(QUESTION))
         self._answers, words = stage_measuring(
-            questions.groupBy("order", "shard").applyInArrow(_answers, from_arrow_schema(ANSWER)),
+            _dealt(questions, F.col("shard"), "order", "shard").applyInArrow(_answers, from_arrow_schema(ANSWER)),
             distinct=F.sum(F.when((F.col("order") == 1) & ~F.col("retained"), F.col("distinct"))),
             retained_distinct=F.sum(F.when((F.col("order") == 1) & F.col("retained"), F.col("distinct"))),
         )
@@ -133,7 +133,7 @@ class NgramCounts:
         compute: Callable[[CountedChunk], pa.Table],
         schema: str,
     ) -> DataFrame:
-        order, tasks = self._order, shuffle_partitions(chunks.sparkSession)
+        order = self._order
 
         def with_counts(chunk: pa.Table, own_answers: pa.Table) -> pa.Table:
             (row,) = chunk.to_struct_array()
@@ -144,13 +144,16 @@ class NgramCounts:
                 counts.append(np.concatenate([_unpack(part) for part in parts])[places])
             return compute(CountedChunk(row["doc_ids"].values, row["trains"].values, _offsets(row), counts, totals))
 
-        def dealt(rows: DataFrame) -> GroupedData:
-            # Chunks are few and large, so they are dealt out in turn. A hash would load the tasks unevenly.
-            first = F.shiftright("chunk", SERIAL_BITS) * (self._sums["last_serial"] + 1)
-            task = ((first + F.col("chunk") % (1 << SERIAL_BITS)) % tasks).cast("int")
-            return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "chunk")
+        first = F.shiftright("chunk", SERIAL_BITS) * (self._sums["last_serial"] + 1)
+        turn = first + F.col("chunk") % (1 << SERIAL_BITS)
+        both = _dealt(chunks, turn, "chunk").cogroup(_dealt(answers.dropna(subset="chunk"), turn, "chunk"))
+        return both.applyInArrow(with_counts, schema)
 
-        return dealt(chunks).cogroup(dealt(answers.dropna(subset="chunk"))).applyInArrow(with_counts, schema)
+
+def _dealt(rows: DataFrame, turn: Column, *keys: str) -> GroupedData:
+    """Group rows, giving the groups to the tasks in turn. They are few and large, so a hash would be uneven."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", *keys)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
