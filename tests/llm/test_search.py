@@ -18,7 +18,7 @@ from textpulse.llm.search import quantised, top_k
 
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 ENTRIES = pa.list_(pa.struct({"key": pa.int64(), "value": pa.int64()}))
-sparse_vectors = st.dictionaries(st.integers(0, 7), st.integers(-4, 4))
+sparse_vectors = st.dictionaries(st.integers(0, 7), st.integers(-4, 4) | st.sampled_from([1, -(2**20), 2**20]))
 
 
 def shard(vectors: dict[int, dict]) -> maxscore.Shard:

@@ -30,16 +30,17 @@ class Postings:
     def of(cls, rows: np.ndarray, weights: np.ndarray, n_rows: int) -> Postings:
         """The postings of a term in a window of ``n_rows``."""
         bounds = int(weights.min(initial=0)), int(weights.max(initial=0))
+        weights = weights.astype(_integer_type(max(map(abs, bounds))))
         if 2 * len(rows) < n_rows:
             return cls(rows, weights, *bounds)
-        dense = np.zeros(n_rows, np.int64)
+        dense = np.zeros(n_rows, weights.dtype)
         dense[rows] = weights
         return cls(slice(None), dense, *bounds)
 
     def probe(self, rows: np.ndarray) -> np.ndarray:
         """The weights of some rows; 0 for those without the term."""
         if isinstance(self.rows, slice):
-            return self.weights[rows]
+            return self.weights.take(rows)
         places = self.rows.searchsorted(rows).clip(max=len(self.rows) - 1)
         return self.weights[places] * (self.rows[places] == rows)
 
@@ -73,15 +74,17 @@ class Shard:
         self, threshold: int | None, terms: list[tuple[int, Postings]], n_rows: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of a window that beat the threshold, with their scores. A tie loses to the earlier windows."""
-        if sum(abs(weight) * max(postings.highest, -postings.lowest) for weight, postings in terms) >> 62:
+        largest = sum(abs(weight) * (postings.highest - postings.lowest + 1) for weight, postings in terms)
+        if largest >> 62:
             raise OverflowError("The weights are too large for 64-bit scores.")
         terms = sorted(terms, key=_bound)
         bounds_before = [0, *accumulate(map(_bound, terms))]
         # The non-essential terms cannot lift a row over the threshold by themselves.
         non_essential = 0 if threshold is None else sum(bound <= threshold for bound in bounds_before[1:])
-        scores = np.zeros(n_rows, np.int64)
+        integer = _integer_type(largest)
+        scores = np.zeros(n_rows, integer)
         for weight, postings in terms[non_essential:]:
-            scores[postings.rows] += weight * postings.weights
+            scores[postings.rows] += integer(weight) * postings.weights
             self.postings_read += len(postings.weights)
         if threshold is None:
             return np.arange(n_rows), scores
@@ -91,13 +94,18 @@ class Shard:
             if not len(rows):
                 break
             weight, postings = terms[place]
-            scores += weight * postings.probe(rows)
+            scores += integer(weight) * postings.probe(rows)
             self.postings_read += len(rows)
-            competitive = np.flatnonzero(scores > threshold - bounds_before[place])
-            rows, scores = rows[competitive], scores[competitive]
+            competitive = (scores > threshold - bounds_before[place]).nonzero()[0]
+            rows, scores = rows.take(competitive), scores.take(competitive)
         return rows, scores
 
 
+def _integer_type(largest: int) -> type:
+    """32-bit arithmetic is faster, and just as exact where the numbers fit."""
+    return np.int64 if largest >> 31 else np.int32
+
+
 def _bound(term: tuple[int, Postings]) -> int:
     """The most that a query term adds to any row's score; at least 0."""
     weight, postings = term
