@@ -7,14 +7,16 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.helpers import ODD_TEXTS, assert_matches_definition, lower_words, table, with_clashing_columns
 from textpulse.llm.components import star_components
-from textpulse.llm.corpus import whole_text
+from textpulse.llm.corpus import text_hash, whole_text
 from textpulse.llm.minhash import MINIMUM, MinHash
-from textpulse.llm.near_dedup import drop_near_duplicates, near_duplicates
+from textpulse.llm.near_dedup import _Comparison, drop_near_duplicates, near_duplicates
 from textpulse.llm.queries import minhash_near_dedup
+from textpulse.operators.staging import stage
 
 
 def smallest_reachable(links) -> dict:
@@ -79,6 +81,41 @@ def test_a_crowded_group_loses_no_link(spark, as_if_large):
     assert_same_rows(found.drop("text_hash").collect(), expected)
 
 
+def with_boilerplate(doc_id: int, own_words: int) -> tuple[int, str]:
+    return doc_id, " ".join([*numbered_words(0, 81), *[f"d{doc_id}x{word}" for word in range(own_words)]])
+
+
+def test_shared_boilerplate_does_not_send_a_text_to_every_block(spark, monkeypatch):
+    compare, copies = _Comparison._compare, []
+
+    def counting(self, members):
+        copies.append(members.agg(F.sum(F.size("tiles")) / F.count("*")).first()[0])
+        return compare(self, members)
+
+    monkeypatch.setattr(_Comparison, "_compare", counting)
+    rows = [with_boilerplate(doc_id, 11 + doc_id % 15) for doc_id in range(400)]
+    found = near_duplicates(table(spark, rows), MinHash(shingle_words=2), block_shingles=3000)
+    assert found.where("kept").count() == len(rows)
+    assert len(copies) == 2 and max(copies) < 1.5
+
+
+def test_the_bounds_keep_strays_that_are_exactly_at_the_threshold(spark):
+    # Of 80 shared shingles, 10 own ones each just link two texts, and 20 just link a text with the bare boilerplate.
+    for own_words, expected in [
+        ([30, 10, 10, 11, 11, 21], {1: 1, 2: 1}),
+        ([0, 20, 20, 21], {0: 0, 1: 0, 2: 0}),
+        ([30, 20, 21, 0], {1: 1, 3: 1}),
+    ]:
+        docs, minhash = table(spark, [with_boilerplate(*row) for row in enumerate(own_words)]), MinHash(shingle_words=2)
+        sketched = docs.withColumn("sketch", minhash.sketch(whole_text()))
+        sets = stage(sketched.select("doc_id", text_hash(), "sketch.*", F.lit(0).alias("group")))
+        # The first text is listed twice, which makes it the main component.
+        members = sets.union(sets.where("doc_id = 0"))
+        components = spark.range(1).select(F.col("id").alias("node"), F.col("id").alias("component"))
+        links = _Comparison(docs, sets, minhash, block_shingles=1)._links_of_strays(members, components)
+        assert smallest_reachable(links.collect()) == expected
+
+
 def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark):
     text = " ".join(numbered_words(0, 50))
     rows = [(4, text), (2, text + " end"), (2, text + " end"), (7, None), (8, None), (None, "other")]

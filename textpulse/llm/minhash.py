@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textpulse.llm.batches import offsets_of, packed_bytes, struct_array, text_function
+from textpulse.llm.batches import list_array, offsets_of, packed_bytes, struct_array, text_function
 from textpulse.llm.words import Words, ngram_hashes, previous, scramble, sorted_distinct
 
 # Few enough texts that their shingles stay in the processor's cache through all hash functions.
@@ -57,6 +57,10 @@ class MinHash:
         fields = "n_shingles long, digest binary, signature binary"
         return text_function(self._sketches, fields, SKETCH_SLICE_BYTES)(text)
 
+    def shingles(self, text: Column) -> Column:
+        """The 64-bit hashes of a text's set."""
+        return text_function(lambda texts: list_array(self._hashed_sets(texts), np.int64), "array<long>")(text)
+
     def buckets(self, signature: Column) -> Column:
         """One bucket key for each band of a signature."""
         width = self.band_rows * MINIMUM.itemsize
@@ -103,10 +107,13 @@ class MinHash:
         share = self.percent / 100
         return self.size * share - SIGNATURE_MARGIN * math.sqrt(self.size * share * (1 - share))
 
-    def _sketches(self, texts: pa.Array) -> pa.StructArray:
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(pc.ascii_lower(texts))
         *_, hashes = ngram_hashes(words.vocabulary_hashes()[words.codes], words.offsets, self.shingle_words)
-        sets = self._sets(scramble(hashes), words.offsets)
+        return self._sets(scramble(hashes), words.offsets)
+
+    def _sketches(self, texts: pa.Array) -> pa.StructArray:
+        sets = self._hashed_sets(texts)
         return struct_array(
             n_shingles=[len(shingles) for shingles in sets],
             digest=[xxhash.xxh3_128_digest(shingles) for shingles in sets],

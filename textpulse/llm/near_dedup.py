@@ -6,9 +6,11 @@
    few pivots instead of once for each band.
 3. Groups are cut into blocks of bounded size. A task verifies a block by signatures, confirms on the full sets and
    returns a spanning forest, never the pairs.
-4. In a group of several blocks, the members that are still outside its main component are compared with all other
-   members, block against block. A huge group of near copies thus costs its size times its number of such strays,
-   and no candidate is skipped.
+4. In a group of several blocks, the members that are still outside its main component, its *strays*, are compared
+   with the other members, block against block, so no candidate is skipped.
+5. Shared boilerplate fills groups with strays that are no duplicates. So where the strays fill several blocks, each
+   one's shingles that no other component has are counted first. They bound its overlap with any partner, which
+   rules out whole blocks of pairs in linear time and loses no link.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ BLOCK_SHINGLES = 250_000
 # What a document adds to a block besides its shingles. It bounds the rows of a block of short texts.
 ROW_SHINGLES = 250
 MEMBER = ["doc_id", "text_hash"]
+# The sides of a crowded group, in the order of their blocks: strays that may link with any member, strays with too
+# many shingles of their own to link with one another, and the main component.
+SIDES = COMMON, PECULIAR, MAIN = "common", "peculiar", "main"
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -105,7 +110,7 @@ class _Comparison:
         return stage(members.select(*MEMBER, "n_shingles", F.explode("groups").alias("group")))
 
     def _links_of_strays(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Compare each group's strays with all its members. Groups with the same main component are merged."""
+        """Compare each group's strays with their possible partners. Groups with one main component are merged."""
         placed = members.join(components, F.col("doc_id") == F.col("node"), "left")
         placed = stage(placed.select("group", *MEMBER, "n_shingles", F.coalesce("component", "doc_id").alias("node")))
         mains = (
@@ -116,31 +121,58 @@ class _Comparison:
         )
         merged = counted_join(placed, stage(mains), "group", "doc_id", size="size")
         merged = stage(merged.select(F.col("main").alias("group"), *MEMBER, "n_shingles", "node").distinct())
+        sided = self._with_sides(merged)
+        blocks = [self._blocks(F.col("side") == side).alias(side) for side in SIDES]
+        groups = sided.groupBy("group").agg(F.count("*").alias("size"), *blocks)
+        with_strays = stage(groups.where(F.col(COMMON) + F.col(PECULIAR) > 0))
+        unsettled = counted_join(sided, with_strays, "group", "doc_id", size="size")
+        return self._compare(unsettled.withColumn("tiles", _tiles()))
+
+    def _with_sides(self, members: DataFrame) -> DataFrame:
+        """The members with their ``side``, less the strays that share too little to link with any other node.
+
+        At a threshold ``t``, each set of a link has at least ``t`` of its shingles in the intersection, and the
+        smaller one at least ``2t / (1 + t)``. A single block of strays costs less to compare than to bound.
+        """
         is_stray = F.col("node") != F.col("group")
-        groups = merged.groupBy("group").agg(
-            F.count("*").alias("size"),
-            self._blocks(is_stray).alias("stray_blocks"),
-            self._blocks(~is_stray).alias("main_blocks"),
+        side = F.when(is_stray, COMMON).otherwise(MAIN)
+        sized = members.groupBy("group").agg(F.count("*").alias("size"), (self._blocks(is_stray) > 1).alias("wide"))
+        groups, found = stage_measuring(sized, wide=F.count_if("wide"))
+        if not found["wide"]:
+            return members.withColumn("side", side)
+        marked = counted_join(members, groups, "group", "doc_id", size="size")
+        counted = stage(marked.where("wide").groupBy(*MEMBER, "node").agg(F.bool_or(is_stray).alias("stray")))
+        size, percent = F.col("n_shingles"), self._minhash.percent
+        shared = size - F.coalesce(F.when(F.col("wide") & is_stray, F.col("private")), F.lit(0))
+        side = F.when((100 + percent) * shared < 2 * percent * size, PECULIAR).otherwise(side)
+        hopeful = marked.join(self._private_shingles(counted), MEMBER, "left").where(100 * shared >= percent * size)
+        return stage(hopeful.select(*members.columns, side.alias("side")))
+
+    def _private_shingles(self, members: DataFrame) -> DataFrame:
+        """For each ``stray``, how many of its shingles no member of another ``node`` has."""
+        shingles = self._minhash.shingles(F.col("text")).alias("shingles")
+        sets = stage(members.join(self._texts(members), MEMBER).select(*members.columns, shingles))
+        entries = sets.select(*members.columns, F.explode("shingles").alias("shingle"))
+        owners = entries.groupBy("shingle").agg(
+            F.count_if("stray").alias("size"), (F.min("node") == F.max("node")).alias("in_one_node")
         )
-        unsettled = counted_join(merged, stage(groups.where("stray_blocks > 0")), "group", "doc_id", size="size")
+        private = stage(owners.where(F.col("in_one_node") & (F.col("size") > 0)))
+        found = counted_join(entries.where("stray"), private, "shingle", "doc_id", size="size")
+        return found.groupBy(*MEMBER).agg(F.count("*").alias("private"))
 
-        # The strays' blocks come first. Each meets every block, and the main blocks meet only them.
-        strays, total = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
-        own = F.when(is_stray, _dealt_to("stray_blocks")).otherwise(strays + _dealt_to("main_blocks"))
-        met = F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1)
-        tiles = F.transform(met, lambda other: F.least(own, other) * total + F.greatest(own, other))
-        return self._compare(unsettled.withColumn("tiles", tiles))
+    def _texts(self, members: DataFrame) -> DataFrame:
+        """One row for each text of at least the staged ``members``."""
+        texts = narrowed(self._docs.select(doc_id(), "text"), members, "doc_id")
+        return texts.select("doc_id", text_hash(), whole_text()).dropDuplicates(MEMBER)
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Send each member's text and signature to its ``tiles``, and link the ``node`` values within each tile."""
         wanted = stage(members.select(*MEMBER, "node", "group", "tiles"))
-        texts = narrowed(self._docs.select(doc_id(), "text"), wanted, "doc_id")
-        texts = texts.select("doc_id", text_hash(), whole_text()).dropDuplicates(MEMBER)
         signatures = narrowed(self._sets, wanted, "doc_id").select(*MEMBER, "signature")
         minhash = self._minhash
         return (
             wanted.join(signatures, MEMBER)
-            .join(texts, MEMBER)
+            .join(self._texts(wanted), MEMBER)
             .select("group", F.explode("tiles").alias("tile"), "node", "signature", "text")
             .groupBy("group", "tile")
             .applyInArrow(lambda block: minhash.spanning_links(block), "node long, root long")
@@ -152,6 +184,22 @@ class _Comparison:
         return F.least(F.ceil(load / self._block_shingles), F.count_if(chosen))
 
 
+def _tiles() -> Column:
+    """The pairs of blocks that a member is sent to. Blocks of different sides meet, and so do the common ones."""
+
+    def by_side(*values: Column) -> Column:
+        return F.coalesce(*[F.when(F.col("side") == side, value) for side, value in zip(SIDES, values)])
+
+    def run(first: Column, count: Column) -> Column:
+        return F.transform(F.array_repeat(first.cast("long"), count.cast("int")), lambda start, step: start + step)
+
+    common, peculiar, main = map(F.col, SIDES)
+    zero, strays, total = F.lit(0), common + peculiar, common + peculiar + main
+    own = by_side(_dealt_to(COMMON), common + _dealt_to(PECULIAR), strays + _dealt_to(MAIN))
+    met = by_side(run(zero, total), F.concat(run(zero, common), run(strays, main)), run(zero, strays))
+    return F.transform(met, lambda other: F.least(own, other) * total + F.greatest(own, other))
+
+
 def _dealt_to(blocks: str) -> Column:
     """A member's block. Each group deals differently, so that groups with the same members join up their blocks."""
     return F.pmod(F.xxhash64("doc_id", "group"), F.greatest(F.col(blocks), F.lit(1)))
