@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -38,6 +38,18 @@ FORMATTED = pa.schema(
         "loss_mask": pa.list_(pa.bool_()),
     }
 )
+DECODED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "section": pa.int64(),
+        "part": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns": pa.binary(),
+        "loss_chars": pa.int64(),
+        "loss": pa.binary(),
+        "formatted_chars": pa.int64(),
+    }
+)
 DIGEST = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -86,11 +98,12 @@ class ChatFormatter:
 
         ``turns_sha256`` covers each turn's role and text, each followed by a line feed. The loss columns cover the
         unescaped text under the mask. They match the input if the tokenizer decodes exactly, as byte-level ones do.
-        A hash has to be taken in order, so one task streams through a conversation's parts, holding one at a time.
+        Parts are decoded where they lie. Only the hashing has to go in order, and it holds one part at a time.
         """
-        dealt = formatted.drop("formatted").repartition(shuffle_partitions(formatted.sparkSession), "conv_id")
+        decoded = map_rows(formatted.drop("formatted"), lambda parts: map(self._decoded, parts), DECODED)
+        dealt = decoded.repartition(shuffle_partitions(formatted.sparkSession), "conv_id")
         ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        return map_rows(ordered, self._digests, DIGEST)
+        return map_rows(ordered, _digests, DIGEST)
 
     def encode(self, turns: Sequence[tuple[str, str]]) -> dict:
         """The ``formatted`` text, ``token_ids`` and ``loss_mask`` of some ``(role, text)`` turns."""
@@ -104,22 +117,18 @@ class ChatFormatter:
             for part, turns in enumerate(_bounded(map(itemgetter("role", "text"), own), part_chars)):
                 yield {"conv_id": conv_id, "section": section, "part": part} | self.encode(turns)
 
-    def _digests(self, rows: Iterable[dict]) -> Iterator[dict]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for part in parts:
-                formatted = self.tokenizer.decode(part["token_ids"], skip_special_tokens=False)
-                masked = [token for token, trained in zip(part["token_ids"], part["loss_mask"]) if trained]
-                loss = self.template.unescape(self.tokenizer.decode(masked, skip_special_tokens=False))
-                turns = self.template.parse(formatted)
-                all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                all_loss.update(loss.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss)
-                formatted_chars += len(formatted)
-            values = conv_id, n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), formatted_chars
-            yield dict(zip(DIGEST.names, values))
+    def _decoded(self, part: dict) -> dict:
+        formatted = self.tokenizer.decode(part["token_ids"], skip_special_tokens=False)
+        masked = list(compress(part["token_ids"], part["loss_mask"]))
+        loss = self.template.unescape(self.tokenizer.decode(masked, skip_special_tokens=False))
+        turns = self.template.parse(formatted)
+        return part | {
+            "n_turns": len(turns),
+            "turns": "".join(f"{role}\n{text}\n" for role, text in turns).encode(),
+            "loss_chars": len(loss),
+            "loss": loss.encode(),
+            "formatted_chars": len(formatted),
+        }
 
 
 def overlapping(token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]) -> np.ndarray:
@@ -132,6 +141,18 @@ def overlapping(token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[in
     return mask
 
 
+def _digests(decoded: Iterable[dict]) -> Iterator[dict]:
+    """Add up and hash the decoded parts of each conversation, which come in order."""
+    for conv_id, parts in groupby(decoded, itemgetter("conv_id")):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+        for part in parts:
+            turns.update(part["turns"])
+            loss.update(part["loss"])
+            counts = {name: count + part[name] for name, count in counts.items()}
+        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()} | counts
+
+
 def _bounded(turns: Iterable[tuple[str, str]], limit: int) -> Iterator[list[tuple[str, str]]]:
     """Runs of whole turns, each ended by the turn that brings it to ``limit`` characters."""
     run, size = [], 0
