@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.helpers import ODD_TEXTS, lower_words, table, with_clashing_columns
-from textpulse.llm import language_model, ngram_counts
+from textpulse.llm import count_exchange, language_model, ngram_counts
 from textpulse.llm.language_model import fit_weights, score_texts
 from textpulse.llm.queries import language_model_scores
 
@@ -69,7 +69,7 @@ def test_the_job_counts_exactly_and_beats_the_base_on_held_out_texts(spark, samp
     assert sum(row.score - row.base_score for row in held_out) > 0.3 * sum(row.n_tokens for row in held_out)
 
 
-def test_odd_rows_as_trigrams_over_many_shards(spark, monkeypatch, learned_weights):
+def test_odd_rows_as_trigrams_over_many_shards_in_one_step_and_in_two(spark, monkeypatch, learned_weights):
     monkeypatch.setattr(ngram_counts, "SHARD_TOKENS", 4000)
     generator = random.Random(0)
     texts = [" ".join(generator.choices("a A b c d </s>".split(), k=generator.randrange(9))) for _ in range(200)]
@@ -77,6 +77,8 @@ def test_odd_rows_as_trigrams_over_many_shards(spark, monkeypatch, learned_weigh
     docs = with_clashing_columns(table(spark, rows))
     found = score_texts(docs, F.col("doc_id") % 4 != 0, order=3, tune_one_in=4).collect()
     assert_same_rows(found, brute_force(rows, lambda i: i is not None and i % 4 != 0, learned_weights))
+    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", 3)
+    assert_same_rows(score_texts(docs, F.col("doc_id") % 4 != 0, order=3, tune_one_in=4).collect(), found)
 
 
 def test_expectation_maximisation_recovers_the_weight_of_a_mixture():

@@ -1,28 +1,26 @@
 """Giving every token of a corpus the training counts of the n-grams that end at it.
 
 A row for each n-gram would shuffle several times the corpus. Here texts are stored once as *chunks* of word
-numbers. Each chunk sends its distinct n-gram hashes, with its own counts, to the *shards* that own their ranges. A
-shard adds up the counts and answers each chunk with totals in the order of its question, so no key travels back.
-However frequent an n-gram is, it is sent once per chunk, and nothing is pruned or broadcast.
+numbers. Each chunk sends its distinct n-gram hashes, with its own counts, through ``count_exchange`` and gets their
+totals back. However frequent an n-gram is, it is sent once per chunk, and nothing is pruned or broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from textpulse.llm.batches import offsets_of, text_slices
+from textpulse.llm.count_exchange import QUESTION, Step, dealt, joined_counts, pack, unpack
 from textpulse.llm.words import Words, ngram_hashes
 from textpulse.operators.staging import spread, stage_measuring
-from textpulse.session import shuffle_partitions
 
 CHUNK_BYTES = 3 << 20
 SHARD_TOKENS = 1 << 20
@@ -44,26 +42,6 @@ CHUNK = pa.schema(
         "codes": pa.binary(),
     }
 )
-QUESTION = pa.schema(
-    {
-        "order": pa.int32(),
-        "shard": pa.int64(),
-        "chunk": pa.int64(),
-        "tuning": pa.bool_(),
-        "gaps": pa.binary(),
-        "counts": pa.binary(),
-    }
-)
-ANSWER = pa.schema(
-    {
-        "order": pa.int32(),
-        "shard": pa.int64(),
-        "chunk": pa.int64(),
-        "retained": pa.bool_(),
-        "counts": pa.binary(),
-        "distinct": pa.int64(),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -105,13 +83,10 @@ class NgramCounts:
             retained_texts=F.sum(F.col("train_texts") * retained),
             retained_tokens=F.sum(F.col("train_tokens") * retained),
         )
-        shards = (sizes["all_tokens"] or 0) // SHARD_TOKENS + 1
-        questions = self._chunks.mapInArrow(lambda rows: _questions(rows, order, shards), from_arrow_schema(QUESTION))
-        self._answers, words = stage_measuring(
-            _dealt(questions, F.col("shard"), "order", "shard").applyInArrow(_answers, from_arrow_schema(ANSWER)),
-            distinct=F.sum(F.when((F.col("order") == 1) & ~F.col("retained"), F.col("distinct"))),
-            retained_distinct=F.sum(F.when((F.col("order") == 1) & F.col("retained"), F.col("distinct"))),
-        )
+        step = Step.first((sizes["all_tokens"] or 0) // SHARD_TOKENS + 1)
+        questions = self._chunks.mapInArrow(lambda rows: _questions(rows, order, step), from_arrow_schema(QUESTION))
+        answers, words = step.answers(questions)
+        self._answers = answers.withColumnRenamed("sender", "chunk")
         self._sums = {name: value or 0 for name, value in (sizes | words).items()}
         self._order = order
 
@@ -139,23 +114,16 @@ class NgramCounts:
             (row,) = chunk.to_struct_array()
             own_answers, counts = own_answers.sort_by("shard"), []
             for length, keys in enumerate(_keys(row, order), 1):
-                parts = own_answers.filter(pc.equal(own_answers["order"], length))["counts"]
                 _, places = np.unique(keys, return_inverse=True)
-                counts.append(np.concatenate([_unpack(part) for part in parts])[places])
+                counts.append(joined_counts(own_answers, "order", length)[places])
             return compute(CountedChunk(row["doc_ids"].values, row["trains"].values, _offsets(row), counts, totals))
 
         first = F.shiftright("chunk", SERIAL_BITS) * (self._sums["last_serial"] + 1)
         turn = first + F.col("chunk") % (1 << SERIAL_BITS)
-        both = _dealt(chunks, turn, "chunk").cogroup(_dealt(answers.dropna(subset="chunk"), turn, "chunk"))
+        both = dealt(chunks, turn, "chunk").cogroup(dealt(answers, turn, "chunk"))
         return both.applyInArrow(with_counts, schema)
 
 
-def _dealt(rows: DataFrame, turn: Column, *keys: str) -> GroupedData:
-    """Group rows, giving the groups to the tasks in turn. They are few and large, so a hash would be uneven."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", *keys)
-
-
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = (batch.filter(pc.equal(batch["tuning"], tuning)) for batch in batches for tuning in (False, True))
     for texts in text_slices(kinds, CHUNK_BYTES):
@@ -174,7 +142,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "train_tokens": lengths[trains].sum(),
             "train_texts": trains.sum(),
             "vocabulary": hashes[by_frequency].tobytes(),
-            "codes": _pack(np.argsort(by_frequency)[codes]),
+            "codes": pack(np.argsort(by_frequency)[codes]),
         }
         yield pa.RecordBatch.from_pylist([chunk], CHUNK)
 
@@ -185,53 +153,14 @@ def _offsets(chunk: pa.StructScalar) -> np.ndarray:
 
 def _keys(chunk: pa.StructScalar, order: int) -> Iterator[np.ndarray]:
     vocabulary = np.frombuffer(chunk["vocabulary"].as_py(), np.uint64)
-    return ngram_hashes(vocabulary[_unpack(chunk["codes"])], _offsets(chunk), order)
+    return ngram_hashes(vocabulary[unpack(chunk["codes"])], _offsets(chunk), order)
 
 
-def _questions(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _questions(batches: Iterable[pa.RecordBatch], order: int, step: Step) -> Iterator[pa.RecordBatch]:
     for chunk in (chunk for batch in batches for chunk in batch.to_struct_array()):
         trains = chunk["trains"].values.to_numpy(zero_copy_only=False).repeat(np.diff(_offsets(chunk)))
         for length, keys in enumerate(_keys(chunk, order), 1):
             distinct, places = np.unique(keys, return_inverse=True)
             counts = np.bincount(places[trains], minlength=len(distinct))
-            owners = ((distinct >> 32) * shards >> 32).astype(np.int64)
-            sender = {"order": length, "chunk": chunk["chunk"].as_py(), "tuning": chunk["tuning"].as_py()}
-            rows = []
-            for start, end in pairwise([*np.flatnonzero(np.diff(owners, prepend=-1)), len(owners)]):
-                gaps = np.diff(distinct[start:end], prepend=_first_key(int(owners[start]), shards))
-                rows.append(sender | {"shard": owners[start], "gaps": _pack(gaps), "counts": _pack(counts[start:end])})
-            yield pa.RecordBatch.from_pylist(rows, QUESTION)
-
-
-def _first_key(shard: int, shards: int) -> np.uint64:
-    """A key that is no greater than any of the shard's."""
-    return np.uint64((shard << 32) // shards << 32)
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    """One shard's answers. A row without a chunk carries its number of distinct n-grams."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"]]
-    sizes = [len(keys) for keys in asked]
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([_unpack(part) for part in questions["counts"]])
-    tuning, rows = questions["tuning"].to_numpy(), []
-    for retained, counted in ((False, counts), (True, counts * ~tuning.repeat(sizes))):
-        totals = np.bincount(places, counted).astype(np.int64)
-        sender = {"order": questions["order"][0].as_py(), "shard": questions["shard"][0].as_py(), "retained": retained}
-        rows.append(sender | {"distinct": np.count_nonzero(totals)})
-        for chunk, tunes, own in zip(questions["chunk"].to_pylist(), tuning, np.split(places, np.cumsum(sizes))):
-            if tunes or not retained:
-                rows.append(sender | {"chunk": chunk, "counts": _pack(totals[own])})
-    return pa.Table.from_pylist(rows, ANSWER)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, which leaves little of small ones."""
-    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data = packed.as_buffer()
-    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes()), "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.flatten().view(np.int64)
+            tuning_counts = counts if chunk["tuning"].as_py() else None
+            yield from step.questions(length, chunk["chunk"].as_py(), distinct, counts, tuning_counts).to_batches()
