@@ -91,8 +91,9 @@ class TermRegression:
 
 
 def _one_row_per_term(rows: DataFrame) -> DataFrame:
+    """Every row has the bias, also one whose ``terms`` are null."""
     bias = bag(F.array(F.lit(_BIAS)), lambda _: F.col("units").cast("double"))
-    return rows.select(*rows.drop("terms").columns, F.inline(F.concat("terms", bias)))
+    return rows.select(*rows.drop("terms").columns, F.inline(F.coalesce(F.concat("terms", bias), bias)))
 
 
 def _solve(matrix: DataFrame, terms: DataFrame, n_terms: int, labels: Sequence[str], solver: Solver) -> DataFrame:
