@@ -13,8 +13,9 @@ from typing import Any
 from urllib.parse import urlsplit
 
 from textpulse.functions.entities import LINK_KEYS
-from textpulse.operators.annotate import PartlyAnswered, PermanentError, UnsupportedPost
+from textpulse.operators.annotate import PermanentError, UnsupportedPost
 from textpulse.operators.model_calls import UNSUPPORTED_LANGUAGE
+from textpulse.operators.services import with_entities
 
 # Sends a request, given a timeout in seconds, and returns the response's status and body.
 Transport = Callable[[urllib.request.Request, float], tuple[int, bytes]]
@@ -76,17 +77,9 @@ class HostedModel:
 
     def __call__(self, post_id: str, body: str) -> dict[str, Any]:
         overall = _measures(self._ask(DOCUMENT_METHOD, body)["documentSentiment"])
-
-        def with_entities() -> dict[str, Any]:
-            found = self._ask(ENTITY_METHOD, body).get("entities", []) if self.entities else []
-            return {**overall, "entity": [_entity(entity) for entity in found]}
-
-        try:
-            return with_entities()
-        except PermanentError:
-            raise
-        except Exception as error:
-            raise PartlyAnswered(error, with_entities) from error
+        if not self.entities:
+            return {**overall, "entity": []}
+        return with_entities(overall, lambda: [*map(_entity, self._ask(ENTITY_METHOD, body).get("entities", []))])
 
     def close(self) -> None:
         """Release the transport's connections."""

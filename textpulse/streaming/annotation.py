@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse import schemas
 from textpulse.operators import messages
 from textpulse.operators.annotate import ANNOTATION, SCORED, Model, RetryPolicy, annotate
+from textpulse.operators.services import Service, ServiceModel
 from textpulse.sources.results import ResultTable
 from textpulse.sources.tables import Batch, Table, conform
 from textpulse.streaming.runner import first_deliveries, follow
 
+REFUSED = "refused"
+
 ANSWERED_MESSAGE = schemas.record(ANNOTATION, message_id=schemas.LONG, publish_time=schemas.TIMESTAMP)
 FAILED_MESSAGE = schemas.record(
     schemas.REJECTED_MESSAGE, id=schemas.STRING, error=schemas.STRING, attempts=schemas.INT
@@ -52,3 +55,46 @@ def start_annotation(
         refused.append(conform(messages.refused(decoded), FAILED_MESSAGE).union(failed), batch)
 
     return follow(messages.decode(first_deliveries(stream)), checkpoint, write, interval)
+
+
+def start_service_enrichment(
+    stream: DataFrame,
+    make_service: Callable[[], Service],
+    target: str,
+    rejects: str,
+    checkpoint: str,
+    interval: str | None = None,
+    language: str | None = "en",
+    retry: RetryPolicy = RetryPolicy(attempts=1),
+    **limits: int,
+) -> StreamingQuery:
+    """Send each message to a service for document and then entity sentiment. It fails if either analysis does.
+
+    The tables and the ``limits`` on concurrent calls are those of ``start_annotation``.
+    """
+
+    def make_model() -> ServiceModel:
+        return ServiceModel(make_service(), language)
+
+    return start_annotation(stream, make_model, target, rejects, checkpoint, interval, retry, **limits)
+
+
+def stored_outcomes(spark: SparkSession, target: str, rejects: str) -> DataFrame:
+    """One row for each message in the stream's two tables: its ``outcome`` and, if it was scored, what the model said.
+
+    A message that held no post is ``refused``. ``entities`` counts the stored elements, and ``first_entity`` names
+    the first.
+    """
+    results = ResultTable(spark, target, read_only=True, message_id=schemas.LONG).read()
+    scored = results.where(F.col("message_id").isNotNull()).select(
+        "message_id",
+        "id",
+        F.lit(SCORED).alias("outcome"),
+        "score",
+        "magnitude",
+        F.array_size("entity").alias("entities"),
+        F.get("entity", 0)["name"].alias("first_entity"),
+    )
+    outcome = F.when(F.col("id").isNull(), REFUSED).otherwise(F.col("reason")).alias("outcome")
+    rejected = Table(spark, rejects, FAILED_MESSAGE, read_only=True).read().select("message_id", "id", outcome)
+    return scored.unionByName(rejected, allowMissingColumns=True)
