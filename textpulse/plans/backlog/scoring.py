@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from textpulse.operators.tokens import documents
 from textpulse.sources.dataset import Dataset
 from textpulse.sources.posts import read_month
 from textpulse.sources.results import ResultTable
-from textpulse.sources.tables import Batch
+from textpulse.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
 
@@ -41,25 +42,38 @@ def score_month(
 def drain_backlog(posts: DataFrame, analyzer: Analyzer, target: str, cap: int = RUN_CAP) -> DataFrame:
     """Score every post that the target lacks, shard by shard, committing after each ``cap`` posts.
 
-    The archive is held against the whole target once. Each run then looks at the target again, but reads it only
-    if someone else has written since the last look, so a run's cost does not grow with the runs before it. Rows are
-    stored with their ``shard`` and ``run_no``, and a restart counts on from there. Returns the rows of all runs.
+    Rows are stored with their ``shard`` and ``run_no``, and a restart counts on from there. Returns the rows of all
+    runs.
     """
     table = ResultTable(posts.sparkSession, target, shard=schemas.STRING, run_no=schemas.INT)
+    writer, run_no = uuid.uuid4().hex, last_run_no(table) + 1
+    for docs in backlog_runs(posts, table, cap, table.settled_ids()):
+        results = with_constants(analyzer.enrich(docs), {"run_no": F.lit(run_no)})
+        if written := table.append(results, Batch(writer, run_no)):
+            log.info("Run %d scored %d posts", run_no, written)
+            run_no += 1
+    return table.read().where(F.col("run_no").isNotNull())
+
+
+def backlog_runs(posts: DataFrame, table: ResultTable, cap: int, settled: DataFrame) -> Iterator[DataFrame]:
+    """``id``, ``shard`` and ``body`` of the posts that are not ``settled``, shard by shard and ``cap`` at a time.
+
+    The archive is held against the settled ids once. Each run then leaves out what others have added to ``table``
+    since, but reads it only if they have written, so a run's cost does not grow with the runs before it.
+    """
     written_since, seen_writes = table.newer_than_now(), table.outside_writes()
-    writer, run_no = uuid.uuid4().hex, (table.read().agg(F.max("run_no")).first()[0] or 0) + 1
-    backlog = documents(pending(_from_first_shard(posts), table.settled_ids()), "id", "shard")
+    backlog = documents(pending(_from_first_shard(posts), settled), "id", "shard")
     settled_since = None
     for run in in_runs(backlog, cap, within=["shard"]):
         if (writes := table.outside_writes()) != seen_writes:
             added = table.read().where(written_since).select("id")
             seen_writes, settled_since = writes, stage(added.union(table.withdrawn_ids()))
-        docs = run if settled_since is None else pending(run, settled_since)
-        results = with_constants(analyzer.enrich(docs), {"run_no": F.lit(run_no)})
-        if written := table.append(results, Batch(writer, run_no)):
-            log.info("Run %d scored %d posts", run_no, written)
-            run_no += 1
-    return table.read().where(F.col("run_no").isNotNull())
+        yield run if settled_since is None else pending(run, settled_since)
+
+
+def last_run_no(table: Table) -> int:
+    """The highest ``run_no`` in a table, 0 before the first run."""
+    return table.read().agg(F.max("run_no")).first()[0] or 0
 
 
 def _from_first_shard(posts: DataFrame) -> DataFrame:
