@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql
 from textpulse.definitions import definition
 from textpulse.learning import lexicon
 from textpulse.plans.backlog import accounting, publishing, reuse, scoring
-from textpulse.plans.enrichment import details, enrich, languages
+from textpulse.plans.enrichment import details, enrich, languages, shared_table
 from textpulse.plans.exchange import exports, loading, topic_checks
 from textpulse.plans.maintenance import audit, cleanup, linking, rescoring
 from textpulse.plans.models import answers, health, review
@@ -42,6 +42,7 @@ JOBS = [
     enrich.enrich_comments,
     languages.detect_language,
     languages.score_supported_language,
+    shared_table.enrich_into_named_table,
     exports.export_entity_reports,
     exports.flatten_entities,
     loading.decode_messages,

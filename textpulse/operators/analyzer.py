@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ from textpulse.operators.tokens import (
 WordList = TypeVar("WordList", Lexicon, Phrases)
 
 
+class Enricher(Protocol):
+    """What the enrichment jobs need of an analysis, whether it rests on word lists or on learned models."""
+
+    def enrich(self, docs: DataFrame) -> DataFrame:
+        """Per document: its keys, ``score``, ``magnitude`` and ``entity``."""
+
+
 class Analyzer:
     """Analyses documents: rows of a ``body`` and of key columns that tell them apart. The keys are kept.
 

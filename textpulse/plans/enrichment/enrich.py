@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from textpulse import schemas
 from textpulse.functions import text
 from textpulse.functions.messages import MISSING_ID
-from textpulse.operators.analyzer import Analyzer
+from textpulse.operators.analyzer import Analyzer, Enricher
 from textpulse.operators.backlog import pending
 from textpulse.operators.latest import latest_crawl
 from textpulse.operators.results import by_place
@@ -37,7 +37,7 @@ ALL_POSTS_QUERY = """
 
 def enrich(
     spark: SparkSession,
-    analyzer: Analyzer,
+    analyzer: Enricher,
     *,
     query: str | None = None,
     topic: Topic | str | None = None,
@@ -72,17 +72,25 @@ def enrich(
         wait_for(TopicEnrichment(source, analyzer, target, rejects, checkpoint).start(interval, lateness))
 
 
-def enrich_posts(posts: DataFrame, analyzer: Analyzer, target: str, rejects: str, only_pending: bool = False) -> None:
+def enrich_posts(posts: DataFrame, analyzer: Enricher, target: str, rejects: str, only_pending: bool = False) -> None:
     """Append one result for each distinct id and text of ``posts``. Rows without an id are kept as rejects."""
-    spark, has_id = posts.sparkSession, F.col("id").isNotNull()
-    results = ResultTable(spark, target)
+    results = ResultTable(posts.sparkSession, target)
+
+    def store(versions: DataFrame) -> int:
+        return results.append(analyzer.enrich(pending(versions, results.settled_ids()) if only_pending else versions))
+
+    written, rejected = store_versions(posts, store, rejects)
+    log.info("Enriched %d posts into %s and rejected %d", written, target, rejected)
+
+
+def store_versions(posts: DataFrame, store: Callable[[DataFrame], int], rejects: str) -> tuple[int, int]:
+    """Hand each distinct id and text to ``store`` as a document, and reject rows without an id. Returns both counts."""
+    has_id = F.col("id").isNotNull()
     checked, saw_nameless = watched(posts, ~has_id)
     docs = documents(checked.where(has_id), "id")
-    versions = docs.withColumn("digest", F.xxhash64("body")).dropDuplicates(["id", "digest"])
-    written = results.append(analyzer.enrich(pending(versions, results.settled_ids()) if only_pending else versions))
+    written = store(docs.withColumn("digest", F.xxhash64("body")).dropDuplicates(["id", "digest"]))
     nameless = posts.where(~has_id).select(text.body().alias("payload"), F.lit(MISSING_ID).alias("reason"))
-    rejected = Table(spark, rejects, schemas.REJECTED_POST).append(nameless) if saw_nameless() else 0
-    log.info("Enriched %d posts into %s and rejected %d", written, target, rejected)
+    return written, Table(posts.sparkSession, rejects, schemas.REJECTED_POST).append(nameless) if saw_nameless() else 0
 
 
 def full_analyzer(data: Dataset) -> Analyzer:

@@ -84,7 +84,12 @@ def default_checkpoint(target: str, topic: Topic) -> str:
     """The folder beside a target in which its stream from a topic keeps its progress."""
     if in_catalog(target):
         raise ValueError("A stream into a catalog table needs a checkpoint folder.")
-    return f"{beside(target, 'checkpoints')}/{hashlib.sha256(topic.path.encode()).hexdigest()[:16]}"
+    return f"{beside(target, 'checkpoints')}/{topic_key(topic)}"
+
+
+def topic_key(topic: Topic) -> str:
+    """A folder name that tells one topic's checkpoint from another's."""
+    return hashlib.sha256(topic.path.encode()).hexdigest()[:16]
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
