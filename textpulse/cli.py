@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 import textpulse
 from textpulse import schemas
 from textpulse.catalog import named_jobs
-from textpulse.operators.analyzer import Analyzer
+from textpulse.learning.analysis import LearnedAnalyzer, labelled_documents, train_analysis
+from textpulse.operators.analyzer import Analyzer, Enricher
 from textpulse.operators.annotate import RetryPolicy
 from textpulse.operators.latest import latest_crawl
+from textpulse.operators.staging import spread, stage
 from textpulse.plans.backlog import publishing, reuse, scoring
 from textpulse.plans.enrichment.enrich import enrich
+from textpulse.plans.enrichment.shared_table import enrich_named_table
 from textpulse.plans.exchange import exports, loading
 from textpulse.plans.maintenance import cleanup, linking, rescoring
-from textpulse.plans.models import annotation, answers
+from textpulse.plans.models import annotation, answers, months
 from textpulse.session import build_session, run_folder
 from textpulse.sources.dataset import TABLES, Dataset
 from textpulse.sources.hosted import HostedModel
@@ -108,6 +111,11 @@ INTERVAL = _option("--interval", "keep following the topic, as in '1 minute' (de
 LATENESS = _option("--lateness", "bound the state by dropping later messages, as in '3 days' (default: accept all)")
 CHECKPOINT = _option("--checkpoint", "folder for the stream's progress (default: beside the target)")
 RUN_CAP = _option("--cap", "most posts per run (default: %(default)s)", type=int, default=scoring.RUN_CAP)
+QUERY = _option("--query", "SQL giving id, title and selftext; it may name the dataset's tables, such as posts")
+MODELS = _option("--models", "analyse with the models that 'train' saved in this folder (default: the word lists)")
+ATTEMPTS = _option("--attempts", "most calls per post (default: %(default)s)", type=int, default=RetryPolicy.attempts)
+PAUSE = _option("--pause", "seconds before a retry (default: %(default)s)", type=float, default=RetryPolicy.pause)
+CONCURRENT_CALLS = _option("--max-concurrent-calls", "over the whole cluster (default: one per task)", type=int)
 
 
 @_command("load-dumps", TARGET, _option("--dumps", "folder of the folders shard=MONTH", required=True))
@@ -133,7 +141,8 @@ def _import_results(data: Dataset, args: argparse.Namespace) -> None:
 @_command(
     "enrich",
     TARGET,
-    _option("--query", "SQL giving id, title and selftext; it may name the dataset's tables, such as posts"),
+    QUERY,
+    MODELS,
     _option("--only-pending", "skip the query's posts that already have a result", action="store_true"),
     _option("--topic", "a folder or kafka://HOST:PORT/NAME, read if there is no query"),
     CHECKPOINT,
@@ -142,14 +151,12 @@ def _import_results(data: Dataset, args: argparse.Namespace) -> None:
 )
 def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     """Add sentiment and entities to the posts of a SQL query or a topic."""
-    named = TABLES.keys() & re.findall(r"\w+", (args.query or "").lower())
-    tables = {name: rows for name in named if (rows := data.get(name)) is not None}
     enrich(
         data.spark,
-        _analyzer(data),
+        _enricher(data, args.models),
         target=args.target,
         query=args.query,
-        tables=tables,
+        tables=_tables_in(args.query, data),
         only_pending=args.only_pending,
         topic=args.topic,
         checkpoint=args.checkpoint,
@@ -158,6 +165,35 @@ def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     )
 
 
+@_command(
+    "enrich-table",
+    _option("--dataset", "a database of the session's catalog, which must exist", required=True),
+    _option("--table", "the result table in it, created if absent", required=True),
+    _option("--topic", "a folder or kafka://HOST:PORT/NAME, read before the query"),
+    QUERY,
+    MODELS,
+    _option("--checkpoint", "folder for the stream's progress (default: hidden in the table's location)"),
+)
+def _enrich_table(data: Dataset, args: argparse.Namespace) -> None:
+    """Append results to a catalog table that other writers share, without changing its columns."""
+    enrich_named_table(
+        data.spark,
+        _enricher(data, args.models),
+        args.dataset,
+        args.table,
+        topic=args.topic and open_topic(data.spark, args.topic),
+        query=args.query,
+        tables=_tables_in(args.query, data),
+        checkpoint=args.checkpoint,
+    )
+
+
+@_command("train", _option("--models", "a new folder for the models", required=True))
+def _train(data: Dataset, args: argparse.Namespace) -> None:
+    """Learn the outside model's whole analysis from all of the dataset's stored results."""
+    train_analysis(stage(spread(labelled_documents(data["posts"], data["scored_posts"]))), args.models)
+
+
 @_command(
     "annotate",
     TARGET,
@@ -166,10 +202,10 @@ def _enrich(data: Dataset, args: argparse.Namespace) -> None:
     _option("--endpoint", "address of a hosted service, used if there is no model"),
     _option("--token-variable", "the executors' environment variable that holds the service's bearer token"),
     _option("--language", "language to tell the service (default: it detects one)"),
-    _option("--attempts", "most calls per post (default: %(default)s)", type=int, default=RetryPolicy.attempts),
-    _option("--pause", "seconds before a retry (default: %(default)s)", type=float, default=RetryPolicy.pause),
+    ATTEMPTS,
+    PAUSE,
     _option("--backoff", "growth of the pause (default: %(default)s)", type=float, default=RetryPolicy.backoff),
-    _option("--max-concurrent-calls", "over the whole cluster (default: one per task)", type=int),
+    CONCURRENT_CALLS,
     _option("--mark-failures", "store failed posts with the failure mark", action="store_true"),
     _option("--document-only", "neither ask for entities nor store them", action="store_true"),
     _option("--cap", "most posts to analyse (default: all that are pending)", type=int),
@@ -210,6 +246,32 @@ def _annotate(data: Dataset, args: argparse.Namespace) -> None:
     )
 
 
+@_command(
+    "annotate-months",
+    TARGET,
+    _option("--service", "MODULE:FUNCTION that makes an object with a document_sentiment method", required=True),
+    _option("--months", "the shards to work off (default: all)", nargs="+"),
+    _option("--checkpoint", "folder for each run's answers (default: beside the target)"),
+    RUN_CAP,
+    ATTEMPTS,
+    PAUSE,
+    CONCURRENT_CALLS,
+)
+def _annotate_months(data: Dataset, args: argparse.Namespace) -> None:
+    """Get document sentiment for all untried posts from your own service, in restartable runs month by month."""
+    months.score_months(
+        data["posts"],
+        pkgutil.resolve_name(args.service),
+        args.target,
+        args.months,
+        args.cap,
+        args.attempts,
+        args.pause,
+        checkpoint=args.checkpoint,
+        max_concurrent_calls=args.max_concurrent_calls,
+    )
+
+
 @_command("score-month", TARGET, MONTH, RUN_CAP)
 def _score_month(data: Dataset, args: argparse.Namespace) -> None:
     """Score the next pending posts of one month."""
@@ -362,6 +424,15 @@ def _describe_jobs(name: str | None) -> None:
         print(f"{job.__name__}: {job.__doc__.splitlines()[0]}")
 
 
+def _tables_in(query: str | None, data: Dataset) -> dict[str, DataFrame]:
+    named = TABLES.keys() & re.findall(r"\w+", (query or "").lower())
+    return {name: rows for name in named if (rows := data.get(name)) is not None}
+
+
+def _enricher(data: Dataset, models: str | None) -> Enricher:
+    return LearnedAnalyzer(models) if models else _analyzer(data)
+
+
 def _analyzer(data: Dataset) -> Analyzer:
     return Analyzer(_lexicon(data), data.get("entity_aliases"), data.get("entity_catalog"))
 
