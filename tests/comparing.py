@@ -60,8 +60,9 @@ def _rows(table: pa.Table) -> Iterable[tuple]:
 
 
 def _exact_values_first(row: tuple) -> tuple:
-    floats = [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]
-    return [repr(value) for value in row if not isinstance(value, float)], floats
+    """Floats sort as rounded, so that noise does not reorder rows, and by their full value only where rows then tie."""
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return [repr(value) for value in row if not isinstance(value, float)], [f"{value:.6f}" for value in floats], floats
 
 
 def _close(a, b, tolerance: float) -> bool:
