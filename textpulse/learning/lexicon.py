@@ -32,7 +32,8 @@ def learned_valences(docs: DataFrame, min_posts: int = 5, solver: Solver = Solve
         .agg(F.count("*").alias("posts"))
         .where(F.col("posts") >= min_posts)
     )
-    weighed = common.join(model.weights, "term")
+    # Both sides grow with the vocabulary, however small Spark estimates them to be.
+    weighed = common.join(model.weights.hint("merge"), "term")
     valence = sentiment.MAX_VALENCE * sentiment.clamp(F.col("predicted_score"), -1.0, 1.0)
     return weighed.select("term", "posts", valence.alias("valence"))
 
