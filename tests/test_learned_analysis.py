@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, sql_rows
@@ -75,6 +77,20 @@ def test_every_document_gets_one_result_from_its_text_alone(spark, models):
     assert [(row["entity"], abs(row["score"]) <= 1) for row in blank] == [([], True)] * 3
 
 
+def test_nothing_but_lists_of_measured_size_is_broadcast(spark, models, path, monkeypatch):
+    keys, write = set(), DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        keys.update(re.findall(r"BroadcastHashJoin \[(\w+)", plan))
+        write(writer, *args, **options)
+
+    spark.createDataFrame([("a", "so Oslo is fine")], "id string, body string").write.parquet(path("docs"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    LearnedAnalyzer(models).enrich(spark.read.parquet(path("docs"))).write.parquet(path("results"))
+    assert keys == {"word", "phrase", "subject"}
+
+
 def test_the_stream_takes_saved_models_and_survives_crashes(spark, models, path, despite_crashes):
     posts = [("a", "so Oslo is fine", None), (None, "nameless", None)]
     FolderTopic(spark, path("topic")).publish(spark.createDataFrame(posts, schemas.POST))

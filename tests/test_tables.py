@@ -174,3 +174,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, path):
             assert shared_folder(spark) == path("shared")
             assert stage(spark.range(3)).count() == 3
     assert list(Path(path("shared")).rglob("*.parquet"))
+
+
+def test_a_table_named_by_a_uri_gives_back_its_rows(spark, tmp_path):
+    results = ResultTable(spark, (tmp_path / "results").as_uri())
+    results.append(spark.createDataFrame([("a",), ("b",)], "id string"))
+    assert sorted(row.id for row in results.read().collect()) == ["a", "b"]
