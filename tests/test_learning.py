@@ -224,6 +224,29 @@ def test_all_names_of_a_long_post_are_located_in_one_reading(spark):
     assert_same_rows(mentions.collect(), [("a", f"Saint Name{n}", n, 13, 2) for n in range(500)])
 
 
+def test_mentions_are_those_of_a_plain_search_and_take_no_shuffle(spark):
+    random = np.random.default_rng(0)
+
+    def phrases(most: int, longest: int) -> list[str]:
+        return [" ".join(random.choice([*"abA"], random.integers(1, longest))) for _ in range(random.integers(most))]
+
+    posts = [(str(n), phrases(4, 9), sorted({"?", *phrases(5, 4)})) for n in range(60)]
+    rows = [(key, ". ".join(lines), [(name,) for name in names]) for key, lines, names in posts]
+    rows += [("no text", None, [("a",)]), ("no list", "a", None)]
+    docs = with_sentences(spark.createDataFrame(rows, "id string, body string, entity array<struct<name: string>>"))
+    expected = [
+        (key, name, sentence_no, start, len(name.split()))
+        for key, lines, names in posts
+        for name in names
+        for sentence_no, words in enumerate(line.lower().split() for line in lines)
+        for start in range(len(words))
+        if words[start : start + len(name.split())] == name.lower().split()
+    ]
+    assert_same_rows(name_mentions(docs).collect(), expected)
+    contexts = sentiment.mention_contexts(docs.withColumn("subset", F.lit("train")))
+    assert "Exchange" not in contexts._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", list(JOBS)[:6], ids=lambda job: job.__name__)
 def test_held_out_labels_change_no_prediction(spark, odd_dir, tmp_path, job):
     shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
