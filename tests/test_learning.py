@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from textpulse.definitions import with_common_tables
-from textpulse.learning import embeddings, language, lexicon, linking, recognizer, salience, sentiment, topics
+from textpulse.learning import blocks, embeddings, language, lexicon, linking, recognizer, salience, sentiment, topics
 from textpulse.learning.features import name_mentions, with_sentences
 from textpulse.learning.regression import Solver, TermRegression, bag
 
@@ -191,6 +191,20 @@ def test_the_regression_solves_its_equations_for_every_term_or_says_that_it_did_
     assert "did not converge" in caplog.text
 
 
+def test_a_task_works_through_many_blocks_to_the_same_predictions(spark, monkeypatch):
+    rows = spark.range(1200).selectExpr("id", "1 AS units", "id % 3 + id % 2 AS y")
+    rows = rows.withColumn("terms", bag(F.expr("array(concat('a', id % 3), concat('b', id % 2))")))
+
+    def predictions() -> dict[int, float]:
+        return dict(TermRegression.fit(rows, y=F.col("y")).predict(rows).select("id", "predicted_y").collect())
+
+    expected = predictions()
+    monkeypatch.setattr(blocks, "TERMS_PER_BLOCK", 100)
+    packed = blocks.pack(rows)
+    assert packed.table.count() > 60 and packed.tasks == spark.sparkContext.defaultParallelism
+    assert predictions() == pytest.approx(expected, abs=1e-8)
+
+
 def test_a_token_with_an_apostrophe_has_a_valence_of_its_own(spark):
     docs = spark.createDataFrame([("we won", 0.9), ("we won't", -0.9)] * 10, "body string, score double")
     valences = {row.term: row.valence for row in lexicon.learned_valences(docs).collect()}
