@@ -205,6 +205,25 @@ def test_a_task_works_through_many_blocks_to_the_same_predictions(spark, monkeyp
     assert predictions() == pytest.approx(expected, abs=1e-8)
 
 
+def test_a_vocabulary_of_many_shards_takes_few_tasks(spark, monkeypatch):
+    docs = spark.range(600).selectExpr("concat('a', id % 100, ' b', id % 60) AS body", "id % 4 / 4 AS score")
+    context = spark.sparkContext
+
+    def valences() -> dict[str, float]:
+        return dict(lexicon.learned_valences(docs).select("term", "valence").collect())
+
+    expected = valences()
+    monkeypatch.setattr(blocks, "TERMS_PER_BLOCK", 100)
+    context.setLocalProperty("spark.jobGroup.id", "shards")
+    try:
+        assert len(expected) == 160 and valences() == pytest.approx(expected, abs=1e-8)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("shards") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= 2 * context.defaultParallelism
+
+
 def test_a_token_with_an_apostrophe_has_a_valence_of_its_own(spark):
     docs = spark.createDataFrame([("we won", 0.9), ("we won't", -0.9)] * 10, "body string, score double")
     valences = {row.term: row.valence for row in lexicon.learned_valences(docs).collect()}

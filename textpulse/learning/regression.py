@@ -31,6 +31,7 @@ from textpulse.learning.blocks import (
     passage,
     row_sums,
     shards_for,
+    tasks_for,
 )
 from textpulse.operators.staging import FREE_SHUFFLES, BlockStage, cached
 from textpulse.session import settings_applied
@@ -43,6 +44,7 @@ _SHARD = (
     "shard int, vocabulary array<string>, diagonal binary, state binary, "
     "routes array<struct<block: long, columns: binary, places: binary>>"
 )
+_SENT = "block long, shard int, columns binary, u binary"
 _STATE = "shard int, state binary, residual array<double>, curvature array<double>"
 # A step's tasks are dealt out by number, so planning it again after each shuffle only costs time and memory.
 # Rows that were dealt to a single task stay there, however large Spark estimates them to be.
@@ -121,7 +123,7 @@ def _solve(examples: Blocks, labels: Sequence[str], solver: Solver) -> DataFrame
     """The weights of every term. See ``_advanced`` for the ``state`` of a shard."""
     spark, penalty = examples.table.sparkSession, solver.penalty
     n_shards = shards_for(spark, examples.columns)
-    by_shard = partial(dealt, number="shard", tasks=n_shards)
+    by_shard = partial(dealt, number="shard", tasks=tasks_for(spark, examples.columns))
     by_block = partial(dealt, number="block", tasks=examples.tasks)
     uses = examples.table.mapInArrow(_uses, _USE).withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(n_shards)))
     first = by_shard(uses).groupBy("shard").applyInArrow(lambda own: _first_state(penalty, own), _SHARD)
@@ -136,13 +138,13 @@ def _solve(examples: Blocks, labels: Sequence[str], solver: Solver) -> DataFrame
     with (
         settings_applied(spark, _FIXED_PLANS),
         cached(by_block(examples.table.select("block", "rows.units", *CELLS)).sortWithinPartitions("block")) as matrix,
-        cached(by_shard(shards.select("shard", "diagonal", "routes"))) as routes,
+        cached(by_shard(shards.select("shard", "diagonal", "routes")).sortWithinPartitions("shard")) as routes,
     ):
         matrix.count()
         routes.count()
         for _ in range(solver.max_steps):
             held = with_state(routes, state)
-            sent = held.mapInArrow(partial(_send, moves), "block long, shard int, columns binary, u binary")
+            sent = held.groupBy("shard").applyInArrow(lambda shard: _send(moves, shard), _SENT)
             meeting = matrix.groupBy("block").cogroup(by_block(sent).groupBy("block"))
             products = meeting.applyInArrow(_multiply, "block int, shard int, product binary")
             meeting = held.groupBy("shard").cogroup(by_shard(products).groupBy("shard"))
@@ -157,7 +159,7 @@ def _solve(examples: Blocks, labels: Sequence[str], solver: Solver) -> DataFrame
     names = [f"predicted_{name}" for name in labels]
     schema = ", ".join(["term string", *[f"{name} double" for name in names]])
     solved = with_state(by_shard(shards.select("shard", "vocabulary", "diagonal")), state)
-    return solved.mapInArrow(partial(_weights, moves, names), schema)
+    return solved.groupBy("shard").applyInArrow(lambda shard: _weights(moves, names, shard), schema)
 
 
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,13 +221,12 @@ def _advanced(shard: pa.Table | pa.RecordBatch, moves: _Moves) -> tuple[np.ndarr
     return r, x, p, s, r / diagonal
 
 
-def _send(moves: _Moves, shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _each_row(shards):
-        *_, u = _advanced(shard, moves)
-        blocks, columns, places = shard["routes"][0].values.flatten()
-        parts = [u[:, numbers(wanted, np.int32)].tobytes() for wanted in places]
-        sender = pa.repeat(shard["shard"][0], len(parts))
-        yield pa.record_batch({"block": blocks, "shard": sender, "columns": columns, "u": parts})
+def _send(moves: _Moves, shard: pa.Table) -> pa.Table:
+    *_, u = _advanced(shard, moves)
+    blocks, columns, places = shard["routes"][0].values.flatten()
+    parts = pa.array([u.take(numbers(wanted, np.int32), axis=1).tobytes() for wanted in places], columns.type)
+    sender = pa.repeat(shard["shard"][0], len(parts))
+    return pa.table({"block": blocks, "shard": sender, "columns": columns, "u": parts})
 
 
 def _multiply(block: pa.Table, sent: pa.Table) -> pa.Table:
@@ -252,10 +253,9 @@ def _gather(moves: _Moves, penalty: float, shard: pa.Table, products: pa.Table)
     return pa.table({"shard": shard["shard"], "state": pa.array([state], shard["state"].type), **sums})
 
 
-def _weights(moves: _Moves, names: Sequence[str], shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _each_row(shards):
-        _, x, *_ = _advanced(shard, moves)
-        yield pa.record_batch({"term": shard["vocabulary"][0].values, **dict(zip(names, x))})
+def _weights(moves: _Moves, names: Sequence[str], shard: pa.Table) -> pa.Table:
+    _, x, *_ = _advanced(shard, moves)
+    return pa.table({"term": shard["vocabulary"][0].values, **dict(zip(names, x))})
 
 
 class _StepSizes:
