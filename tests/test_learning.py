@@ -19,6 +19,7 @@ from textpulse.definitions import with_common_tables
 from textpulse.learning import blocks, embeddings, language, lexicon, linking, recognizer, salience, sentiment, topics
 from textpulse.learning.features import name_mentions, with_sentences
 from textpulse.learning.regression import Solver, TermRegression, bag
+from textpulse.operators import staging
 
 JOBS = {
     sentiment.learn_document_sentiment: ["id"],
@@ -248,6 +249,17 @@ def test_names_of_any_length_are_found(spark, path):
     assert_same_rows(found.collect(), [("p0", name), ("q0", "aa0 bb cc dd ee ff gg hh")])
 
 
+def test_posts_are_divided_by_their_text_however_well_it_compresses(spark, path, monkeypatch):
+    monkeypatch.setattr(staging, "PORTION_BYTES", 10_000)
+    posts = spark.range(100, numPartitions=1).selectExpr("string(id)", "repeat('we are back in oslo.', 50) AS body")
+    posts.withColumn("names", F.lit(["oslo"])).write.parquet(path("docs"))
+    docs = spark.read.parquet(path("docs"))
+    recognizer.train_recognizer(docs, path("model"))
+    found = recognizer.recognize_names(docs, path("model"))
+    assert staging.input_bytes(docs) < staging.PORTION_BYTES and found.rdd.getNumPartitions() == 10
+    assert_same_rows(found.collect(), [(str(n), "oslo") for n in range(100)])
+
+
 def test_all_names_of_a_long_post_are_located_in_one_reading(spark):
     body = ". ".join(f"{'some other words ' * 4}and Saint Name{n}'s saint" for n in range(500))
     entity = [(f"Saint Name{n}",) for n in range(501)]
